@@ -70,6 +70,11 @@ class Labeller:
         status = F.when(is_labelled(), "labelled").otherwise("waiting")
         return labelled.fillna({"attempts": 0}).withColumn("status", status)
 
+    def complete(self, current: DataFrame) -> DataFrame:
+        """The labels of reviews that came labelled, together with those that the service has given."""
+        columns = ["review_id", "product_code", *LABELS]
+        return current.select(*columns).unionByName(self.labels(current).select(*columns)).where(is_labelled())
+
 
 def _waiting(current: DataFrame) -> DataFrame:
     waiting = current.where(~is_labelled() & (F.col("review_text") != ""))

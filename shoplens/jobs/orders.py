@@ -4,6 +4,7 @@ import logging
 from collections.abc import Collection
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -76,7 +77,12 @@ def _read_checked(spark: SparkSession, dumps: str, table: str, days: Collection[
     missing = folders - set(filesystem.list_names(spark, root))
     if missing:
         raise InvalidDump(f"{root}/{min(missing)} has not been delivered")
-    rows = spark.read.options(mergeSchema=True, basePath=root).parquet(*[f"{root}/{name}" for name in folders])
+    try:
+        rows = spark.read.options(mergeSchema=True, basePath=root).parquet(*[f"{root}/{name}" for name in folders])
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise InvalidDump(f"the dumps of {table} disagree on the type of a column") from error
     found = {field.name: field.dataType for field in rows.schema}
     for name in required:
         if found.get(name) != expected[name].dataType:

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.arrays import collect_in_order
-from shoplens.functions.timestamps import DAY, plus_minutes, window_start, windows_between
+from shoplens.functions.timestamps import plus_minutes, window_start, windows_between
 from shoplens.operators.events import ACTIONS, CART_ADD, PURCHASE, VIEW, arrival
 from shoplens.operators.ranking import top_per_group
 
 TOP_PRODUCTS = 5
+WINDOWS_PER_STRETCH = 1440
 TALLY_KEY = ["window_start", "event_type", "viewed_code"]
 COUNTS = ["total_events", *ACTIONS]
 METRICS_SCHEMA = """
@@ -100,12 +101,12 @@ def spanned_windows(spans: DataFrame, first: str, last: str, minutes: int) -> Da
 
     A span is cut into stretches first and those are dealt out, so no task lists a long span alone.
     """
-    stretch_minutes = minutes * DAY
-    stretches = spans.withColumn("_stretch", F.explode(windows_between(first, last, stretch_minutes)))
-    start = F.greatest("_stretch", first)
-    end = F.least(plus_minutes("_stretch", stretch_minutes - minutes), last)
-    windows = stretches.repartition("_stretch").withColumn("window_start", F.explode(windows_between(start, end, minutes)))
-    return windows.drop("_stretch")
+    stretch_minutes = minutes * WINDOWS_PER_STRETCH
+    stretches = spans.where(F.col(first) <= F.col(last))
+    stretches = stretches.withColumn("_stretch", F.explode(windows_between(first, last, stretch_minutes)))
+    start, end = F.greatest("_stretch", first), F.least(plus_minutes("_stretch", stretch_minutes - minutes), last)
+    windows = F.explode(windows_between(start, end, minutes))
+    return stretches.repartition("_stretch").withColumn("window_start", windows).drop("_stretch")
 
 
 def _with_end(windows: DataFrame, minutes: int) -> DataFrame:

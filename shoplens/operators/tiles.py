@@ -88,7 +88,8 @@ def _run_tiles(queries: DataFrame, items: DataFrame, tile_count: int, kernel, k:
 
     def by_tile(rows: DataFrame):
         dealt = rows.withColumn("task", (F.col("tile") % tasks).cast("int")).repartitionById(tasks, "task")
-        return dealt.groupBy("task", "tile")
+        # Both sides may stem from one table; fresh aliases let Spark tell their columns apart.
+        return dealt.toDF(*dealt.columns).groupBy("task", "tile")
 
     id_type = queries.schema["query_id"].dataType.simpleString()
     return by_tile(queries).cogroup(by_tile(items)).applyInArrow(

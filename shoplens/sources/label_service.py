@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
+from urllib.parse import urlsplit
 from urllib.request import Request, urlopen
 
 from pyspark import cloudpickle
@@ -31,6 +32,11 @@ class HttpLabelService:
     key_variable: str | None = None
     timeout_seconds: float = 10.0
 
+    @property
+    def name(self) -> str:
+        """The host alone, since the rest of an address may hold secrets."""
+        return urlsplit(self.url).hostname
+
     def __call__(self, text: str) -> str:
         request = Request(self.url, json.dumps({"review_text": text}).encode(), {"Content-Type": "application/json"})
         if self.key_variable:
