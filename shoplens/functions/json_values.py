@@ -1,4 +1,4 @@
-"""Strict readers for the values of a parsed JSON document (Spark's ``variant``).
+"""Strict parsing of JSON text, and strict readers for the members of the parsed object.
 
 Each reader gives null for a value of another type, where a cast would quietly turn 5 into "5".
 """
@@ -12,9 +12,38 @@ INTEGER_TEXT = r"-?\d+"
 NUMBER_TEXT = r"-?\d+(?:\.\d+)?"
 
 
-def member(document: Column | str, name: str) -> Column:
-    """An object's value by name. It is SQL null only where the name is absent."""
-    return F.try_variant_get(document, f"$.{name}", "variant")
+def parse_document(text: Column) -> Column:
+    """Parse text for the readers below. ``is_whole`` tells whether it was exactly one JSON value.
+
+    Spark's parser stops after one value and ignores what follows. So the text is parsed inside a
+    list that ends with its own hash: anything but one value breaks the list or displaces the hash.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def is_whole(document: Column | str, text: Column) -> Column:
+    return F.try_variant_get(document, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+
+
+def members(document: Column | str) -> Column:
+    """The object's members as a map from name to value."""
+    return F.try_variant_get(document, "$[0]", "map<string, variant>")
+
+
+def member(document: Column | str, name: str, data_type: str = "variant") -> Column:
+    """A member cast to a type. As a variant it is SQL null only where the name is absent."""
+    return F.try_variant_get(document, f"$[0].{name}", data_type)
+
+
+def string_member(document: Column | str, name: str) -> Column:
+    # Of all JSON values only a string can be cast to binary, which makes that cast a cheap type check.
+    return member(document, name, "binary").cast("string")
+
+
+def listed_strings(document: Column | str, name: str, field: str) -> Column:
+    """The non-empty string ``field`` of each object in a member that is a list, in order."""
+    entries = member(document, name, f"array<struct<{field}: binary>>")
+    return F.filter(entries[field].cast("array<string>"), lambda text: text != "")
 
 
 def is_given(value: Column) -> Column:
@@ -35,19 +64,18 @@ def json_type(value: Column) -> Column:
     )
 
 
-def as_string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-
-
 def as_integer(value: Column) -> Column:
     """A 64-bit JSON integer, bare or in quotes."""
-    kind, text = F.schema_of_variant(value), value.try_cast("string")
-    quoted = (kind == "STRING") & matches(text, INTEGER_TEXT)
-    return F.when(kind == "BIGINT", value.try_cast("bigint")).when(quoted, text.try_cast("bigint"))
+    bare = F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return bare.otherwise(_quoted(value, INTEGER_TEXT).try_cast("bigint"))
 
 
 def as_number(value: Column) -> Column:
     """Any JSON number, or plain decimal text in quotes, as a double."""
-    kind, text = json_type(value), value.try_cast("string")
-    quoted = (kind == "string") & matches(text, NUMBER_TEXT)
-    return F.when(kind == "number", value.try_cast("double")).when(quoted, text.try_cast("double"))
+    bare = F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    return bare.otherwise(_quoted(value, NUMBER_TEXT).try_cast("double"))
+
+
+def _quoted(value: Column, pattern: str) -> Column:
+    text = value.try_cast("binary").cast("string")
+    return F.when(matches(text, pattern), text)

@@ -4,6 +4,7 @@ Each works on a block of bounded size that Spark has partitioned and handed to a
 """
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,9 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STEPS_PER_UNIT = 1e9
-SCREENED_ROWS = 64
-SCREEN_WIDTH = 512
+GRID_WIDTH = 512
+SCREENED_ROWS = 128
+RANKED_ROWS = 16
 SINGLE_PRECISION = float(np.finfo(np.float32).eps)
 ANGLE_SLACK = 1e-4
 
@@ -27,33 +29,52 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def nearest_rows(queries: np.ndarray, items: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers and distances of each query's ``k`` nearest items, ties going to the lower row.
-
-    A fast single-precision product rules out most items; the rest are ranked in double precision.
-    """
+    """Row numbers and distances of each query's ``k`` nearest items, ties going to the lower row."""
     k = min(k, len(items))
-    coarse_queries, coarse_items = queries.astype(np.float32), np.ascontiguousarray(items.T, np.float32)
     keys = np.empty((len(queries), k), dtype=np.int64)
-    for start in range(0, len(queries), SCREENED_ROWS):
-        rows = slice(start, start + SCREENED_ROWS)
-        contenders = _contenders(coarse_queries[rows] @ coarse_items, k, queries.shape[1])
-        steps = np.rint((1 - queries[rows] @ items[contenders].T) * STEPS_PER_UNIT).astype(np.int64)
-        # Distance and row number packed into one integer sort by both at once.
-        keys[rows] = np.partition(steps * len(items) + contenders, k - 1, axis=1)[:, :k]
+    for rows, contenders in _screen(queries, items, k):
+        # The rounded distance and the row number, packed into one whole number, sort by both at once.
+        packed = (queries[rows] * -STEPS_PER_UNIT) @ items[contenders].T
+        np.rint(packed, out=packed)
+        packed *= len(items)
+        packed += contenders + STEPS_PER_UNIT * len(items)
+        packed.partition(k - 1, axis=1)
+        keys[rows] = packed[:, :k]
     steps, found = np.divmod(np.sort(keys, axis=1), len(items))
     return found, steps / STEPS_PER_UNIT
 
 
-def _contenders(similarity: np.ndarray, k: int, dimension: int) -> np.ndarray:
-    """Columns that may be among the ``k`` greatest of some row, allowing for rounding errors."""
-    rows, columns = similarity.shape
-    strips = columns // SCREEN_WIDTH
-    if strips < 2 or k > SCREEN_WIDTH:
-        return np.arange(columns)
-    # The k-th greatest of some of a row's values is a floor for the k-th greatest of all of them.
-    leaders = similarity[:, : strips * SCREEN_WIDTH].reshape(rows, strips, SCREEN_WIDTH).max(axis=1)
-    floor = np.partition(leaders, -k, axis=1)[:, -k] - 2 * (dimension + 2) * SINGLE_PRECISION
-    return np.flatnonzero((similarity >= floor[:, None]).any(axis=0))
+def _screen(queries: np.ndarray, items: np.ndarray, k: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """For each few queries, the items that may be among the ``k`` nearest of one of them.
+
+    The items are laid out as a grid. A fast single-precision product, one grid line at a time so that
+    it stays in the processor's cache, finds each line's and each column's best similarity. A
+    neighbour must lie where a good line meets a good column.
+    """
+    lines, dimension = len(items) // GRID_WIDTH, items.shape[1]
+    if lines < 2 or k > GRID_WIDTH:
+        yield from ((rows, np.arange(len(items))) for rows in _slices(len(queries), SCREENED_ROWS))
+        return
+    grid = np.ascontiguousarray(items[: lines * GRID_WIDTH].reshape(lines, GRID_WIDTH, dimension).mT, np.float32)
+    beyond_grid = np.arange(lines * GRID_WIDTH, len(items))
+    for rows in _slices(len(queries), SCREENED_ROWS):
+        batch = queries[rows].astype(np.float32)
+        line_best = np.empty((lines, len(batch)), np.float32)
+        column_best = np.full((len(batch), GRID_WIDTH), -np.inf, np.float32)
+        similarity = np.empty_like(column_best)
+        for line, best in zip(grid, line_best, strict=True):
+            np.matmul(batch, line, out=similarity).max(axis=1, out=best)
+            np.maximum(column_best, similarity, out=column_best)
+        # At least k items reach this floor; the margin covers single precision's rounding errors.
+        floor = np.partition(column_best, -k, axis=1)[:, -k] - 2 * (dimension + 2) * SINGLE_PRECISION
+        good_lines, good_columns = np.float32(line_best >= floor), np.float32(column_best >= floor[:, None])
+        for part in _slices(len(batch), RANKED_ROWS):
+            crossings = np.flatnonzero(good_lines[:, part] @ good_columns[part] > 0)
+            yield slice(rows.start + part.start, rows.start + part.stop), np.concatenate([crossings, beyond_grid])
+
+
+def _slices(count: int, step: int) -> Iterator[slice]:
+    return (slice(start, min(start + step, count)) for start in range(0, count, step))
 
 
 def search_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoplens.functions import matrices
 from shoplens.functions.hashing import bucket_of
 from shoplens.functions.vectors import is_usable, unit, vector_sum
-from shoplens.sources.files import partitioned_writer
+from shoplens.sources.files import partitioned_writer, read_parquet
 from shoplens.workspace import materialize
 
 DEFAULT_CELLS = 10
@@ -39,14 +39,15 @@ class CellIndex:
         usable = materialize(vectors.where(is_usable("embedding")).select("id", "embedding"))
         index = cls(usable, _fit_centroids(usable, cells, seed))
         placed = usable.withColumn("home", index.nearest_cells("embedding", 1))
-        index.members = materialize(placed.select("id", "embedding", F.col("home.cells")[0].alias("cell"), "home.distance"))
+        cell = F.col("home.cells")[0].alias("cell")
+        index.members = materialize(placed.select("id", "embedding", cell, "home.distance"))
         return index
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, id_type: str = "string") -> "CellIndex":
-        rows = spark.read.schema("cell int, centroid array<double>").parquet(f"{path}/centroids").collect()
-        schema = f"id {id_type}, embedding array<float>, distance double, cell int"
-        return cls(spark.read.schema(schema).parquet(f"{path}/vectors"), np.array([row.centroid for row in sorted(rows)]))
+        cells = sorted(read_parquet(spark, f"{path}/centroids", "cell int, centroid array<double>").collect())
+        schema = f"id {id_type}, embedding array<float>, cell int, distance double"
+        return cls(read_parquet(spark, f"{path}/vectors", schema), np.array([cell.centroid for cell in cells]))
 
     def save(self, path: str) -> None:
         """Write the vectors with a folder per cell, then the centroid table that marks the index whole."""

@@ -53,7 +53,8 @@ class ContentModel:
             regParam=PRIOR_RATINGS / count,
             standardization=False,
         )
-        return cls(encoders, regression.fit(materialize(_features(examples, encoders, weights).select("features", "product_rating"))))
+        encoded = materialize(_features(examples, encoders, weights).select("features", "product_rating"))
+        return cls(encoders, regression.fit(encoded))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ContentModel":
@@ -71,10 +72,7 @@ class ContentModel:
 
 
 def _features(rows: DataFrame, encoders: FeatureEncoders, weights: int) -> DataFrame:
-    crosses = {
-        f"{user}_by_{item}": F.concat(F.col(f"{user}_slot").cast("string"), F.lit("|"), F.col(f"{item}_slot").cast("string"))
-        for user, item in CROSSES
-    }
+    crosses = {f"{user}_by_{item}": F.col(f"{user}_slot") * 2**32 + F.col(f"{item}_slot") for user, item in CROSSES}
     columns = [*encoders.COLUMNS, *crosses, *IDS]
     categorical = [name for name in columns if not name.endswith("_z")]
     hasher = FeatureHasher(numFeatures=weights, inputCols=columns, categoricalCols=categorical, outputCol="features")

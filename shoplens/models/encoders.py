@@ -34,8 +34,8 @@ class Encoder:
         values = rows.unpivot([], list(categories), "feature", "value").dropna().distinct()
         numbered = with_position(values, ["value"], within=["feature"])
         slots = materialize(numbered.select("feature", "value", (F.col("position") - 1).cast("int").alias("slot")))
-        moments = rows.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in numbers]).first()
-        scalers = {name: (mean or 0.0, deviation or 0.0) for name, (mean, deviation) in zip(numbers, moments, strict=True)}
+        moments = rows.agg(*[F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in numbers]).first()
+        scalers = {name: (mean or 0.0, deviation or 0.0) for name, (mean, deviation) in moments.asDict().items()}
         return cls(list(categories), slots, scalers)
 
     @classmethod
@@ -90,7 +90,10 @@ class FeatureEncoders:
     @classmethod
     def fit(cls, training: DataFrame) -> "FeatureEncoders":
         """Fit on every row, so that a customer or product weighs once per rating."""
-        return cls(Encoder.fit(training, USER_CATEGORIES, USER_NUMBERS), Encoder.fit(training, ITEM_CATEGORIES, ITEM_NUMBERS))
+        return cls(
+            user=Encoder.fit(training, USER_CATEGORIES, USER_NUMBERS),
+            item=Encoder.fit(training, ITEM_CATEGORIES, ITEM_NUMBERS),
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureEncoders":

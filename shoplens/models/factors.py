@@ -44,7 +44,7 @@ class FactorModel:
         )
         cores = spark.sparkContext.defaultParallelism
         blocks = max(1, min(cores, count // MIN_RATINGS_PER_BLOCK), count // RATINGS_PER_BLOCK)
-        model = ALS(
+        solver = ALS(
             rank=dimension,
             maxIter=iterations,
             regParam=regularization,
@@ -53,10 +53,13 @@ class FactorModel:
             numUserBlocks=blocks,
             numItemBlocks=blocks,
             checkpointInterval=5,
-        ).fit(materialize(ratings.join(users, "customer_number").join(items, "product_code").select("user", "item", "product_rating")))
+        )
+        numbered = ratings.join(users, "customer_number").join(items, "product_code")
+        model = solver.fit(materialize(numbered.select("user", "item", "product_rating")))
 
         def named(factors: DataFrame, keys: DataFrame) -> DataFrame:
-            return materialize(keys.toDF("id", "number").join(factors.toDF("number", "embedding"), "number").drop("number"))
+            joined = keys.toDF("id", "number").join(factors.toDF("number", "embedding"), "number")
+            return materialize(joined.drop("number"))
 
         return cls(named(model.userFactors, users), named(model.itemFactors, items))
 

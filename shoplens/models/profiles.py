@@ -38,7 +38,8 @@ class ProfileModel:
     def fit(cls, examples: DataFrame, dimension: int = DIMENSION) -> "ProfileModel":
         """Learn from customer rows that have a usable ``embedding``."""
         directions = with_costly_columns(examples, direction=unit(F.col("embedding")))
-        memberships = directions.select("direction", F.posexplode(F.array(*map(_group_key, GROUPINGS))).alias("level", "group_key"))
+        keys = F.array(*map(_group_key, GROUPINGS))
+        memberships = directions.select("direction", F.posexplode(keys).alias("level", "group_key"))
         groups = memberships.groupBy("level", "group_key").agg(
             F.count("*").alias("members"), vector_sum(F.col("direction"), dimension).alias("total")
         )

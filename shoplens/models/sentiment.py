@@ -41,7 +41,8 @@ class SentimentModel:
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Add ``predicted``, one of the listed sentiments, from ``review_text`` alone."""
         scored = self.classifier.transform(_features(reviews, self.classifier.numFeatures))
-        return scored.select(*reviews.columns, F.get(F.lit(SENTIMENTS), F.col("prediction").cast("int")).alias("predicted"))
+        predicted = F.get(F.lit(SENTIMENTS), F.col("prediction").cast("int"))
+        return scored.select(*reviews.columns, predicted.alias("predicted"))
 
 
 def accuracy(predicted: DataFrame) -> float | None:
@@ -52,5 +53,6 @@ def accuracy(predicted: DataFrame) -> float | None:
 def _features(reviews: DataFrame, size: int) -> DataFrame:
     text = F.lower(F.coalesce("review_text", F.lit("")))
     words = reviews.withColumn("words", F.regexp_extract_all(text, F.lit(WORD), 0))
-    terms = NGram(n=2, inputCol="words", outputCol="pairs").transform(words).withColumn("terms", F.concat("words", "pairs"))
+    pairs = NGram(n=2, inputCol="words", outputCol="pairs").transform(words)
+    terms = pairs.withColumn("terms", F.concat("words", "pairs"))
     return HashingTF(numFeatures=size, binary=True, inputCol="terms", outputCol="features").transform(terms)

@@ -29,15 +29,15 @@ def ordered_together(lines: DataFrame, k: int = 5, bulk_lines: int = BULK_ORDER_
         ordinary = _ordinary_partners(lines.join(bulk_orders, "order_number", "left_anti"))
         partners = _add_bulk_orders(ordinary, lines.join(bulk_orders, "order_number", "left_semi"), k)
     best = top_per_group(partners, ["product_code"], [F.desc("shared_orders"), "other_code"], k)
-    return best.join(lines.groupBy("product_code").count(), "product_code").select(
-        "product_code", "rank", "other_code", "shared_orders", (F.col("shared_orders") / F.col("count")).alias("confidence")
-    )
+    confidence = (F.col("shared_orders") / F.col("count")).alias("confidence")
+    counted = best.join(lines.groupBy("product_code").count(), "product_code")
+    return counted.select("product_code", "rank", "other_code", "shared_orders", confidence)
 
 
 def _ordinary_partners(lines: DataFrame) -> DataFrame:
     baskets = lines.groupBy("order_number").agg(F.collect_list("product_code").alias("basket"))
     members = baskets.select("basket", F.explode("basket").alias("product_code"))
-    partners = members.select("product_code", F.explode(F.array_remove("basket", F.col("product_code"))).alias("other_code"))
+    partners = members.withColumn("other_code", F.explode(F.array_remove("basket", F.col("product_code"))))
     return partners.groupBy("product_code", "other_code").agg(F.count("*").alias("shared_orders"))
 
 
@@ -55,7 +55,8 @@ def _add_bulk_orders(ordinary: DataFrame, bulk: DataFrame, k: int) -> DataFrame:
 
     # One spare place, because a product may be on its own class's short list.
     leaders = top_per_group(other_classes, ["other_class"], ["other_code"], k + 1).drop("rank")
-    short_lists = top_per_group(overlaps.join(leaders, "other_class"), ["class"], [F.desc("bulk_orders"), "other_code"], k + 1)
+    reachable = overlaps.join(leaders, "other_class")
+    short_lists = top_per_group(reachable, ["class"], [F.desc("bulk_orders"), "other_code"], k + 1)
     contenders = classes.join(materialize(short_lists.select("class", "other_code")), "class")
     contenders = contenders.where(F.col("product_code") != F.col("other_code"))
 

@@ -46,13 +46,23 @@ def funnel(actions: DataFrame) -> DataFrame:
     def time_of(action: str):
         return F.when(F.col("event_type") == action, F.col("event_ts"))
 
-    spans = steps.groupBy(*pair).agg(F.min(time_of(VIEW)).alias("first_view"), F.max(time_of(PURCHASE)).alias("last_purchase"))
-    viewers = materialize(spans.where(F.col("first_view").isNotNull()))
-    adds = steps.where(F.col("event_type") == CART_ADD).join(viewers, pair).where(F.col("event_ts") >= F.col("first_view"))
-    carters = adds.groupBy(*pair).agg(F.bool_or(F.col("last_purchase") >= F.col("event_ts")).alias("bought"))
-    later_stages = carters.groupBy("product_code").agg(F.count("*").alias("carters"), F.count_if("bought").alias("buyers"))
-    stages = viewers.groupBy("product_code").agg(F.count("*").alias("viewers")).join(later_stages, "product_code", "left")
-    return stages.fillna(0).withColumn("abandoned", F.col("carters") - F.col("buyers"))
+    viewers = materialize(
+        steps.groupBy(*pair)
+        .agg(F.min(time_of(VIEW)).alias("first_view"), F.max(time_of(PURCHASE)).alias("last_purchase"))
+        .where(F.col("first_view").isNotNull())
+    )
+    later_stages = (
+        steps.where(F.col("event_type") == CART_ADD)
+        .join(viewers, pair)
+        .where(F.col("event_ts") >= F.col("first_view"))
+        .groupBy(*pair)
+        .agg(F.bool_or(F.col("last_purchase") >= F.col("event_ts")).alias("bought"))
+        .groupBy("product_code")
+        .agg(F.count("*").alias("carters"), F.count_if("bought").alias("buyers"))
+    )
+    first_stage = viewers.groupBy("product_code").agg(F.count("*").alias("viewers"))
+    stages = first_stage.join(later_stages, "product_code", "left").fillna(0)
+    return stages.withColumn("abandoned", F.col("carters") - F.col("buyers"))
 
 
 def active_customers(events: DataFrame) -> DataFrame:
@@ -74,7 +84,7 @@ def active_customers(events: DataFrame) -> DataFrame:
 def star_products(views: DataFrame, min_percent: float = 1) -> DataFrame:
     """Products with at least ``min_percent`` of a day's views.
 
-    Partial counts shuffle no more than a sketch per task would save, so the estimate is exact.
+    Counts combine before the shuffle and cost little beside decoding, so the estimate is exact.
     """
     daily = views.groupBy(F.to_date("event_ts").alias("view_date"), "product_code")
     counts = materialize(daily.agg(F.count("*").alias("estimated_views")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.arrays import collect_in_order
 from shoplens.functions.text import or_unknown
-from shoplens.operators.events import MESSAGE_KEY
+from shoplens.operators.events import MESSAGE_KEY, USER_FEATURES
 
 UNKNOWN_PRODUCT = "Unknown product"
 PRODUCT_FIELDS = ["product_code", "product_name", "product_line", "product_vendor", "msrp"]
@@ -53,7 +53,7 @@ def describe_lists(ranked: DataFrame, products: DataFrame, group: Sequence[str]
 
 def customer_profiles(customers: DataFrame) -> DataFrame:
     """The profile fields that events carry, for customers who have a credit limit (zero counts)."""
-    return customers.where(F.col("credit_limit").isNotNull()).select("customer_number", "city", "country", "credit_limit")
+    return customers.where(F.col("credit_limit").isNotNull()).select(*USER_FEATURES)
 
 
 def with_profile(events: DataFrame, customers: DataFrame) -> DataFrame:

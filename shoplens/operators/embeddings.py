@@ -33,8 +33,8 @@ def check_lines(lines: DataFrame, kind: str, dimension: int = DIMENSION) -> Data
 
 def last_valid_lines(checked: DataFrame) -> DataFrame:
     """``(id, embedding, line_no)`` of each id's last valid line."""
-    valid = checked.where(F.col("problem").isNull())
-    return valid.groupBy("id").agg(F.max_by("embedding", "line_no").alias("embedding"), F.max("line_no").alias("line_no"))
+    by_id = checked.where(F.col("problem").isNull()).groupBy("id")
+    return by_id.agg(F.max_by("embedding", "line_no").alias("embedding"), F.max("line_no").alias("line_no"))
 
 
 def invalid_lines(checked: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def invalid_lines(checked: DataFrame) -> DataFrame:
 def merge_vectors(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """A store after an upsert, with each id's ``outcome``: inserted, updated or kept."""
     both = stored.withColumnRenamed("embedding", "stored").join(updates, "id", "full")
-    outcome = F.when(F.col("embedding").isNull(), "kept").when(F.col("stored").isNull(), "inserted").otherwise("updated")
+    outcome = F.when(F.isnull("embedding"), "kept").when(F.isnull("stored"), "inserted").otherwise("updated")
     return both.select("id", F.coalesce("embedding", "stored").alias("embedding"), outcome.alias("outcome"), "line_no")
 
 

@@ -11,8 +11,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions import json_values
+from shoplens.functions.arrays import or_empty
 from shoplens.functions.hashing import sha256_word
-from shoplens.functions.json_values import as_integer, as_number, as_string, is_given, member
+from shoplens.functions.json_values import as_integer, as_number, is_given, listed_strings, member, string_member
 from shoplens.functions.text import non_empty, or_unknown
 from shoplens.functions.timestamps import parse_time
 from shoplens.operators.frames import with_costly_columns
@@ -35,22 +37,17 @@ def arrival() -> Column:
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add ``body``, the parsed object of an event, and ``problem``, why a message is not an event."""
-    payload = F.col("payload")
-    text = payload.cast("string")
-    # Spark's parser stops after one value and ignores what follows. Inside a list that ends with
-    # the payload's own hash, anything but exactly one value breaks the list or displaces the hash.
-    seal = F.xxhash64(payload)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    """Add ``body``, the parsed document of an event, and ``problem``, why a message is not an event."""
+    text = F.col("payload").cast("string")
     problem = (
-        F.when(payload.isNull() | (F.length(payload) == 0), "empty")
+        F.when(text.isNull() | (F.octet_length(text) == 0), "empty")
         .when(~F.is_valid_utf8(text), "bad_utf8")
-        .when(~F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal), "bad_json")
-        .when(~F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), "not_object")
+        .when(~json_values.is_whole("_document", text), "bad_json")
+        .when(~text.startswith("{") & ~text.rlike(r"\A\s+\{"), "not_object")
     )
-    checked = messages.withColumn("_sealed", sealed).withColumn("_problem", problem)
-    body = F.when(F.col("_problem").isNull(), F.try_variant_get("_sealed", "$[0]", "variant"))
-    return with_costly_columns(checked, problem=F.col("_problem"), body=body).drop("_sealed", "_problem")
+    checked = messages.withColumn("_document", json_values.parse_document(text)).withColumn("_problem", problem)
+    body = F.when(F.col("_problem").isNull(), F.col("_document"))
+    return with_costly_columns(checked, problem=F.col("_problem"), body=body).drop("_document", "_problem")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -67,24 +64,18 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     number, city, country = (member("body", name) for name in ("customer_number", "city", "country"))
     credit = F.coalesce(member("body", "credit_limit"), member("body", "creditlimit"))
-    entries = F.try_variant_get("body", "$.browse_history", "array<struct<product_code: variant>>")
-    codes = F.filter(F.transform(entries["product_code"], as_string), lambda code: code != "")
     is_event = F.col("problem").isNull()
-
-    def text(name: str) -> Column:
-        return as_string(member("body", name))
-
     fields = parse_messages(messages).withColumns(
         {
-            "event_id": text("event_id"),
-            "event_type": F.when(is_event, or_unknown(text("event_type"))),
-            "event_time": text("event_time"),
-            "product_code": F.when(is_event, F.coalesce(text("product_code"), F.lit(""))),
+            "event_id": string_member("body", "event_id"),
+            "event_type": F.when(is_event, or_unknown(string_member("body", "event_type"))),
+            "event_time": string_member("body", "event_time"),
+            "product_code": F.when(is_event, F.coalesce(string_member("body", "product_code"), F.lit(""))),
             "customer_number": as_integer(number),
-            "city": as_string(city),
-            "country": as_string(country),
+            "city": string_member("body", "city"),
+            "country": string_member("body", "country"),
             "credit_limit": as_number(credit),
-            "history": F.when(is_event, F.coalesce(codes, F.array())),
+            "history": F.when(is_event, or_empty(listed_strings("body", "browse_history", "product_code"))),
         }
     )
     stated_time = parse_time(F.col("event_time"))
@@ -110,12 +101,15 @@ def decode_events(messages: DataFrame) -> DataFrame:
 
 def browse_events(messages: DataFrame) -> DataFrame:
     """The events with a non-empty history, whatever their type."""
-    return decode_events(_skip_unless_mentioned(messages, "browse_history")).where(F.size("history") > 0)
+    events = decode_events(_skip_unless_mentioned(messages, "browse_history"))
+    return with_costly_columns(events, history=F.col("history")).where(F.size("history") > 0)
 
 
 def product_actions(messages: DataFrame, *event_types: str) -> DataFrame:
     """The events of the given types (``VIEW``, ``CART_ADD``, ``PURCHASE``) that name a product."""
-    return decode_events(_skip_unless_mentioned(messages, *event_types)).where(is_action(*event_types))
+    events = decode_events(_skip_unless_mentioned(messages, *event_types))
+    tested = {name: F.col(name) for name in ("event_type", "product_code")}
+    return with_costly_columns(events, **tested).where(is_action(*event_types))
 
 
 def is_action(*event_types: str) -> Column:
@@ -144,7 +138,7 @@ def with_selected_product(events: DataFrame, seed: int = PICK_SEED) -> DataFrame
     Unlike a random draw, this gives a retried task and a redelivered event the same product.
     """
     draw = sha256_word(F.concat(F.lit(f"{seed}:"), "record_id"))
-    picked = events.withColumn("pick_index", F.when(F.size("history") > 0, F.try_mod(draw, F.size("history"))).cast("int"))
+    picked = events.withColumn("pick_index", F.try_mod(draw, F.array_size("history")).cast("int"))
     return picked.withColumn("selected_code", F.get("history", "pick_index"))
 
 
@@ -156,8 +150,8 @@ def identity() -> Column:
 
 def first_arrivals(events: DataFrame) -> DataFrame:
     """The first arrival of each event id, with the number of ``copies`` that arrived in all."""
-    first = F.min(F.struct(*ARRIVAL_ORDER, "event_id", "event_type"))
-    return events.groupBy(identity()).agg(first.alias("first"), F.count("*").alias("copies")).select("first.*", "copies")
+    first = F.min(F.struct(*ARRIVAL_ORDER, "event_id", "event_type")).alias("first")
+    return events.groupBy(identity()).agg(first, F.count("*").alias("copies")).select("first.*", "copies")
 
 
 def as_messages(rows: DataFrame, key: str) -> DataFrame:

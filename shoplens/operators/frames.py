@@ -14,13 +14,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are evaluated exactly once per row.
+    """Add or replace columns so that they are evaluated exactly once per row.
 
     Spark copies an ordinary column's expression into every filter that uses it, which would parse
     a text several times. It moves no filter past a generator, so the columns come out of one.
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(values)))
 
 
 def tidy_text(rows: DataFrame) -> DataFrame:

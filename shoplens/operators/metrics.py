@@ -16,7 +16,6 @@ from shoplens.operators.ranking import top_per_group
 TOP_PRODUCTS = 5
 WINDOWS_PER_STRETCH = 1440
 TALLY_KEY = ["window_start", "event_type", "viewed_code"]
-COUNTS = ["total_events", *ACTIONS]
 METRICS_SCHEMA = """
     window_start timestamp, window_end timestamp, total_events bigint, product_view bigint,
     add_to_cart bigint, purchase bigint, top_product string, top_5_products string

@@ -10,6 +10,7 @@ from shoplens.functions.vectors import cosine_distance
 from shoplens.operators.catalog import with_category
 from shoplens.operators.enrichment import Enricher
 from shoplens.operators.events import MESSAGE_KEY
+from shoplens.operators.joins import HotKeys
 from shoplens.operators.recommend import code_lists
 from shoplens.operators.search import DEFAULT_LIST_LENGTH, ExactSearch
 from shoplens.workspace import materialize
@@ -20,66 +21,88 @@ def exposure(events: DataFrame, enricher: Enricher) -> DataFrame:
     resolved = enricher.resolve(events, "customer")
 
     def showings(key: str, ranked: DataFrame, name: str) -> DataFrame:
-        audiences = resolved.groupBy(F.col(key).alias("query_id"), "customer").agg(F.count("*").alias(name))
-        return audiences.join(materialize(ranked.select("query_id", "product_code")), "query_id").drop("query_id")
+        audiences = materialize(resolved.groupBy(key, "customer").count().toDF("query_id", "customer", name))
+        lists = materialize(ranked.select("query_id", "product_code"))
+        return HotKeys(audiences, "query_id").join(audiences, lists, ["customer"]).drop("query_id")
 
-    shown = showings("user_embedding_id", enricher.recommended(resolved), "recommended_count").unionByName(
-        showings("selected_code", enricher.similar(resolved), "similar_count"), allowMissingColumns=True
-    )
+    recommended = showings("user_embedding_id", enricher.recommended(resolved), "recommended_count")
+    similar = showings("selected_code", enricher.similar(resolved), "similar_count")
+    shown = recommended.unionByName(similar, allowMissingColumns=True)
     totals = shown.groupBy("product_code").agg(
         F.sum("recommended_count").alias("recommended_count"),
         F.sum("similar_count").alias("similar_count"),
         F.countDistinct("customer").alias("customers_reached"),
     )
-    return enricher.search.store.select(F.col("id").alias("product_code")).join(totals, "product_code", "left").fillna(0)
+    stored = enricher.search.store.select(F.col("id").alias("product_code"))
+    return stored.join(totals, "product_code", "left").fillna(0)
 
 
 def hit_rate(events: DataFrame, purchases: DataFrame, enricher: Enricher) -> DataFrame:
     """Per day and cold start, the share of events whose customer bought a recommendation within 24 hours.
 
-    Only two purchases of a product can decide that: the last of the event's day and the first of
-    the next. Keeping just those makes this a many-to-one equi-join, however busy a customer is.
+    Only two purchases from a list can decide that: the last of the event's day and the first of the
+    next. Keeping just those makes this a many-to-one equi-join, however busy a customer is.
     """
     resolved = enricher.resolve(events, *MESSAGE_KEY, "customer", "event_ts", "is_cold_start")
     resolved = resolved.where(F.col("customer").isNotNull()).withColumn("event_date", F.to_date("event_ts"))
-    lists = materialize(enricher.recommended(resolved).select(F.col("query_id").alias("user_embedding_id"), "product_code"))
-
-    bought = purchases.select("customer", "product_code", F.col("event_ts").alias("bought_at"), F.explode(F.lit([0, 1])).alias("days_later"))
-    deciding = bought.groupBy("customer", "product_code", F.date_sub(F.to_date("bought_at"), "days_later").alias("event_date")).agg(
-        F.max(F.when(F.col("days_later") == 0, F.col("bought_at"))).alias("last_that_day"),
-        F.min(F.when(F.col("days_later") == 1, F.col("bought_at"))).alias("first_next_day"),
+    showing = ["customer", "user_embedding_id", "event_date"]
+    lists = enricher.recommended(resolved).select(F.col("query_id").alias("user_embedding_id"), "product_code")
+    offered = resolved.select(*showing).distinct().join(materialize(lists), "user_embedding_id")
+
+    days_later = F.col("days_later")
+    daily = purchases.groupBy("customer", "product_code", F.to_date("event_ts").alias("day"))
+    daily = daily.agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last"))
+    daily = daily.withColumn("days_later", F.explode(F.lit([0, 1])))
+    deciding = materialize(
+        daily.withColumn("event_date", F.date_sub("day", days_later))
+        .join(offered, ["customer", "product_code", "event_date"])
+        .groupBy(*showing)
+        .agg(
+            F.max(F.when(days_later == 0, F.col("last"))).alias("last_that_day"),
+            F.min(F.when(days_later == 1, F.col("first"))).alias("first_next_day"),
+        )
+    )
+    is_hit = (F.col("last_that_day") > F.col("event_ts")) | (F.col("first_next_day") <= plus_minutes("event_ts", DAY))
+    judged = HotKeys(resolved, *showing).join(resolved, deciding, MESSAGE_KEY, "left")
+    counts = judged.groupBy("event_date", "is_cold_start").agg(
+        F.count("*").alias("event_count"), F.count_if(is_hit).alias("hits")
     )
-    followed = resolved.join(lists, "user_embedding_id").join(materialize(deciding), ["customer", "product_code", "event_date"])
-    in_time = (F.col("last_that_day") > F.col("event_ts")) | (F.col("first_next_day") <= plus_minutes("event_ts", DAY))
-
-    group = ["event_date", "is_cold_start"]
-    hits = followed.where(in_time).groupBy(*group).agg(F.countDistinct(*MESSAGE_KEY).alias("hits"))
-    counts = resolved.groupBy(*group).agg(F.count("*").alias("event_count")).join(hits, group, "left").fillna({"hits": 0})
     return counts.withColumn("hit_rate", F.col("hits") / F.col("event_count"))
 
 
 def input_drift(events: DataFrame, training: DataFrame, products: DataFrame) -> DataFrame:
     """Per arrival date, how far browse events' countries and product lines are from the training set's.
 
-    ``drift`` is the total variation distance, taken as one minus the two distributions' overlap so
-    that only values seen on the day need a row. It is null if the training set is empty.
+    ``drift`` is the total variation distance. That equals the sum of the day's shares in excess of the
+    baseline's, so only values seen on the day need a row. It is null if the training set is empty.
     """
-    browsing = materialize(events.select(F.to_date("arrived_at").alias("arrival_date"), "country", "history"))
-    countries = browsing.groupBy("arrival_date", F.lit("country").alias("feature"), or_unknown(F.trim("country")).alias("value")).count()
-    codes = browsing.select("arrival_date", F.explode("history").alias("product_code")).groupBy("arrival_date", "product_code").count()
-    lines = with_category(codes, products).groupBy("arrival_date", F.lit("product_line").alias("feature"), F.col("category").alias("value"))
-    live = materialize(countries.unionByName(lines.agg(F.sum("count").alias("count"))))
+    live = materialize(_observed_features(events, products))
     sizes = live.groupBy("arrival_date", "feature").agg(F.sum("count").alias("observations"))
 
     learned = training.select(F.trim("country").alias("country"), "product_line").unpivot([], None, "feature", "value")
     learned = materialize(learned.groupBy("feature", "value").count())
-    examples = learned.where(F.col("feature") == "country").agg(F.sum("count")).first()[0]
-    baseline = learned.select("feature", "value", (F.col("count") / F.lit(examples)).alias("learned_share"))
+    examples = F.lit(learned.where(F.col("feature") == "country").agg(F.sum("count")).first()[0])
+    baseline = learned.select("feature", "value", (F.col("count") / examples).alias("learned_share"))
+
+    excess = F.greatest(F.col("count") / F.col("observations") - F.coalesce("learned_share", F.lit(0.0)), F.lit(0.0))
+    return (
+        live.join(sizes, ["arrival_date", "feature"])
+        .join(baseline, ["feature", "value"], "left")
+        .groupBy("arrival_date", "feature", "observations")
+        .agg(F.when(examples.isNotNull(), F.least(F.sum(excess), F.lit(1.0))).alias("drift"))
+    )
+
 
-    compared = live.join(sizes, ["arrival_date", "feature"]).join(baseline, ["feature", "value"], "left").fillna({"learned_share": 0})
-    excess = F.greatest(F.col("count") / F.col("observations") - F.col("learned_share"), F.lit(0.0))
-    drift = F.when(F.lit(examples).isNotNull(), F.least(F.sum(excess), F.lit(1.0)))
-    return compared.groupBy("arrival_date", "feature", "observations").agg(drift.alias("drift"))
+def _observed_features(events: DataFrame, products: DataFrame) -> DataFrame:
+    """``(arrival_date, feature, value, count)``: a country per event and a product line per history entry."""
+    country = or_unknown(F.trim("country")).alias("value")
+    browsing = materialize(events.select(F.to_date("arrived_at").alias("arrival_date"), country, "history"))
+    countries = browsing.groupBy("arrival_date", F.lit("country").alias("feature"), "value").count()
+    entries = browsing.select("arrival_date", F.explode("history").alias("product_code"))
+    lines = with_category(entries.groupBy("arrival_date", "product_code").count(), products).groupBy(
+        "arrival_date", F.lit("product_line").alias("feature"), F.col("category").alias("value")
+    )
+    return countries.unionByName(lines.agg(F.sum("count").alias("count")))
 
 
 def version_stability(old: DataFrame, new: DataFrame, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:
@@ -87,11 +110,14 @@ def version_stability(old: DataFrame, new: DataFrame, k: int = DEFAULT_LIST_LENG
 
     def described(store: DataFrame, name: str) -> DataFrame:
         neighbours = code_lists(ExactSearch(store).similar(k=k), "product_code", f"{name}_neighbours")
-        return store.select(F.col("id").alias("product_code"), F.col("embedding").alias(name)).join(neighbours, "product_code", "left")
+        return store.select("id", "embedding").toDF("product_code", name).join(neighbours, "product_code", "left")
 
     both = described(old, "old").join(described(new, "new"), "product_code", "full")
     presence = F.when(F.col("new").isNull(), "old_only").when(F.col("old").isNull(), "new_only").otherwise("both")
     shared = F.size(F.array_intersect(or_empty("old_neighbours"), or_empty("new_neighbours")))
     return both.withColumn("moved", cosine_distance(F.col("old"), F.col("new"))).select(
-        "product_code", presence.alias("presence"), "moved", F.when(F.col("moved").isNotNull(), shared).alias("shared_neighbours")
+        "product_code",
+        presence.alias("presence"),
+        "moved",
+        F.when(F.col("moved").isNotNull(), shared).alias("shared_neighbours"),
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
@@ -22,9 +22,13 @@ class Constraints:
 SHOP_CONSTRAINTS = {
     "customers": Constraints(["customer_number"]),
     "products": Constraints(["product_code"]),
-    "ratings": Constraints(["customer_number", "product_code"], {"customers": "customer_number", "products": "product_code"}),
+    "ratings": Constraints(
+        ["customer_number", "product_code"], {"customers": "customer_number", "products": "product_code"}
+    ),
     "order_headers": Constraints(["order_number"], {"customers": "customer_number"}),
-    "order_details": Constraints(["order_number", "product_code"], {"products": "product_code", "order_headers": "order_number"}),
+    "order_details": Constraints(
+        ["order_number", "product_code"], {"products": "product_code", "order_headers": "order_number"}
+    ),
     "item_emb": Constraints(["id"], {"products": "id"}),
     "user_emb": Constraints(["id"], {"customers": "id"}),
     "reviews": Constraints(["review_id"], {"customers": "customer_id", "products": "product_code"}),
@@ -33,7 +37,8 @@ SHOP_ORPHAN_COLUMNS = {"customers": "orphan_customers", "products": "orphan_prod
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return union_all(rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items())
+    counts = union_all(rows.agg(F.lit(name).alias("table_name"), F.count("*")) for name, rows in tables.items())
+    return counts.toDF("table_name", "row_count")
 
 
 def audit_keys(
@@ -49,8 +54,9 @@ def audit_keys(
     for name, rules in constraints.items():
         label, rows = F.lit(name).alias("table_name"), F.col("count")
         null_key = reduce(or_, [F.col(column).isNull() for column in rules.key])
+        keys = tables[name].groupBy(*rules.key).count()
         findings.append(
-            tables[name].groupBy(*rules.key).count().agg(
+            keys.agg(
                 label,
                 F.sum(rows).alias("row_count"),
                 F.sum(F.when(null_key, rows)).alias("null_keys"),
@@ -62,5 +68,5 @@ def audit_keys(
             orphans = values.join(tables[parent].select(*constraints[parent].key).toDF(column), column, "left_anti")
             findings.append(orphans.agg(label, F.sum(rows).alias(orphan_columns[parent])))
     measures = ["row_count", "null_keys", "repeated_keys", *orphan_columns.values()]
-    padded = (found.withColumns({name: F.lit(0) for name in measures if name not in found.columns}) for found in findings)
-    return union_all(padded).fillna(0).groupBy("table_name").agg(*[F.sum(name).alias(name) for name in measures])
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), findings)
+    return stacked.fillna(0).groupBy("table_name").agg(*[F.sum(name).alias(name) for name in measures])

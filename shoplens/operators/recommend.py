@@ -13,8 +13,16 @@ from shoplens.functions.arrays import collect_in_order
 from shoplens.functions.vectors import score_of
 from shoplens.operators.catalog import PRODUCT_FIELDS, describe_products
 from shoplens.operators.events import USER_FEATURES
+from shoplens.operators.joins import HotKeys
 from shoplens.operators.ranking import top_per_group
-from shoplens.operators.search import DEFAULT_LIST_LENGTH, MAX_LIST_LENGTH, ExactSearch, as_queries, check_list_length, rank_candidates
+from shoplens.operators.search import (
+    DEFAULT_LIST_LENGTH,
+    MAX_LIST_LENGTH,
+    ExactSearch,
+    as_queries,
+    check_list_length,
+    rank_candidates,
+)
 from shoplens.operators.users import UserDirectory
 from shoplens.workspace import materialize
 
@@ -26,26 +34,33 @@ def for_customers(
     customers: DataFrame, users: UserDirectory, search: ExactSearch, products: DataFrame, k: int = DEFAULT_LIST_LENGTH
 ) -> DataFrame:
     """``k`` described products for every customer, known to the model or not."""
-    resolved = materialize(users.resolve(customers.select(*USER_FEATURES)).select("customer_number", "user_embedding_id"))
+    resolved = users.resolve(customers.select(*USER_FEATURES))
+    resolved = materialize(resolved.select("customer_number", "user_embedding_id"))
     nearest = search.nearest(as_queries(users.store, resolved.select("user_embedding_id")), k)
-    described = materialize(describe_products(nearest, products).withColumnRenamed("query_id", "user_embedding_id"))
-    return resolved.join(described, "user_embedding_id").select(
-        "customer_number", "user_embedding_id", "rank", *PRODUCT_FIELDS, "distance", "score"
-    )
+    lists = materialize(describe_products(nearest, products).withColumnRenamed("query_id", "user_embedding_id"))
+    served = HotKeys(resolved, "user_embedding_id").join(resolved, lists, ["customer_number"])
+    return served.select("customer_number", "user_embedding_id", "rank", *PRODUCT_FIELDS, "distance", "score")
 
 
-def from_seeds(seeds: DataFrame, owner: Sequence[str], search: ExactSearch, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:
+def from_seeds(
+    seeds: DataFrame, owner: Sequence[str], search: ExactSearch, k: int = DEFAULT_LIST_LENGTH, few_seeds: bool = False
+) -> DataFrame:
     """Per ``owner``, the ``k`` items nearest to any ``seed`` code other than themselves.
 
     ``because_of`` is the seed that came nearest. Each seed's own top ``k`` is enough: an item
-    outside it is beaten by ``k`` others through that seed alone.
+    outside it is beaten by ``k`` others through that seed alone. ``few_seeds`` saves a shuffle where
+    every owner's seeds are known to fit one task, as those of a single message do.
     """
     seeds = materialize(seeds.select(*owner, "seed"))
-    neighbours = materialize(search.similar(seeds.select("seed"), k).select(F.col("query_id").alias("seed"), "product_code", "distance"))
-    pairs = seeds.join(neighbours, "seed")
-    closest = pairs.groupBy(*owner, "product_code").agg(F.min(F.struct("distance", F.col("seed").alias("because_of"))).alias("closest"))
-    ranked = top_per_group(closest.select(*owner, "product_code", "closest.*"), owner, ["distance", "product_code"], k)
-    return ranked.select(*owner, "rank", "product_code", "because_of", "distance", score_of(F.col("distance")).alias("score"))
+    neighbours = search.similar(seeds.select("seed"), k).withColumnRenamed("query_id", "seed")
+    pairs = HotKeys(seeds, "seed").join(seeds, materialize(neighbours.drop("rank", "score")), owner)
+    if few_seeds:
+        pairs = pairs.repartition(*owner)
+    nearest_seed = F.min(F.struct("distance", F.col("seed").alias("because_of"))).alias("nearest")
+    closest = pairs.groupBy(*owner, "product_code").agg(nearest_seed).select(*owner, "product_code", "nearest.*")
+    return top_per_group(closest, owner, ["distance", "product_code"], k).select(
+        *owner, "rank", "product_code", "because_of", "distance", score_of(F.col("distance")).alias("score")
+    )
 
 
 def not_yet_bought(purchases: DataFrame, search: ExactSearch, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:
@@ -55,29 +70,32 @@ def not_yet_bought(purchases: DataFrame, search: ExactSearch, k: int = DEFAULT_L
     ``k``-th place is certain, that seed is searched again in full without the customer's purchases.
     """
     depth = min(check_list_length(k) + SPARE_NEIGHBOURS, MAX_LIST_LENGTH)
-    bought = materialize(purchases.select(F.col("customer_number").alias("query_id"), F.col("product_code").alias("id")).distinct())
+    bought = materialize(purchases.select("customer_number", "product_code").toDF("query_id", "id").distinct())
     place = F.struct("distance", "product_code")
-    lists = search.similar(bought.select("id"), depth).groupBy(F.col("query_id").alias("id"))
-    seeds = bought.join(materialize(lists.agg(collect_in_order(place, "rank").alias("neighbours"))), "id")
+    lists = search.similar(bought.select("id"), depth).groupBy("query_id").agg(collect_in_order(place, "rank"))
+    seeds = HotKeys(bought, "id").join(bought, materialize(lists.toDF("id", "neighbours")), ["query_id"])
 
     listed = _closest(seeds.select("query_id", F.inline("neighbours")))
-    unbought = listed.join(bought.withColumnRenamed("id", "product_code"), ["query_id", "product_code"], "left_anti")
+    unbought = listed.join(bought.toDF("query_id", "product_code"), ["query_id", "product_code"], "left_anti")
     best = materialize(rank_candidates(unbought, k))
 
-    last_places = best.where(F.col("rank") == k).select("query_id", place.alias("last_place"))
-    list_ends = seeds.where(F.size("neighbours") == depth).select("query_id", "id", F.array_max("neighbours").alias("list_end"))
-    too_short = F.col("last_place").isNull() | (F.col("list_end") < F.col("last_place"))
-    unsettled = materialize(list_ends.join(last_places, "query_id", "left").where(too_short).select("query_id", "id"))
+    unsettled = materialize(
+        seeds.where(F.size("neighbours") == depth)
+        .select("query_id", "id", F.array_max("neighbours").alias("list_end"))
+        .join(best.where(F.col("rank") == k).select("query_id", place.alias("last_place")), "query_id", "left")
+        .where(F.col("last_place").isNull() | (F.col("list_end") < F.col("last_place")))
+        .select("query_id", "id")
+    )
     if not unsettled.isEmpty():
         further = search.candidates_excluding(unsettled, bought, k)
         best = rank_candidates(_closest(further.unionByName(best.select(*further.columns))), k)
     return best.withColumnRenamed("query_id", "customer_number")
 
 
-def _closest(candidates: DataFrame) -> DataFrame:
-    return candidates.groupBy("query_id", "product_code").agg(F.min("distance").alias("distance"))
-
-
 def code_lists(ranked: DataFrame, key: str, name: str) -> DataFrame:
     """Fold ranked search results into one row per query: its id as ``key``, the codes as ``name``."""
-    return ranked.groupBy(F.col("query_id").alias(key)).agg(collect_in_order("product_code", "rank").alias(name))
+    return ranked.groupBy("query_id").agg(collect_in_order("product_code", "rank")).toDF(key, name)
+
+
+def _closest(candidates: DataFrame) -> DataFrame:
+    return candidates.groupBy("query_id", "product_code").agg(F.min("distance").alias("distance"))

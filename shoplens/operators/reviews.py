@@ -60,7 +60,7 @@ def summarize_products(current: DataFrame, topics: int = 3) -> DataFrame:
         *[reviews_where(F.col("sentiment") == sentiment, sentiment) for sentiment in SENTIMENTS],
         reviews_where(~is_labelled(), "unlabelled"),
     )
-    mentions = counts.where(F.col("main_topic").isNotNull()).groupBy("product_code", "main_topic").agg(F.sum("count").alias("count"))
+    mentions = counts.groupBy("product_code", "main_topic").agg(F.sum("count").alias("count")).dropna()
     leading = top_per_group(mentions, ["product_code"], [F.desc("count"), "main_topic"], topics)
     lists = leading.groupBy("product_code").agg(collect_in_order("main_topic", "rank").alias("top_topics"))
     return totals.join(lists, "product_code", "left").withColumn("top_topics", or_empty("top_topics"))
@@ -68,7 +68,8 @@ def summarize_products(current: DataFrame, topics: int = 3) -> DataFrame:
 
 def summarize_topics(current: DataFrame) -> DataFrame:
     """Per topic: its reviews, how many are negative or urgent, and how many products they concern."""
-    return current.where(F.col("main_topic").isNotNull()).groupBy(F.col("main_topic").alias("topic")).agg(
+    topics = current.where(F.col("main_topic").isNotNull()).groupBy(F.col("main_topic").alias("topic"))
+    return topics.agg(
         F.count("*").alias("review_count"),
         F.count_if(F.col("sentiment") == "negative").alias("negative_count"),
         F.count_if(F.col("urgency") == "high").alias("urgent_count"),
@@ -78,7 +79,10 @@ def summarize_topics(current: DataFrame) -> DataFrame:
 
 def lookup_entries(current: DataFrame) -> DataFrame:
     """Each labelled review once for every way of finding it: by id, by sentiment and by product."""
-    ways = [F.struct(F.lit(way).alias("lookup_by"), F.col(column).alias("lookup_value")) for way, column in LOOKUP_COLUMNS.items()]
+    ways = [
+        F.struct(F.lit(way).alias("lookup_by"), F.col(column).alias("lookup_value"))
+        for way, column in LOOKUP_COLUMNS.items()
+    ]
     entries = current.where(is_labelled()).select(
         F.inline(F.array(*ways)), "review_id", "product_code", "sentiment", "main_topic", "urgency", "summary"
     )

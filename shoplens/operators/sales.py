@@ -42,17 +42,22 @@ def purchase_events(lines: DataFrame) -> DataFrame:
     )
 
 
-def dashboard(headers: DataFrame, details: DataFrame, customers: DataFrame, products: DataFrame, days: int = 30) -> DataFrame:
+def dashboard(
+    headers: DataFrame, details: DataFrame, customers: DataFrame, products: DataFrame, days: int = 30
+) -> DataFrame:
     """Sales by category and region for each of the last ``days`` order dates, and for all of them."""
     if days < 2:
         raise ValueError(f"the period must be longer than a day, not {days}")
     first_date = F.lit(headers.agg(F.date_sub(F.max("order_date"), days - 1)).first()[0]).cast("date")
     sales = sales_table(sold_lines(headers.where(F.col("order_date") >= first_date), details), customers, products)
-    daily = sales.groupBy("order_date", "category", "region").agg(
-        F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.countDistinct("order_number").alias("order_count")
+    segment = ["category", "region"]
+    daily = sales.groupBy("order_date", *segment).agg(
+        F.sum("units").alias("units"),
+        F.sum("revenue").alias("revenue"),
+        F.countDistinct("order_number").alias("order_count"),
     )
     # An order has one date, so the days' distinct orders add up to the period's.
-    levels = daily.groupingSets([["order_date", "category", "region"], ["category", "region"]], "order_date", "category", "region")
+    levels = daily.groupingSets([["order_date", *segment], segment], "order_date", *segment)
     return levels.agg(*[F.sum(name).alias(name) for name in ("units", "revenue", "order_count")]).select(
         F.when(F.col("order_date").isNull(), days).otherwise(1).alias("period_days"),
         F.coalesce("order_date", first_date).alias("period_start"),
@@ -67,7 +72,8 @@ def dashboard(headers: DataFrame, details: DataFrame, customers: DataFrame, prod
 def weekly_best_sellers(lines: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """Each Monday-to-Sunday week's top products by units, to be served from the next Monday."""
     weekly = lines.groupBy(F.trunc("order_date", "week").alias("week_start"), "product_code")
-    ranked = top_per_group(weekly.agg(F.sum("quantity_ordered").alias("units")), ["week_start"], [F.desc("units"), "product_code"], k)
+    weekly = weekly.agg(F.sum("quantity_ordered").alias("units"))
+    ranked = top_per_group(weekly, ["week_start"], [F.desc("units"), "product_code"], k)
     return describe_products(ranked, products).select(
         "week_start", "rank", "product_code", "product_name", "units", F.date_add("week_start", 7).alias("serve_from")
     )
@@ -81,7 +87,8 @@ def hourly_purchases(purchases: DataFrame) -> DataFrame:
 
 def by_region(hourly: DataFrame, customers: DataFrame) -> DataFrame:
     """Hourly purchases added up per region and product."""
-    return with_region(hourly, customers).groupBy("region", "hour_start", "product_code").agg(F.sum("units").alias("units"))
+    regions = with_region(hourly, customers).groupBy("region", "hour_start", "product_code")
+    return regions.agg(F.sum("units").alias("units"))
 
 
 def by_category(regional: DataFrame, products: DataFrame) -> DataFrame:
@@ -94,9 +101,9 @@ def by_category(regional: DataFrame, products: DataFrame) -> DataFrame:
 def drilldown(regional: DataFrame, products: DataFrame) -> DataFrame:
     """Regional purchases with the product's name and their worth at list price."""
     priced = regional.join(products.select("product_code", "product_name", "msrp"), "product_code", "left")
-    return priced.fillna({"product_name": UNKNOWN_PRODUCT}).select(
-        "region", "hour_start", "product_code", "product_name", "units", (F.col("units") * F.col("msrp")).cast(MONEY).alias("revenue")
-    )
+    revenue = (F.col("units") * F.col("msrp")).cast(MONEY).alias("revenue")
+    named = priced.fillna({"product_name": UNKNOWN_PRODUCT})
+    return named.select("region", "hour_start", "product_code", "product_name", "units", revenue)
 
 
 def rising_runs(regional: DataFrame, min_hours: int = 2) -> DataFrame:
@@ -126,5 +133,5 @@ def sustained_rises(categories: DataFrame, hours: int = 3) -> DataFrame:
     sustained = F.lag("hour_start", hours).over(series) == plus_minutes("hour_start", -hours * HOUR)
     for back in range(hours):
         sustained &= F.lag("units", back).over(series) > F.lag("units", back + 1).over(series)
-    compared = categories.withColumn("base_units", F.when(sustained, F.lag("units", hours).over(series)))
-    return compared.where(F.col("base_units").isNotNull()).select("region", "category", "hour_start", "units", "base_units")
+    base_units = F.when(sustained, F.lag("units", hours).over(series)).alias("base_units")
+    return categories.select("region", "category", "hour_start", "units", base_units).dropna(subset="base_units")

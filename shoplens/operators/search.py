@@ -61,8 +61,9 @@ class ExactSearch:
         self.store = items
         self.items = items.where(is_usable("embedding")).select("id", "embedding")
         self.block_rows = block_rows
-        cells = min(self.items.count() // block_rows, MAX_PRUNING_CELLS)
-        self.index = CellIndex.build(self.items, cells) if cells >= DEFAULT_CELLS else None
+        blocks = self.items.count() // block_rows
+        self.findable = _without_spare_copies(self.items) if blocks else self.items
+        self.index = CellIndex.build(self.findable, min(blocks, MAX_PRUNING_CELLS)) if blocks >= DEFAULT_CELLS else None
 
     def nearest(self, queries: DataFrame, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:
         """The ``k`` items nearest to each query."""
@@ -82,7 +83,7 @@ class ExactSearch:
         queries = queries.where(is_usable("embedding"))
         if self.index is None:
             probes = materialize(queries.withColumn("cells", F.array(F.lit(0))))
-            return search_cells(probes, self.items.withColumn("cell", F.lit(0)), k, self.block_rows)
+            return search_cells(probes, self.findable.withColumn("cell", F.lit(0)), k, self.block_rows)
         at_home = materialize(queries.withColumn("cells", self.index.nearest_cells("embedding", 1)["cells"]))
         found = materialize(rank_candidates(search_cells(at_home, self.index.members, k, self.block_rows), k))
         last_places = found.where(F.col("rank") == k).select("query_id", F.col("distance").alias("reach"))
@@ -97,6 +98,7 @@ class ApproximateSearch:
 
     def __init__(self, index: CellIndex):
         self.index = index
+        self.findable = _without_spare_copies(index.members)
 
     @classmethod
     def over(cls, items: DataFrame, cells: int | None = None, seed: int = 42) -> "ApproximateSearch":
@@ -124,9 +126,11 @@ class ApproximateSearch:
         if probes < 1:
             raise ValueError(f"at least one cell must be searched, not {probes}")
         routed = materialize(queries.withColumn("cells", self.index.nearest_cells("embedding", probes)["cells"]))
-        return rank_candidates(search_cells(routed, self.index.members, k + exclude_self), k, exclude_self)
+        return rank_candidates(search_cells(routed, self.findable, k + exclude_self), k, exclude_self)
 
-    def similar(self, k: int = DEFAULT_LIST_LENGTH, probes: int | None = None, target_recall: float = TARGET_RECALL) -> DataFrame:
+    def similar(
+        self, k: int = DEFAULT_LIST_LENGTH, probes: int | None = None, target_recall: float = TARGET_RECALL
+    ) -> DataFrame:
         """About the ``k`` nearest other items of every item."""
         return self.nearest(as_queries(self.index.members), k, probes, target_recall, exclude_self=True)
 
@@ -136,7 +140,7 @@ class ApproximateSearch:
         One exact search settles the whole curve, since a true neighbour is found as soon as its
         cell is among those searched.
         """
-        members, cell_count = self.index.members, self.index.cell_count
+        members, cell_count = self.findable, self.index.cell_count
         order = self.index.nearest_cells("embedding", cell_count)["cells"]
         routed = materialize(queries.where(is_usable("embedding")).withColumn("order", order))
         everything = search_cells(
@@ -156,15 +160,20 @@ class ApproximateSearch:
             "recall": _running_shares(found, cell_count),
             "scanned_share": _running_shares(scanned, cell_count),
         }
-        return members.sparkSession.createDataFrame(pa.table(curve), "cells_searched int, recall double, scanned_share double")
+        return members.sparkSession.createDataFrame(pa.table(curve))
 
     def _probes_for(self, queries: DataFrame, k: int, target_recall: float, exclude_self: bool) -> int:
         sample = queries.orderBy(F.xxhash64("query_id", F.lit("calibration"))).limit(CALIBRATION_QUERIES)
-        for step in self.recall_report(sample, k, exclude_self).collect():
-            if step.recall is not None and step.recall >= target_recall:
-                log.info("searching %d of %d cells for a recall of %.3f", step.cells_searched, self.index.cell_count, step.recall)
-                return step.cells_searched
-        return max(1, self.index.cell_count)
+        curve = self.recall_report(sample, k, exclude_self)
+        enough = curve.where(F.col("recall") >= target_recall).orderBy("cells_searched").first()
+        probes = enough.cells_searched if enough else max(1, self.index.cell_count)
+        log.info("searching %d of %d cells", probes, self.index.cell_count)
+        return probes
+
+
+def _without_spare_copies(items: DataFrame) -> DataFrame:
+    """Ties go to the lower id, so beyond the longest list no copy of a vector can ever be a result."""
+    return materialize(top_per_group(items, ["embedding"], ["id"], MAX_LIST_LENGTH + 1).drop("rank"))
 
 
 def _running_shares(amounts: dict[int, int], steps: int) -> pa.Array:

@@ -6,6 +6,7 @@ returns only each query's ``k`` best. However large or hot a cell is, it becomes
 
 import math
 from itertools import accumulate
+from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def search_cells(probes: DataFrame, members: DataFrame, k: int, block_rows: int
     """
     visits = probes.select("query_id", "embedding", F.explode("cells").alias("cell"))
     query_blocks, item_blocks = _block_counts(visits, members, block_rows)
-    first_tiles = list(accumulate((rows * columns for rows, columns in zip(query_blocks, item_blocks, strict=True)), initial=0))
+    first_tiles = list(accumulate(map(mul, query_blocks, item_blocks), initial=0))
     rows, columns, first = (constant_at(values, "cell") for values in (query_blocks, item_blocks, first_tiles))
     queries = visits.withColumn("column", _each_below(columns)).select(
         "query_id", "embedding", (first + bucket_of("query_id", rows) * columns + F.col("column")).alias("tile")
@@ -40,7 +41,7 @@ def search_cells(probes: DataFrame, members: DataFrame, k: int, block_rows: int
     return _run_tiles(queries, items, first_tiles[-1], matrices.search_tile, k)
 
 
-def search_excluding(seeds: DataFrame, items: DataFrame, excluded: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def search_excluding(seeds: DataFrame, items: DataFrame, excluded: DataFrame, k: int, block_rows: int) -> DataFrame:
     """Candidates for ``(query_id, embedding)`` seeds, leaving out ``excluded`` ``(query_id, id)`` pairs.
 
     A query id may have many seeds. Exclusions travel with the items, each to the tiles it affects.

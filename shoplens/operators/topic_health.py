@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.json_values import json_type
-from shoplens.functions.timestamps import HOUR, plus_minutes, seconds_between, window_start
+from shoplens.functions.json_values import json_type, members
+from shoplens.functions.timestamps import HOUR, parse_time, plus_minutes, seconds_between, window_start
 from shoplens.operators.events import decode_events, parse_messages
 from shoplens.operators.frames import with_costly_columns
 from shoplens.operators.metrics import spanned_windows
@@ -33,7 +33,7 @@ AGREED_TYPES = {
 
 def delays(events: DataFrame) -> DataFrame:
     """Per hour of arrival, how many seconds late the events that state their own time were."""
-    timed = with_costly_columns(events, stated=F.when(~F.col("used_arrival"), F.col("event_ts"))).where(F.col("stated").isNotNull())
+    timed = with_costly_columns(events, stated=parse_time(F.col("event_time"))).where(F.col("stated").isNotNull())
     delay = seconds_between("stated", "arrived_at")
     hours = timed.groupBy(window_start("arrived_at", HOUR).alias("hour_start")).agg(
         F.count("*").alias("event_count"),
@@ -41,7 +41,8 @@ def delays(events: DataFrame) -> DataFrame:
         F.max(delay).alias("max_delay"),
         F.percentile_approx(delay, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
     )
-    return hours.withColumns({name: F.col("quantiles")[place] for place, name in enumerate(QUANTILES)}).drop("quantiles")
+    quantiles = {name: F.col("quantiles")[place] for place, name in enumerate(QUANTILES)}
+    return hours.withColumns(quantiles).drop("quantiles")
 
 
 def outages(messages: DataFrame, min_minutes: int = 10) -> DataFrame:
@@ -73,11 +74,13 @@ def outages(messages: DataFrame, min_minutes: int = 10) -> DataFrame:
 
 def schema_drift(messages: DataFrame, agreed: Mapping[str, str] = AGREED_TYPES) -> DataFrame:
     """Every top-level field and JSON type seen, when, and whether it is ok, new or of the wrong type."""
-    members = F.explode(F.col("body").try_cast("map<string, variant>")).alias("field_name", "value")
-    fields = parse_messages(messages).select("arrived_at", members)
+    fields = parse_messages(messages).select("arrived_at", F.explode(members("body")).alias("field_name", "value"))
     seen = fields.groupBy("field_name", json_type(F.col("value")).alias("json_type")).agg(
-        F.count("*").alias("event_count"), F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen")
+        F.count("*").alias("event_count"),
+        F.min("arrived_at").alias("first_seen"),
+        F.max("arrived_at").alias("last_seen"),
     )
     expected = F.try_element_at(F.map_from_arrays(F.lit(list(agreed)), F.lit(list(agreed.values()))), "field_name")
     acceptable = (F.col("json_type") == expected) | (F.col("json_type") == "null")
-    return seen.withColumn("verdict", F.when(expected.isNull(), "new_field").when(acceptable, "ok").otherwise("wrong_type"))
+    verdict = F.when(expected.isNull(), "new_field").when(acceptable, "ok").otherwise("wrong_type")
+    return seen.withColumn("verdict", verdict)

@@ -21,7 +21,9 @@ def valid_trips(trips: DataFrame) -> DataFrame:
 def summarize_routes(valid: DataFrame) -> DataFrame:
     """Trips, passengers and mean duration per route, beside the mean duration of the route's city."""
     routes = valid.groupBy("city", "route_id").agg(
-        F.count("*").alias("trip_count"), F.sum("passengers").alias("total_passengers"), F.sum("duration_minutes").alias("minutes")
+        F.count("*").alias("trip_count"),
+        F.sum("passengers").alias("total_passengers"),
+        F.sum("duration_minutes").alias("minutes"),
     )
     city = Window.partitionBy("city")
     return routes.withColumns(

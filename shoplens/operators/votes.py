@@ -14,18 +14,20 @@ def marked_ballots(votes: DataFrame) -> DataFrame:
 
 def tally_votes(votes: DataFrame) -> DataFrame:
     """Totals, percentages and winners per candidate, with ``scope`` total, region and city."""
-    by_city = marked_ballots(votes).distinct().fillna(UNKNOWN, ["region", "city"]).groupBy("region", "city", "candidate").count()
-    levels = by_city.groupingSets([["region", "city", "candidate"], ["region", "candidate"], ["candidate"]], "region", "city", "candidate")
+    finest = ["candidate", "region", "city"]
+    by_city = marked_ballots(votes).distinct().fillna(UNKNOWN, ["region", "city"]).groupBy(*finest).count()
+    counted = by_city.groupingSets([finest, finest[:2], finest[:1]], *finest).agg(F.sum("count").alias("total_votes"))
     area, count = Window.partitionBy("region", "city"), F.col("total_votes")
     cast_in_area = F.sum(count).over(area)
     # Rounded half up in integers, where a floating-point quotient could fall just short of the half.
     per_mille = F.call_function("div", 2000 * count + cast_in_area, 2 * cast_in_area)
-    return levels.agg(F.sum("count").alias("total_votes")).select(
-        F.when(F.col("region").isNull(), "total").when(F.col("city").isNull(), "region").otherwise("city").alias("scope"),
+    results = counted.select(
+        F.when(F.isnull("region"), "total").when(F.isnull("city"), "region").otherwise("city").alias("scope"),
         "region",
         "city",
         "candidate",
         "total_votes",
         (per_mille.cast("decimal(5,0)") / 10).cast("decimal(4,1)").alias("percentage"),
         (count == F.max(count).over(area)).alias("is_winner"),
-    ).fillna("", ["region", "city"])
+    )
+    return results.fillna("", ["region", "city"])

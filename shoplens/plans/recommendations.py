@@ -58,7 +58,7 @@ def multi_seed_recommend(spark: SparkSession, data_dir: str, k: int = DEFAULT_LI
     """For each browse event, the ``k`` products nearest to anything in its history."""
     shop = Shop(spark, data_dir)
     seeds = browse_events(shop.messages()).select(*MESSAGE_KEY, F.explode(F.array_distinct("history")).alias("seed"))
-    return recommend.from_seeds(seeds, MESSAGE_KEY, ExactSearch(shop["item_emb"]), k)
+    return recommend.from_seeds(seeds, MESSAGE_KEY, ExactSearch(shop["item_emb"]), k, few_seeds=True)
 
 
 def purchase_history_recommend(spark: SparkSession, data_dir: str, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:

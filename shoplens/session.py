@@ -15,6 +15,8 @@ PREFERRED_SETTINGS = {
     # One customer or product may hold a third of the rows, so skewed join partitions are split
     # even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows of one key compress very well, so a hot partition is larger than its bytes suggest.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # Unlike Spark's default encoding, this one has statistics that let scans skip by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state spills to disk instead of filling the heap.

@@ -92,7 +92,8 @@ def test_a_hit_is_a_purchase_after_the_event_and_within_a_day(spark, tiny_shop,
 
 def test_drift_counts_values_missing_on_either_side(spark, tiny_shop):
     events = browse_events(messages(spark, [browsing("A", "A", "A", country="X "), browsing("?")]))
-    training = spark.createDataFrame([("X", "Ships"), ("Y", "Ships")] + [("Y", "Cars")] * 2, ["country", "product_line"])
+    learned = [("X", "Ships"), ("Y", "Ships"), ("Y", "Cars"), ("Y", "Cars")]
+    training = spark.createDataFrame(learned, ["country", "product_line"])
     drift = model_health.input_drift(events, training, tiny_shop["products"])
     assert rows_of(drift.drop("arrival_date")) == [("country", 2, 0.75), ("product_line", 4, 0.5)]
     assert rows_of(model_health.input_drift(events, training.limit(0), tiny_shop["products"]), "drift") == [(None,)] * 2

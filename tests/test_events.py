@@ -143,4 +143,5 @@ def test_first_arrivals_never_merge_events_without_an_id(spark):
 def test_malformed_messages_are_quarantined_with_their_bytes(spark, folder):
     table = decode_topic(messages(spark, [action("purchase", "A"), b"\xff\xfe", None]), f"{folder}/decoded")
     assert rows_of(table, "msg_offset", "product_code") == [(0, "A"), (1, None), (2, None)]
-    assert rows_of(read_quarantine(spark, f"{folder}/decoded")) == [(0, 1, "bad_utf8", b"\xff\xfe"), (0, 2, "empty", None)]
+    quarantined = read_quarantine(spark, f"{folder}/decoded")
+    assert rows_of(quarantined) == [(0, 1, "bad_utf8", b"\xff\xfe"), (0, 2, "empty", None)]

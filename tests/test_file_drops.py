@@ -36,10 +36,9 @@ def test_deliveries_merge_to_the_same_reviews_in_any_order(spark, tmp_path, orde
         [review("a", event_time="2026-01-01T00:00:00Z", sentiment="mixed"), review("b", sentiment=" Positive")],
     ]
     deliveries[1].append(review("c", rating=None, sentiment="mixed"))
-    files = [write_lines(tmp_path / f"{n}.json", *map(json.dumps, rows), "{cut off") for n, rows in enumerate(deliveries)]
     lake = ReviewLake(spark, f"{tmp_path}/lake")
     for number in order:
-        lake.ingest(files[number])
+        lake.ingest(write_lines(tmp_path / f"{number}.json", *map(json.dumps, deliveries[number]), "{cut off"))
     assert rows_of(lake.current(), "review_id", "review_text", "sentiment", "status") == [
         ("a", "two\nlines", None, "waiting"),
         ("b", None, "positive", "labelled"),

@@ -58,7 +58,8 @@ def test_factors_reproduce_the_ratings(spark, training, folder):
 
 
 def test_factors_take_ids_beyond_32_bits(spark):
-    examples = spark.createDataFrame([(2**40, "A", 5), (-1, "A", 1)], ["customer_number", "product_code", "product_rating"])
+    ratings = [(2**40, "A", 5), (-1, "A", 1)]
+    examples = spark.createDataFrame(ratings, ["customer_number", "product_code", "product_rating"])
     assert root_mean_squared_error(FactorModel.fit(examples, dimension=4).predict(examples)) <= 0.3
 
 
@@ -110,7 +111,8 @@ def test_sentiment_is_learned_from_the_text(spark, shop, folder):
     evaluation = learning.train_sentiment_model(current_reviews(shop["reviews"]), f"{folder}/model")
     assert evaluation.value >= 0.8
     odd_texts = spark.createDataFrame([("",), ("🚂",), (None,)], "review_text string")
-    assert {row.predicted for row in SentimentModel.load(f"{folder}/model").predict(odd_texts).collect()} < {*SENTIMENTS}
+    predicted = SentimentModel.load(f"{folder}/model").predict(odd_texts)
+    assert all(row.predicted in SENTIMENTS for row in predicted.collect())
 
 
 def test_a_refresh_resumes_after_the_last_finished_step(spark, small_data_dir, folder, monkeypatch):

@@ -43,7 +43,7 @@ def test_affinity_is_exact_however_orders_are_counted(spark, bulk_lines):
 
 
 def test_one_huge_order_is_not_expanded_into_pairs(spark):
-    lines = spark.range(200_000).select(F.lit(1).alias("order_number"), F.col("id").cast("string").alias("product_code"))
+    lines = spark.range(200_000).selectExpr("1 AS order_number", "CAST(id AS string) AS product_code")
     partners = ordered_together(lines, k=2).groupBy("other_code").count()
     assert rows_of(partners) == [("0", 199_999), ("1", 199_999), ("10", 2)]
 

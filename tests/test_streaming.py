@@ -57,7 +57,8 @@ def test_minutes_are_appended_as_they_close_and_the_open_one_is_kept_apart(spark
 
     feed(job, (action(VIEW, "A"), at(2, 59.999999)), (None, at(3)))
     job.finish()
-    assert rows_of(job.result(), "window_start", "top_5_products")[1:] == [(at(1), ""), (at(2), "B(1); A(1)"), (at(3), "")]
+    leaders = rows_of(job.result(), "window_start", "top_5_products")
+    assert leaders[1:] == [(at(1), ""), (at(2), "B(1); A(1)"), (at(3), "")]
     lines = [line for path in Path(job.closed.path).glob("*/*.csv") for line in path.read_text().splitlines()]
     assert ",".join(job.closed.columns) in lines
     assert "2026-03-02 12:02:00,2026-03-02 12:03:00,2,2,0,0,B,B(1); A(1)" in lines
