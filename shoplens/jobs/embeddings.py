@@ -11,7 +11,7 @@ from shoplens.operators.embeddings import check_lines, invalid_lines, last_valid
 from shoplens.schemas import DIMENSION
 from shoplens.sources.commits import CommitLog
 from shoplens.sources.vector_store import VectorStore, read_export
-from shoplens.workspace import materialize
+from shoplens.workspace import materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -49,8 +49,7 @@ def load_stores(
             reports.append(replace_store(read_export(store.spark, path, multi_line), store, dimension))
         log.log(logging.WARNING if reports[-1].abort else logging.INFO, "%s", reports[-1])
     if not any(report.abort for report in reports):
-        items.index(cells)
-        users.index(cells)
+        side_by_side(items.spark, lambda: items.index(cells), lambda: users.index(cells))
     return reports
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from shoplens import schemas
 from shoplens.operators.trips import summarize_routes, valid_trips
 from shoplens.operators.votes import tally_votes
-from shoplens.sources.files import partitioned_writer, read_csv, read_parquet, write_csv
+from shoplens.sources.files import folder_name, partitioned_writer, read_csv, read_parquet, write_csv
 from shoplens.workspace import materialize
 
 ROUTES_SCHEMA = """
-    city string, route_id string, trip_count bigint, total_passengers bigint, avg_duration_minutes double,
+    city_name string, route_id string, trip_count bigint, total_passengers bigint, avg_duration_minutes double,
     city_avg_duration_minutes double
 """
 
@@ -23,7 +23,11 @@ def count_vote_files(spark: SparkSession, source: str, target: str, multi_line:
 
 
 def summarize_trip_files(spark: SparkSession, source: str, target: str, multi_line: bool = False) -> DataFrame:
-    """Summarize the valid trips into a new Parquet dataset with a folder per city, and read it back."""
+    """Summarize the valid trips into a new Parquet dataset with a folder per city, and read it back.
+
+    A name that no folder can have gets its hash as ``city``; ``city_name`` is always the name itself.
+    """
     routes = summarize_routes(valid_trips(read_csv(spark, source, schemas.TRIPS, multi_line)))
-    partitioned_writer(routes, ["city"]).parquet(target)
-    return read_parquet(spark, target, ROUTES_SCHEMA)
+    filed = routes.withColumns({"city_name": F.col("city"), "city": folder_name(F.col("city"))})
+    partitioned_writer(filed, ["city"]).parquet(target)
+    return read_parquet(spark, target, ROUTES_SCHEMA).withColumnRenamed("city_name", "city")

@@ -1,7 +1,6 @@
 """The periodic refresh of the recommender, as one job that resumes where it stopped."""
 
 import logging
-import uuid
 from dataclasses import dataclass
 
 from shoplens.jobs.embeddings import load_stores
@@ -11,6 +10,7 @@ from shoplens.jobs.training_set import build_training_set, read_training_set
 from shoplens.operators.search import DEFAULT_LIST_LENGTH
 from shoplens.schemas import DIMENSION
 from shoplens.sources import filesystem
+from shoplens.sources.commits import write_once
 from shoplens.sources.tables import Shop
 from shoplens.sources.vector_store import VectorStore
 
@@ -47,17 +47,18 @@ class Refresh:
     def prepare(self) -> None:
         build_training_set(self.shop.spark, self.shop, f"{self.folder}/training_set")
 
-    def train(self) -> None:
-        spark, attempt = self.shop.spark, f"{self.folder}/attempt-{uuid.uuid4().hex}"
-        if filesystem.exists(spark, f"{self.folder}/trained"):
-            return
-        training = read_training_set(spark, f"{self.folder}/training_set")
-        if train_factors(training, attempt, self.dimension, self.seed).items.isEmpty():
-            raise DeploymentRefused("the training set has no rating on the scale")
-        filesystem.rename(spark, attempt, f"{self.folder}/trained")
+    def train(self) -> str:
+        """The folder of this refresh's model, which is trained the first time it is asked for."""
+
+        def fit(path: str) -> None:
+            training = read_training_set(self.shop.spark, f"{self.folder}/training_set")
+            if train_factors(training, path, self.dimension, self.seed).items.isEmpty():
+                raise DeploymentRefused("the training set has no rating on the scale")
+
+        return write_once(self.shop.spark, f"{self.folder}/trained", fit)
 
     def deploy(self) -> None:
-        exports = (f"{self.folder}/trained/{store.kind}_export" for store in (self.items, self.users))
+        exports = (f"{self.train()}/{store.kind}_export" for store in (self.items, self.users))
         for report in load_stores(*exports, self.items, self.users, self.dimension, multi_line=True):
             if report.abort:
                 raise DeploymentRefused(f"the {report.kind} export was refused: {report.abort}")

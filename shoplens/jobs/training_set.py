@@ -12,6 +12,7 @@ from shoplens import schemas
 from shoplens.functions.hashing import bucket_of
 from shoplens.operators.training import CUSTOMER_FEATURES, PRODUCT_FEATURES, training_set
 from shoplens.sources import filesystem
+from shoplens.sources.commits import ATTEMPT, write_once, written_path
 from shoplens.sources.database import Database, KeyRanges
 from shoplens.sources.files import partitioned_writer, read_parquet
 from shoplens.sources.tables import Shop
@@ -20,6 +21,7 @@ log = logging.getLogger(__name__)
 
 SOURCE_TABLES = ("ratings", "products", "customers")
 DEFAULT_CUSTOMER_GROUPS = 16
+_OWN_ENTRIES = ("customer_group=", "customer_number=", "_SUCCESS", "._SUCCESS", "_temporary")
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,10 @@ def build_training_set(
 
     Customers are hashed into ``customer_groups`` folders. None gives each customer a folder of its
     own, which suits small shops only. A database is read in ``key_ranges`` ranges of customers.
+    A target that holds anything but an earlier training set is refused and left as it is.
     """
+    if not all(name.startswith(_OWN_ENTRIES) for name in filesystem.list_names(spark, target)):
+        raise FileExistsError(f"{target} holds something other than a training set")
     tables = {name: _read_source(spark, source, name, key_ranges) for name in SOURCE_TABLES}
     rows_read = {name: table.count() for name, table in tables.items()}
     rows, folder = training_set(**tables), "customer_number"
@@ -65,19 +70,18 @@ def deliver_batch(
 ) -> bool:
     """Add a numbered batch with its own features beside the earlier ones. False if it was there already."""
     folder = f"{target}/batch={batch}"
-    if filesystem.is_complete(shop.spark, folder):
-        return False
+    is_new = written_path(shop.spark, folder) is None
     rows = training_set(*(shop[name] for name in SOURCE_TABLES), customer_features, product_features)
-    rows.write.mode("overwrite").parquet(folder)
-    return True
+    write_once(shop.spark, folder, rows.write.parquet)
+    return is_new
 
 
 def read_batches(spark: SparkSession, target: str) -> DataFrame:
     """All whole batches as one table with ``batch``; a feature is null in batches that lack it."""
     folders = [f"{target}/{name}" for name in filesystem.list_names(spark, target) if name.startswith("batch=")]
-    whole = [folder for folder in folders if filesystem.is_complete(spark, folder)]
+    whole = [path for folder in folders if (path := written_path(spark, folder))]
     batches = spark.read.options(mergeSchema=True, basePath=target).parquet(*whole)
-    return batches.withColumn("batch", F.col("batch").cast("int"))
+    return batches.withColumn("batch", F.col("batch").cast("int")).drop(ATTEMPT)
 
 
 def _read_source(spark: SparkSession, source: Shop | Database, table: str, key_ranges: int) -> DataFrame:

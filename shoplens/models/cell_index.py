@@ -50,9 +50,9 @@ class CellIndex:
         return cls(read_parquet(spark, f"{path}/vectors", schema), np.array([cell.centroid for cell in cells]))
 
     def save(self, path: str) -> None:
-        """Write the vectors with a folder per cell, then the centroid table that marks the index whole."""
-        partitioned_writer(self.members, ["cell"]).mode("overwrite").parquet(f"{path}/vectors")
-        self.centroid_table().coalesce(1).write.mode("overwrite").parquet(f"{path}/centroids")
+        """Write the vectors with a folder per cell, so that a cell can be read alone, and the centroids."""
+        partitioned_writer(self.members, ["cell"]).parquet(f"{path}/vectors")
+        self.centroid_table().coalesce(1).write.parquet(f"{path}/centroids")
 
     @property
     def cell_count(self) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.ranking import with_position
-from shoplens.workspace import materialize
+from shoplens.workspace import materialize, side_by_side
 
 USER_CATEGORIES, USER_NUMBERS = ("city", "postal_code", "country"), ("credit_limit",)
 ITEM_CATEGORIES, ITEM_NUMBERS = ("product_line", "product_scale"), ("quantity_in_stock", "buy_price", "msrp")
@@ -90,10 +90,12 @@ class FeatureEncoders:
     @classmethod
     def fit(cls, training: DataFrame) -> "FeatureEncoders":
         """Fit on every row, so that a customer or product weighs once per rating."""
-        return cls(
-            user=Encoder.fit(training, USER_CATEGORIES, USER_NUMBERS),
-            item=Encoder.fit(training, ITEM_CATEGORIES, ITEM_NUMBERS),
+        user, item = side_by_side(
+            training.sparkSession,
+            lambda: Encoder.fit(training, USER_CATEGORIES, USER_NUMBERS),
+            lambda: Encoder.fit(training, ITEM_CATEGORIES, ITEM_NUMBERS),
         )
+        return cls(user, item)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureEncoders":

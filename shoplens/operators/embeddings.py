@@ -1,12 +1,15 @@
 """Checking the lines of a model's ``id,embedding`` export and merging them into a store."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import matches, non_empty
 from shoplens.functions.vectors import has_infinity, parse_vector, vector_text
 from shoplens.operators.frames import union_all, with_costly_columns
 from shoplens.schemas import DIMENSION
+from shoplens.workspace import side_by_side
 
 ITEM, USER = "item", "user"
 ID_TYPES = {ITEM: "string", USER: "bigint"}
@@ -69,9 +72,10 @@ def text_queries(lines: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     return checked.where(F.col("problem").isNull()).select(F.col("line_no").alias("query_id"), "embedding")
 
 
-def stack_kinds(by_kind: dict[str, DataFrame]) -> DataFrame:
-    """Item rows and user rows as one table, led by ``kind`` and with every ``id`` as text."""
-    return union_all(
-        rows.withColumn("id", F.col("id").cast("string")).select(F.lit(kind).alias("kind"), "*")
-        for kind, rows in by_kind.items()
-    )
+def for_both_kinds(spark: SparkSession, rows_of_kind: Callable[[str], DataFrame]) -> DataFrame:
+    """The rows for items and those for users as one table, led by ``kind`` and with every ``id`` as text."""
+
+    def labelled(kind: str) -> DataFrame:
+        return rows_of_kind(kind).withColumn("id", F.col("id").cast("string")).select(F.lit(kind).alias("kind"), "*")
+
+    return union_all(side_by_side(spark, lambda: labelled(ITEM), lambda: labelled(USER)))

@@ -13,7 +13,7 @@ from shoplens.operators.events import MESSAGE_KEY
 from shoplens.operators.joins import HotKeys
 from shoplens.operators.recommend import code_lists
 from shoplens.operators.search import DEFAULT_LIST_LENGTH, ExactSearch
-from shoplens.workspace import materialize
+from shoplens.workspace import materialize, side_by_side
 
 
 def exposure(events: DataFrame, enricher: Enricher) -> DataFrame:
@@ -25,8 +25,11 @@ def exposure(events: DataFrame, enricher: Enricher) -> DataFrame:
         lists = materialize(ranked.select("query_id", "product_code"))
         return HotKeys(audiences, "query_id").join(audiences, lists, ["customer"]).drop("query_id")
 
-    recommended = showings("user_embedding_id", enricher.recommended(resolved), "recommended_count")
-    similar = showings("selected_code", enricher.similar(resolved), "similar_count")
+    recommended, similar = side_by_side(
+        events.sparkSession,
+        lambda: showings("user_embedding_id", enricher.recommended(resolved), "recommended_count"),
+        lambda: showings("selected_code", enricher.similar(resolved), "similar_count"),
+    )
     shown = recommended.unionByName(similar, allowMissingColumns=True)
     totals = shown.groupBy("product_code").agg(
         F.sum("recommended_count").alias("recommended_count"),

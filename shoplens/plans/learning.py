@@ -7,7 +7,7 @@ from shoplens.jobs.recommendations import read_recommendations
 from shoplens.jobs.refresh import Refresh
 from shoplens.models.descriptions import embed_descriptions
 from shoplens.operators.catalog import describe_products
-from shoplens.operators.embeddings import ITEM, USER, stack_kinds
+from shoplens.operators.embeddings import ITEM, USER, for_both_kinds
 from shoplens.operators.reviews import current_reviews
 from shoplens.operators.search import DEFAULT_LIST_LENGTH, ExactSearch
 from shoplens.plans.tables import training_dataset
@@ -25,7 +25,7 @@ def feature_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_embeddings(spark: SparkSession, data_dir: str, dimension: int = DIMENSION, seed: int = 42) -> DataFrame:
     """User and item vectors whose dot products predict the ratings."""
     model = learning.train_factors(training_dataset(spark, data_dir), scratch_folder(spark, "factors"), dimension, seed)
-    return stack_kinds({ITEM: model.items, USER: model.users})
+    return for_both_kinds(spark, {ITEM: model.items, USER: model.users}.get)
 
 
 def content_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,10 +57,12 @@ WITH keyed(table_name, row_key, customer, product, order_id) AS (
     UNION ALL SELECT 'user_emb', id::VARCHAR, id, NULL, NULL FROM user_emb
     UNION ALL SELECT 'reviews', review_id, customer_id, product_code, NULL FROM reviews
 )
-SELECT table_name, count(*) AS row_count, count(*) - count(row_key) AS null_keys,
+SELECT table_name, count(keyed.table_name) AS row_count, count(keyed.table_name) - count(row_key) AS null_keys,
        count(row_key) - count(DISTINCT row_key) AS repeated_keys,
-       count(*) FILTER (customer NOT IN (SELECT customer_number FROM customers)) AS orphan_customers,
-       count(*) FILTER (product NOT IN (SELECT product_code FROM products)) AS orphan_products,
-       count(*) FILTER (order_id NOT IN (SELECT order_number FROM order_headers)) AS orphan_orders
-FROM keyed GROUP BY table_name
+       count(customer) FILTER (customer NOT IN (SELECT customer_number FROM customers)) AS orphan_customers,
+       count(product) FILTER (product NOT IN (SELECT product_code FROM products)) AS orphan_products,
+       count(order_id) FILTER (order_id NOT IN (SELECT order_number FROM order_headers)) AS orphan_orders
+FROM (SELECT unnest(['customers', 'products', 'ratings', 'order_headers', 'order_details', 'item_emb', 'user_emb',
+                     'reviews']) AS table_name)
+LEFT JOIN keyed USING (table_name) GROUP BY table_name
 """

@@ -7,7 +7,7 @@ from shoplens.functions.vectors import parse_vector
 from shoplens.jobs.embeddings import upsert_store
 from shoplens.models.cell_index import DEFAULT_CELLS, CellIndex
 from shoplens.operators.catalog import describe_lists, describe_products
-from shoplens.operators.embeddings import ID_TYPES, ITEM, USER, exported_vectors, lines_of, stack_kinds, text_queries
+from shoplens.operators.embeddings import ID_TYPES, ITEM, USER, exported_vectors, for_both_kinds, lines_of, text_queries
 from shoplens.operators.model_health import version_stability
 from shoplens.operators.search import DEFAULT_LIST_LENGTH, ApproximateSearch, ExactSearch, as_queries
 from shoplens.sources.files import read_csv
@@ -51,7 +51,7 @@ def ivf_partition(spark: SparkSession, data_dir: str, cells: int = DEFAULT_CELLS
         index = CellIndex.load(spark, f"{folder}/{kind}", ID_TYPES[kind])
         return index.members.join(index.centroid_table(), "cell").select("id", "cell", "centroid", "distance")
 
-    return stack_kinds({kind: indexed(kind) for kind in (ITEM, USER)})
+    return for_both_kinds(spark, indexed)
 
 
 def ivf_search(spark: SparkSession, data_dir: str, cells: int | None = None, probes: int | None = None) -> DataFrame:
@@ -77,7 +77,7 @@ def ivf_recall_report(spark: SparkSession, data_dir: str, cells: int | None = No
 def embedding_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a model's export amounts to: the last valid line of each id."""
     exports = Shop(spark, data_dir)["embedding_exports"]
-    return stack_kinds({kind: exported_vectors(exports, kind) for kind in (ITEM, USER)})
+    return for_both_kinds(spark, lambda kind: exported_vectors(exports, kind))
 
 
 def embedding_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def embedding_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         store.replace(shop[f"{kind}_emb"])
         return upsert_store(lines_of(shop["embedding_exports"], kind), store)
 
-    return stack_kinds({kind: merged(kind) for kind in (ITEM, USER)})
+    return for_both_kinds(spark, merged)
 
 
 def embedding_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def embedding_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
         lines = read_csv(spark, f"{folder}/{kind}", EXPORT_SCHEMA, multi_line=True).toDF("id", "embedding_text")
         return lines.withColumn("embedding", parse_vector(F.col("embedding_text")))
 
-    return stack_kinds({kind: exported(kind) for kind in (ITEM, USER)})
+    return for_both_kinds(spark, exported)
 
 
 def model_version_stability(spark: SparkSession, data_dir: str) -> DataFrame:

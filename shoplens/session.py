@@ -17,6 +17,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows of one key compress very well, so a hot partition is larger than its bytes suggest.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # A small shuffle still occupies every core, since what follows is often parsing or writing files.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     # Unlike Spark's default encoding, this one has statistics that let scans skip by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state spills to disk instead of filling the heap.

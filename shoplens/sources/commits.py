@@ -1,11 +1,12 @@
-"""Tables made of numbered, write-once folders, so that a write is all or nothing and safe to repeat.
+"""Write-once folders and the tables made of them, so that a write is all or nothing and safe to repeat.
 
-A folder counts only once Spark has marked it complete. Streaming jobs use the micro-batch number,
-which turns a batch that is run again after a failure into a no-op. Each table has one writer.
-Nothing here deletes data: old folders are left to the storage's retention rules.
+Streaming jobs number their commits by micro-batch, which turns a batch that is run again after a
+failure into a no-op. Each table has one writer. Nothing here renames or deletes, so it works on
+object stores too; old versions and failed attempts are left to the storage's retention rules.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,23 @@ from pyspark.sql.types import StructType
 from shoplens.sources import filesystem
 
 MERGE_FAN_IN = 16
+ATTEMPT = "write_attempt"
+_FINISHED = "_finished-"
+
+
+def write_once(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
+    """Call ``write`` with a new path in the folder unless an earlier call has finished; return the data's path."""
+    if written_path(spark, folder) is None:
+        attempt = str(uuid.uuid4())
+        write(f"{folder}/{ATTEMPT}={attempt}")
+        filesystem.make_folder(spark, f"{folder}/{_FINISHED}{attempt}")
+    return written_path(spark, folder)
+
+
+def written_path(spark: SparkSession, folder: str) -> str | None:
+    """Where ``write_once`` has put the folder's data; None until it has finished."""
+    marks = [name for name in filesystem.list_names(spark, folder) if name.startswith(_FINISHED)]
+    return f"{folder}/{ATTEMPT}={min(marks).removeprefix(_FINISHED)}" if marks else None
 
 
 class CommitLog:
@@ -38,7 +56,7 @@ class CommitLog:
         return f"{self.path}/commit={number}"
 
     def has(self, number: int) -> bool:
-        return filesystem.is_complete(self.spark, self.folder(number))
+        return written_path(self.spark, self.folder(number)) is not None
 
     def latest(self, before: int | None = None) -> int | None:
         """The highest complete commit, optionally among those below ``before``."""
@@ -52,29 +70,30 @@ class CommitLog:
     def write(self, rows: DataFrame, number: int | None = None) -> int:
         """Store rows as a commit, by default the next one, unless that commit is already complete."""
         number = self.next_number() if number is None else number
-        if not self.has(number):
-            writer = rows.select(*self.columns).write.format(self.file_format).options(**self.options)
-            writer.mode("overwrite").save(self.folder(number))
+        writer = rows.select(*self.columns).write.format(self.file_format).options(**self.options)
+        write_once(self.spark, self.folder(number), writer.save)
         return number
 
     def read(self, number: int) -> DataFrame:
+        if not self.has(number):
+            raise FileNotFoundError(self.folder(number))
         return self.scan([number]).drop("commit")
 
     def read_all(self) -> DataFrame:
-        return self.scan(filter(self.has, self._started())).drop("commit")
+        return self.scan(self._started()).drop("commit")
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         latest = self.latest(before)
         return self.scan([] if latest is None else [latest]).drop("commit")
 
     def scan(self, numbers: Iterable[int]) -> DataFrame:
-        """The rows of the given commits, with their number in ``commit``."""
+        """The rows of those of the commits that are complete, with their number in ``commit``."""
         schema = f"{self.schema}, commit bigint"
-        folders = [self.folder(number) for number in numbers]
-        if not folders:
+        paths = [path for number in numbers if (path := written_path(self.spark, self.folder(number)))]
+        if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.format(self.file_format).schema(schema).options(**self.options)
-        return reader.option("basePath", self.path).load(folders)
+        return reader.option("basePath", self.path).load(paths).drop(ATTEMPT)
 
     def _started(self) -> list[int]:
         names = filesystem.list_names(self.spark, self.path)
@@ -98,6 +117,8 @@ class KeyedTable:
         ``matching`` has some of the key columns and limits the read to rows that agree with it.
         """
         numbers = _covering(self.log.next_number() if before is None else before)
+        if not all(map(self.log.has, numbers)):
+            raise FileNotFoundError(f"{self.log.path} lacks one of the commits {numbers}")
         rows = self.log.scan(numbers)
         if matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")

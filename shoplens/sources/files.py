@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Escaping can triple a name's length, and file systems allow 255 bytes.
+MAX_FOLDER_NAME_BYTES = 80
 
 JSON_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "ignoreNullFields": "false"}
 CSV_OPTIONS = {
@@ -13,6 +16,7 @@ CSV_OPTIONS = {
     # Checks each file's header against the declared schema instead of trusting column order.
     "enforceSchema": "false",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -42,6 +46,12 @@ def write_json(rows: DataFrame, path: str) -> None:
     rows.write.options(**JSON_OPTIONS).json(path)
 
 
+def folder_name(text: Column) -> Column:
+    """Text as a partition value: itself, or its hash where a file system might refuse it."""
+    fits = (F.octet_length(text) <= MAX_FOLDER_NAME_BYTES) & ~text.contains("\0")
+    return F.when(fits, text).otherwise(F.sha2(text, 256))
+
+
 def partitioned_writer(rows: DataFrame, folders: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that gives each folder few files, yet shares a very large folder among many tasks."""
     balanced = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *sort_by)

@@ -17,11 +17,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into this folder ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder is missing."""
     filesystem, location = _locate(spark, folder)

@@ -2,7 +2,10 @@
 
 import re
 import tempfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.sources import filesystem
@@ -30,3 +33,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, now, for a plan that reads them several times or needs them to stay put."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """The results of independent steps, whose Spark jobs overlap instead of leaving cores idle in turn."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]

@@ -17,8 +17,8 @@ def test_a_commit_is_written_once_and_counts_only_when_complete(spark, folder):
     log.write(spark.range(1), 0)
     log.write(spark.range(50), 0)
     log.write(spark.range(1, 3), 3)
-    Path(log.folder(4)).mkdir()
-    Path(log.folder(4), "part-0.parquet").write_text("made-up remains of an interrupted write")
+    Path(log.folder(4), "write_attempt=lost").mkdir(parents=True)
+    Path(log.folder(4), "write_attempt=lost/part-0.parquet").write_text("made-up remains of an interrupted write")
     assert rows_of(log.read_all()) == [(0,), (1,), (2,)]
     assert rows_of(log.read_latest(before=3)) == [(0,)]
     assert log.write(spark.range(9, 10)) == 4
@@ -34,7 +34,7 @@ def test_a_keyed_table_follows_a_dict_through_merges(spark, folder, monkeypatch)
         states.append(states[-1] | changes)
     for before, state in enumerate(states):
         assert dict(rows_of(table.read(before=before))) == state
-    assert {Path(path).parent.name for path in table.read().inputFiles()} == {"commit=8", "commit=9", "commit=10"}
+    assert {Path(path).parents[1].name for path in table.read().inputFiles()} == {"commit=8", "commit=9", "commit=10"}
     assert rows_of(table.read(matching=spark.createDataFrame([(2,), (2,), (50,)], "key int"))) == [(2, 10)]
 
 

@@ -127,6 +127,7 @@ def test_only_valid_trips_count_and_odd_city_names_survive_as_folders(spark, tmp
     hour = "2026-01-01T10:00:00Z,2026-01-01T13:00:00+02:00"
     valid = [f"1,A/B=é,r,{hour},3,1.5", f"1, A/B=é ,r,{hour},3,1.5", f"1,A/B=é,r,{hour},4,0", f"2,007,r,{hour},0,2"]
     valid.append(",A/B=é,s,2026-01-01,2026-01-01 00:00:00,1,1")
+    valid.append(f"7,{'é' * 300},r,{hour},1,1")
     invalid = [f"3,007,r,{hour},{measures}" for measures in ("-1,1", "1234567890,1", "1,NaN", '1,"1,5"', "1,1.", ",1")]
     invalid += [f"4,007,,{hour},1,1", "5,007,r,2026-01-02,2026-01-01,1,1", "6,007,r,2026,2027,1,1"]
     header = "trip_id,city,route_id,start_time,end_time,passengers,distance_km"
@@ -135,5 +136,6 @@ def test_only_valid_trips_count_and_odd_city_names_survive_as_folders(spark, tmp
         ("007", "r", 1, 0, 60.0, 60.0),
         ("A/B=é", "r", 2, 7, 60.0, 40.0),
         ("A/B=é", "s", 1, 1, 0.0, 40.0),
+        ("é" * 300, "r", 1, 1, 60.0, 60.0),
     ]
-    assert len(list(tmp_path.glob("routes/city=*"))) == 2
+    assert len(list(tmp_path.glob("routes/city=*"))) == 3

@@ -129,5 +129,5 @@ def test_a_refresh_resumes_after_the_last_finished_step(spark, small_data_dir, f
     assert items.read().count() == 0
     assert job.run() == ["deploy", "recommend"]
     assert job.run() == []
-    assert rows_of(items.read()) == rows_of(FactorModel.load(spark, f"{folder}/week/trained/model").items)
+    assert rows_of(items.read()) == rows_of(FactorModel.load(spark, f"{job.train()}/model").items)
     assert read_recommendations(spark, f"{folder}/served").count() == 2 * shop["customers"].count()

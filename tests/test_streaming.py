@@ -59,7 +59,7 @@ def test_minutes_are_appended_as_they_close_and_the_open_one_is_kept_apart(spark
     job.finish()
     leaders = rows_of(job.result(), "window_start", "top_5_products")
     assert leaders[1:] == [(at(1), ""), (at(2), "B(1); A(1)"), (at(3), "")]
-    lines = [line for path in Path(job.closed.path).glob("*/*.csv") for line in path.read_text().splitlines()]
+    lines = [line for path in Path(job.closed.path).rglob("*.csv") for line in path.read_text().splitlines()]
     assert ",".join(job.closed.columns) in lines
     assert "2026-03-02 12:02:00,2026-03-02 12:03:00,2,2,0,0,B,B(1); A(1)" in lines
 
@@ -73,6 +73,17 @@ def test_a_running_job_flushes_when_it_is_told_to_stop(spark, folder, feed):
     assert rows_of(job.flushed(), "window_start", "total_events") == [(at(0), 1)]
 
 
+def test_lagging_partitions_count_within_the_allowed_disorder_and_are_reported_beyond(spark, folder, feed, caplog):
+    job = ArrivalMetricsJob(spark, folder, disorder="2 minutes")
+    feed(job, ({}, at(0)), ({}, at(4)))
+    feed(job, ({}, at(2)))
+    assert "broke arrival order" not in caplog.text
+    feed(job, ({}, at(0)))
+    assert "broke arrival order" in caplog.text
+    job.finish()
+    assert rows_of(job.result(), "window_start", "total_events") == [(at(n), 1 - n % 2) for n in range(5)]
+
+
 def test_a_late_event_revises_its_minute(spark, folder, feed):
     job, long_ago = EventTimeMetricsJob(spark, folder), at(-10**6)
     feed(job, (action(VIEW, "A", event_time=long_ago), at(0)), (action(VIEW, "B", event_time=long_ago), at(1)))

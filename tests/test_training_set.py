@@ -48,6 +48,13 @@ def test_a_database_and_files_give_the_same_training_set(spark, shop, database,
     assert reports[0].rows_read["ratings"] == shop["ratings"].count() > reports[0].rows_written > 0
 
 
+def test_a_folder_with_other_content_is_never_overwritten(spark, shop, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        build_training_set(spark, shop, str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_later_batches_leave_earlier_ones_as_they_are(spark, shop, folder):
     assert deliver_batch(shop, folder, 1, ["city"], [])
     files = set(Path(folder).rglob("*"))

@@ -54,7 +54,7 @@ def test_a_load_replaces_and_indexes_both_stores(folder, stores):
         assert reports == [LoadReport(ITEM, 3, 2), LoadReport(USER, 2, 1)]
         assert rows_of(items.read()) == [(" a", [0.0, 0.0]), ("a", [0.0, 1.0])]
         assert rows_of(users.read()) == [(7, [1.0, 1.0])]
-    assert list(Path(users.path).glob("indexes/version-2-*/vectors/cell=0/*.parquet"))
+    assert list(Path(users.path).glob("indexes/version-2-*/*/vectors/cell=0/*.parquet"))
     assert rows_of(items.index().members, "id") == [("a",)]
 
 
@@ -98,7 +98,7 @@ def test_an_upsert_keeps_other_ids_and_quarantines_bad_lines(spark, stores):
 
 
 def test_odd_ids_survive_an_export(spark, folder):
-    ids = [" padded ", 'say "x", y', "two\nlines", "a\r\nb", "back\\slash\\", "#hash", "id", "null", "é🚂"]
+    ids = [" padded ", 'say "x", y', "two\nlines", "a\r\nb", "back\\slash\\", "#hash", "id", "null", "é🚂", '"', '""\0,']
     write_export(spark.createDataFrame([(key, [0.1]) for key in ids], schemas.ITEM_VECTORS), f"{folder}/export")
     assert rows_of(read_export(spark, f"{folder}/export", multi_line=True), "id") == sorted((key,) for key in ids)
 
