@@ -9,19 +9,24 @@ from pyspark.sql import SparkSession
 from shoplens.cli import commands as shared
 from shoplens.cli.commands import DATA, FOLDER, LIST_LENGTH, MULTI_LINE, OUTPUT, STORES, TARGET, optional, required
 from shoplens.jobs import embeddings, file_drops, orders
+from shoplens.jobs.events import decode_topic
 from shoplens.jobs.labelling import Labeller
+from shoplens.jobs.learning import TRAINERS
 from shoplens.jobs.recommendations import publish_recommendations
 from shoplens.jobs.refresh import Refresh
 from shoplens.jobs.reviews import ReviewIndex, ReviewLake
-from shoplens.jobs.training_set import DEFAULT_CUSTOMER_GROUPS, build_training_set
-from shoplens.operators.embeddings import ID_TYPES, ITEM
+from shoplens.jobs.training_set import DEFAULT_CUSTOMER_GROUPS, build_training_set, deliver_batch
+from shoplens.operators.embeddings import ID_TYPES, ITEM, text_queries
 from shoplens.operators.reviews import LOOKUP_COLUMNS
 from shoplens.operators.search import ExactSearch
+from shoplens.operators.training import CUSTOMER_FEATURES, PRODUCT_FEATURES
 from shoplens.plans import activity, events, learning, recommendations, reviews, sales, streams, tables, vectors
 from shoplens.schemas import DIMENSION
 from shoplens.sources.database import KeyRanges
 from shoplens.sources.label_service import HttpLabelService
+from shoplens.sources.lake import Lake
 from shoplens.sources.tables import Shop
+from shoplens.sources.topic import TopicArchive
 from shoplens.sources.vector_store import VectorStore, read_export, write_export
 
 QUERIES = {
@@ -60,6 +65,25 @@ def training_set(spark: SparkSession, options: Namespace) -> None:
     build_training_set(spark, source, options.target, options.customer_groups or None, options.ranges)
 
 
+@commands.add(
+    DATA,
+    TARGET,
+    required("--batch", "number of the batch", type=int),
+    optional("--customer-features", "customer columns to deliver", nargs="*", default=CUSTOMER_FEATURES),
+    optional("--product-features", "product columns to deliver", nargs="*", default=PRODUCT_FEATURES),
+)
+def training_batch(spark: SparkSession, options: Namespace) -> None:
+    """Deliver a training batch with its own features beside the earlier ones."""
+    features = options.customer_features, options.product_features
+    deliver_batch(Shop(spark, options.data), options.target, options.batch, *features)
+
+
+@commands.add({"model": {"choices": TRAINERS}}, DATA, TARGET)
+def train(spark: SparkSession, options: Namespace) -> None:
+    """Fit a model to the shop's tables and save it in a new folder."""
+    TRAINERS[options.model](Shop(spark, options.data), options.target)
+
+
 @commands.add(
     required("--url", "jdbc: address"),
     required("--table", "table to read"),
@@ -109,6 +133,17 @@ def similar_items(spark: SparkSession, options: Namespace) -> None:
     shared.deliver(ExactSearch(items).similar(codes, options.k).orderBy("query_id", "rank"), options)
 
 
+@commands.add({"vector": {"help": "numbers in brackets"}}, shared.ITEM_STORE, VECTOR_LENGTH, LIST_LENGTH, OUTPUT)
+def nearest_items(spark: SparkSession, options: Namespace) -> None:
+    """Find the products nearest to a given vector."""
+    line = spark.createDataFrame([(1, options.vector)], "line_no bigint, embedding string")
+    queries = text_queries(line, options.dimension)
+    if queries.isEmpty():
+        raise SystemExit(f"the vector must be {options.dimension} finite numbers in brackets")
+    search = ExactSearch(VectorStore(spark, options.item_store, ITEM).read())
+    shared.deliver(search.nearest(queries, options.k).drop("query_id").orderBy("rank"), options)
+
+
 @commands.add(DATA, STORES, TARGET, LIST_LENGTH)
 def recommend(spark: SparkSession, options: Namespace) -> None:
     """Replace the served recommendations of all customers."""
@@ -123,6 +158,18 @@ def refresh(spark: SparkSession, options: Namespace) -> None:
     Refresh(shop, options.folder, *stores, options.target, options.dimension, k=options.k).run()
 
 
+@commands.add(required("--source", "Parquet dataset of raw messages"), TARGET)
+def decode_messages(spark: SparkSession, options: Namespace) -> None:
+    """Decode stored messages into a typed table, quarantining malformed ones."""
+    decode_topic(TopicArchive(spark, options.source).read(), options.target)
+
+
+@commands.add(required("--lake", "folder of the enriched events"))
+def compact_lake(spark: SparkSession, options: Namespace) -> None:
+    """Take superseded records out of the lake's files. Stop the lake's stream first."""
+    Lake(spark, options.lake).compact()
+
+
 @commands.add(
     DATA,
     required("--dumps", "folder of the daily order dumps"),

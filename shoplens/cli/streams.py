@@ -10,17 +10,17 @@ from shoplens import schemas
 from shoplens.cli import commands as shared
 from shoplens.cli.commands import DATA, FOLDER, ITEM_STORE, LIST_LENGTH, optional, required
 from shoplens.jobs import orders
-from shoplens.operators.embeddings import ITEM
+from shoplens.operators.embeddings import ITEM, check_lines, last_valid_lines
 from shoplens.sources.files import stream_csv
 from shoplens.sources.tables import Shop
 from shoplens.sources.topic import FolderTopic, KafkaTopic
-from shoplens.sources.vector_store import VectorStore
+from shoplens.sources.vector_store import VectorStore, read_export
 from shoplens.streaming.consumers import LandingJob
 from shoplens.streaming.dedup import DedupJob
 from shoplens.streaming.enrichment import EnrichmentJob
 from shoplens.streaming.job import StreamJob
 from shoplens.streaming.metrics import ArrivalMetricsJob, EventTimeMetricsJob
-from shoplens.streaming.recommendations import CartJob
+from shoplens.streaming.recommendations import CartJob, Releases, SimilarItemsJob
 from shoplens.streaming.sales import DemandAlertsJob, HourlySalesJob, StockAlertsJob
 from shoplens.streaming.votes import VoteTallyJob
 
@@ -111,6 +111,20 @@ def stream_carts(spark: SparkSession, options: Namespace) -> None:
     _consume(CartJob(VectorStore(spark, options.item_store, ITEM).read(), options.folder, options.k), options)
 
 
+@commands.add(required("--source", "id,embedding CSV export"), required("--model", "its name"), ITEM_STORE)
+def release_model(spark: SparkSession, options: Namespace) -> None:
+    """Put the valid lines of an item export in force for stream-similar-items, which may keep running."""
+    vectors = last_valid_lines(check_lines(read_export(spark, options.source), ITEM))
+    Releases(VectorStore(spark, options.item_store, ITEM)).deploy(options.model, vectors)
+
+
+@commands.add(CONSUMER, ITEM_STORE, LIST_LENGTH)
+def stream_similar_items(spark: SparkSession, options: Namespace) -> None:
+    """Answer each browse event from the model that was in force when it arrived."""
+    releases = Releases(VectorStore(spark, options.item_store, ITEM))
+    _consume(SimilarItemsJob(releases, options.folder, options.k), options)
+
+
 @commands.add(required("--source", "folder that vote files arrive in"), FOLDER, INTERVAL, shared.MULTI_LINE)
 def stream_votes(spark: SparkSession, options: Namespace) -> None:
     """Keep a running count of the vote files."""

@@ -13,9 +13,10 @@ from shoplens.models.encoders import FeatureEncoders
 from shoplens.models.factors import FactorModel
 from shoplens.models.profiles import ProfileModel
 from shoplens.models.sentiment import SentimentModel, accuracy
-from shoplens.operators.reviews import is_labelled
-from shoplens.operators.training import rated_examples
+from shoplens.operators.reviews import current_reviews, is_labelled
+from shoplens.operators.training import rated_examples, training_set
 from shoplens.schemas import DIMENSION
+from shoplens.sources.tables import Shop
 from shoplens.sources.vector_store import write_export
 from shoplens.workspace import materialize
 
@@ -88,3 +89,17 @@ def train_sentiment_model(current: DataFrame, folder: str) -> Evaluation:
 def _evaluated(predictions: DataFrame, measure: str, value: float | None) -> Evaluation:
     log.info("held-out %s: %s", measure, value)
     return Evaluation(predictions, measure, value)
+
+
+def _training_set(shop: Shop) -> DataFrame:
+    return training_set(shop["ratings"], shop["products"], shop["customers"])
+
+
+# Each job by name, as a function of the shop's tables and the folder to save in.
+TRAINERS = {
+    "encoders": lambda shop, folder: encode_features(_training_set(shop), folder),
+    "factors": lambda shop, folder: train_factors(_training_set(shop), folder),
+    "content": lambda shop, folder: train_content_model(_training_set(shop), folder),
+    "profiles": lambda shop, folder: train_profile_model(shop["customers"], shop["user_emb"], folder),
+    "sentiment": lambda shop, folder: train_sentiment_model(current_reviews(shop["reviews"]), folder),
+}

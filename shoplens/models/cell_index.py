@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions import matrices
-from shoplens.functions.hashing import bucket_of
 from shoplens.functions.vectors import is_usable, unit, vector_sum
 from shoplens.sources.files import partitioned_writer, read_parquet
 from shoplens.workspace import materialize
@@ -19,8 +18,8 @@ from shoplens.workspace import materialize
 DEFAULT_CELLS = 10
 # Centroids are the only vectors that are broadcast; this bounds them to 2 MB at 32 dimensions.
 MAX_CELLS = 8192
-# More training vectors than this no longer move a centroid. Every vector is indexed regardless.
-TRAINING_ROWS_PER_CELL = 4096
+# Careful seeding pays off for a few cells; its last step is not distributed and too slow for many.
+MAX_SEEDED_CELLS = 256
 TRAINING_TOLERANCE = 1e-3
 
 
@@ -97,16 +96,16 @@ class CellIndex:
 
 
 def _fit_centroids(vectors: DataFrame, cells: int, seed: int) -> np.ndarray:
-    count, dimension = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    if not count:
+    dimension = vectors.agg(F.max(F.size("embedding"))).first()[0]
+    if dimension is None:
         return np.empty((0, 0))
-    one_in = max(1, count // (cells * TRAINING_ROWS_PER_CELL))
-    directions = vectors.where(bucket_of("id", one_in) == 0).select(unit(F.col("embedding")).alias("direction"))
+    directions = vectors.select(unit(F.col("embedding")).alias("direction"))
     if cells == 1:
         total = np.array(directions.agg(vector_sum(F.col("direction"), dimension)).first()[0])
         centres = np.array([total if total.any() else np.ones(dimension)])
     else:
         kmeans = KMeans(k=cells, seed=seed, distanceMeasure="cosine", solver="block", tol=TRAINING_TOLERANCE)
+        kmeans.setInitMode("k-means||" if cells <= MAX_SEEDED_CELLS else "random")
         model = kmeans.fit(directions.select(array_to_vector(F.col("direction")).alias("features")))
         centres = np.array(model.clusterCenters())
     return centres / np.linalg.norm(centres, axis=1, keepdims=True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.arrays import collect_in_order
 from shoplens.functions.text import or_unknown
 from shoplens.operators.events import MESSAGE_KEY, USER_FEATURES
+from shoplens.operators.joins import HotKeys
 
 UNKNOWN_PRODUCT = "Unknown product"
 PRODUCT_FIELDS = ["product_code", "product_name", "product_line", "product_vendor", "msrp"]
@@ -25,20 +26,24 @@ def build_catalog(products: DataFrame) -> DataFrame:
 
 def describe_products(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add the catalog attributes of ``product_code``. A miss stays, named as unknown."""
-    described = rows.join(build_catalog(products), "product_code", "left")
-    return described.fillna({"product_name": UNKNOWN_PRODUCT})
+    return name_misses(rows.join(build_catalog(products), "product_code", "left"))
+
+
+def name_misses(rows: DataFrame) -> DataFrame:
+    return rows.fillna({"product_name": UNKNOWN_PRODUCT})
 
 
 def describe_history(events: DataFrame, products: DataFrame) -> DataFrame:
     """Replace each event's non-empty ``history`` by ``browse_history_enriched``, in the same order.
 
-    The other columns travel with the first entry, so the events are read and shuffled only once.
-    A group is one message's history and hence no larger than a message.
+    The events should be materialized. Their other columns travel with the first entry, which saves
+    joining back. A group is one message's history and hence no larger than a message.
     """
     others = F.struct(*[name for name in events.columns if name != "history"])
     entries = events.select(*MESSAGE_KEY, others.alias("event"), F.posexplode("history").alias("place", "product_code"))
     entries = entries.withColumn("event", F.when(F.col("place") == 0, F.col("event")))
-    regrouped = describe_products(entries, products).groupBy(*MESSAGE_KEY).agg(
+    described = HotKeys(entries, "product_code").join(entries, build_catalog(products), MESSAGE_KEY, "left")
+    regrouped = name_misses(described).groupBy(*MESSAGE_KEY).agg(
         F.first("event", ignorenulls=True).alias("event"),
         collect_in_order(F.struct(*PRODUCT_FIELDS), "place").alias("browse_history_enriched"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.timestamps import HOUR, plus_minutes, window_start
-from shoplens.operators.catalog import UNKNOWN_PRODUCT, describe_products, with_category, with_region
+from shoplens.operators.catalog import describe_products, name_misses, with_category, with_region
 from shoplens.operators.events import PURCHASE
 from shoplens.operators.ranking import top_per_group
 
@@ -102,8 +102,7 @@ def drilldown(regional: DataFrame, products: DataFrame) -> DataFrame:
     """Regional purchases with the product's name and their worth at list price."""
     priced = regional.join(products.select("product_code", "product_name", "msrp"), "product_code", "left")
     revenue = (F.col("units") * F.col("msrp")).cast(MONEY).alias("revenue")
-    named = priced.fillna({"product_name": UNKNOWN_PRODUCT})
-    return named.select("region", "hour_start", "product_code", "product_name", "units", revenue)
+    return name_misses(priced).select("region", "hour_start", "product_code", "product_name", "units", revenue)
 
 
 def rising_runs(regional: DataFrame, min_hours: int = 2) -> DataFrame:

@@ -99,6 +99,7 @@ class ApproximateSearch:
     def __init__(self, index: CellIndex):
         self.index = index
         self.findable = _without_spare_copies(index.members)
+        self.cell_sizes = dict(self.findable.groupBy("cell").count().collect())
 
     @classmethod
     def over(cls, items: DataFrame, cells: int | None = None, seed: int = 42) -> "ApproximateSearch":
@@ -125,6 +126,8 @@ class ApproximateSearch:
             probes = self._probes_for(queries, k, target_recall, exclude_self)
         if probes < 1:
             raise ValueError(f"at least one cell must be searched, not {probes}")
+        empty_cells = self.index.cell_count - len(self.cell_sizes)
+        probes = max(probes, empty_cells + 1)
         routed = materialize(queries.withColumn("cells", self.index.nearest_cells("embedding", probes)["cells"]))
         return rank_candidates(search_cells(routed, self.findable, k + exclude_self), k, exclude_self)
 
@@ -151,8 +154,7 @@ class ApproximateSearch:
         located = located.join(routed.select("query_id", "order"), "query_id")
         found = dict(located.groupBy(F.array_position("order", F.col("cell")) - 1).count().collect())
 
-        sizes = dict(members.groupBy("cell").count().collect())
-        size = constant_at((sizes.get(cell, 0) for cell in range(cell_count)), "cell")
+        size = constant_at((self.cell_sizes.get(cell, 0) for cell in range(cell_count)), "cell")
         visits = routed.select(F.posexplode("order").alias("step", "cell"))
         scanned = dict(visits.groupBy("step").agg(F.sum(size)).collect())
         curve = {

@@ -8,7 +8,7 @@ from shoplens.operators import catalog, enrichment, events
 from shoplens.operators.behaviour import mentioned_products
 from shoplens.operators.events import MESSAGE_KEY, USER_FEATURES
 from shoplens.sources.tables import Shop
-from shoplens.workspace import scratch_folder
+from shoplens.workspace import materialize, scratch_folder
 
 
 def event_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def catalog_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def browse_history_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each browse event's history, described from the catalog."""
     shop = Shop(spark, data_dir)
-    histories = events.browse_events(shop.messages()).select(*MESSAGE_KEY, "history")
+    histories = materialize(events.browse_events(shop.messages()).select(*MESSAGE_KEY, "history"))
     return catalog.describe_history(histories, shop["products"])
 
 

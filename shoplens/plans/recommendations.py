@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from shoplens.jobs.recommendations import publish_recommendations, read_recommendations
 from shoplens.operators import enrichment, model_health, recommend
+from shoplens.operators.catalog import describe_lists
 from shoplens.operators.enrichment import Enricher
 from shoplens.operators.events import MESSAGE_KEY, PURCHASE, USER_FEATURES, browse_events, product_actions
 from shoplens.operators.sales import sold_lines
 from shoplens.operators.search import DEFAULT_LIST_LENGTH, ExactSearch
 from shoplens.operators.users import UserDirectory
 from shoplens.plans.tables import training_dataset
+from shoplens.plans.vectors import items_for_user
 from shoplens.sources.tables import Shop
 from shoplens.workspace import scratch_folder
 
@@ -42,6 +44,11 @@ def customer_recommendations(spark: SparkSession, data_dir: str, k: int = DEFAUL
     return read_recommendations(spark, target)
 
 
+def recommendation_enrich(spark: SparkSession, data_dir: str, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:
+    """One row per stored user, with that user's nearest products as a described list ready to serve."""
+    return describe_lists(items_for_user(spark, data_dir, k), Shop(spark, data_dir)["products"], ["user_id"])
+
+
 def enrich_events(spark: SparkSession, data_dir: str, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:
     """Every message that is not rejected, with its described history, recommendations and similar items."""
     shop = Shop(spark, data_dir)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from shoplens.sources import filesystem
 
 MERGE_FAN_IN = 16
+NEARBY_COMMITS = 32
 ATTEMPT = "write_attempt"
 _FINISHED = "_finished-"
 
@@ -60,6 +61,10 @@ class CommitLog:
 
     def latest(self, before: int | None = None) -> int | None:
         """The highest complete commit, optionally among those below ``before``."""
+        # A stream's previous commit is nearly always close by, which spares listing a long history.
+        for number in reversed(range(before or 0)[-NEARBY_COMMITS:]):
+            if self.has(number):
+                return number
         started = (number for number in reversed(self._started()) if before is None or number < before)
         return next(filter(self.has, started), None)
 

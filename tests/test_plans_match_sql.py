@@ -57,7 +57,7 @@ QUERIES = {
     activity.event_schema_drift: activity_sql.SCHEMA_DRIFT,
     vectors.similar_items: vectors_sql.SIMILAR_ITEMS,
     vectors.items_for_user: vectors_sql.ITEMS_FOR_USERS,
-    vectors.recommendation_enrich: recommendations_sql.DESCRIBED_USER_LISTS,
+    recommendations.recommendation_enrich: recommendations_sql.DESCRIBED_USER_LISTS,
     vectors.query_vector_search: vectors_sql.ITEMS_FOR_TEXT_VECTORS,
     vectors.embedding_last_wins: vectors_sql.LAST_VALID_LINES,
     vectors.embedding_upsert: vectors_sql.MERGED_STORES,
