@@ -84,7 +84,7 @@ def stream_event_time_metrics(spark: SparkSession, options: Namespace) -> None:
 @commands.add(CONSUMER, DISORDER)
 def stream_dedup(spark: SparkSession, options: Namespace) -> None:
     """Keep the events whose id was not seen in the hour before."""
-    _consume(DedupJob(spark, options.folder, options.disorder), options)
+    _consume(DedupJob(spark, options.folder, options.disorder, with_payload=True), options)
 
 
 @commands.add(CONSUMER, DATA, DISORDER)

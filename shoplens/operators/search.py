@@ -175,7 +175,9 @@ class ApproximateSearch:
 
 def _without_spare_copies(items: DataFrame) -> DataFrame:
     """Ties go to the lower id, so beyond the longest list no copy of a vector can ever be a result."""
-    return materialize(top_per_group(items, ["embedding"], ["id"], MAX_LIST_LENGTH + 1).drop("rank"))
+    # Leading with a hash lets the sort tell most vectors apart without comparing them.
+    hashed = items.withColumn("hash", F.xxhash64("embedding"))
+    return materialize(top_per_group(hashed, ["hash", "embedding"], ["id"], MAX_LIST_LENGTH + 1).drop("hash", "rank"))
 
 
 def _running_shares(amounts: dict[int, int], steps: int) -> pa.Array:

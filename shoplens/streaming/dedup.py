@@ -8,6 +8,8 @@ from shoplens.operators.events import ARRIVAL_ORDER, decode_events, identity
 from shoplens.sources.commits import CommitLog
 from shoplens.streaming.job import IN_ORDER, StreamJob, batch_time, by_arrival
 
+EVENTS_SCHEMA = "partition_id bigint, msg_offset bigint, arrived_at timestamp, event_id string, event_type string"
+
 
 def drop_redeliveries(events: DataFrame, *keep: str, memory_minutes: int = HOUR) -> DataFrame:
     """Pass an event unless its id arrived, passed or not, at most ``memory_minutes`` earlier.
@@ -37,20 +39,19 @@ def drop_redeliveries(events: DataFrame, *keep: str, memory_minutes: int = HOUR)
 
 
 class DedupJob(StreamJob):
-    """Appends every event that is not a redelivery to a table."""
+    """Appends every event that is not a redelivery to a table, with its raw payload or only its position."""
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, disorder: str = IN_ORDER, memory_minutes: int = HOUR):
+    def __init__(self, spark: SparkSession, folder: str, disorder: str = IN_ORDER, with_payload: bool = False):
         super().__init__(spark, folder)
         self.disorder = disorder
-        self.memory_minutes = memory_minutes
-        schema = "partition_id bigint, msg_offset bigint, arrived_at timestamp, event_id string, event_type string"
+        schema = f"{EVENTS_SCHEMA}, msg_key string, payload binary" if with_payload else EVENTS_SCHEMA
         self.events = CommitLog(spark, f"{folder}/events", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        events = decode_events(by_arrival(stream, self.disorder))
-        return drop_redeliveries(events, "event_id", "event_type", memory_minutes=self.memory_minutes)
+        keep = [name for name in self.events.columns if name not in ARRIVAL_ORDER]
+        return drop_redeliveries(decode_events(by_arrival(stream, self.disorder)), *keep)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         self.events.write(batch, number)

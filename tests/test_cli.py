@@ -3,12 +3,16 @@ import pytest
 from shoplens import cli
 from shoplens.jobs.recommendations import read_recommendations
 from shoplens.jobs.training_set import read_training_set
-from shoplens.plans import recommendations_sql, reviews_sql, tables_sql, vectors_sql
+from shoplens.operators.embeddings import ITEM
+from shoplens.operators.events import browse_events
+from shoplens.plans import recommendations_sql, reviews_sql, streams_sql, tables_sql, vectors_sql
 from shoplens.sources.files import write_json
+from shoplens.sources.lake import Lake, summarize_hours
 from shoplens.sources.tables import Shop
 from shoplens.sources.topic import FolderTopic
-from shoplens.sources.vector_store import write_export
+from shoplens.sources.vector_store import VectorStore, write_export
 from shoplens.streaming.metrics import ArrivalMetricsJob
+from shoplens.streaming.recommendations import Releases, SimilarItemsJob
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -51,6 +55,25 @@ def test_from_export_files_to_recommendations(spark, shop, folder):
     with pytest.raises(SystemExit, match="no vector for unheard-of"):
         run(f"similar-items unheard-of --item-store {folder}/items")
 
+    vector = str(dict(shop["item_emb"].collect())[code]).replace(" ", "")
+    run(f"nearest-items {vector} -k 1 --item-store {folder}/items --output {folder}/nearest")
+    assert rows_of(spark.read.parquet(f"{folder}/nearest"), "score") == [(1.0,)]
+
+    shop["user_activity"].write.parquet(f"{folder}/topic")
+    consumer = f"--topic {folder}/topic --folder {folder}/job"
+    run(f"stream-enrich {consumer} --data {shop.folder} {stores} --lake {folder}/lake")
+    run(f"compact-lake --lake {folder}/lake")
+    assert_matches_sql(summarize_hours(Lake(spark, f"{folder}/lake").read()), streams_sql.LAKE_HOURS, shop.folder)
+
+
+def test_from_training_to_a_released_model(spark, shop, folder):
+    shop["user_activity"].write.parquet(f"{folder}/topic")
+    run(f"train factors --data {shop.folder} --target {folder}/model")
+    run(f"release-model --source {folder}/model/item_export --model first --item-store {folder}/items")
+    run(f"stream-similar-items --topic {folder}/topic --folder {folder}/job --item-store {folder}/items")
+    job = SimilarItemsJob(Releases(VectorStore(spark, f"{folder}/items", ITEM)), f"{folder}/job")
+    assert rows_of(job.result(), "model") == [("first",)] * browse_events(shop.messages()).count()
+
 
 def test_from_orders_over_a_topic_to_metrics(spark, shop, folder):
     run(f"publish-purchases --data {shop.folder} --topic {folder}/topic")

@@ -24,7 +24,7 @@ def plan_of(frame, capsys, mode="simple") -> str:
 @pytest.mark.parametrize(
     "query",
     [
-        events.browse_history_enrich,
+        events.browse_seed_pick,
         events.event_rejects,
         activity.window_top_products,
         activity.customer_sessions,
@@ -40,8 +40,9 @@ def test_each_payload_is_parsed_once_and_in_the_jvm(spark, data_dir, capsys, que
     assert not re.search("Python|Arrow|NestedLoop|Cartesian|SinglePartition", plan)
 
 
-def test_search_shuffles_vectors_and_limits_lists_before_merging_them(spark, data_dir, capsys):
-    plan = plan_of(vectors.items_for_user(spark, data_dir), capsys)
+def test_search_shuffles_vectors_and_limits_lists_before_merging_them(spark, data_root, capsys):
+    # The smaller samples fit one tile and so have nothing to merge.
+    plan = plan_of(vectors.items_for_user(spark, str(data_root / "sf0.1")), capsys)
     assert not re.search("NestedLoop|Cartesian|Broadcast", plan)
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 

@@ -62,6 +62,12 @@ def test_stops_and_a_failure_change_nothing(spark, data_dir, folder, pauses, nam
         assert spark.read.text(job.lake.path).count() == job.result().count()
 
 
+def test_an_archive_may_be_many_files_in_any_order(spark, small_data_dir, folder):
+    Shop(spark, small_data_dir)["user_activity"].repartition(5).write.parquet(f"{folder}/archive")
+    job = DedupJob(spark, f"{folder}/job").run(topic.TopicArchive(spark, f"{folder}/archive").replay())
+    assert_matches_sql(job.result(), streams_sql.PASSING_EVENTS, small_data_dir)
+
+
 def test_a_large_archive_is_replayed_in_several_batches(spark, data_dir, folder, monkeypatch):
     monkeypatch.setattr(topic, "REPLAY_BYTES_PER_CORE", 150_000 // spark.sparkContext.defaultParallelism)
     job = DedupJob(spark, folder).run(Shop(spark, data_dir).topic().replay())

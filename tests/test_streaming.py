@@ -93,11 +93,12 @@ def test_a_late_event_revises_its_minute(spark, folder, feed):
 
 
 def test_an_id_is_remembered_for_exactly_an_hour_after_it_was_last_seen(spark, folder, feed):
-    job, same = DedupJob(spark, folder), {"event_id": "e"}
+    job, same = DedupJob(spark, folder, with_payload=True), {"event_id": "e"}
     feed(job, (same, at(10)), (same, at(10)), ({}, at(10)), ({"event_id": ""}, at(10)))
     feed(job, (same, at(20)), (same, at(80)))
     feed(job, (same, at(140)), (same, at(200, 0.000001)))
     assert rows_of(job.result(), "msg_offset") == [(0,), (2,), (3,), (7,)]
+    assert (7, b'{"event_id": "e"}') in rows_of(job.result(), "msg_offset", "payload")
 
     feed.append(({"event_id": "much later"}, at(1000)))
     query = job.start(feed.topic.stream())
