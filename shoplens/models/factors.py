@@ -29,7 +29,7 @@ class FactorModel:
         dimension: int = schemas.DIMENSION,
         seed: int = 42,
         iterations: int = 8,
-        regularization: float = 0.05,
+        regularization: float = 0.15,
     ) -> "FactorModel":
         """Learn from ``customer_number, product_code, product_rating`` rows."""
         spark = examples.sparkSession

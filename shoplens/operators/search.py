@@ -24,7 +24,11 @@ DEFAULT_LIST_LENGTH = 5
 MAX_LIST_LENGTH = 50
 GREATEST_DISTANCE = 2.0
 
+# Exact search groups a store into cells of about one block each, once it fills this many blocks.
+MIN_PRUNING_CELLS = 10
 MAX_PRUNING_CELLS = 1024
+
+# Approximate search. In smaller cells, shuffling a query would cost more than comparing it.
 ITEMS_PER_CELL = 2048
 TARGET_RECALL = 0.95
 CALIBRATION_QUERIES = 1000
@@ -63,15 +67,16 @@ class ExactSearch:
         self.block_rows = block_rows
         blocks = self.items.count() // block_rows
         self.findable = _without_spare_copies(self.items) if blocks else self.items
-        self.index = CellIndex.build(self.findable, min(blocks, MAX_PRUNING_CELLS)) if blocks >= DEFAULT_CELLS else None
+        cells = min(blocks, MAX_PRUNING_CELLS)
+        self.index = CellIndex.build(self.findable, cells) if cells >= MIN_PRUNING_CELLS else None
 
     def nearest(self, queries: DataFrame, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:
         """The ``k`` items nearest to each query."""
-        return rank_candidates(self._candidates(queries, check_list_length(k)), k)
+        return rank_candidates(self.candidates(queries.where(is_usable("embedding")), check_list_length(k)), k)
 
     def similar(self, codes: DataFrame | None = None, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:
         """The ``k`` nearest other items of every item, or of those in the one column of ``codes``."""
-        candidates = self._candidates(as_queries(self.items, codes), check_list_length(k) + 1)
+        candidates = self.candidates(as_queries(self.items, codes), check_list_length(k) + 1)
         return rank_candidates(candidates, k, exclude_self=True)
 
     def candidates_excluding(self, seeds: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
@@ -79,8 +84,8 @@ class ExactSearch:
         vectors = seeds.join(self.items, "id").select("query_id", "embedding").distinct()
         return search_excluding(vectors, self.items, excluded, k, self.block_rows)
 
-    def _candidates(self, queries: DataFrame, k: int) -> DataFrame:
-        queries = queries.where(is_usable("embedding"))
+    def candidates(self, queries: DataFrame, k: int) -> DataFrame:
+        """Unranked ``(query_id, product_code, distance)`` rows that include each usable query's ``k`` best."""
         if self.index is None:
             probes = materialize(queries.withColumn("cells", F.array(F.lit(0))))
             return search_cells(probes, self.findable.withColumn("cell", F.lit(0)), k, self.block_rows)
@@ -126,8 +131,8 @@ class ApproximateSearch:
             probes = self._probes_for(queries, k, target_recall, exclude_self)
         if probes < 1:
             raise ValueError(f"at least one cell must be searched, not {probes}")
-        empty_cells = self.index.cell_count - len(self.cell_sizes)
-        probes = max(probes, empty_cells + 1)
+        # More probes than there are empty cells, so that every query finds something.
+        probes = max(probes, self.index.cell_count - len(self.cell_sizes) + 1)
         routed = materialize(queries.withColumn("cells", self.index.nearest_cells("embedding", probes)["cells"]))
         return rank_candidates(search_cells(routed, self.findable, k + exclude_self), k, exclude_self)
 

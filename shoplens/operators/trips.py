@@ -1,10 +1,10 @@
 """Cleaning and summarizing a transport office's trip files."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import matches
-from shoplens.functions.timestamps import parse_time, seconds_between
+from shoplens.functions.timestamps import MICROS_PER_MINUTE, parse_time
 from shoplens.operators.frames import tidy_text, with_costly_columns
 
 
@@ -13,9 +13,10 @@ def valid_trips(trips: DataFrame) -> DataFrame:
     well_formed = tidy_text(trips).dropna(subset=["city", "route_id"]).where(
         matches(F.col("passengers"), r"\d{1,9}") & matches(F.col("distance_km"), r"\d+(?:\.\d+)?")
     )
-    duration = seconds_between(parse_time(F.col("start_time")), parse_time(F.col("end_time"))) / 60
-    timed = with_costly_columns(well_formed.distinct(), duration_minutes=duration)
-    return timed.where(F.col("duration_minutes") >= 0).withColumn("passengers", F.col("passengers").try_cast("int"))
+    start, end = (F.unix_micros(parse_time(F.col(name))) for name in ("start_time", "end_time"))
+    # As a decimal, durations add up exactly, in any order, and without overflow.
+    timed = with_costly_columns(well_formed.distinct(), duration_micros=(end - start).cast("decimal(20,0)"))
+    return timed.where(F.col("duration_micros") >= 0).withColumn("passengers", F.col("passengers").try_cast("int"))
 
 
 def summarize_routes(valid: DataFrame) -> DataFrame:
@@ -23,12 +24,16 @@ def summarize_routes(valid: DataFrame) -> DataFrame:
     routes = valid.groupBy("city", "route_id").agg(
         F.count("*").alias("trip_count"),
         F.sum("passengers").alias("total_passengers"),
-        F.sum("duration_minutes").alias("minutes"),
+        F.sum("duration_micros").alias("micros"),
     )
     city = Window.partitionBy("city")
     return routes.withColumns(
         {
-            "avg_duration_minutes": F.col("minutes") / F.col("trip_count"),
-            "city_avg_duration_minutes": F.sum("minutes").over(city) / F.sum("trip_count").over(city),
+            "avg_duration_minutes": _mean_minutes(F.col("micros"), F.col("trip_count")),
+            "city_avg_duration_minutes": _mean_minutes(F.sum("micros").over(city), F.sum("trip_count").over(city)),
         }
-    ).drop("minutes")
+    ).drop("micros")
+
+
+def _mean_minutes(micros: Column, trips: Column) -> Column:
+    return micros.cast("double") / trips / MICROS_PER_MINUTE

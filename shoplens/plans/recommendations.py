@@ -21,6 +21,10 @@ def _accepted_events(shop: Shop) -> DataFrame:
     return enrichment.accepted(enrichment.triage(browse_events(shop.messages()), shop["item_emb"]))
 
 
+def _enricher(shop: Shop, k: int = DEFAULT_LIST_LENGTH) -> Enricher:
+    return Enricher(shop["user_emb"], ExactSearch(shop["item_emb"]), k)
+
+
 def cold_start_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stand-in user of every customer who has no stored vector."""
     shop = Shop(spark, data_dir)
@@ -52,8 +56,7 @@ def recommendation_enrich(spark: SparkSession, data_dir: str, k: int = DEFAULT_L
 def enrich_events(spark: SparkSession, data_dir: str, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:
     """Every message that is not rejected, with its described history, recommendations and similar items."""
     shop = Shop(spark, data_dir)
-    enricher = Enricher(shop["user_emb"], shop["item_emb"], k)
-    return enricher.enrich(_accepted_events(shop), shop["products"]).drop("processed_at")
+    return _enricher(shop, k).enrich(_accepted_events(shop), shop["products"]).drop("processed_at")
 
 
 def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +81,14 @@ def purchase_history_recommend(spark: SparkSession, data_dir: str, k: int = DEFA
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and to how many customers each stored item is shown."""
     shop = Shop(spark, data_dir)
-    return model_health.exposure(_accepted_events(shop), Enricher(shop["user_emb"], shop["item_emb"]))
+    return model_health.exposure(_accepted_events(shop), _enricher(shop))
 
 
 def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a recommendation is bought within a day, for known and cold-start customers."""
     shop = Shop(spark, data_dir)
     purchases = product_actions(shop.messages(), PURCHASE)
-    return model_health.hit_rate(_accepted_events(shop), purchases, Enricher(shop["user_emb"], shop["item_emb"]))
+    return model_health.hit_rate(_accepted_events(shop), purchases, _enricher(shop))
 
 
 def input_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,11 @@ from shoplens.operators.enrichment import with_similar_codes
 from shoplens.operators.events import ARRIVAL_ORDER, ARRIVAL_TYPE, CART_ADD, PURCHASE
 from shoplens.operators.frames import union_all
 from shoplens.operators.recommend import from_seeds
-from shoplens.operators.search import DEFAULT_LIST_LENGTH, ExactSearch, check_list_length
+from shoplens.operators.search import DEFAULT_LIST_LENGTH, check_list_length
 from shoplens.sources.commits import CommitLog, KeyedTable
 from shoplens.sources.vector_store import VectorStore
 from shoplens.streaming.job import StreamJob
+from shoplens.streaming.search import RememberingSearch
 from shoplens.workspace import materialize
 
 CART_SCHEMA = f"customer bigint, product_code string, last_action struct<arrival: {ARRIVAL_TYPE}, is_add: boolean>"
@@ -33,7 +34,7 @@ class CartJob(StreamJob):
     def __init__(self, items: DataFrame, folder: str, k: int = DEFAULT_LIST_LENGTH):
         super().__init__(items.sparkSession, folder)
         self.k = check_list_length(k)
-        self.search = ExactSearch(items)
+        self.search = RememberingSearch(items)
         self.carts = KeyedTable(self.spark, f"{folder}/carts", CART_SCHEMA, ["customer", "product_code"])
         self.served = KeyedTable(self.spark, f"{folder}/recommendations", SERVED_SCHEMA, ["customer"])
 
@@ -93,7 +94,7 @@ class SimilarItemsJob(StreamJob):
         self.releases = releases
         self.k = check_list_length(k)
         self.answers = CommitLog(self.spark, f"{folder}/answers", ANSWERS_SCHEMA)
-        self._searches: dict[int, ExactSearch] = {}
+        self._searches: dict[int, RememberingSearch] = {}
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return events.with_selected_product(events.browse_events(stream)).select(*ARRIVAL_ORDER, "selected_code")
@@ -106,7 +107,7 @@ class SimilarItemsJob(StreamJob):
         for release in history[1:]:
             in_force = F.when(F.unix_micros("arrived_at") >= release.from_micros, release.version).otherwise(in_force)
         self._searches = {
-            version: self._searches.get(version) or ExactSearch(self.releases.store.read(version))
+            version: self._searches.get(version) or RememberingSearch(self.releases.store.read(version))
             for (version,) in batch.select(in_force).distinct().collect()
         }
         answers = []

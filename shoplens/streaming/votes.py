@@ -10,7 +10,10 @@ from shoplens.streaming.job import StreamJob, batch_time
 
 
 class VoteTallyJob(StreamJob):
-    """Keeps the totals per region and candidate. A copy counts once, however much later it comes."""
+    """Keeps the totals per region and candidate. A copy counts once, however much later it comes.
+
+    That takes one entry in Spark's state per vote, for good, so every election needs a folder of its own.
+    """
 
     output_mode = "update"
 

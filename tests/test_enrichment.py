@@ -5,6 +5,7 @@ import pytest
 from shoplens.operators import enrichment, model_health
 from shoplens.operators.enrichment import Enricher
 from shoplens.operators.events import PURCHASE, browse_events, decode_messages, product_actions
+from shoplens.operators.search import ExactSearch
 from shoplens.operators.users import NoStoredUsers, UserDirectory
 from tests.support import action, at, browsing, messages, rows_of, table, vector_rows
 
@@ -14,7 +15,7 @@ UNLISTED = ("C", "Unknown product", None, None, None)
 
 @pytest.fixture(scope="module")
 def enricher(tiny_shop):
-    return Enricher(tiny_shop["user_emb"], tiny_shop["item_emb"], k=1)
+    return Enricher(tiny_shop["user_emb"], ExactSearch(tiny_shop["item_emb"]), k=1)
 
 
 def triaged(shop, payloads):

@@ -10,6 +10,7 @@ from shoplens.operators import recommend
 from shoplens.operators.search import ApproximateSearch, ExactSearch, as_queries
 from shoplens.plans import vectors, vectors_sql
 from shoplens.sources.tables import Shop
+from shoplens.streaming.search import RememberingSearch
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, table, vector_rows
 
 RANKED = ("query_id", "rank", "product_code", "distance")
@@ -56,6 +57,21 @@ def test_exact_search_equals_brute_force(spark, items, block_rows):
     assert_same_rows(rows_of(search.similar(k=7), *RANKED), expected)
 
 
+def test_a_stream_searches_each_id_only_once(spark, items, monkeypatch):
+    searched, search_in_full = [], ExactSearch.candidates
+
+    def counting(self, queries, k):
+        searched.append(queries.count())
+        return search_in_full(self, queries, k)
+
+    monkeypatch.setattr(ExactSearch, "candidates", counting)
+    search, codes = RememberingSearch(store_of(spark, items)), list(items)
+    for asked in (codes[:5], codes[3:8], codes[:8]):
+        found = search.similar(spark.createDataFrame([(code,) for code in asked]))
+        assert_same_rows(rows_of(found, *RANKED), [row for code in asked for row in best(code, others(items, code))])
+    assert searched == [4, 3]
+
+
 def test_cells_that_cannot_hold_a_neighbour_are_skipped(spark, items):
     index = CellIndex.build(store_of(spark, items), 16)
     reached = index.members.select(F.size(index.cells_in_reach("embedding", F.lit(0.01))).alias("cells"))
