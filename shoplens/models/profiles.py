@@ -10,17 +10,15 @@ from shoplens.operators.frames import with_costly_columns
 from shoplens.schemas import DIMENSION
 from shoplens.workspace import materialize
 
-# Ever narrower groups of customers. The first holds everyone.
-GROUPINGS = [
-    (),
-    ("country",),
-    ("country", "credit_band"),
-    ("country", "city"),
-    ("country", "city", "postal_code"),
-]
-# A group's mean counts as much as the wider guess once the group has this many customers.
-PRIOR_CUSTOMERS = {("country",): 2.0}
-DEFAULT_PRIOR_CUSTOMERS = 20.0
+# Ever narrower groups of customers, the first holding everyone. With each is the number of members at
+# which a group's own mean counts as much as the guess of the wider groups.
+GROUPINGS = {
+    (): 0,
+    ("country",): 2,
+    ("country", "credit_band"): 20,
+    ("country", "city"): 20,
+    ("country", "city", "postal_code"): 20,
+}
 
 _GROUPS_SCHEMA = "level int, group_key string, members bigint, total array<double>"
 
@@ -56,11 +54,10 @@ class ProfileModel:
         """Add a unit ``embedding``. A null or unseen feature leaves the wider guess as it is."""
         fallback = F.lit(self._common_guess())
         guessed = customers.withColumn("guess", fallback)
-        for level, features in enumerate(GROUPINGS[1:], start=1):
+        for level, (features, prior) in list(enumerate(GROUPINGS.items()))[1:]:
             groups = self.groups.where(F.col("level") == level).drop("level")
             joined = guessed.withColumn("group_key", _group_key(features)).join(groups, "group_key", "left")
-            blended = _blend(PRIOR_CUSTOMERS.get(features, DEFAULT_PRIOR_CUSTOMERS))
-            guessed = joined.select(*customers.columns, F.coalesce(blended, "guess").alias("guess"))
+            guessed = joined.select(*customers.columns, F.coalesce(_blend(prior), "guess").alias("guess"))
         guessed = guessed.withColumn("guess", F.when(is_usable("guess"), F.col("guess")).otherwise(fallback))
         return guessed.select(*customers.columns, unit(F.col("guess")).cast("array<float>").alias("embedding"))
 

@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 from shoplens.operators.ranking import top_per_group
 from shoplens.workspace import materialize
 
-BULK_ORDER_LINES = 128
+# The lengths at which the line between ordinary and bulk orders may be drawn.
+BULK_THRESHOLDS = (128, 512, 2048)
 
 
-def ordered_together(lines: DataFrame, k: int = 5, bulk_lines: int = BULK_ORDER_LINES) -> DataFrame:
+def ordered_together(lines: DataFrame, k: int = 5, bulk_lines: int | None = None) -> DataFrame:
     """Each product's ``k`` most frequent partners, from distinct ``(order_number, product_code)`` lines.
 
-    ``confidence`` is the share of the product's orders that also hold the partner. ``bulk_lines``
-    chooses how an order is counted and has no effect on the result.
+    ``confidence`` is the share of the product's orders that also hold the partner. Orders longer than
+    ``bulk_lines`` count as bulk, which affects only the cost; by default the cheapest threshold is used.
     """
     lines = materialize(lines.select("order_number", "product_code"))
-    bulk_orders = materialize(lines.groupBy("order_number").count().where(F.col("count") > bulk_lines))
+    sizes = materialize(lines.groupBy("order_number").count())
+    bulk_orders = sizes.where(F.col("count") > (cheapest_threshold(sizes) if bulk_lines is None else bulk_lines))
+    bulk_orders = materialize(bulk_orders.select("order_number"))
     if bulk_orders.isEmpty():
         partners = _ordinary_partners(lines)
     else:
@@ -34,6 +37,22 @@ def ordered_together(lines: DataFrame, k: int = 5, bulk_lines: int = BULK_ORDER_
     return counted.select("product_code", "rank", "other_code", "shared_orders", confidence)
 
 
+def cheapest_threshold(sizes: DataFrame) -> int:
+    """The threshold with the least work at worst, given each order's ``count`` of lines.
+
+    Every further bulk order can double the classes within the others, so beside one giant order it
+    is cheaper to treat many middling ones as ordinary.
+    """
+    long_orders = sizes.where(F.col("count") > min(BULK_THRESHOLDS))
+    histogram = [(2**bits, orders) for bits, orders in long_orders.groupBy(F.ceil(F.log2("count"))).count().collect()]
+
+    def work(threshold: int) -> int:
+        classes = 2 ** min(64, sum(orders for size, orders in histogram if size > threshold))
+        return sum(orders * (size if size <= threshold else min(size, classes)) ** 2 for size, orders in histogram)
+
+    return min(BULK_THRESHOLDS, key=work)
+
+
 def _ordinary_partners(lines: DataFrame) -> DataFrame:
     baskets = lines.groupBy("order_number").agg(F.collect_list("product_code").alias("basket"))
     members = baskets.select("basket", F.explode("basket").alias("product_code"))

@@ -1,4 +1,4 @@
-"""Decoding the activity topic. Everything up to ``first_arrivals`` also works on streams.
+"""Decoding the activity topic. Everything but ``first_arrivals`` also works on streams.
 
 An *event* is a message whose payload is valid UTF-8 and one strict JSON object. Flat activity
 events and browse events with a history share the topic and decode to the same columns. Absent,
@@ -53,7 +53,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One row per message with its fields typed; they are null where ``problem`` is not.
 
-    Besides the fields themselves there are:
+    The message's own columns stay. Some fields have a default, and some columns are derived:
 
     - ``event_type``: ``unknown`` if missing; ``product_code``: empty if missing
     - ``customer``: the browse event's ``customer_number`` or the activity event's ``customer_id``

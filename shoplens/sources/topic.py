@@ -18,7 +18,7 @@ from shoplens.operators.ranking import with_position
 from shoplens.sources import filesystem
 from shoplens.workspace import materialize, scratch_folder
 
-REPLAY_BYTES_PER_CORE = 256 * 2**20
+REPLAY_BYTES_PER_CORE = 128 * 2**20
 
 
 @dataclass(frozen=True)

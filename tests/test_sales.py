@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplens.jobs.orders import InvalidDump, ingest_dumps, read_sales
 from shoplens.operators import sales
-from shoplens.operators.affinity import ordered_together
+from shoplens.operators.affinity import cheapest_threshold, ordered_together
 from shoplens.plans import sales_sql
 from shoplens.plans.sales import event_keyed_publish
 from tests.support import assert_matches_sql, at, rows_of, table
@@ -48,6 +48,11 @@ def test_one_huge_order_is_not_expanded_into_pairs(spark):
     assert rows_of(partners) == [("0", 199_999), ("1", 199_999), ("10", 2)]
 
 
+@pytest.mark.parametrize(("sizes", "threshold"), [([3, 90], 128), ([3, 400], 128), ([100_000] + [400] * 50, 512)])
+def test_middling_orders_count_as_ordinary_beside_a_giant_one(spark, sizes, threshold):
+    assert cheapest_threshold(spark.createDataFrame([(size,) for size in sizes], ["count"])) == threshold
+
+
 def test_an_equal_or_empty_hour_ends_a_rising_run(spark):
     units = [1, 2, 3, 3, 4, 0, 5, 6, 7, 9, 1]
     rows = [("R", at(60 * hour), "A", count) for hour, count in enumerate(units) if count]
