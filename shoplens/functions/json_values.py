@@ -3,6 +3,9 @@
 Each reader gives null for a value of another type, where a cast would quietly turn 5 into "5".
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +15,11 @@ INTEGER_TEXT = r"-?\d+"
 NUMBER_TEXT = r"-?\d+(?:\.\d+)?"
 
 
+def may_mention(text: Column, *words: str) -> Column:
+    """A check that is far cheaper than parsing: JSON can spell a word only literally or with Unicode escapes."""
+    return reduce(or_, [text.cast("string").contains(word) for word in (*words, "\\u")])
+
+
 def parse_document(text: Column) -> Column:
     """Parse text for the readers below. ``is_whole`` tells whether it was exactly one JSON value.
 

@@ -62,10 +62,20 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     - ``record_id``: ``event_id``, or the message's position if that is missing or empty
     - ``features_valid``: false if a user feature is given but mistyped
     """
+    return _with_fields(parse_messages(messages))
+
+
+def decode_for_enrichment(messages: DataFrame) -> DataFrame:
+    """Like ``decode_messages``, but faster for leaving out the fields of events that cannot have a history."""
+    body = F.when(json_values.may_mention(F.col("payload"), "browse_history"), F.col("body"))
+    return _with_fields(parse_messages(messages).withColumn("body", body))
+
+
+def _with_fields(parsed: DataFrame) -> DataFrame:
     number, city, country = (member("body", name) for name in ("customer_number", "city", "country"))
     credit = F.coalesce(member("body", "credit_limit"), member("body", "creditlimit"))
     is_event = F.col("problem").isNull()
-    fields = parse_messages(messages).withColumns(
+    fields = parsed.withColumns(
         {
             "event_id": string_member("body", "event_id"),
             "event_type": F.when(is_event, or_unknown(string_member("body", "event_type"))),
@@ -119,12 +129,10 @@ def is_action(*event_types: str) -> Column:
 def _skip_unless_mentioned(messages: DataFrame, *words: str) -> DataFrame:
     """Blank the payloads that cannot hold any of the words, which spares parsing most of the topic.
 
-    JSON can spell a plain word only literally or with Unicode escapes. The rows stay, so that they
-    still advance a stream's watermark.
+    The rows stay, so that they still advance a stream's watermark.
     """
-    text = F.col("payload").cast("string")
-    possible = reduce(or_, [text.contains(word) for word in (*words, "\\u")])
-    return messages.withColumn("payload", F.when(possible, F.col("payload")))
+    payload = F.col("payload")
+    return messages.withColumn("payload", F.when(json_values.may_mention(payload, *words), payload))
 
 
 def object_key() -> Column:

@@ -37,7 +37,7 @@ def user_feature_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that cannot be enriched, and why."""
     shop = Shop(spark, data_dir)
-    return enrichment.rejected(enrichment.triage(events.decode_messages(shop.messages()), shop["item_emb"]))
+    return enrichment.rejected(enrichment.triage(events.decode_for_enrichment(shop.messages()), shop["item_emb"]))
 
 
 def event_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
