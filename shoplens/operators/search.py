@@ -30,6 +30,7 @@ MAX_PRUNING_CELLS = 1024
 
 # Approximate search. In smaller cells, shuffling a query would cost more than comparing it.
 ITEMS_PER_CELL = 2048
+MIN_INDEXED_ITEMS = 200_000
 TARGET_RECALL = 0.95
 CALIBRATION_QUERIES = 1000
 
@@ -178,6 +179,12 @@ class ApproximateSearch:
         return probes
 
 
+def close_matches(items: DataFrame, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:
+    """Similar items where near misses will do: exact for a store that is quicker scanned than indexed."""
+    search = ExactSearch(items) if items.count() < MIN_INDEXED_ITEMS else ApproximateSearch.over(items)
+    return search.similar(k=k)
+
+
 def _without_spare_copies(items: DataFrame) -> DataFrame:
     """Ties go to the lower id, so beyond the longest list no copy of a vector can ever be a result."""
     # Leading with a hash lets the sort tell most vectors apart without comparing them.

@@ -9,7 +9,7 @@ from shoplens.models.descriptions import embed_descriptions
 from shoplens.operators.catalog import describe_products
 from shoplens.operators.embeddings import ITEM, USER, for_both_kinds
 from shoplens.operators.reviews import current_reviews
-from shoplens.operators.search import DEFAULT_LIST_LENGTH, ExactSearch
+from shoplens.operators.search import DEFAULT_LIST_LENGTH, close_matches
 from shoplens.plans.tables import training_dataset
 from shoplens.schemas import DIMENSION
 from shoplens.sources.tables import Shop
@@ -44,7 +44,7 @@ def semantic_product_search(spark: SparkSession, data_dir: str, k: int = DEFAULT
     products = Shop(spark, data_dir)["products"]
     store = VectorStore(spark, scratch_folder(spark, "descriptions"), ITEM)
     store.replace(embed_descriptions(products))
-    matches = describe_products(ExactSearch(store.read()).similar(k=k), products)
+    matches = describe_products(close_matches(store.read(), k), products)
     return matches.select("query_id", "rank", "product_code", "product_name", "score")
 
 

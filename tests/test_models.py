@@ -14,6 +14,7 @@ from shoplens.models.encoders import Encoder
 from shoplens.models.factors import FactorModel
 from shoplens.models.profiles import ProfileModel
 from shoplens.models.sentiment import SentimentModel
+from shoplens.operators import search
 from shoplens.operators.embeddings import ITEM, USER
 from shoplens.operators.reviews import SENTIMENTS, current_reviews
 from shoplens.operators.training import rated_examples
@@ -91,7 +92,9 @@ def test_inferred_vectors_beat_one_common_guess(spark, shop, folder):
         assert len(vector) == 32 and np.linalg.norm(vector) == pytest.approx(1)
 
 
-def test_matches_by_description_are_mostly_of_the_same_line(spark, shop):
+@pytest.mark.parametrize("indexed_from", [search.MIN_INDEXED_ITEMS, 0], ids=["scanned", "indexed"])
+def test_matches_by_description_are_mostly_of_the_same_line(spark, shop, monkeypatch, indexed_from):
+    monkeypatch.setattr(search, "MIN_INDEXED_ITEMS", indexed_from)
     lines = dict(rows_of(shop["products"], "product_code", "product_line"))
     matches = rows_of(semantic_product_search(spark, shop.folder), "query_id", "product_code")
     assert len(matches) == 5 * shop["products"].where(F.col("product_description").rlike("[A-Za-z]")).count()

@@ -14,7 +14,7 @@ from shoplens.streaming.enrichment import EnrichmentJob
 from shoplens.streaming.metrics import ArrivalMetricsJob, EventTimeMetricsJob
 from shoplens.streaming.recommendations import CartJob
 from shoplens.streaming.sales import DemandAlertsJob, HourlySalesJob, StockAlertsJob
-from tests.support import assert_matches_sql, run_sql
+from tests.support import assert_matches_sql, failing_after_writing, run_sql
 
 JOBS = {
     "arrival metrics": (lambda shop, folder: ArrivalMetricsJob(shop.spark, folder), streams_sql.ARRIVAL_METRICS),
@@ -36,19 +36,6 @@ def pauses(data_dir) -> list[datetime]:
     return sorted(run_sql(sql, data_dir)[1][0][0].replace(tzinfo=UTC) for sql in (busiest, alerting))
 
 
-def failing_after_writing(job):
-    """The job, made to die between writing its first rows and saving its progress."""
-    write_batch = job.write_batch
-
-    def write_then_fail(batch, number):
-        write_batch(batch, number)
-        if not batch.isEmpty():
-            raise OSError("made-up failure")
-
-    job.write_batch = write_then_fail
-    return job
-
-
 @pytest.mark.parametrize("name", JOBS)
 def test_stops_and_a_failure_change_nothing(spark, data_dir, folder, pauses, name):
     (new_job, sql), shop = JOBS[name], Shop(spark, data_dir)

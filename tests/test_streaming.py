@@ -6,6 +6,7 @@ from pathlib import Path
 from threading import Event
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shoplens import schemas
 from shoplens.operators.embeddings import ITEM, USER
@@ -21,7 +22,7 @@ from shoplens.streaming.metrics import ArrivalMetricsJob, EventTimeMetricsJob
 from shoplens.streaming.recommendations import CartJob, Releases, SimilarItemsJob
 from shoplens.streaming.sales import DemandAlertsJob, HourlySalesJob, StockAlertsJob
 from shoplens.streaming.votes import VoteTallyJob
-from tests.support import NOON, action, at, browsing, message, rows_of, table, vector_rows
+from tests.support import NOON, action, at, browsing, failing_after_writing, message, rows_of, table, vector_rows
 
 
 class Feed:
@@ -219,6 +220,15 @@ def test_a_restarted_reader_does_not_jump_to_the_latest_offsets_again(spark, fol
     assert rows_of(job.result(), "msg_offset", "payload") == [(1, b"\xff"), (2, b"while stopped"), (3, None)]
 
 
+@pytest.mark.parametrize("new_job", [LandingJob, Consumer.for_metrics], ids=["landing", "consumer"])
+def test_a_failure_between_writing_and_saving_doubles_nothing(spark, folder, feed, new_job):
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        feed(failing_after_writing(new_job(spark, folder)), ({}, at(0)))
+    job = new_job(spark, folder)
+    feed(job, ({}, at(1)))
+    assert rows_of(job.result(), "msg_offset") == [(0,), (1,)]
+
+
 def test_a_run_with_nothing_new_writes_nothing(spark, folder, feed):
     job = Consumer.for_recommendations(spark, folder)
     feed(job, (browsing("A"), at(0)), ({}, at(0)), (None, at(0)))
@@ -236,7 +246,10 @@ def test_a_vote_copied_into_a_later_file_counts_once(spark, tmp_path):
     for number, lines in enumerate(deliveries):
         header = "vote_id,city,region,candidate,party,event_time"
         (tmp_path / f"files/{number}.csv").write_text("\n".join([header, *lines]))
-        job = VoteTallyJob(spark, f"{tmp_path}/job").run([stream_csv(spark, f"{tmp_path}/files", schemas.VOTES)])
+        stream = stream_csv(spark, f"{tmp_path}/files", schemas.VOTES)
+        with pytest.raises(StreamingQueryException, match="made-up failure"):
+            failing_after_writing(VoteTallyJob(spark, f"{tmp_path}/job")).catch_up(stream)
+        job = VoteTallyJob(spark, f"{tmp_path}/job").run([stream])
     assert rows_of(job.result()) == [("R", "Ann", 2, NOON), ("unknown", "Bo", 1, None)]
 
 
