@@ -12,6 +12,7 @@ from shoplens.jobs import embeddings, file_drops, orders
 from shoplens.jobs.events import decode_topic
 from shoplens.jobs.labelling import Labeller
 from shoplens.jobs.learning import TRAINERS
+from shoplens.jobs.product_search import DescriptionIndex
 from shoplens.jobs.recommendations import publish_recommendations
 from shoplens.jobs.refresh import Refresh
 from shoplens.jobs.reviews import ReviewIndex, ReviewLake
@@ -144,6 +145,19 @@ def nearest_items(spark: SparkSession, options: Namespace) -> None:
     shared.deliver(search.nearest(queries, options.k).drop("query_id").orderBy("rank"), options)
 
 
+@commands.add(
+    {"words": {"nargs": "+", "help": "what to look for"}},
+    required("--index", "folder written by 'train descriptions'"),
+    LIST_LENGTH,
+    OUTPUT,
+)
+def search_products(spark: SparkSession, options: Namespace) -> None:
+    """Find the products whose descriptions come closest in meaning to a phrase."""
+    phrase = spark.createDataFrame([(1, " ".join(options.words))], "id bigint, text string")
+    found = DescriptionIndex(spark, options.index).search(phrase, options.k)
+    shared.deliver(found.drop("query_id").orderBy("rank"), options)
+
+
 @commands.add(DATA, STORES, TARGET, LIST_LENGTH)
 def recommend(spark: SparkSession, options: Namespace) -> None:
     """Replace the served recommendations of all customers."""

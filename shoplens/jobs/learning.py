@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.hashing import is_held_out
 from shoplens.functions.vectors import cosine_distance, is_usable
+from shoplens.jobs.product_search import DescriptionIndex
 from shoplens.models.content import IDS, ContentModel, held_out_rating, root_mean_squared_error
 from shoplens.models.encoders import FeatureEncoders
 from shoplens.models.factors import FactorModel
@@ -101,5 +102,6 @@ TRAINERS = {
     "factors": lambda shop, folder: train_factors(_training_set(shop), folder),
     "content": lambda shop, folder: train_content_model(_training_set(shop), folder),
     "profiles": lambda shop, folder: train_profile_model(shop["customers"], shop["user_emb"], folder),
+    "descriptions": lambda shop, folder: DescriptionIndex.build(shop["products"], folder),
     "sentiment": lambda shop, folder: train_sentiment_model(current_reviews(shop["reviews"]), folder),
 }

@@ -2,45 +2,75 @@
 
 Every description gets a fixed random signature. A word's vector is the weighted sum of the
 signatures of the descriptions that use it, so words that keep the same company point the same way.
-A description's vector is the weighted sum of its words' vectors, and two descriptions can be close
-without sharing a word. It is all joins and sums: the vocabulary has no limit and is never collected.
+A text's vector is the weighted sum of its words' vectors, and two texts can be close without sharing
+a word. It is all joins and sums: the vocabulary has no limit and is never collected.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import ascii_lower
 from shoplens.functions.vectors import unit, vector_sum
 from shoplens.schemas import DIMENSION
+from shoplens.sources.files import read_parquet
 from shoplens.workspace import materialize
 
 WORD = r"\p{L}+"
 
 
-def embed_descriptions(products: DataFrame, dimension: int = DIMENSION, seed: int = 42) -> DataFrame:
-    """``(id, embedding)`` for each product whose description has a letter from A to Z.
+def descriptions_of(products: DataFrame) -> DataFrame:
+    """``(id, text)`` of the products whose description has a letter from A to Z."""
+    return products.select("product_code", "product_description").toDF("id", "text").where("text RLIKE '[A-Za-z]'")
+
+
+@dataclass
+class WordVectors:
+    """``words`` has each word's direction, ``meaning``, and how much it counts, ``rarity``.
 
-    Only descriptions matter. Those that differ just in case are embedded once and share a vector.
+    Only the text matters: texts that differ just in case are handled once and share a vector.
     """
-    described = products.select(F.col("product_code").alias("id"), ascii_lower("product_description").alias("text"))
-    described = described.where(F.col("text").rlike("[a-z]")).withColumn("document", F.unhex(F.md5("text")))
-    texts = described.select("document", "text").distinct()
-    words = texts.select("document", F.explode(F.regexp_extract_all("text", F.lit(WORD), 0)).alias("word"))
-    usage = materialize(words.groupBy("document", "word").agg((1 + F.log(F.count("*"))).alias("weight")))
-
-    # A long description spreads the same total weight over more words.
-    lengths = materialize(usage.groupBy("document").agg(F.sum(F.col("weight") ** 2).alias("length")))
-    signed = usage.join(lengths, "document").withColumn("seeded", F.xxhash64("document", F.lit(seed)))
-    sums = [F.sum(_signature(axis) * F.col("weight") / F.col("length")) for axis in range(dimension)]
-    contexts = signed.groupBy("word").agg(F.array(*sums).alias("context"), F.count("*").alias("documents"))
-    rarity = F.log((lengths.count() + 1) / (F.col("documents") + 0.5))
-    meanings = materialize(contexts.select("word", unit(F.col("context")).alias("meaning"), rarity.alias("rarity")))
-
-    totals = usage.join(meanings, "word").groupBy("document").agg(
-        vector_sum(F.col("meaning"), dimension, F.col("weight") * F.col("rarity")).alias("total")
-    )
-    vectors = materialize(totals.select("document", unit(F.col("total")).cast("array<float>").alias("embedding")))
-    return described.join(vectors, "document").select("id", "embedding")
+
+    words: DataFrame
+    dimension: int
+
+    @classmethod
+    def fit(cls, texts: DataFrame, dimension: int = DIMENSION, seed: int = 42) -> "WordVectors":
+        usage = materialize(_word_usage(texts))
+        # A long description spreads the same total weight over more words.
+        lengths = materialize(usage.groupBy("document").agg(F.sum(F.col("weight") ** 2).alias("length")))
+        signed = usage.join(lengths, "document").withColumn("seeded", F.xxhash64("document", F.lit(seed)))
+        sums = [F.sum(_signature(axis) * F.col("weight") / F.col("length")) for axis in range(dimension)]
+        contexts = signed.groupBy("word").agg(F.array(*sums).alias("context"), F.count("*").alias("documents"))
+        rarity = F.log((lengths.count() + 1) / (F.col("documents") + 0.5)).alias("rarity")
+        return cls(materialize(contexts.select("word", unit(F.col("context")).alias("meaning"), rarity)), dimension)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "WordVectors":
+        words = read_parquet(spark, path, "word string, meaning array<double>, rarity double")
+        any_word = words.first()
+        return cls(words, len(any_word.meaning) if any_word else DIMENSION)
+
+    def save(self, path: str) -> None:
+        self.words.write.parquet(path)
+
+    def embed(self, texts: DataFrame) -> DataFrame:
+        """``(id, embedding)`` for each ``(id, text)`` row that has a known word."""
+        total = vector_sum(F.col("meaning"), self.dimension, F.col("weight") * F.col("rarity"))
+        totals = _word_usage(texts).join(self.words, "word").groupBy("document").agg(total.alias("total"))
+        vectors = materialize(totals.select("document", unit(F.col("total")).cast("array<float>").alias("embedding")))
+        return _as_documents(texts).join(vectors, "document").select("id", "embedding")
+
+
+def _as_documents(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("text", ascii_lower("text")).withColumn("document", F.unhex(F.md5("text")))
+
+
+def _word_usage(texts: DataFrame) -> DataFrame:
+    documents = _as_documents(texts).select("document", "text").distinct()
+    words = documents.select("document", F.explode(F.regexp_extract_all("text", F.lit(WORD), 0)).alias("word"))
+    return words.groupBy("document", "word").agg((1 + F.log(F.count("*"))).alias("weight"))
 
 
 def _signature(axis: int) -> Column:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.jobs import learning
+from shoplens.jobs.product_search import DescriptionIndex
 from shoplens.jobs.recommendations import read_recommendations
 from shoplens.jobs.refresh import Refresh
-from shoplens.models.descriptions import embed_descriptions
 from shoplens.operators.catalog import describe_products
 from shoplens.operators.embeddings import ITEM, USER, for_both_kinds
 from shoplens.operators.reviews import current_reviews
-from shoplens.operators.search import DEFAULT_LIST_LENGTH, close_matches
+from shoplens.operators.search import DEFAULT_LIST_LENGTH
 from shoplens.plans.tables import training_dataset
 from shoplens.schemas import DIMENSION
 from shoplens.sources.tables import Shop
@@ -42,9 +42,8 @@ def user_embedding_infer(spark: SparkSession, data_dir: str) -> DataFrame:
 def semantic_product_search(spark: SparkSession, data_dir: str, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:
     """Each product's ``k`` closest matches by the meaning of their descriptions."""
     products = Shop(spark, data_dir)["products"]
-    store = VectorStore(spark, scratch_folder(spark, "descriptions"), ITEM)
-    store.replace(embed_descriptions(products))
-    matches = describe_products(close_matches(store.read(), k), products)
+    index = DescriptionIndex.build(products, scratch_folder(spark, "descriptions"))
+    matches = describe_products(index.similar(k), products)
     return matches.select("query_id", "rank", "product_code", "product_name", "score")
 
 

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.jobs import learning, refresh
+from shoplens.jobs.product_search import DescriptionIndex
 from shoplens.jobs.recommendations import read_recommendations
 from shoplens.models.content import ContentModel, held_out_rating, root_mean_squared_error
-from shoplens.models.descriptions import embed_descriptions
 from shoplens.models.encoders import Encoder
 from shoplens.models.factors import FactorModel
 from shoplens.models.profiles import ProfileModel
@@ -101,15 +101,23 @@ def test_matches_by_description_are_mostly_of_the_same_line(spark, shop, monkeyp
     assert np.mean([lines[query] == lines[match] for query, match in matches]) >= 0.8
 
 
-def test_descriptions_are_read_to_their_end_and_regardless_of_case(spark):
+def test_descriptions_are_read_to_their_end_and_regardless_of_case(spark, folder):
     filler = "the " * 20_000
     texts = {"a": "Brass Lamp", "b": "bRASS lamp", "c": filler + "sail", "d": filler + "wheel", "e": "", "f": "1:43 é"}
     products = table(spark, "products", *[{"product_code": c, "product_description": t} for c, t in texts.items()])
-    vectors = dict(rows_of(embed_descriptions(products)))
+    vectors = dict(rows_of(DescriptionIndex.build(products, folder).vectors()))
     assert set(vectors) == set("abcd")
     assert vectors["a"] == vectors["b"] and vectors["c"] != vectors["d"]
 
 
+def test_a_phrase_finds_products_that_share_no_word_with_it(spark, folder):
+    texts = {"ship1": "sail mast hull", "ship2": "mast hull keel", "car1": "wheel hood door", "car2": "hood door horn"}
+    products = table(spark, "products", *[{"product_code": c, "product_description": t} for c, t in texts.items()])
+    phrases = spark.createDataFrame([(1, "A SAIL, please"), (2, "unheard of")], ["id", "text"])
+    found = DescriptionIndex.build(products, folder).search(phrases, k=2)
+    assert rows_of(found, "query_id", "rank", "product_code") == [(1, 1, "ship1"), (1, 2, "ship2")]
+
+
 def test_sentiment_is_learned_from_the_text(spark, shop, folder):
     evaluation = learning.train_sentiment_model(current_reviews(shop["reviews"]), f"{folder}/model")
     assert evaluation.value >= 0.8
