@@ -36,9 +36,11 @@ def with_position(
     )
     sizes = dict(ranges.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
-    numbered = ranges.withColumn(name, F.col(name) + constant_at(starts, "_range")).drop("_range")
+    numbered = ranges.withColumn(name, F.col(name) + constant_at(starts, "_range"))
     if not within:
-        return numbered
-    before = numbered.groupBy(*within).agg((F.min(name) - 1).alias("_before"))
-    restarted = numbered.join(before, list(within)).withColumn(name, F.col(name) - F.col("_before"))
-    return restarted.select(*numbered.columns)
+        return numbered.drop("_range")
+    # Joining on the range as well as the key keeps a hot group spread over its ranges.
+    piece = [*within, "_range"]
+    pieces = numbered.groupBy(*piece).agg(F.min(name).alias("_first"))
+    before = pieces.select(*piece, (F.min("_first").over(Window.partitionBy(*within)) - 1).alias("_before"))
+    return numbered.join(before, piece).select(*rows.columns, (F.col(name) - F.col("_before")).alias(name))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoplens.sources import filesystem
+from shoplens.workspace import materialize
 
 MERGE_FAN_IN = 16
 NEARBY_COMMITS = 32
@@ -125,8 +126,9 @@ class KeyedTable:
         if not all(map(self.log.has, numbers)):
             raise FileNotFoundError(f"{self.log.path} lacks one of the commits {numbers}")
         rows = self.log.scan(numbers)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        if numbers and matching is not None:
+            # Spark cannot split a hot key in a join straight after an aggregation, hence the cut.
+            rows = rows.join(materialize(matching.distinct()), matching.columns, "left_semi")
         return self._newest(rows) if len(numbers) > 1 else rows.select(*self.log.columns)
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> int:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import schemas
+from shoplens.functions.arrays import constant_at
 from shoplens.functions.hashing import bucket_of
 from shoplens.operators.ranking import with_position
 from shoplens.sources import filesystem
@@ -79,12 +80,13 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> int:
         """Append ``(msg_key, payload)`` rows and return their number. Equal keys share a partition."""
         filesystem.make_folder(self.spark, self.path)
-        ends = self.read().groupBy("partition_id").agg(F.max("msg_offset").alias("last_offset"))
-        placed = messages.withColumn("partition_id", bucket_of("msg_key", self.partitions).cast("bigint"))
+        ends = dict(self.read().groupBy("partition_id").agg(F.max("msg_offset")).collect())
+        last_offset = constant_at((ends.get(number, -1) for number in range(self.partitions)), "partition_id")
+        placed = messages.withColumn("partition_id", bucket_of("msg_key", self.partitions))
         numbered = with_position(placed, ["payload"], within=["partition_id"])
-        numbered.join(ends, "partition_id", "left").select(
-            "partition_id",
-            (F.coalesce("last_offset", F.lit(-1)) + F.col("position")).alias("msg_offset"),
+        numbered.select(
+            F.col("partition_id").cast("bigint"),
+            (last_offset + F.col("position")).alias("msg_offset"),
             F.current_timestamp().alias("arrived_at"),
             "msg_key",
             "payload",
