@@ -16,21 +16,21 @@ class KMeansTree:
         random = np.random.default_rng(seed)
         self.children: list[range] = [range(0)]
         self.leaf_numbers: dict[int, int] = {}
-        summaries, waiting = [_summary(points)], [(0, np.arange(len(points)), 0)]
+        centres, reaches, waiting = [points.mean(axis=0)], [_reach(points)], [(0, np.arange(len(points)), 0)]
         while waiting:
             node, rows, depth = waiting.pop()
-            parts = []
-            if len(rows) > leaf_size and depth < max_depth:
-                clusters = _k_means(points[rows], min(branching, math.ceil(2 * len(rows) / leaf_size)), random)
-                parts = [rows[clusters == cluster] for cluster in np.unique(clusters)]
+            clusters = min(branching, math.ceil(2 * len(rows) / leaf_size))
+            parts = _k_means(points[rows], clusters, random) if len(rows) > leaf_size and depth < max_depth else []
             if len(parts) < 2:
                 self.leaf_numbers[node] = len(self.leaf_numbers)
                 continue
-            self.children[node] = range(len(summaries), len(summaries) + len(parts))
-            self.children += [range(0)] * len(parts)
-            summaries += [_summary(points[part]) for part in parts]
-            waiting += [(child, part, depth + 1) for child, part in zip(self.children[node], parts)]
-        self.centres, self.reaches = map(np.array, zip(*summaries))
+            self.children[node] = range(len(centres), len(centres) + len(parts))
+            for centre, members in parts:
+                waiting.append((len(centres), rows[members], depth + 1))
+                self.children.append(range(0))
+                centres.append(centre)
+                reaches.append(_reach(points[rows[members]]))
+        self.centres, self.reaches = np.array(centres), np.array(reaches)
 
     def leaves_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point reaches by always going to the nearest centre."""
@@ -59,17 +59,17 @@ class KMeansTree:
                 yield self.leaf_numbers[node]
 
 
-def _summary(points: np.ndarray) -> tuple[np.ndarray, float]:
-    """The centre, and how far beyond it the best of so many points is likely to lie in any one direction."""
-    return points.mean(axis=0), math.sqrt(2 * math.log(len(points)) * points.var(axis=0).mean())
+def _reach(points: np.ndarray) -> float:
+    """How far beyond their centre the best of so many points is likely to lie, in any one direction."""
+    return math.sqrt(2 * math.log(len(points)) * points.var(axis=0).mean())
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (points @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
 
 
-def _k_means(points: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """Lloyd's iterations from k-means++ seeds, which never waste two centres on copies of one point."""
+def _k_means(points: np.ndarray, clusters: int, random: np.random.Generator) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each cluster's centre and mask of members. The k-means++ seeds never waste two centres on copies of a point."""
     seeds, distances = [points[random.integers(len(points))]], np.inf
     while len(seeds) < clusters:
         distances = np.minimum(distances, ((points - seeds[-1]) ** 2).sum(axis=1))
@@ -80,4 +80,5 @@ def _k_means(points: np.ndarray, clusters: int, random: np.random.Generator) ->
     for _ in range(_ITERATIONS):
         nearest = _nearest(points, centres)
         centres = np.array([points[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
-    return _nearest(points, centres)
+    nearest = _nearest(points, centres)
+    return [(centres[cluster], nearest == cluster) for cluster in np.unique(nearest)]
