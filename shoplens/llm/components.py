@@ -1,35 +1,37 @@
 """Connected components of a table of links."""
 
-import math
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shoplens.llm.frames import lookup_table, settle_and_count
-
-_LINKS_PER_TASK = 500_000
+from shoplens.llm.frames import lookup_table
+from shoplens.workspace import scratch_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``id, component`` from two columns of ids: the least id reachable, for every id that is not itself the least.
 
-    Links point from the greater id to a parent. In each round a node keeps only its least parent, its other
+    Links point from the greater id to a parent. In each step a node keeps only its least parent, its other
     parents are linked to that one, and every link skips to its parent's parent, so paths halve. A node with
     many links is only ever aggregated or joined on, never gathered.
     """
-    edges, count = settle_and_count(_downhill(links.toDF("one", "other").withColumn("moved", F.lit(True))))
-    tasks, moved = max(1, math.ceil(count / _LINKS_PER_TASK)), count
-    while moved:
-        edges = edges.coalesce(tasks)
+    spark = links.sparkSession
+    folder = scratch_folder(spark, "components")
+    links = links.toDF("one", "other").withColumn("moved", F.lit(True))
+    for number in count():
+        # A table, unlike a checkpoint, also resets Spark's size estimates, which every join would multiply.
+        seen, edges = Observation(), _downhill(links)
+        edges.observe(seen, F.count_if("moved").alias("moved")).write.parquet(f"{folder}/{number}")
+        edges = spark.read.schema(edges.schema).parquet(f"{folder}/{number}").select("id", "parent")
+        if not seen.get["moved"]:
+            return edges.toDF("id", "component")
         least = lookup_table(edges.groupBy("id").agg(F.min("parent").alias("least")))
-        seen = edges.join(least, "id").join(least.toDF("parent", "above"), "parent", "left")
-        stepped = seen.selectExpr(
+        links = edges.join(least, "id").join(least.toDF("parent", "above"), "parent", "left").selectExpr(
             "if(parent = least, id, least) AS one",
             "coalesce(above, parent) AS other",
             "parent != least OR above IS NOT NULL AS moved",
         )
-        edges, moved = settle_and_count(_downhill(stepped), F.col("moved"))
-    return edges.coalesce(tasks).select("id", F.col("parent").alias("component"))
 
 
 def _downhill(links: DataFrame) -> DataFrame:
