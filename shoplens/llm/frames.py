@@ -1,4 +1,4 @@
-"""Intermediate tables and samples whose size is known."""
+"""Intermediate tables and samples whose size is known, and passing a caller's columns through."""
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -11,6 +11,22 @@ MAX_BROADCAST_ROWS = 500_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+class Given:
+    """A caller's table as ``rows`` with neutral column names, which no working column can clash with."""
+
+    def __init__(self, table: DataFrame):
+        self.names = table.columns
+        self.rows = table.toDF(*[f"_given_{place}" for place in range(len(self.names))])
+
+    def __getitem__(self, name: str) -> Column:
+        return F.col(f"_given_{[each.lower() for each in self.names].index(name.lower())}")
+
+    def restore(self, rows: DataFrame, **changed: Column) -> DataFrame:
+        """The caller's columns under their own names. Those in ``changed`` replace their namesakes or follow."""
+        own = [changed.pop(name.lower(), F.col(f"_given_{place}")).alias(name) for place, name in enumerate(self.names)]
+        return rows.select(*own, *[column.alias(name) for name, column in changed.items()])
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint rows to the shared folder and let Spark free the shuffle files that led to them."""
     conf = rows.sparkSession.conf
@@ -24,11 +40,10 @@ def settle(rows: DataFrame) -> DataFrame:
     return materialize(releasing)
 
 
-def settle_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """The settled rows and, from the same pass, how many there are or how many meet a condition."""
+def settle_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The settled rows and, from the same pass, how many there are."""
     seen = Observation()
-    counter = F.count_if(F.lit(True) if condition is None else condition).alias("rows")
-    return settle(rows.observe(seen, counter)), seen.get["rows"]
+    return settle(rows.observe(seen, F.count("*").alias("rows"))), seen.get["rows"]
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

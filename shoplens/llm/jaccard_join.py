@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.count_tree import CountTree
-from shoplens.llm.frames import lookup_table, settle
+from shoplens.llm.frames import Given, lookup_table, settle
 from shoplens.llm.shingles import shingle_sets
 
 # A set weighs at least this much, so that a tile of tiny sets also holds a bounded number of pairs.
@@ -84,8 +84,8 @@ class JaccardJoin:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The input without the documents that are not the least of their component. Rows without an id stay."""
         surplus = self.components(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-        packed = docs.select("doc_id", F.struct("*").alias("doc"))
-        return packed.join(lookup_table(surplus), "doc_id", "left_anti").select("doc.*")
+        given = Given(docs)
+        return given.restore(given.rows.join(lookup_table(surplus), given["doc_id"] == F.col("doc_id"), "left_anti"))
 
     def _sort_out(self, docs: DataFrame) -> "_SortedOut":
         docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())

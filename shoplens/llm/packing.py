@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.frames import lookup_table, settle, settle_and_count
+from shoplens.llm.frames import Given, lookup_table, settle, settle_and_count
 
 _PLACEMENTS = "group long, item long, bin long, offset long, passed_on long"
 
@@ -43,16 +43,15 @@ class Packer:
         to groups by a hash, so that every group gets the same mix of lengths. Equal lengths go in stored order,
         repeated rows are each placed, no rows give no rows, and columns named like the added ones are replaced.
         """
-        size = F.coalesce(F.col("length").cast("long"), F.lit(0))
+        given = Given(pieces)
+        size = F.coalesce(given["length"].cast("long"), F.lit(0))
         checked = F.when(size.between(0, self.capacity), size).otherwise(F.raise_error("a piece fits no sequence"))
-        named = [F.struct("*").alias("row"), checked.alias("size"), F.monotonically_increasing_id().alias("item")]
-        stored, count = settle_and_count(pieces.select(*named))
+        numbered = given.rows.withColumns({"size": checked, "item": F.monotonically_increasing_id()})
+        stored, count = settle_and_count(numbered)
         groups = max(1, math.ceil(count / self.group_size))
         items = stored.select(F.pmod(F.xxhash64("item"), F.lit(groups)).alias("group"), "item", "size")
-        kept = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-        return stored.join(self._places(items, groups), "item").select(
-            *[F.col("row")[name].alias(name) for name in kept], F.col("bin").alias("sequence_id"), "offset"
-        )
+        placed = stored.join(self._places(items, groups), "item")
+        return given.restore(placed, sequence_id=F.col("bin"), offset=F.col("offset"))
 
     def _places(self, items: DataFrame, groups: int) -> DataFrame:
         """The final ``item, bin, offset`` after this round and those above it."""

@@ -13,7 +13,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.arrays import or_empty
 from shoplens.llm.expressions import interleave, let, matches, rewrite
+from shoplens.llm.frames import Given
 from shoplens.operators.frames import with_costly_columns
 
 ROUNDS = 10
@@ -180,7 +182,8 @@ def _replace(docs: DataFrame, cipher: Feistel, formats: Sequence[Format]) -> Dat
         raise ValueError("pseudonyms need a key")
     alternatives = "|".join(dict.fromkeys(each.pattern for each in formats))
     pattern = rf"(?<![A-Za-z0-9])(?:{alternatives})(?:(?![A-Za-z0-9])|(?=T\d\d:))"
-    text = F.col("doc.text")
+    given = Given(docs)
+    text = given["text"]
 
     def replacement(value: Column) -> Column:
         def attempt(form: Format) -> Column:
@@ -189,14 +192,10 @@ def _replace(docs: DataFrame, cipher: Feistel, formats: Sequence[Format]) -> Dat
 
         return F.coalesce(*map(attempt, formats), _entry(value, None))
 
-    def outcome(entries: Column) -> Column:
-        changed = F.when(F.size(entries) > 0, interleave(F.split(text, pattern), entries["value"])).otherwise(text)
-        return F.struct(changed.alias("text"), F.coalesce(F.array_compact(entries["kind"]), F.array()).alias("kinds"))
-
-    result = let(F.transform(matches(text, pattern), replacement), outcome)
-    rows = with_costly_columns(docs.select(F.struct("*").alias("doc")), result=result)
-    doc = F.col("doc").withField("text", F.col("result.text")).withField("pii_kinds", F.col("result.kinds"))
-    return rows.select(doc.alias("doc")).select("doc.*")
+    rows = with_costly_columns(given.rows, entries=F.transform(matches(text, pattern), replacement))
+    changed = F.when(F.array_size("entries") > 0, interleave(F.split(text, pattern), F.col("entries.value")))
+    kinds = or_empty(F.array_compact("entries.kind"))
+    return given.restore(rows, text=changed.otherwise(text), pii_kinds=kinds)
 
 
 def _entry(value: Column, kind: str | None) -> Column:

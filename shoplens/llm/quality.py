@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.expressions import let, text_or_empty
-from shoplens.llm.frames import bounded_sample, settle
+from shoplens.llm.frames import Given, bounded_sample, settle
 from shoplens.llm.text_measures import MEASURES
 from shoplens.operators.frames import with_costly_columns
 
@@ -96,23 +96,25 @@ class Cascade:
 
     def judge(self, docs: DataFrame, report: Sequence[str] = ()) -> DataFrame:
         """``doc_id``, the measures in ``report``, ``kept`` and ``rejected_by``, the first rule that failed."""
-        judged = self._run(docs.select("doc_id", "text"), report)
-        return judged.select("doc.doc_id", *report, F.col("rejected_by").isNull().alias("kept"), "rejected_by")
+        given = Given(docs.select("doc_id", "text"))
+        kept = F.col("rejected_by").isNull().alias("kept")
+        return self._run(given, report).select(given["doc_id"].alias("doc_id"), *report, kept, "rejected_by")
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that no rule rejects, unchanged."""
-        return self._run(docs, ()).where(F.col("rejected_by").isNull()).select("doc.*")
+        given = Given(docs)
+        return given.restore(self._run(given, ()).where(F.col("rejected_by").isNull()))
 
-    def _run(self, docs: DataFrame, report: Sequence[str]) -> DataFrame:
-        rows = docs.select(F.struct("*").alias("doc"), F.lit(None).cast("string").alias("rejected_by"))
-        rows = self._with_measures(rows, report)
+    def _run(self, given: Given, report: Sequence[str]) -> DataFrame:
+        text = text_or_empty(given["text"])
+        rows = self._with_measures(given.rows.withColumn("rejected_by", F.lit(None).cast("string")), text, report)
         for rule in self.rules:
             verdict = F.coalesce("rejected_by", F.when(F.expr(rule.rejects), rule.name))
-            rows = self._with_measures(rows, self._needs(rule)).withColumn("rejected_by", verdict)
+            rows = self._with_measures(rows, text, self._needs(rule)).withColumn("rejected_by", verdict)
         return rows
 
-    def _with_measures(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
-        running, text = F.col("rejected_by").isNull(), text_or_empty("doc.text")
+    def _with_measures(self, rows: DataFrame, text: Column, names: Sequence[str]) -> DataFrame:
+        running = F.col("rejected_by").isNull()
         missing = [name for name in names if name not in rows.columns]
         values = {name: F.when(running, self.measures[name](text).cast("long")) for name in missing}
         return with_costly_columns(rows, **values) if values else rows

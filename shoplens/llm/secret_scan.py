@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.expressions import interleave, let, matches, text_or_empty
+from shoplens.llm.frames import Given
 from shoplens.llm.secret_features import CANDIDATE, CONTEXT_CHARS, LEAD
 from shoplens.llm.secret_forest import SecretForest
 from shoplens.operators.frames import with_costly_columns
@@ -20,8 +21,9 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     With an ``is_secret`` column added, these rows are what ``SecretForest.fit`` learns from.
     """
-    rows = _with_findings(docs, path).withColumn("row", F.monotonically_increasing_id())
-    found = rows.select("row", "doc.doc_id", F.posexplode("findings").alias("place", "finding"))
+    given = Given(docs)
+    rows = _with_findings(given, path).withColumn("row", F.monotonically_increasing_id())
+    found = rows.select("row", given["doc_id"].alias("doc_id"), F.posexplode("findings").alias("place", "finding"))
     end = F.sum("finding.advance").over(Window.partitionBy("row").orderBy("place"))
     fields = [f"finding.{name}" for name in ("value", "before", "after", "path")]
     return found.select("doc_id", (end - F.length("finding.value")).alias("start"), *fields)
@@ -39,21 +41,20 @@ def redact_secrets(
     def written(finding: Column, is_secret: Column) -> Column:
         return F.concat(finding["lead"], F.when(is_secret, mask).otherwise(finding["value"]))
 
+    given = Given(docs)
     verdicts = F.transform("findings", lambda finding: forest.probability(finding) >= threshold)
-    rows = with_costly_columns(_with_findings(docs, path), verdicts=verdicts)
     masked = interleave(F.col("gaps"), F.zip_with("findings", "verdicts", written))
-    doc = (
-        F.col("doc")
-        .withField("text", F.when(F.array_contains("verdicts", True), masked).otherwise(F.col("doc.text")))
-        .withField("n_candidates", F.size("verdicts").cast("long"))
-        .withField("n_secrets", F.size(F.array_remove("verdicts", False)).cast("long"))
+    return given.restore(
+        with_costly_columns(_with_findings(given, path), verdicts=verdicts),
+        text=F.when(F.array_contains("verdicts", True), masked).otherwise(given["text"]),
+        n_candidates=F.size("verdicts").cast("long"),
+        n_secrets=F.size(F.array_remove("verdicts", False)).cast("long"),
     )
-    return rows.select(doc.alias("doc")).select("doc.*")
 
 
-def _with_findings(docs: DataFrame, path: str | None) -> DataFrame:
-    """Each row as the struct ``doc``, its ``findings`` and, if there are any, the ``gaps`` of text around them."""
-    text, gaps, context = text_or_empty("doc.text"), F.col("gaps"), F.lit(CONTEXT_CHARS)
+def _with_findings(given: Given, path: str | None) -> DataFrame:
+    """Each row with its ``findings`` and, if there are any, the ``gaps`` of text around them."""
+    text, gaps, context = text_or_empty(given["text"]), F.col("gaps"), F.lit(CONTEXT_CHARS)
 
     def finding(match: Column, place: Column) -> Column:
         lead = F.regexp_extract(match, LEAD, 0)
@@ -62,10 +63,10 @@ def _with_findings(docs: DataFrame, path: str | None) -> DataFrame:
             F.substr(match, F.length(lead) + 1).alias("value"),
             F.right(F.concat(gaps[place], lead), context).alias("before"),
             F.left(gaps[place + 1], context).alias("after"),
-            (F.col("doc")[path] if path else F.lit(None)).cast("string").alias("path"),
+            (given[path] if path else F.lit(None)).cast("string").alias("path"),
             (F.length(gaps[place]) + F.length(match)).alias("advance"),
         )
 
-    rows = with_costly_columns(docs.select(F.struct("*").alias("doc")), found=matches(text, CANDIDATE))
+    rows = with_costly_columns(given.rows, found=matches(text, CANDIDATE))
     rows = with_costly_columns(rows, gaps=F.when(F.size("found") > 0, F.split(text, CANDIDATE)))
     return with_costly_columns(rows, findings=F.transform("found", finding))

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.arrays import constant_at
+from shoplens.llm.frames import Given
 from shoplens.operators.ranking import with_position
 from shoplens.workspace import materialize, side_by_side
 
-_ADDED = ("curve_index", "shard", "slot")
-
 
 def assign_shards(
     rows: DataFrame, dimensions: Sequence[str], shards: int, bits: int = 8, key: str = "doc_id"
@@ -28,19 +27,15 @@ def assign_shards(
     """
     if shards < 1 or not 1 <= bits <= 16 or not 1 <= bits * len(dimensions) <= 63:
         raise ValueError("needs a shard, a dimension, 1 to 16 bits for each dimension and at most 63 in all")
-    quantised = side_by_side(rows.sparkSession, *[partial(_quantised, rows, name, 1 << bits) for name in dimensions])
-    axes = [f"axis_{number}" for number in range(len(dimensions))]
-    cells = rows.select(F.struct("*").alias("row"), *[cell.alias(axis) for cell, axis in zip(quantised, axes)])
-    indexed = with_hilbert_index(cells, axes, bits).select("row", "curve_index")
-    numbered = with_position(indexed, ["curve_index", F.col("row")[key]])
+    given = Given(rows)
+    steps = [partial(_quantised, given.rows, given[name], 1 << bits) for name in dimensions]
+    cells = {f"axis_{number}": cell for number, cell in enumerate(side_by_side(rows.sparkSession, *steps))}
+    indexed = with_hilbert_index(given.rows.withColumns(cells), list(cells), bits)
+    numbered = with_position(indexed, ["curve_index", given[key]])
     total = max(numbered.count(), 1)
     placed = numbered.withColumn("shard", F.expr(f"(position - 1) * {shards} div {total}"))
-    return placed.select(
-        *[F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in _ADDED],
-        "curve_index",
-        F.col("shard").cast("int"),
-        F.expr(f"position - 1 - (shard * {total} + {shards - 1}) div {shards}").alias("slot"),
-    )
+    slot = F.expr(f"position - 1 - (shard * {total} + {shards - 1}) div {shards}")
+    return given.restore(placed, curve_index=F.col("curve_index"), shard=F.col("shard").cast("int"), slot=slot)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -76,9 +71,9 @@ def with_hilbert_index(cells: DataFrame, axes: Sequence[str], bits: int) -> Data
     return cells.drop(*axes)
 
 
-def _quantised(rows: DataFrame, dimension: str, cells: int) -> Column:
+def _quantised(rows: DataFrame, dimension: Column, cells: int) -> Column:
     """A value's cell: the exact share of all rows that sort before it, in ``cells`` steps."""
-    counts = rows.groupBy(F.col(dimension).alias("value")).count()
+    counts = rows.groupBy(dimension.alias("value")).count()
     ranges = materialize(counts.orderBy("value").withColumn("range", F.spark_partition_id()))
     sizes = dict(ranges.groupBy("range").sum("count").collect())
     starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
@@ -87,5 +82,5 @@ def _quantised(rows: DataFrame, dimension: str, cells: int) -> Column:
     firsts = ranges.withColumn("cell", cell).groupBy("cell").agg(F.min("value").alias("value"))
     listed = firsts.agg(F.sort_array(F.collect_list(F.struct("cell", "value"))).alias("bounds"))
     bounds = F.from_json(F.lit(listed.select(F.to_json("bounds")).first()[0]), listed.schema["bounds"].dataType)
-    reached = F.filter(bounds, lambda bound: bound["value"] <= F.col(dimension))
+    reached = F.filter(bounds, lambda bound: bound["value"] <= dimension)
     return F.coalesce(F.try_element_at(reached, F.lit(-1))["cell"], F.lit(0))

@@ -7,14 +7,14 @@ A list is a log of entries ``list_name, pattern, action, effective_at``. The act
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.frames import lookup_table, settle
+from shoplens.llm.frames import Given, lookup_table, settle
 from shoplens.operators.frames import with_costly_columns
 from shoplens.operators.joins import HotKeys
 
 # Scheme, user, host, port and path of a URL. Only the host is required.
 _URL = r"\A\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)(?::\d*)?(/[^?#\s]*)?"
 _ACTIONS = ["remove", "allow", "block"]
-_ADDED = ("blocked", "list_name", "pattern", "valid_from", "valid_to")
+_DECIDING = ("list_name", "pattern", "valid_from", "valid_to")
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -51,29 +51,27 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     intervals = lookup_table(validity_intervals(entries))
     pattern = F.col("pattern")
     depths = intervals.agg(F.max(F.size(_host(pattern))), F.max(F.size(_segments(pattern)))).first()
-    rows = settle(captures.select(F.struct("*").alias("capture"), F.monotonically_increasing_id().alias("row")))
-    lookups = _lookups(rows, *(depth or 0 for depth in depths))
+    given = Given(captures)
+    rows = settle(given.rows.withColumn("row", F.monotonically_increasing_id()))
+    fetches = rows.select("row", given["url"].alias("url"), given["fetched_at"].cast("timestamp").alias("fetched_at"))
+    lookups = _lookups(fetches, *(depth or 0 for depth in depths))
     met = HotKeys(lookups, "pattern").join(lookups, intervals, spread_by=["row"])
     active = met.where("valid_from <= fetched_at AND (valid_to IS NULL OR fetched_at < valid_to)")
-    precedence = F.struct("labels", "segments", F.expr("action = 'block' AS blocked"), *_ADDED[1:])
+    precedence = F.struct("labels", "segments", F.expr("action = 'block' AS blocked"), *_DECIDING)
     decided = rows.join(active.groupBy("row").agg(F.max(precedence).alias("entry")), "row", "left")
-    return decided.select(
-        *[F.col("capture")[name].alias(name) for name in captures.columns if name.lower() not in _ADDED],
-        F.coalesce("entry.blocked", F.lit(False)).alias("blocked"),
-        *[f"entry.{name}" for name in _ADDED[1:]],
-    )
+    blocked = F.coalesce("entry.blocked", F.lit(False))
+    return given.restore(decided, blocked=blocked, **{name: F.col("entry")[name] for name in _DECIDING})
 
 
-def _lookups(rows: DataFrame, most_labels: int, most_segments: int) -> DataFrame:
+def _lookups(fetches: DataFrame, most_labels: int, most_segments: int) -> DataFrame:
     """Every pattern that covers a capture, as deep as any pattern in the lists goes."""
-    url = F.col("capture.url")
-    parts = with_costly_columns(rows, host=_host(url), path=_segments(url)).where(F.size("host") > 0)
+    url = F.col("url")
+    parts = with_costly_columns(fetches, host=_host(url), path=_segments(url)).where(F.size("host") > 0)
     labels = F.sequence(F.lit(1), F.least(F.size("host"), F.lit(max(most_labels, 1))))
     segments = F.sequence(F.lit(0), F.least(F.size("path"), F.lit(most_segments)))
     each = parts.withColumn("labels", F.explode(labels)).withColumn("segments", F.explode(segments))
     pattern = _pattern(F.expr("slice(host, -labels, labels)"), F.expr("slice(path, 1, segments)")).alias("pattern")
-    fetched_at = F.col("capture.fetched_at").cast("timestamp").alias("fetched_at")
-    return each.select("row", fetched_at, "labels", "segments", pattern)
+    return each.select("row", "fetched_at", "labels", "segments", pattern)
 
 
 def _host(url: Column) -> Column:
