@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import build_session, configure
+from shoplens.llm.frames import Given
 from shoplens.llm.jaccard_join import JaccardJoin
 from shoplens.llm.packing import Packer
 from shoplens.llm.quality import Cascade
@@ -38,10 +39,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its credentials masked and the ``n_chars`` of a changed text brought up to date."""
     forest = SecretForest.fit(starter_findings(configure(spark)))
-    scanned = redact_secrets(docs.select("text", "source", F.struct("*").alias("original")), forest, path="source")
-    changed = F.col("original").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
-    doc = F.when(F.col("n_secrets") > 0, changed).otherwise(F.col("original"))
-    return scanned.select(F.inline(F.array(doc)))
+    given = Given(docs)
+    rows = given.rows.withColumns({"text": given["text"], "source": given["source"]})
+    n_chars = F.when(F.col("n_secrets") > 0, F.length("text")).otherwise(given["n_chars"])
+    return given.restore(redact_secrets(rows, forest, path="source"), text=F.col("text"), n_chars=n_chars)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
