@@ -1,16 +1,15 @@
 """Joins that share the rows of hot keys among many tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.hashing import bucket_of
-from shoplens.workspace import materialize
 
 ROWS_PER_SALT = 25_000
 MAX_SALTS = 10_000
-# Bounds the broadcast list of hot keys. Any others are joined unsalted, with the same result.
+# Bounds the list of hot keys in a plan. Any others are joined unsalted, with the same result.
 MAX_HOT_KEYS = 1000
 
 
@@ -21,22 +20,42 @@ class HotKeys:
     rows each pick up a whole list. Such joins are salted explicitly.
     """
 
-    def __init__(self, rows: DataFrame, *key: str):
+    def __init__(self, rows: DataFrame, *key: str, salts: Mapping[int, int] | None = None):
         self.key = list(key)
-        frequent = rows.groupBy(*key).count().where(F.col("count") > ROWS_PER_SALT)
-        salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int").alias("_salts")
-        self.salts = materialize(frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(*key, salts))
+        self.hash = _hash(key[0], *map(F.col, key))
+        self.salts = _salts_by_hash(rows.select(self.hash)) if salts is None else salts
+
+    @classmethod
+    def of_each(cls, rows: DataFrame, **values: Column) -> list["HotKeys"]:
+        """The hot keys of several joins from one pass. Each key's name comes with a row's list of its values."""
+        hashes = [F.transform(listed, lambda value: _hash(name, value)) for name, listed in values.items()]
+        salts = _salts_by_hash(rows.select(F.explode(F.concat(*hashes))))
+        return [cls(rows, name, salts=salts) for name in values]
 
     def join(self, rows: DataFrame, table: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner or left join to a table with a few rows per key.
 
         A hot key's rows are dealt out by ``spread_by``, and only its entries in the table are repeated.
         """
-        if self.salts.isEmpty():
+        if not self.salts:
             return rows.join(table, self.key, how)
         dealt = self._with_salts(rows).withColumn("_salt", bucket_of(F.struct(*spread_by), F.col("_salts")))
         repeated = self._with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
         return dealt.drop("_salts").join(repeated.drop("_salts"), [*self.key, "_salt"], how).drop("_salt")
 
     def _with_salts(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.salts), self.key, "left").fillna({"_salts": 1})
+        hot = ", ".join(f"{value}L" for value in self.salts)
+        entries = ", ".join(f"{value}L, {salts}" for value, salts in self.salts.items())
+        salts = F.expr(f"if(_hash IN ({hot}), map({entries})[_hash], 1)")
+        return rows.withColumn("_hash", self.hash).withColumn("_salts", salts).drop("_hash")
+
+
+def _hash(name: str, *values: Column) -> Column:
+    """Hashed as text, so that the sides of a join agree even if their integers differ in width."""
+    return F.xxhash64(F.lit(name), *[value.cast("string") for value in values])
+
+
+def _salts_by_hash(hashes: DataFrame) -> dict[int, int]:
+    frequent = hashes.toDF("hash").groupBy("hash").count().where(F.col("count") > ROWS_PER_SALT)
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    return dict(frequent.orderBy(F.desc("count")).select("hash", salts).take(MAX_HOT_KEYS))

@@ -22,21 +22,26 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def with_position(
-    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), name: str = "position"
-) -> DataFrame:
-    """Number all rows from 1 in the given order, starting again for each non-null ``within`` key.
+def numbered_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> tuple[DataFrame, int]:
+    """All rows numbered from 1 in the given order, with the ``_range`` that holds each, and how many there are.
 
     Rows are sorted into ranges and numbered inside each; only the ranges' sizes are collected.
     """
     ranges = materialize(
-        rows.orderBy(*within, *order).withColumns(
+        rows.orderBy(*order).withColumns(
             {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)}
         )
     )
     sizes = dict(ranges.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
-    numbered = ranges.withColumn(name, F.col(name) + constant_at(starts, "_range"))
+    return ranges.withColumn(name, F.col(name) + constant_at(starts, "_range")), sum(sizes.values())
+
+
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), name: str = "position"
+) -> DataFrame:
+    """Number all rows from 1 in the given order, starting again for each non-null ``within`` key."""
+    numbered, _ = numbered_rows(rows, [*within, *order], name)
     if not within:
         return numbered.drop("_range")
     # Joining on the range as well as the key keeps a hot group spread over its ranges.

@@ -1,5 +1,6 @@
 """Spark sessions, and the settings that the library's results and scaling depend on."""
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -28,10 +29,12 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Long-running streams checkpoint in every batch; Spark drops those files once unused.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    CLEAN_CHECKPOINTS: "true",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -44,6 +47,8 @@ def configure(spark: SparkSession) -> SparkSession:
     for name, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    if spark.conf.get(CLEAN_CHECKPOINTS, "false") != "true":
+        warnings.warn(f"checkpoints pile up unless the session is started with {CLEAN_CHECKPOINTS}=true", stacklevel=1)
     return spark
 
 

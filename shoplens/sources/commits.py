@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoplens.functions.hashing import bucket_of
 from shoplens.sources import filesystem
-from shoplens.workspace import materialize
+from shoplens.sources.files import partitioned_writer
+from shoplens.workspace import materialize_with
 
 MERGE_FAN_IN = 16
 NEARBY_COMMITS = 32
+DEFAULT_BUCKETS = 16
 ATTEMPT = "write_attempt"
 _FINISHED = "_finished-"
 
@@ -46,6 +49,8 @@ class CommitLog:
         schema: str,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        folders: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
@@ -53,6 +58,7 @@ class CommitLog:
         self.columns = StructType.fromDDL(schema).fieldNames()
         self.file_format = file_format
         self.options = dict(options or {})
+        self.folders, self.sort_by = folders, sort_by
 
     def folder(self, number: int) -> str:
         return f"{self.path}/commit={number}"
@@ -73,11 +79,21 @@ class CommitLog:
         latest = self.latest()
         return 0 if latest is None else latest + 1
 
-    def write(self, rows: DataFrame, number: int | None = None) -> int:
-        """Store rows as a commit, by default the next one, unless that commit is already complete."""
+    def write(self, rows: DataFrame, number: int | None = None, also: Callable[[str], object] | None = None) -> int:
+        """Store rows as a commit, by default the next one, unless that commit is already complete.
+
+        ``also`` gets the commit's path before it counts, to add folders whose names begin with an underscore.
+        """
         number = self.next_number() if number is None else number
-        writer = rows.select(*self.columns).write.format(self.file_format).options(**self.options)
-        write_once(self.spark, self.folder(number), writer.save)
+        rows = rows.select(*self.columns)
+        writer = partitioned_writer(rows, self.folders, self.sort_by) if self.folders else rows.write
+
+        def save(path: str) -> None:
+            writer.format(self.file_format).options(**self.options).save(path)
+            if also:
+                also(path)
+
+        write_once(self.spark, self.folder(number), save)
         return number
 
     def read(self, number: int) -> DataFrame:
@@ -111,16 +127,23 @@ class KeyedTable:
 
     Commits are numbered without gaps. Every 16th also takes in the 15 before it, every 256th the
     255 before it, and so on, so a read opens few folders and a row is rewritten only a few times.
+    Rows lie in ``buckets`` folders by a hash of the first key. A table must keep its number of buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self.log = CommitLog(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS
+    ):
+        # Files sorted by key let a filter on the leading key skip most of them.
+        self.log = CommitLog(spark, path, f"{schema}, bucket int", folders=["bucket"], sort_by=keys)
+        self.columns = self.log.columns[:-1]
         self.keys = list(keys)
+        self.bucket = bucket_of(F.col(keys[0]).cast(StructType.fromDDL(schema)[keys[0]].dataType), buckets)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a commit.
 
-        ``matching`` has some of the key columns and limits the read to rows that agree with it.
+        ``matching`` has the first key column and perhaps others. It limits the read to rows that agree
+        with it, and to their buckets.
         """
         numbers = _covering(self.log.next_number() if before is None else before)
         if not all(map(self.log.has, numbers)):
@@ -128,23 +151,23 @@ class KeyedTable:
         rows = self.log.scan(numbers)
         if numbers and matching is not None:
             # Spark cannot split a hot key in a join straight after an aggregation, hence the cut.
-            rows = rows.join(materialize(matching.distinct()), matching.columns, "left_semi")
-        return self._newest(rows) if len(numbers) > 1 else rows.select(*self.log.columns)
+            wanted, (touched,) = materialize_with(matching.distinct(), F.collect_set(self.bucket))
+            rows = rows.where(F.col("bucket").isin(touched)).join(wanted, matching.columns, "left_semi")
+        return self._newest(rows) if len(numbers) > 1 else rows.select(*self.columns)
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> int:
         """Insert or replace rows, which must have distinct keys."""
         number = self.log.next_number() if number is None else number
         absorbed = set(_covering(number)) - set(_covering(number + 1))
         if absorbed:
-            changes = rows.select(*self.log.columns, F.lit(number).alias("commit"))
-            rows = self._newest(self.log.scan(absorbed).unionByName(changes))
-        # Files sorted by key let a filter on the leading key skip most of them.
-        return self.log.write(rows.sortWithinPartitions(*self.keys), number)
+            changes = rows.select(*self.columns, F.lit(number).alias("commit"))
+            rows = self._newest(self.log.scan(absorbed).drop("bucket").unionByName(changes))
+        return self.log.write(rows.withColumn("bucket", self.bucket), number)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*[name for name in self.log.columns if name not in self.keys])
+        values = F.struct("commit", *[name for name in self.columns if name not in self.keys])
         newest = rows.groupBy(*self.keys).agg(F.max_by(values, "commit").alias("newest"))
-        return newest.select(*self.keys, "newest.*").select(*self.log.columns)
+        return newest.select(*self.keys, "newest.*").select(*self.columns)
 
 
 def _covering(count: int) -> list[int]:

@@ -1,8 +1,8 @@
-"""The few folder operations that jobs need, on any file system that Hadoop can reach."""
+"""The few file and folder operations that jobs need, on any file system that Hadoop can reach."""
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +57,16 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     filesystem, location = _locate(spark, source)
     if not filesystem.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, False)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as file:
+        return file.readAllBytes().decode()

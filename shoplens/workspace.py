@@ -6,7 +6,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shoplens.sources import filesystem
 
@@ -33,6 +33,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """The materialized rows, and the values of some small aggregates over them at no further job."""
+    seen, named = Observation(), {f"value_{place}": aggregate for place, aggregate in enumerate(aggregates)}
+    stored = materialize(rows.observe(seen, *[aggregate.alias(name) for name, aggregate in named.items()]))
+    return stored, [seen.get[name] for name in named]
+
+
 def side_by_side(spark: SparkSession, *steps: Callable) -> list:
     """The results of independent steps, whose Spark jobs overlap instead of leaving cores idle in turn."""
     with ThreadPoolExecutor(len(steps)) as pool:

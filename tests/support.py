@@ -86,6 +86,10 @@ def assert_same_rows(actual, expected) -> None:
         assert _close(left, right), (left, right)
 
 
+def fail(*_):
+    raise OSError("made-up failure")
+
+
 def failing_after_writing(job):
     """The job, made to die between writing its first rows and saving its progress."""
     write_batch = job.write_batch
@@ -93,7 +97,7 @@ def failing_after_writing(job):
     def write_then_fail(batch, number):
         write_batch(batch, number)
         if not batch.isEmpty():
-            raise OSError("made-up failure")
+            fail()
 
     job.write_batch = write_then_fail
     return job

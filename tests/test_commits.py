@@ -34,10 +34,20 @@ def test_a_keyed_table_follows_a_dict_through_merges(spark, folder, monkeypatch)
         states.append(states[-1] | changes)
     for before, state in enumerate(states):
         assert dict(rows_of(table.read(before=before))) == state
-    assert {Path(path).parents[1].name for path in table.read().inputFiles()} == {"commit=8", "commit=9", "commit=10"}
+    assert {Path(path).parents[2].name for path in table.read().inputFiles()} == {"commit=8", "commit=9", "commit=10"}
     assert rows_of(table.read(matching=spark.createDataFrame([(2,), (2,), (50,)], "key int"))) == [(2, 10)]
 
 
+def test_a_keyed_read_opens_only_the_buckets_of_its_keys(spark, folder):
+    table = KeyedTable(spark, folder, SCHEMA, ["key"])
+    table.upsert(spark.range(200).selectExpr("int(id) AS key", "int(id) AS value"))
+    own = table.log.read(0).where("key = 7").first().bucket
+    for path in Path(folder).rglob("*.parquet"):
+        if path.parent.name != f"bucket={own}":
+            path.write_text("made-up damage")
+    assert rows_of(table.read(matching=spark.range(7, 8).toDF("key"))) == [(7, 7)]
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     first, second = (workspace.scratch_folder(spark, "test") for _ in range(2))
     assert first != second and first.startswith(workspace.shared_root(spark))
