@@ -20,6 +20,7 @@ SCREENED_ROWS = 128
 RANKED_ROWS = 16
 SINGLE_PRECISION = float(np.finfo(np.float32).eps)
 ANGLE_SLACK = 1e-4
+CANDIDATE_COLUMNS = ["query_id", "product_code", "distance"]
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -80,33 +81,37 @@ def _slices(count: int, step: int) -> Iterator[slice]:
 def search_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     """``(query_id, product_code, distance)`` for each query's ``k`` nearest items of one tile."""
     items = items.sort_by("id")
-    if len(queries) and len(items):
-        found, distances = nearest_rows(unit_rows(queries["embedding"]), unit_rows(items["embedding"]), k)
-    else:
-        found, distances = np.empty((len(queries), 0), np.int64), np.empty(0)
-    return pa.table(
-        {
-            "query_id": queries["query_id"].take(np.repeat(np.arange(len(queries)), found.shape[1])),
-            "product_code": items["id"].take(found.ravel()),
-            "distance": distances.ravel(),
-        }
-    )
+    if not len(queries) or not len(items):
+        return _candidates(queries[:0], items, np.empty((0, 0), np.int64), np.empty(0))
+    return _candidates(queries, items, *nearest_rows(unit_rows(queries["embedding"]), unit_rows(items["embedding"]), k))
 
 
 def search_tile_excluding(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     """Like ``search_tile``, but an item is hidden from the query ids in its ``hidden_from`` list."""
-    hidden_from = items["hidden_from"].combine_chunks()
-    hidden_rows, hidden_ids = pc.list_parent_indices(hidden_from), pc.list_flatten(hidden_from)
-    items = items.select(["id", "embedding"])
     results = [search_tile(queries[:0], items[:0], k)]
-    for query_id in queries["query_id"].unique():
-        visible = np.ones(len(items), dtype=bool)
-        visible[hidden_rows.filter(pc.equal(hidden_ids, query_id)).to_numpy()] = False
-        own = queries.filter(pc.equal(queries["query_id"], query_id))
-        results.append(search_tile(own, items.filter(visible), k))
+    if len(queries) and len(items):
+        items = items.sort_by("id")
+        asked, stored = unit_rows(queries["embedding"]), unit_rows(items["embedding"])
+        hidden_from = items["hidden_from"].combine_chunks()
+        hidden = _grouped(pc.list_flatten(hidden_from), pc.list_parent_indices(hidden_from))
+        for query_id, own in _grouped(queries["query_id"], np.arange(len(queries))).items():
+            visible = np.delete(np.arange(len(items)), hidden.get(query_id, []))
+            if len(visible):
+                found, distances = nearest_rows(asked[own], stored[visible], k)
+                results.append(_candidates(queries.take(own), items, visible[found], distances))
     return pa.concat_tables(results).combine_chunks()
 
 
+def _grouped(keys: pa.Array, rows: pa.Array | np.ndarray) -> dict[object, np.ndarray]:
+    groups = pa.table({"key": keys, "row": rows}).group_by("key", use_threads=False).aggregate([("row", "list")])
+    return {key.as_py(): listed.values.to_numpy() for key, listed in zip(groups["key"], groups["row_list"])}
+
+
+def _candidates(queries: pa.Table, items: pa.Table, found: np.ndarray, distances: np.ndarray) -> pa.Table:
+    query_ids = queries["query_id"].take(np.repeat(np.arange(len(queries)), found.shape[1]))
+    return pa.table([query_ids, items["id"].take(found.ravel()), distances.ravel()], CANDIDATE_COLUMNS)
+
+
 def nearest_cells(vectors: pa.Array, centroids: np.ndarray, count: int) -> pa.Array:
     """For each vector its ``count`` nearest ``cells``, nearest first, and its ``distance`` to the first."""
     cells, distances = nearest_rows(unit_rows(vectors), centroids, count)
@@ -117,11 +122,65 @@ def nearest_cells(vectors: pa.Array, centroids: np.ndarray, count: int) -> pa.Ar
 def cells_in_reach(vectors: pa.Array, reach: pa.Array, centroids: np.ndarray, radii: np.ndarray) -> pa.Array:
     """For each vector the cells that may hold something within distance ``reach`` of it.
 
-    Angles obey the triangle inequality: no member is nearer than its centroid less the cell's radius.
+    A member is no nearer than its centroid less the cell's radius, since angles obey the triangle inequality.
+    Nor is it nearer than the plane halfway between its centroid and the vector's own, which it lies behind.
     """
-    gaps = _angle(1 - unit_rows(vectors) @ centroids.T) - _angle(radii)
-    reachable = gaps <= _angle(np.asarray(reach))[:, None] + ANGLE_SLACK
-    return _as_lists(reachable.sum(axis=1), np.nonzero(reachable)[1])
+    units, limits, counts, cells = unit_rows(vectors), _angle(np.asarray(reach)) + ANGLE_SLACK, [], []
+    for rows in _slices(len(units), SCREENED_ROWS):
+        similarity = units[rows] @ centroids.T
+        # Members were placed by rounded distances, so they may lie a rounding error before the plane.
+        lead = similarity.max(axis=1, keepdims=True) - similarity - 2 / STEPS_PER_UNIT
+        apart = np.sqrt(np.maximum(2 - 2 * centroids[similarity.argmax(axis=1)] @ centroids.T, 0) + 1e-12)
+        gaps = np.maximum(_angle(1 - similarity) - _angle(radii), np.arcsin(np.clip(lead / apart, 0, 1)))
+        reachable = gaps <= limits[rows, None]
+        counts.append(reachable.sum(axis=1))
+        cells.append(np.nonzero(reachable)[1])
+    return _as_lists(np.concatenate(counts), np.concatenate(cells))
+
+
+def bundle_cells(centroids: np.ndarray, sizes: np.ndarray, most_members: int) -> np.ndarray:
+    """Halve the cells along their main direction until each part is small enough, and number the parts."""
+    bundles, waiting, count = np.zeros(len(sizes), np.int64), [np.arange(len(sizes))], 0
+    while waiting:
+        cells = waiting.pop()
+        if len(cells) < 2 or sizes[cells].sum() <= most_members:
+            bundles[cells], count = count, count + 1
+        else:
+            centred = centroids[cells] - centroids[cells].mean(axis=0)
+            main_direction = np.linalg.eigh(centred.T @ centred)[1][:, -1]
+            waiting += np.array_split(cells[np.argsort(centred @ main_direction)], 2)
+    return bundles
+
+
+def search_effort(queries: pa.RecordBatch, centroids: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    """Summed over queries that search their nearest cell, then the next and so on: what each step finds and scans."""
+    found, scanned = np.zeros((2, len(sizes)), np.int64)
+    for rows in _slices(len(queries), SCREENED_ROWS):
+        order, _ = nearest_rows(unit_rows(queries["embedding"][rows]), centroids, len(sizes))
+        cells = queries["cells"][rows]
+        owners = np.repeat(np.arange(len(order)), cells.value_lengths())
+        found += np.bincount(np.argsort(order, axis=1)[owners, cells.flatten().to_numpy()], minlength=len(sizes))
+        scanned += sizes[order].sum(axis=0)
+    return pa.record_batch({"step": np.arange(len(sizes)), "found": found, "scanned": scanned})
+
+
+def most_shared(own: pa.Table, others: pa.Table, k: int) -> pa.Table:
+    """From two tables of ``class, order_number``: each own class's ``k`` best others, ties going to the first name."""
+    orders = pc.unique(own["order_number"])
+    names = [pc.unique(side["class"]).sort() for side in (own, others)]
+    rows = [pc.index_in(side["class"], known).to_numpy() for side, known in zip((own, others), names)]
+    columns = [pc.index_in(side["order_number"], orders).to_numpy() for side in (own, others)]
+    shared = np.zeros([len(known) for known in names], np.int64)
+    for part in _slices(len(orders), GRID_WIDTH):
+        left, right = marks = [np.zeros((len(known), part.stop - part.start), np.float32) for known in names]
+        for matrix, row, column in zip(marks, rows, columns):
+            inside = (part.start <= column) & (column < part.stop)
+            matrix[row[inside], column[inside] - part.start] = 1
+        shared += (left @ right.T).astype(np.int64)
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :k]
+    one, other = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
+    found = {"class": names[0].take(one), "other_class": names[1].take(other), "bulk_orders": shared[one, other]}
+    return pa.table(found).filter(found["bulk_orders"] > 0)
 
 
 def _angle(distance: np.ndarray) -> np.ndarray:

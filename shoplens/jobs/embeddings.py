@@ -66,11 +66,11 @@ def replace_store(lines: DataFrame, store: VectorStore, dimension: int = DIMENSI
 
 
 def upsert_store(lines: DataFrame, store: VectorStore, dimension: int = DIMENSION) -> DataFrame:
-    """Merge the valid lines into a store, quarantine the others, and return every id with its outcome."""
+    """Merge the valid lines into a store and its indexes, quarantine the others, and return every id's outcome."""
     checked = materialize(check_lines(lines, store.kind, dimension))
     quarantine(store).write(invalid_lines(checked))
     merged = materialize(merge_vectors(store.read(), last_valid_lines(checked)))
-    store.replace(merged)
+    store.update(merged)
     return merged
 
 

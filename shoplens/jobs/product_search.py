@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens import schemas
+from shoplens.models.cell_index import DEFAULT_CELLS
 from shoplens.models.descriptions import WordVectors, descriptions_of
-from shoplens.operators.search import DEFAULT_LIST_LENGTH, ExactSearch, as_queries, close_matches
+from shoplens.operators.search import DEFAULT_LIST_LENGTH, DEFAULT_PROBES, ApproximateSearch, ExactSearch, as_queries
 from shoplens.sources.files import read_parquet
 
 
@@ -26,9 +27,11 @@ class DescriptionIndex:
     def vectors(self) -> DataFrame:
         return read_parquet(self.spark, f"{self.folder}/descriptions", schemas.ITEM_VECTORS)
 
-    def similar(self, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:
-        """Every product's ``k`` closest other products."""
-        return close_matches(self.vectors(), k)
+    def similar(
+        self, k: int = DEFAULT_LIST_LENGTH, cells: int = DEFAULT_CELLS, probes: int = DEFAULT_PROBES
+    ) -> DataFrame:
+        """Every product's ``k`` closest other products within the ``probes`` nearest of ``cells`` cells."""
+        return ApproximateSearch.over(self.vectors(), cells).similar(k, probes)
 
     def search(self, phrases: DataFrame, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:
         """The ``k`` products closest to each ``(id, text)`` phrase that has a known word."""

@@ -18,9 +18,8 @@ from shoplens.workspace import materialize
 DEFAULT_CELLS = 10
 # Centroids are the only vectors that are broadcast; this bounds them to 2 MB at 32 dimensions.
 MAX_CELLS = 8192
-# Careful seeding pays off for a few cells; its last step is not distributed and too slow for many.
-MAX_SEEDED_CELLS = 256
 TRAINING_TOLERANCE = 1e-3
+CELLS_SCHEMA = "cell int, centroid array<double>, size bigint"
 
 
 @dataclass
@@ -31,22 +30,35 @@ class CellIndex:
     centroids: np.ndarray
 
     @classmethod
-    def build(cls, vectors: DataFrame, cells: int = DEFAULT_CELLS, seed: int = 42) -> "CellIndex":
-        """Index the usable ``(id, embedding)`` rows. Few distinct directions give fewer cells."""
+    def build(
+        cls, vectors: DataFrame, cells: int = DEFAULT_CELLS, seed: int = 42, seeding: str = "k-means||"
+    ) -> "CellIndex":
+        """Index the usable ``(id, embedding)`` rows. Few distinct directions give fewer cells.
+
+        For thousands of cells, ``random`` seeding is much quicker and about as good.
+        """
         if not 1 <= cells <= MAX_CELLS:
             raise ValueError(f"the number of cells must be from 1 to {MAX_CELLS}, not {cells}")
         usable = materialize(vectors.where(is_usable("embedding")).select("id", "embedding"))
-        index = cls(usable, _fit_centroids(usable, cells, seed))
-        placed = usable.withColumn("home", index.nearest_cells("embedding", 1))
+        return cls.around(_fit_centroids(usable, cells, seed, seeding), usable)
+
+    @classmethod
+    def around(cls, centroids: np.ndarray, vectors: DataFrame) -> "CellIndex":
+        """Index the usable rows under given centroids, fitting nothing."""
+        index = cls(vectors, centroids)
+        placed = vectors.where(is_usable("embedding")).withColumn("home", index.nearest_cells("embedding", 1))
         cell = F.col("home.cells")[0].alias("cell")
         index.members = materialize(placed.select("id", "embedding", cell, "home.distance"))
         return index
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, id_type: str = "string") -> "CellIndex":
-        cells = sorted(read_parquet(spark, f"{path}/centroids", "cell int, centroid array<double>").collect())
+        """Open a saved index without reading any of its vectors."""
+        cells = sorted(read_parquet(spark, f"{path}/centroids", CELLS_SCHEMA).collect())
         schema = f"id {id_type}, embedding array<float>, cell int, distance double"
-        return cls(read_parquet(spark, f"{path}/vectors", schema), np.array([cell.centroid for cell in cells]))
+        index = cls(read_parquet(spark, f"{path}/vectors", schema), np.array([cell.centroid for cell in cells]))
+        index.sizes = [cell.size for cell in cells]
+        return index
 
     def save(self, path: str) -> None:
         """Write the vectors with a folder per cell, so that a cell can be read alone, and the centroids."""
@@ -57,12 +69,22 @@ class CellIndex:
     def cell_count(self) -> int:
         return len(self.centroids)
 
+    @cached_property
+    def sizes(self) -> list[int]:
+        counts = dict(self.members.groupBy("cell").count().collect())
+        return [counts.get(cell, 0) for cell in range(self.cell_count)]
+
+    def bundles(self, most_members: int) -> list[int]:
+        """A number for each cell, shared by neighbouring cells that have at most so many members together."""
+        return matrices.bundle_cells(self.centroids, np.array(self.sizes), most_members).tolist()
+
     def centroid_table(self) -> DataFrame:
         columns = {
             "cell": pa.array(range(self.cell_count), pa.int32()),
             "centroid": pa.array(list(self.centroids), pa.list_(pa.float64())),
+            "size": pa.array(self.sizes, pa.int64()),
         }
-        return self.members.sparkSession.createDataFrame(pa.table(columns), "cell int, centroid array<double>")
+        return self.members.sparkSession.createDataFrame(pa.table(columns), CELLS_SCHEMA)
 
     @cached_property
     def _shared_centroids(self):
@@ -94,8 +116,17 @@ class CellIndex:
 
         return route.asNondeterministic()(vector, reach)
 
+    def search_effort(self, queries: DataFrame) -> DataFrame:
+        """What is ``found`` and ``scanned`` per ``step``, for rows of ``embedding`` and its neighbours' ``cells``."""
+        centroids, sizes = self._shared_centroids, np.array(self.sizes)
+        partial_sums = queries.mapInArrow(
+            lambda batches: (matrices.search_effort(batch, centroids.value, sizes) for batch in batches),
+            "step bigint, found bigint, scanned bigint",
+        )
+        return partial_sums.groupBy("step").agg(F.sum("found").alias("found"), F.sum("scanned").alias("scanned"))
+
 
-def _fit_centroids(vectors: DataFrame, cells: int, seed: int) -> np.ndarray:
+def _fit_centroids(vectors: DataFrame, cells: int, seed: int, seeding: str) -> np.ndarray:
     dimension = vectors.agg(F.max(F.size("embedding"))).first()[0]
     if dimension is None:
         return np.empty((0, 0))
@@ -105,7 +136,7 @@ def _fit_centroids(vectors: DataFrame, cells: int, seed: int) -> np.ndarray:
         centres = np.array([total if total.any() else np.ones(dimension)])
     else:
         kmeans = KMeans(k=cells, seed=seed, distanceMeasure="cosine", solver="block", tol=TRAINING_TOLERANCE)
-        kmeans.setInitMode("k-means||" if cells <= MAX_SEEDED_CELLS else "random")
+        kmeans.setInitMode(seeding)
         model = kmeans.fit(directions.select(array_to_vector(F.col("direction")).alias("features")))
         centres = np.array(model.clusterCenters())
     return centres / np.linalg.norm(centres, axis=1, keepdims=True)

@@ -5,10 +5,11 @@ product_code, distance, score)``, ranked by distance and then by code. All-zero
 queries nor results.
 """
 
-import logging
+from bisect import bisect_left
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.arrays import constant_at
@@ -18,21 +19,15 @@ from shoplens.operators.ranking import top_per_group
 from shoplens.operators.tiles import BLOCK_ROWS, search_cells, search_excluding
 from shoplens.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 DEFAULT_LIST_LENGTH = 5
 MAX_LIST_LENGTH = 50
 GREATEST_DISTANCE = 2.0
+# Of the default ten cells. ``recall_report`` shows what other numbers would find and cost.
+DEFAULT_PROBES = 3
 
-# Exact search groups a store into cells of about one block each, once it fills this many blocks.
-MIN_PRUNING_CELLS = 10
-MAX_PRUNING_CELLS = 1024
-
-# Approximate search. In smaller cells, shuffling a query would cost more than comparing it.
-ITEMS_PER_CELL = 2048
-MIN_INDEXED_ITEMS = 200_000
-TARGET_RECALL = 0.95
-CALIBRATION_QUERIES = 1000
+# These shape the work of an exact search, never its result. Small cells have tight bounds.
+MIN_PRUNING_BLOCKS = 10
+CELLS_PER_BLOCK = 32
 
 
 def check_list_length(k: int) -> int:
@@ -58,8 +53,9 @@ def rank_candidates(candidates: DataFrame, k: int, exclude_self: bool = False) -
 class ExactSearch:
     """Exact search of one item store, prepared once and asked any number of times.
 
-    A store of a few blocks is scanned. A larger one is grouped into cells: a query searches its own
-    cell first, and then only cells that could hold something nearer than what it found there.
+    A store of a few blocks is scanned. A larger one is grouped into small cells, and neighbouring cells
+    into bundles of a block each. A query searches its own bundle first, and then only bundles with a
+    cell that could hold something nearer than what it found there.
     """
 
     def __init__(self, items: DataFrame, block_rows: int = BLOCK_ROWS):
@@ -68,8 +64,11 @@ class ExactSearch:
         self.block_rows = block_rows
         blocks = self.items.count() // block_rows
         self.findable = _without_spare_copies(self.items) if blocks else self.items
-        cells = min(blocks, MAX_PRUNING_CELLS)
-        self.index = CellIndex.build(self.findable, cells) if cells >= MIN_PRUNING_CELLS else None
+        self.index = None
+        if blocks >= MIN_PRUNING_BLOCKS:
+            self.index = CellIndex.build(self.findable, min(blocks * CELLS_PER_BLOCK, MAX_CELLS), seeding="random")
+            self.bundles = self.index.bundles(block_rows)
+            self.bundled = self.index.members.withColumn("cell", constant_at(self.bundles, "cell").cast("int"))
 
     def nearest(self, queries: DataFrame, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:
         """The ``k`` items nearest to each query."""
@@ -90,100 +89,85 @@ class ExactSearch:
         if self.index is None:
             probes = materialize(queries.withColumn("cells", F.array(F.lit(0))))
             return search_cells(probes, self.findable.withColumn("cell", F.lit(0)), k, self.block_rows)
-        at_home = materialize(queries.withColumn("cells", self.index.nearest_cells("embedding", 1)["cells"]))
-        found = materialize(rank_candidates(search_cells(at_home, self.index.members, k, self.block_rows), k))
+        found, away = self._search_at_home(queries, k)
+        further = search_cells(away, self.bundled, k, self.block_rows)
+        return further.unionByName(found.select(*further.columns))
+
+    def share_compared(self, queries: DataFrame, k: int = DEFAULT_LIST_LENGTH) -> float:
+        """The share of all pairs of a query and an item that a search cannot rule out unseen."""
+        if self.index is None:
+            return 1.0
+        _, away = self._search_at_home(queries.where(is_usable("embedding")), k)
+        visits = away.select(F.explode(F.concat("home", "cells")).alias("cell"))
+        pairs = visits.join(self.bundled.groupBy("cell").count(), "cell").agg(F.sum("count")).first()[0]
+        return pairs / (away.count() * sum(self.index.sizes)) if pairs else 0.0
+
+    def _search_at_home(self, queries: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+        """What queries find in their ``home`` bundle, and the queries with the further bundles, ``cells``, in reach."""
+        home = self._bundles_of(self.index.nearest_cells("embedding", 1)["cells"])
+        at_home = materialize(queries.withColumn("cells", home))
+        found = materialize(rank_candidates(search_cells(at_home, self.bundled, k, self.block_rows), k))
         last_places = found.where(F.col("rank") == k).select("query_id", F.col("distance").alias("reach"))
         in_reach = self.index.cells_in_reach("embedding", F.coalesce("reach", F.lit(GREATEST_DISTANCE)))
-        away = at_home.join(last_places, "query_id", "left").withColumn("cells", F.array_except(in_reach, "cells"))
-        further = search_cells(materialize(away), self.index.members, k, self.block_rows)
-        return further.unionByName(found.select(*further.columns))
+        away = at_home.withColumnRenamed("cells", "home").join(last_places, "query_id", "left")
+        return found, materialize(away.withColumn("cells", F.array_except(self._bundles_of(in_reach), "home")))
+
+    def _bundles_of(self, cells: Column) -> Column:
+        return F.transform(cells, lambda cell: constant_at(self.bundles, cell).cast("int"))
 
 
 class ApproximateSearch:
-    """Searches only the cells of an index that are nearest to each query."""
+    """Searches only the cells of an index that are nearest to each query, and reads no others."""
 
     def __init__(self, index: CellIndex):
         self.index = index
-        self.findable = _without_spare_copies(index.members)
-        self.cell_sizes = dict(self.findable.groupBy("cell").count().collect())
 
     @classmethod
-    def over(cls, items: DataFrame, cells: int | None = None, seed: int = 42) -> "ApproximateSearch":
-        """Index a store. By default there are ten cells, and more as the store grows."""
-        if cells is None:
-            cells = min(max(DEFAULT_CELLS, items.count() // ITEMS_PER_CELL), MAX_CELLS)
+    def over(cls, items: DataFrame, cells: int = DEFAULT_CELLS, seed: int = 42) -> "ApproximateSearch":
+        """Index a store. For a large one, choose a cell for every few thousand items."""
         return cls(CellIndex.build(items, cells, seed))
 
     def nearest(
-        self,
-        queries: DataFrame,
-        k: int = DEFAULT_LIST_LENGTH,
-        probes: int | None = None,
-        target_recall: float = TARGET_RECALL,
-        exclude_self: bool = False,
+        self, queries: DataFrame, k: int = DEFAULT_LIST_LENGTH, probes: int = DEFAULT_PROBES, exclude_self: bool = False
     ) -> DataFrame:
         """The ``k`` nearest items within each query's ``probes`` nearest cells; all cells is exact.
 
-        Without ``probes``, the fewest that reach ``target_recall`` on a sample of the queries are used.
+        More cells are searched only if so many could hold too few items to fill a list.
         """
-        check_list_length(k)
-        queries = queries.where(is_usable("embedding"))
-        if probes is None:
-            probes = self._probes_for(queries, k, target_recall, exclude_self)
+        wanted = check_list_length(k) + exclude_self
         if probes < 1:
             raise ValueError(f"at least one cell must be searched, not {probes}")
-        # More probes than there are empty cells, so that every query finds something.
-        probes = max(probes, self.index.cell_count - len(self.cell_sizes) + 1)
-        routed = materialize(queries.withColumn("cells", self.index.nearest_cells("embedding", probes)["cells"]))
-        return rank_candidates(search_cells(routed, self.findable, k + exclude_self), k, exclude_self)
-
-    def similar(
-        self, k: int = DEFAULT_LIST_LENGTH, probes: int | None = None, target_recall: float = TARGET_RECALL
-    ) -> DataFrame:
+        probes = max(probes, 1 + bisect_left(list(accumulate(sorted(self.index.sizes))), wanted))
+        nearest_cells = self.index.nearest_cells("embedding", probes)["cells"]
+        routed = materialize(queries.where(is_usable("embedding")).withColumn("cells", nearest_cells))
+        searched = [cell for (cell,) in routed.select(F.explode("cells")).distinct().collect()]
+        members = self.index.members.where(F.col("cell").isin(searched))
+        if any(self.index.sizes[cell] > BLOCK_ROWS for cell in searched):
+            members = _without_spare_copies(members)
+        return rank_candidates(search_cells(routed, members, wanted), k, exclude_self)
+
+    def similar(self, k: int = DEFAULT_LIST_LENGTH, probes: int = DEFAULT_PROBES) -> DataFrame:
         """About the ``k`` nearest other items of every item."""
-        return self.nearest(as_queries(self.index.members), k, probes, target_recall, exclude_self=True)
+        return self.nearest(as_queries(self.index.members), k, probes, exclude_self=True)
 
-    def recall_report(self, queries: DataFrame, k: int = DEFAULT_LIST_LENGTH, exclude_self: bool = False) -> DataFrame:
+    def recall_report(self, queries: DataFrame, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:
         """For each number of ``cells_searched``: ``recall``, and the ``scanned_share`` of the items.
 
         One exact search settles the whole curve, since a true neighbour is found as soon as its
         cell is among those searched.
         """
-        members, cell_count = self.findable, self.index.cell_count
-        order = self.index.nearest_cells("embedding", cell_count)["cells"]
-        routed = materialize(queries.where(is_usable("embedding")).withColumn("order", order))
-        everything = search_cells(
-            routed.withColumn("cells", F.array(F.lit(0))), members.withColumn("cell", F.lit(0)), k + exclude_self
-        )
-        neighbours = rank_candidates(everything, check_list_length(k), exclude_self)
+        members, cell_count = self.index.members, self.index.cell_count
+        neighbours = ExactSearch(members).nearest(queries, k)
         located = neighbours.join(members.select(F.col("id").alias("product_code"), "cell"), "product_code")
-        located = located.join(routed.select("query_id", "order"), "query_id")
-        found = dict(located.groupBy(F.array_position("order", F.col("cell")) - 1).count().collect())
-
-        size = constant_at((self.cell_sizes.get(cell, 0) for cell in range(cell_count)), "cell")
-        visits = routed.select(F.posexplode("order").alias("step", "cell"))
-        scanned = dict(visits.groupBy("step").agg(F.sum(size)).collect())
+        needs = located.groupBy("query_id").agg(F.collect_list("cell").alias("cells")).join(queries, "query_id")
+        steps = self.index.search_effort(needs).collect()
         curve = {
             "cells_searched": pa.array(range(1, cell_count + 1), pa.int32()),
-            "recall": _running_shares(found, cell_count),
-            "scanned_share": _running_shares(scanned, cell_count),
+            "recall": _running_shares({step: found for step, found, _ in steps}, cell_count),
+            "scanned_share": _running_shares({step: scanned for step, _, scanned in steps}, cell_count),
         }
         return members.sparkSession.createDataFrame(pa.table(curve))
 
-    def _probes_for(self, queries: DataFrame, k: int, target_recall: float, exclude_self: bool) -> int:
-        sample = queries.orderBy(F.xxhash64("query_id", F.lit("calibration"))).limit(CALIBRATION_QUERIES)
-        curve = self.recall_report(sample, k, exclude_self)
-        enough = curve.where(F.col("recall") >= target_recall).orderBy("cells_searched").first()
-        probes = enough.cells_searched if enough else max(1, self.index.cell_count)
-        log.info("searching %d of %d cells", probes, self.index.cell_count)
-        return probes
-
-
-def close_matches(items: DataFrame, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:
-    """Similar items where near misses will do: exact for a store that is quicker scanned than indexed."""
-    search = ExactSearch(items) if items.count() < MIN_INDEXED_ITEMS else ApproximateSearch.over(items)
-    return search.similar(k=k)
-
 
 def _without_spare_copies(items: DataFrame) -> DataFrame:
     """Ties go to the lower id, so beyond the longest list no copy of a vector can ever be a result."""

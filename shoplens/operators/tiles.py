@@ -8,13 +8,14 @@ import math
 from itertools import accumulate
 from operator import mul
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import matrices
 from shoplens.functions.arrays import constant_at, or_empty
 from shoplens.functions.hashing import bucket_of
-from shoplens.operators.ranking import with_position
+from shoplens.operators.ranking import numbered_rows
+from shoplens.workspace import materialize
 
 # A full tile holds about 16 MB of vectors and takes a second or two, far longer than its shuffle.
 BLOCK_ROWS = 32_768
@@ -44,19 +45,22 @@ def search_cells(probes: DataFrame, members: DataFrame, k: int, block_rows: int
 def search_excluding(seeds: DataFrame, items: DataFrame, excluded: DataFrame, k: int, block_rows: int) -> DataFrame:
     """Candidates for ``(query_id, embedding)`` seeds, leaving out ``excluded`` ``(query_id, id)`` pairs.
 
-    A query id may have many seeds. Exclusions travel with the items, each to the tiles it affects.
+    A query id may have many seeds, which stay together. Exclusions travel with the items, each to the tiles it
+    affects, and a block of seeds is not sent the items that are hidden from all of them.
     """
-    seeds_per_block = min(block_rows, MIN_QUERY_BLOCK_ROWS)
-    numbered = with_position(seeds, ["query_id", F.xxhash64("embedding")])
+    numbered, count = numbered_rows(seeds, ["query_id", F.xxhash64("embedding")])
+    seeds_per_block = _queries_per_block(seeds, count, block_rows)
     numbered = numbered.withColumn("row", F.floor((F.col("position") - 1) / seeds_per_block))
-    rows, columns = math.ceil(numbered.count() / seeds_per_block), math.ceil(items.count() / block_rows)
-    hidden = excluded.join(numbered.select("query_id", "row").distinct(), "query_id")
-    hidden = hidden.groupBy("row", "id").agg(F.collect_list("query_id").alias("hidden_from"))
+    rows, columns = math.ceil(count / seeds_per_block), math.ceil(items.count() / block_rows)
+    owners = numbered.select("query_id", "row").distinct()
+    owners = materialize(owners.withColumn("owners", F.count("*").over(Window.partitionBy("row"))))
+    hidden = excluded.join(owners, "query_id").groupBy("row", "id", "owners")
+    hidden = hidden.agg(F.collect_set("query_id").alias("hidden_from"))
     queries = numbered.withColumn("column", _each_below(F.lit(columns))).select(
         "query_id", "embedding", (F.col("row") * columns + F.col("column")).alias("tile")
     )
-    copies = items.withColumn("row", _each_below(F.lit(rows))).join(hidden, ["row", "id"], "left")
-    copies = copies.select(
+    places = items.select("id").withColumn("row", _each_below(F.lit(rows))).join(hidden, ["row", "id"], "left")
+    copies = places.where("owners IS NULL OR size(hidden_from) < owners").join(items, "id").select(
         "id",
         "embedding",
         or_empty("hidden_from").alias("hidden_from"),
@@ -65,13 +69,17 @@ def search_excluding(seeds: DataFrame, items: DataFrame, excluded: DataFrame, k:
     return _run_tiles(queries, copies, rows * columns, matrices.search_tile_excluding, k)
 
 
+def _queries_per_block(queries: DataFrame, count: int, block_rows: int) -> int:
+    """Full blocks, unless those would leave cores idle."""
+    fair_share = math.ceil(count / queries.sparkSession.sparkContext.defaultParallelism)
+    return min(block_rows, max(MIN_QUERY_BLOCK_ROWS, fair_share))
+
+
 def _block_counts(visits: DataFrame, members: DataFrame, block_rows: int) -> tuple[list[int], list[int]]:
     """Per cell, into how many blocks its queries and its items are cut."""
     sides = visits.select("cell", F.lit(True).alias("asks")).union(members.select("cell", F.lit(False)))
     sizes = sides.groupBy("cell").agg(F.count_if("asks"), F.count_if(~F.col("asks"))).collect()
-    cores = visits.sparkSession.sparkContext.defaultParallelism
-    fair_share = math.ceil(sum(queries for _, queries, _ in sizes) / cores)
-    queries_per_block = min(block_rows, max(MIN_QUERY_BLOCK_ROWS, fair_share))
+    queries_per_block = _queries_per_block(visits, sum(queries for _, queries, _ in sizes), block_rows)
     cell_count = max((cell for cell, _, _ in sizes), default=0) + 1
     query_blocks, item_blocks = [0] * cell_count, [0] * cell_count
     for cell, queries, items in sizes:

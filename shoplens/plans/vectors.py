@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.vectors import parse_vector
 from shoplens.jobs.embeddings import upsert_store
+from shoplens.jobs.lookups import ItemLookup
 from shoplens.models.cell_index import DEFAULT_CELLS, CellIndex
 from shoplens.operators.catalog import describe_products
 from shoplens.operators.embeddings import ID_TYPES, ITEM, USER, exported_vectors, for_both_kinds, lines_of, text_queries
+from shoplens.operators.events import VIEW, product_actions
 from shoplens.operators.model_health import version_stability
-from shoplens.operators.search import DEFAULT_LIST_LENGTH, ApproximateSearch, ExactSearch, as_queries
+from shoplens.operators.search import DEFAULT_LIST_LENGTH, DEFAULT_PROBES, ApproximateSearch, ExactSearch, as_queries
 from shoplens.sources.files import read_csv
 from shoplens.sources.tables import Shop
 from shoplens.sources.vector_store import EXPORT_SCHEMA, VectorStore, write_export
@@ -49,7 +51,9 @@ def ivf_partition(spark: SparkSession, data_dir: str, cells: int = DEFAULT_CELLS
     return for_both_kinds(spark, indexed)
 
 
-def ivf_search(spark: SparkSession, data_dir: str, cells: int | None = None, probes: int | None = None) -> DataFrame:
+def ivf_search(
+    spark: SparkSession, data_dir: str, cells: int = DEFAULT_CELLS, probes: int = DEFAULT_PROBES
+) -> DataFrame:
     """About the five nearest products of every user, from the nearest cells of an index only."""
     shop = Shop(spark, data_dir)
     found = ApproximateSearch.over(shop["item_emb"], cells).nearest(as_queries(shop["user_emb"]), probes=probes)
@@ -57,18 +61,33 @@ def ivf_search(spark: SparkSession, data_dir: str, cells: int | None = None, pro
 
 
 def approx_similar_items(
-    spark: SparkSession, data_dir: str, cells: int | None = None, probes: int | None = None
+    spark: SparkSession, data_dir: str, cells: int = DEFAULT_CELLS, probes: int = DEFAULT_PROBES
 ) -> DataFrame:
     """About the five nearest other products of every product; more ``probes`` find more of them."""
     return ApproximateSearch.over(Shop(spark, data_dir)["item_emb"], cells).similar(probes=probes)
 
 
-def ivf_recall_report(spark: SparkSession, data_dir: str, cells: int | None = None) -> DataFrame:
+def ivf_recall_report(spark: SparkSession, data_dir: str, cells: int = DEFAULT_CELLS) -> DataFrame:
     """Recall and the share of items scanned, over all users, for each number of cells searched."""
     shop = Shop(spark, data_dir)
     return ApproximateSearch.over(shop["item_emb"], cells).recall_report(as_queries(shop["user_emb"]))
 
 
+def saved_index_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    cells: int = DEFAULT_CELLS,
+    probes: int = DEFAULT_PROBES,
+    k: int = DEFAULT_LIST_LENGTH,
+) -> DataFrame:
+    """Similar items for every viewed product, from the saved index of a store that the export was merged into."""
+    shop, store = Shop(spark, data_dir), VectorStore(spark, scratch_folder(spark, "items"), ITEM)
+    store.replace(shop["item_emb"])
+    store.index(cells)
+    upsert_store(lines_of(shop["embedding_exports"], ITEM), store)
+    return ItemLookup(store, cells, probes).answers(product_actions(shop.messages(), VIEW).select("product_code"), k)
+
+
 def embedding_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a model's export amounts to: the last valid line of each id."""
     exports = Shop(spark, data_dir)["embedding_exports"]

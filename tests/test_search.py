@@ -57,7 +57,7 @@ def test_exact_search_equals_brute_force(spark, items, block_rows):
     assert_same_rows(rows_of(search.similar(k=7), *RANKED), expected)
 
 
-def test_a_stream_searches_each_id_only_once(spark, items, monkeypatch):
+def test_a_stream_searches_each_id_only_once_also_across_restarts(spark, items, folder, monkeypatch):
     searched, search_in_full = [], ExactSearch.candidates
 
     def counting(self, queries, k):
@@ -65,8 +65,9 @@ def test_a_stream_searches_each_id_only_once(spark, items, monkeypatch):
         return search_in_full(self, queries, k)
 
     monkeypatch.setattr(ExactSearch, "candidates", counting)
-    search, codes = RememberingSearch(store_of(spark, items)), list(items)
+    codes = list(items)
     for asked in (codes[:5], codes[3:8], codes[:8]):
+        search = RememberingSearch(store_of(spark, items), folder)
         found = search.similar(spark.createDataFrame([(code,) for code in asked]))
         assert_same_rows(rows_of(found, *RANKED), [row for code in asked for row in best(code, others(items, code))])
     assert searched == [4, 3]
@@ -78,6 +79,15 @@ def test_cells_that_cannot_hold_a_neighbour_are_skipped(spark, items):
     assert 1 <= reached.agg(F.avg("cells")).first()[0] < index.cell_count / 2
 
 
+def test_exact_search_of_a_clustered_store_compares_few_of_the_pairs(spark):
+    draw = np.random.default_rng(6)
+    rows = draw.normal(size=(40, 32))[draw.integers(40, size=4000)] + 0.3 * draw.normal(size=(4000, 32))
+    store = store_of(spark, {f"P{n}": row for n, row in enumerate(rows)})
+    pruning = ExactSearch(store, block_rows=256)
+    assert pruning.share_compared(as_queries(store)) < 0.25
+    assert rows_of(pruning.similar()) == rows_of(ExactSearch(store).similar())
+
+
 def test_single_precision_screening_loses_no_near_tie():
     draw = np.random.default_rng(5)
     rows = draw.normal(size=(5000, 32))

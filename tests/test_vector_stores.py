@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.jobs.embeddings import LoadReport, load_stores, quarantine, upsert_store
+from shoplens.jobs.lookups import ItemLookup
+from shoplens.models import cell_index
 from shoplens.operators.embeddings import ITEM, USER, check_lines
+from shoplens.operators.search import ExactSearch
 from shoplens.plans import vectors, vectors_sql
 from shoplens.sources.vector_store import VectorStore, read_export, write_export
-from tests.support import assert_matches_sql, rows_of, settings
+from tests.support import assert_matches_sql, fail, rows_of, settings, table, vector_rows
 
 LINES = "line_no bigint, id string, embedding string"
 
@@ -54,10 +57,39 @@ def test_a_load_replaces_and_indexes_both_stores(folder, stores):
         assert reports == [LoadReport(ITEM, 3, 2), LoadReport(USER, 2, 1)]
         assert rows_of(items.read()) == [(" a", [0.0, 0.0]), ("a", [0.0, 1.0])]
         assert rows_of(users.read()) == [(7, [1.0, 1.0])]
-    assert list(Path(users.path).glob("indexes/version-2-*/*/vectors/cell=0/*.parquet"))
+    assert list(Path(users.path).glob("vectors/commit=2/*/_indexes/*/*/vectors/cell=0/*.parquet"))
     assert rows_of(items.index().members, "id") == [("a",)]
 
 
+def test_merges_and_lookups_use_the_saved_index_and_fit_nothing(spark, folder, monkeypatch):
+    store = VectorStore(spark, folder, ITEM)
+    by_id = {"a": [1, 0], "b": [9, 1], "c": [7, 1], "x": [-1, 0], "y": [-9, 1], "z": [-7, 1], "zero": [0, 0]}
+    store.replace(table(spark, "item_emb", *vector_rows(by_id)))
+    centroids = store.index(cells=2).centroids
+    monkeypatch.setattr(cell_index, "_fit_centroids", fail)
+    lines = spark.createDataFrame([(1, "b", "[-1,0]"), (2, "new", "[2,0]")], LINES)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(cell_index.CellIndex, "save", fail)
+        upsert_store(lines, store, dimension=2)
+    assert store.read().count() == len(by_id)
+
+    upsert_store(lines, store, dimension=2)
+    assert (store.index(cells=2).centroids == centroids).all()
+    for path in Path(folder).rglob(f"cell={centroids[:, 0].argmin()}/*.parquet"):
+        path.write_text("made-up damage to the cell that is not searched")
+    codes = spark.createDataFrame([("a",), ("a",), ("zero",), ("unknown",)])
+    answers = ItemLookup(store, cells=2, probes=1).answers(codes, k=1)
+    assert rows_of(answers) == [("a", True, [("new", 0.0, 1.0)]), ("unknown", False, None), ("zero", True, [])]
+
+
+def test_saved_index_lookups_find_nine_neighbours_in_ten(spark, data_dir):
+    merged = vectors.embedding_upsert(spark, data_dir).where(F.col("kind") == ITEM).select("id", "embedding")
+    answers = vectors.saved_index_lookup(spark, data_dir)
+    exact = rows_of(ExactSearch(merged).similar(answers.select("query_id")).drop("rank"))
+    found = rows_of(answers.select("query_id", F.inline("items")))
+    assert len(found) == len(exact) and len(set(found) & set(exact)) >= 0.9 * len(exact) > 0
+
+
 def test_a_bad_item_file_stops_the_whole_load(folder, stores):
     reports = load(folder, stores, ['a,"[1,0]"', 'b,"[nan,0]"'], ['7,"[1,0]"'])
     assert "bad_vector in line 2" in reports[0].abort and reports[1].abort
