@@ -12,14 +12,16 @@ from shoplens.jobs import embeddings, file_drops, orders
 from shoplens.jobs.events import decode_topic
 from shoplens.jobs.labelling import Labeller
 from shoplens.jobs.learning import TRAINERS
+from shoplens.jobs.lookups import ItemLookup
 from shoplens.jobs.product_search import DescriptionIndex
 from shoplens.jobs.recommendations import publish_recommendations
 from shoplens.jobs.refresh import Refresh
 from shoplens.jobs.reviews import ReviewIndex, ReviewLake
 from shoplens.jobs.training_set import DEFAULT_CUSTOMER_GROUPS, build_training_set, deliver_batch
+from shoplens.models.cell_index import DEFAULT_CELLS
+from shoplens.models.factors import DEFAULT_BLOCKS
 from shoplens.operators.embeddings import ID_TYPES, ITEM, text_queries
 from shoplens.operators.reviews import LOOKUP_COLUMNS
-from shoplens.operators.search import ExactSearch
 from shoplens.operators.training import CUSTOMER_FEATURES, PRODUCT_FEATURES
 from shoplens.plans import activity, events, learning, recommendations, reviews, sales, streams, tables, vectors
 from shoplens.schemas import DIMENSION
@@ -42,6 +44,9 @@ VECTOR_LENGTH = optional("--dimension", "numbers per vector", type=int, default=
 KEY_RANGES = optional("--ranges", "key ranges to read side by side", type=int, default=4)
 REVIEW_LAKE = required("--lake", "folder of the review lake")
 CSV_SOURCE = required("--source", "headed CSV file, or a folder of them")
+CELLS = optional("--cells", "cells of the store's index", type=int, default=DEFAULT_CELLS)
+LOOKUP = {**shared.ITEM_STORE, **CELLS, **optional("--probes", "cells to search; by default all", type=int)}
+BLOCKS = optional("--blocks", "tasks that solve for the vectors", type=int, default=DEFAULT_BLOCKS)
 
 commands = shared.Commands()
 
@@ -101,12 +106,17 @@ def extract(spark: SparkSession, options: Namespace) -> None:
 
 
 @commands.add(
-    required("--item-file", "item export"), required("--user-file", "user export"), STORES, VECTOR_LENGTH, MULTI_LINE
+    required("--item-file", "item export"),
+    required("--user-file", "user export"),
+    STORES,
+    VECTOR_LENGTH,
+    CELLS,
+    MULTI_LINE,
 )
 def load_embeddings(spark: SparkSession, options: Namespace) -> int:
     """Replace and index both vector stores. Exits with 1 if a file is refused."""
     files, stores = (options.item_file, options.user_file), shared.stores_of(spark, options)
-    reports = embeddings.load_stores(*files, *stores, options.dimension, multi_line=options.multi_line)
+    reports = embeddings.load_stores(*files, *stores, options.dimension, options.cells, options.multi_line)
     return int(any(report.abort for report in reports))
 
 
@@ -123,26 +133,30 @@ def export_embeddings(spark: SparkSession, options: Namespace) -> None:
     write_export(VectorStore(spark, options.store, options.kind).read(), options.target)
 
 
-@commands.add({"codes": {"nargs": "+", "help": "product codes"}}, shared.ITEM_STORE, LIST_LENGTH, OUTPUT)
+@commands.add({"codes": {"nargs": "+", "help": "product codes"}}, LOOKUP, LIST_LENGTH, OUTPUT)
 def similar_items(spark: SparkSession, options: Namespace) -> None:
     """Find the products nearest to some given ones. A code without a vector is an error."""
-    items = VectorStore(spark, options.item_store, ITEM).read()
+    lookup = _lookup(spark, options)
     codes = spark.createDataFrame([(code,) for code in options.codes], "id string")
-    unknown = codes.join(items, "id", "left_anti").first()
+    unknown = codes.join(lookup.items, "id", "left_anti").first()
     if unknown:
         raise SystemExit(f"the item store has no vector for {unknown.id}")
-    shared.deliver(ExactSearch(items).similar(codes, options.k).orderBy("query_id", "rank"), options)
+    shared.deliver(lookup.by_code(codes, options.k).orderBy("query_id", "rank"), options)
 
 
-@commands.add({"vector": {"help": "numbers in brackets"}}, shared.ITEM_STORE, VECTOR_LENGTH, LIST_LENGTH, OUTPUT)
+@commands.add({"vector": {"help": "numbers in brackets"}}, LOOKUP, VECTOR_LENGTH, LIST_LENGTH, OUTPUT)
 def nearest_items(spark: SparkSession, options: Namespace) -> None:
     """Find the products nearest to a given vector."""
     line = spark.createDataFrame([(1, options.vector)], "line_no bigint, embedding string")
     queries = text_queries(line, options.dimension)
     if queries.isEmpty():
         raise SystemExit(f"the vector must be {options.dimension} finite numbers in brackets")
-    search = ExactSearch(VectorStore(spark, options.item_store, ITEM).read())
-    shared.deliver(search.nearest(queries, options.k).drop("query_id").orderBy("rank"), options)
+    shared.deliver(_lookup(spark, options).by_vector(queries, options.k).drop("query_id").orderBy("rank"), options)
+
+
+def _lookup(spark: SparkSession, options: Namespace) -> ItemLookup:
+    probes = options.cells if options.probes is None else options.probes
+    return ItemLookup(VectorStore(spark, options.item_store, ITEM), options.cells, probes)
 
 
 @commands.add(
@@ -165,11 +179,11 @@ def recommend(spark: SparkSession, options: Namespace) -> None:
     publish_recommendations(Shop(spark, options.data), users.read(), items.read(), options.target, options.k)
 
 
-@commands.add(DATA, FOLDER, STORES, TARGET, VECTOR_LENGTH, LIST_LENGTH)
+@commands.add(DATA, FOLDER, STORES, TARGET, VECTOR_LENGTH, LIST_LENGTH, BLOCKS)
 def refresh(spark: SparkSession, options: Namespace) -> None:
     """Retrain, reload the stores and recommend. Run it again with the same folder to resume."""
     shop, stores = Shop(spark, options.data), shared.stores_of(spark, options)
-    Refresh(shop, options.folder, *stores, options.target, options.dimension, k=options.k).run()
+    Refresh(shop, options.folder, *stores, options.target, options.dimension, k=options.k, blocks=options.blocks).run()
 
 
 @commands.add(required("--source", "Parquet dataset of raw messages"), TARGET)
@@ -180,7 +194,7 @@ def decode_messages(spark: SparkSession, options: Namespace) -> None:
 
 @commands.add(required("--lake", "folder of the enriched events"))
 def compact_lake(spark: SparkSession, options: Namespace) -> None:
-    """Take superseded records out of the lake's files. Stop the lake's stream first."""
+    """Take out records that a failed stream left doubled. Restarting the stream does that too."""
     Lake(spark, options.lake).compact()
 
 

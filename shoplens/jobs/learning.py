@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from shoplens.functions.hashing import is_held_out
 from shoplens.functions.vectors import cosine_distance, is_usable
 from shoplens.jobs.product_search import DescriptionIndex
-from shoplens.models.content import IDS, ContentModel, held_out_rating, root_mean_squared_error
+from shoplens.models.content import DEFAULT_WEIGHTS, IDS, ContentModel, held_out_rating, root_mean_squared_error
 from shoplens.models.encoders import FeatureEncoders
-from shoplens.models.factors import FactorModel
+from shoplens.models.factors import DEFAULT_BLOCKS, FactorModel
 from shoplens.models.profiles import ProfileModel
-from shoplens.models.sentiment import SentimentModel, accuracy
+from shoplens.models.sentiment import DEFAULT_FEATURES, SentimentModel, accuracy
 from shoplens.operators.reviews import current_reviews, is_labelled
 from shoplens.operators.training import rated_examples, training_set
 from shoplens.schemas import DIMENSION
@@ -41,19 +41,21 @@ def encode_features(training: DataFrame, folder: str) -> DataFrame:
     return encoders.transform(training).select(*IDS, *encoders.COLUMNS, "product_rating")
 
 
-def train_factors(training: DataFrame, folder: str, dimension: int = DIMENSION, seed: int = 42) -> FactorModel:
+def train_factors(
+    training: DataFrame, folder: str, dimension: int = DIMENSION, seed: int = 42, blocks: int = DEFAULT_BLOCKS
+) -> FactorModel:
     """Learn user and item vectors; ``folder`` gets the model, ``item_export`` and ``user_export``."""
-    model = FactorModel.fit(rated_examples(training), dimension, seed)
+    model = FactorModel.fit(rated_examples(training), dimension, seed, blocks=blocks)
     model.save(f"{folder}/model")
     write_export(model.items, f"{folder}/item_export")
     write_export(model.users, f"{folder}/user_export")
     return model
 
 
-def train_content_model(training: DataFrame, folder: str) -> Evaluation:
+def train_content_model(training: DataFrame, folder: str, weights: int = DEFAULT_WEIGHTS) -> Evaluation:
     """Learn to predict ratings from features, and predict the held-out ones."""
     examples = rated_examples(training)
-    model = ContentModel.fit(examples.where(~held_out_rating()))
+    model = ContentModel.fit(examples.where(~held_out_rating()), weights=weights)
     model.save(folder)
     predicted = model.predict(examples.where(held_out_rating()))
     predicted = materialize(predicted.select(*IDS, "product_rating", "prediction"))
@@ -76,12 +78,12 @@ def train_profile_model(customers: DataFrame, users: DataFrame, folder: str) ->
     return _evaluated(inferred.select("customer_number", "is_held_out", "embedding"), "mean distance", distance)
 
 
-def train_sentiment_model(current: DataFrame, folder: str) -> Evaluation:
+def train_sentiment_model(current: DataFrame, folder: str, features: int = DEFAULT_FEATURES) -> Evaluation:
     """Learn sentiment from labelled reviews, and predict it for held-out and unlabelled ones."""
     label = F.when(is_labelled(), F.col("sentiment")).alias("sentiment")
     reviews = materialize(current.where(F.col("review_text") != "").select("review_id", "review_text", label))
     teaches = F.col("sentiment").isNotNull() & ~is_held_out(F.col("review_id"))
-    model = SentimentModel.fit(reviews.where(teaches))
+    model = SentimentModel.fit(reviews.where(teaches), features=features)
     model.save(folder)
     predicted = materialize(model.predict(reviews.where(~teaches)).drop("review_text"))
     return _evaluated(predicted, "accuracy", accuracy(predicted))

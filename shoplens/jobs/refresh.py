@@ -7,6 +7,7 @@ from shoplens.jobs.embeddings import load_stores
 from shoplens.jobs.learning import train_factors
 from shoplens.jobs.recommendations import publish_recommendations
 from shoplens.jobs.training_set import build_training_set, read_training_set
+from shoplens.models.factors import DEFAULT_BLOCKS
 from shoplens.operators.search import DEFAULT_LIST_LENGTH
 from shoplens.schemas import DIMENSION
 from shoplens.sources import filesystem
@@ -33,6 +34,7 @@ class Refresh:
     dimension: int = DIMENSION
     seed: int = 42
     k: int = DEFAULT_LIST_LENGTH
+    blocks: int = DEFAULT_BLOCKS
 
     def run(self) -> list[str]:
         """Run the steps that are not done yet, and name them. Every step is safe to repeat."""
@@ -52,7 +54,7 @@ class Refresh:
 
         def fit(path: str) -> None:
             training = read_training_set(self.shop.spark, f"{self.folder}/training_set")
-            if train_factors(training, path, self.dimension, self.seed).items.isEmpty():
+            if train_factors(training, path, self.dimension, self.seed, self.blocks).items.isEmpty():
                 raise DeploymentRefused("the training set has no rating on the scale")
 
         return write_once(self.shop.spark, f"{self.folder}/trained", fit)

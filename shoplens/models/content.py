@@ -15,9 +15,7 @@ from shoplens.workspace import materialize
 # Who likes what: each pair of a user slot and an item slot gets a weight of its own.
 CROSSES = [("country", "product_line"), ("country", "product_scale"), ("city", "product_line")]
 IDS = ["customer_number", "product_code"]
-# Features are hashed into at most this many weights, which bounds the model for any data.
-MAX_WEIGHTS = 2**20
-MIN_WEIGHTS = 2**13
+DEFAULT_WEIGHTS = 2**18
 # A weight is pulled toward zero as if it had also been seen in this many average ratings.
 PRIOR_RATINGS = 10.0
 
@@ -37,14 +35,16 @@ class ContentModel:
     regression: LinearRegressionModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, iterations: int = 20) -> "ContentModel":
-        """Learn from training set rows that have a rating."""
+    def fit(cls, examples: DataFrame, iterations: int = 20, weights: int = DEFAULT_WEIGHTS) -> "ContentModel":
+        """Learn from training set rows that have a rating.
+
+        Features are hashed into ``weights`` weights. Allow a few for every customer and product.
+        """
         examples = materialize(examples)
         count = examples.count()
         if not count:
             raise ValueError("there are no ratings to learn from")
         encoders = FeatureEncoders.fit(examples)
-        weights = min(max(MIN_WEIGHTS, 2 ** count.bit_length()), MAX_WEIGHTS)
         regression = LinearRegression(
             labelCol="product_rating",
             solver="l-bfgs",

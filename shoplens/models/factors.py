@@ -11,8 +11,7 @@ from shoplens.functions.vectors import dot
 from shoplens.operators.ranking import with_position
 from shoplens.workspace import materialize
 
-RATINGS_PER_BLOCK = 2_000_000
-MIN_RATINGS_PER_BLOCK = 20_000
+DEFAULT_BLOCKS = 4
 
 
 @dataclass
@@ -30,20 +29,22 @@ class FactorModel:
         seed: int = 42,
         iterations: int = 8,
         regularization: float = 0.15,
+        blocks: int = DEFAULT_BLOCKS,
     ) -> "FactorModel":
-        """Learn from ``customer_number, product_code, product_rating`` rows."""
+        """Learn from ``customer_number, product_code, product_rating`` rows.
+
+        Users and items are each solved in ``blocks`` tasks; allow one per two million ratings or so.
+        Like the seed, it decides the random start and with it the vectors.
+        """
         spark = examples.sparkSession
         ratings = materialize(examples.select("customer_number", "product_code", "product_rating"))
-        count = ratings.count()
-        if not count:
+        if ratings.isEmpty():
             return cls(spark.createDataFrame([], schemas.USER_VECTORS), spark.createDataFrame([], schemas.ITEM_VECTORS))
         # The solver takes 32-bit ids, so both kinds of key are numbered first.
         users, items = (
             with_position(ratings.select(key).distinct(), [key], name=name)
             for key, name in (("customer_number", "user"), ("product_code", "item"))
         )
-        cores = spark.sparkContext.defaultParallelism
-        blocks = max(1, min(cores, count // MIN_RATINGS_PER_BLOCK), count // RATINGS_PER_BLOCK)
         solver = ALS(
             rank=dimension,
             maxIter=iterations,

@@ -11,9 +11,7 @@ from shoplens.operators.reviews import SENTIMENTS
 from shoplens.workspace import materialize
 
 WORD = r"[\p{L}\p{N}']+"
-# Terms are hashed into at most this many features, which bounds the model for any vocabulary.
-MAX_FEATURES = 2**18
-MIN_FEATURES = 2**12
+DEFAULT_FEATURES = 2**16
 
 
 @dataclass
@@ -21,13 +19,14 @@ class SentimentModel:
     classifier: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, labelled: DataFrame, iterations: int = 20, regularization: float = 0.01) -> "SentimentModel":
-        """Learn from rows with a ``review_text`` and a listed ``sentiment``."""
-        count = labelled.count()
-        if not count:
+    def fit(
+        cls, labelled: DataFrame, iterations: int = 20, regularization: float = 0.01, features: int = DEFAULT_FEATURES
+    ) -> "SentimentModel":
+        """Learn from rows with a ``review_text`` and a listed ``sentiment``. Terms are hashed into ``features``."""
+        if labelled.isEmpty():
             raise ValueError("there are no labelled reviews to learn from")
         label = (F.array_position(F.lit(SENTIMENTS), F.col("sentiment")) - 1).cast("double").alias("label")
-        examples = _features(labelled, min(max(MIN_FEATURES, 2 ** count.bit_length()), MAX_FEATURES))
+        examples = _features(labelled, features)
         regression = LogisticRegression(family="multinomial", maxIter=iterations, regParam=regularization, tol=1e-4)
         return cls(regression.fit(materialize(examples.select("features", label))))
 

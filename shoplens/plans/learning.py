@@ -6,10 +6,14 @@ from shoplens.jobs import learning
 from shoplens.jobs.product_search import DescriptionIndex
 from shoplens.jobs.recommendations import read_recommendations
 from shoplens.jobs.refresh import Refresh
+from shoplens.models.cell_index import DEFAULT_CELLS
+from shoplens.models.content import DEFAULT_WEIGHTS
+from shoplens.models.factors import DEFAULT_BLOCKS
+from shoplens.models.sentiment import DEFAULT_FEATURES
 from shoplens.operators.catalog import describe_products
 from shoplens.operators.embeddings import ITEM, USER, for_both_kinds
 from shoplens.operators.reviews import current_reviews
-from shoplens.operators.search import DEFAULT_LIST_LENGTH
+from shoplens.operators.search import DEFAULT_LIST_LENGTH, DEFAULT_PROBES
 from shoplens.plans.tables import training_dataset
 from shoplens.schemas import DIMENSION
 from shoplens.sources.tables import Shop
@@ -22,15 +26,19 @@ def feature_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.encode_features(training_dataset(spark, data_dir), scratch_folder(spark, "encoders"))
 
 
-def train_embeddings(spark: SparkSession, data_dir: str, dimension: int = DIMENSION, seed: int = 42) -> DataFrame:
+def train_embeddings(
+    spark: SparkSession, data_dir: str, dimension: int = DIMENSION, seed: int = 42, blocks: int = DEFAULT_BLOCKS
+) -> DataFrame:
     """User and item vectors whose dot products predict the ratings."""
-    model = learning.train_factors(training_dataset(spark, data_dir), scratch_folder(spark, "factors"), dimension, seed)
+    training = training_dataset(spark, data_dir)
+    model = learning.train_factors(training, scratch_folder(spark, "factors"), dimension, seed, blocks)
     return for_both_kinds(spark, {ITEM: model.items, USER: model.users}.get)
 
 
-def content_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def content_rating_model(spark: SparkSession, data_dir: str, weights: int = DEFAULT_WEIGHTS) -> DataFrame:
     """The held-out ratings beside what the content-based model predicts for them."""
-    return learning.train_content_model(training_dataset(spark, data_dir), scratch_folder(spark, "content")).predictions
+    training = training_dataset(spark, data_dir)
+    return learning.train_content_model(training, scratch_folder(spark, "content"), weights).predictions
 
 
 def user_embedding_infer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,18 +47,24 @@ def user_embedding_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.train_profile_model(shop["customers"], shop["user_emb"], folder).predictions
 
 
-def semantic_product_search(spark: SparkSession, data_dir: str, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:
-    """Each product's ``k`` closest matches by the meaning of their descriptions."""
+def semantic_product_search(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = DEFAULT_LIST_LENGTH,
+    cells: int = DEFAULT_CELLS,
+    probes: int = DEFAULT_PROBES,
+) -> DataFrame:
+    """Each product's ``k`` closest matches by the meaning of their descriptions, within its nearest cells."""
     products = Shop(spark, data_dir)["products"]
     index = DescriptionIndex.build(products, scratch_folder(spark, "descriptions"))
-    matches = describe_products(index.similar(k), products)
+    matches = describe_products(index.similar(k, cells, probes), products)
     return matches.select("query_id", "rank", "product_code", "product_name", "score")
 
 
-def review_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_sentiment_model(spark: SparkSession, data_dir: str, features: int = DEFAULT_FEATURES) -> DataFrame:
     """The sentiment predicted from the text, for held-out and unlabelled reviews."""
     current = current_reviews(Shop(spark, data_dir)["reviews"])
-    return learning.train_sentiment_model(current, f"{scratch_folder(spark, 'sentiment')}/model").predictions
+    return learning.train_sentiment_model(current, f"{scratch_folder(spark, 'sentiment')}/model", features).predictions
 
 
 def retrain_and_deploy(spark: SparkSession, data_dir: str) -> DataFrame:
