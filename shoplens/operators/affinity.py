@@ -2,18 +2,24 @@
 
 An ordinary order has a bounded number of lines, so counting its partners is linear in the data.
 Bulk orders are never expanded by product. Products that occur in exactly the same bulk orders form
-a *class*; shared orders are counted between classes, and only the first few codes of a class can
-win a place on the strength of bulk orders alone.
+a *class*, named by its first code. Blocks of classes are compared as matrix products that keep only
+each class's best, and only the first few codes of a class can win a place by bulk orders alone.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions import matrices
+from shoplens.functions.hashing import bucket_of
+from shoplens.operators.frames import union_all
 from shoplens.operators.ranking import top_per_group
 from shoplens.workspace import materialize
 
 # The lengths at which the line between ordinary and bulk orders may be drawn.
-BULK_THRESHOLDS = (128, 512, 2048)
+BULK_THRESHOLDS = (128, 512)
+CLASSES_PER_BLOCK = 2048
 
 
 def ordered_together(lines: DataFrame, k: int = 5, bulk_lines: int | None = None) -> DataFrame:
@@ -65,26 +71,50 @@ def _add_bulk_orders(ordinary: DataFrame, bulk: DataFrame, k: int) -> DataFrame:
     # A 128-bit fingerprint names a product's set of bulk orders without listing it.
     digest = F.md5(F.col("order_number").cast("string"))
     halves = [F.bit_xor(F.conv(F.substring(digest, start, 16), 16, -10).cast("bigint")) for start in (1, 17)]
-    classes = materialize(bulk.groupBy("product_code").agg(F.concat_ws(":", *halves).alias("class")))
-    other_classes = classes.toDF("other_code", "other_class")
-
-    memberships = materialize(bulk.join(classes, "product_code").select("order_number", "class").distinct())
-    overlaps = memberships.join(memberships.toDF("order_number", "other_class"), "order_number")
-    overlaps = materialize(overlaps.groupBy("class", "other_class").agg(F.count("*").alias("bulk_orders")))
+    described = bulk.groupBy("product_code").agg(F.concat_ws(":", *halves).alias("print"), F.count("*").alias("orders"))
+    described = materialize(described)
+    names = materialize(described.groupBy("print").agg(F.min("product_code").alias("class")))
+    classes = materialize(described.join(names, "print").select("product_code", "class", "orders"))
+    other_classes = classes.toDF("other_code", "other_class", "other_orders")
+    memberships = materialize(bulk.toDF("order_number", "class").join(names, "class", "left_semi"))
 
     # One spare place, because a product may be on its own class's short list.
     leaders = top_per_group(other_classes, ["other_class"], ["other_code"], k + 1).drop("rank")
-    reachable = overlaps.join(leaders, "other_class")
+    reachable = _closest_classes(memberships, names.count(), k + 1).join(materialize(leaders), "other_class")
     short_lists = top_per_group(reachable, ["class"], [F.desc("bulk_orders"), "other_code"], k + 1)
-    contenders = classes.join(materialize(short_lists.select("class", "other_code")), "class")
+    contenders = classes.join(materialize(short_lists.select("class", "other_code", "bulk_orders")), "class")
     contenders = contenders.where(F.col("product_code") != F.col("other_code"))
 
-    candidates = ordinary.unionByName(contenders.select("product_code", "other_code", F.lit(0).alias("shared_orders")))
-    candidates = candidates.groupBy("product_code", "other_code").agg(F.sum("shared_orders").alias("ordinary_orders"))
-    counted = (
-        candidates.join(classes, "product_code", "left")
-        .join(other_classes, "other_code", "left")
-        .join(overlaps, ["class", "other_class"], "left")
+    classed = materialize(ordinary.join(classes, "product_code", "left").join(other_classes, "other_code", "left"))
+    in_bulk = classed.dropna(subset=["class", "other_class"])
+    in_both = in_bulk.join(_overlaps(in_bulk, memberships), ["class", "other_class"])
+    # A pair may be in all three, and then the sum is its full count.
+    counts = [
+        contenders.selectExpr("product_code", "other_code", "bulk_orders AS shared_orders"),
+        classed.select("product_code", "other_code", "shared_orders"),
+        in_both.selectExpr("product_code", "other_code", "shared_orders + bulk_orders AS shared_orders"),
+    ]
+    return union_all(counts).groupBy("product_code", "other_code").agg(F.max("shared_orders").alias("shared_orders"))
+
+
+def _closest_classes(memberships: DataFrame, class_count: int, k: int) -> DataFrame:
+    """Per class, the ``k`` that share most bulk orders with it. Their pairs exist only inside a tile's task."""
+    blocked = memberships.withColumn("block", bucket_of("class", math.ceil(class_count / CLASSES_PER_BLOCK)))
+    present = materialize(blocked.select("order_number", F.col("block").alias("other_block")).distinct())
+    seats = blocked.join(present, "order_number").select("block", "other_block", "class", "order_number")
+    mirrored = seats.toDF("other_block", "block", "class", "order_number")
+    tiles = seats.groupBy("block", "other_block").cogroup(mirrored.groupBy("block", "other_block"))
+    best = tiles.applyInArrow(
+        lambda own, others: matrices.most_shared(own, others, k), "class string, other_class string, bulk_orders bigint"
     )
-    shared = F.col("ordinary_orders") + F.coalesce("bulk_orders", F.lit(0))
-    return counted.select("product_code", "other_code", shared.alias("shared_orders"))
+    return top_per_group(best, ["class"], [F.desc("bulk_orders"), "other_class"], k).drop("rank")
+
+
+def _overlaps(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
+    """The bulk orders that given pairs of classes share, found by going through those of the rarer class."""
+    own_is_rarer = F.col("orders") <= F.col("other_orders")
+    ends = F.when(own_is_rarer, F.array("class", "other_class")).otherwise(F.array("other_class", "class"))
+    asked = pairs.select("class", "other_class", ends[0].alias("rarer"), ends[1].alias("commoner")).distinct()
+    orders = asked.join(memberships.withColumnRenamed("class", "rarer"), "rarer")
+    shared = orders.join(memberships.withColumnRenamed("class", "commoner"), ["commoner", "order_number"])
+    return materialize(shared.groupBy("class", "other_class").agg(F.count("*").alias("bulk_orders")))

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.jobs.orders import InvalidDump, ingest_dumps, read_sales
-from shoplens.operators import sales
+from shoplens.operators import affinity, sales
 from shoplens.operators.affinity import cheapest_threshold, ordered_together
 from shoplens.plans import sales_sql
 from shoplens.plans.sales import event_keyed_publish
+from shoplens.workspace import materialize
 from tests.support import assert_matches_sql, at, rows_of, table
 
 MONDAY, TUESDAY = date(2025, 12, 29), date(2025, 12, 30)
@@ -27,19 +28,37 @@ def line(number, code, units=1):
     return {"order_number": number, "product_code": code, "quantity_ordered": units, "price_each": Decimal("0.10")}
 
 
+def assert_affinity_is_exact(spark, orders, bulk_lines):
+    shared, partners = Counter(pair for basket in orders for pair in permutations(basket, 2)), {}
+    for (code, other), count in shared.items():
+        partners.setdefault(code, []).append((-count, other))
+    expected, holding = [], Counter(code for basket in orders for code in basket)
+    for code in sorted(partners):
+        best = enumerate(sorted(partners[code])[:5], start=1)
+        expected += [(code, rank, other, -n, -n / holding[code]) for rank, (n, other) in best]
+    rows = [(number, code) for number, basket in enumerate(orders) for code in basket]
+    lines = spark.createDataFrame(rows, ["order_number", "product_code"])
+    assert rows_of(ordered_together(lines, bulk_lines=bulk_lines)) == expected
+
+
 @pytest.mark.parametrize("bulk_lines", [0, 3, 12, 1000])
 def test_affinity_is_exact_however_orders_are_counted(spark, bulk_lines):
     draw, codes = random.Random(6), [f"P{n}" for n in range(80)]
     orders = [draw.sample(codes, size) for size in [75, 40, 40, 15, *draw.choices([1, 2, 3, 6], k=40)]] + [["alone"]]
-    shared = Counter(pair for basket in orders for pair in permutations(basket, 2))
-    expected = []
-    for code in sorted(codes):
-        partners = sorted((-count, other) for (own, other), count in shared.items() if own == code)[:5]
-        holding = sum(code in basket for basket in orders)
-        expected += [(code, rank, other, -n, -n / holding) for rank, (n, other) in enumerate(partners, start=1)]
-    rows = [(number, code) for number, basket in enumerate(orders) for code in basket]
-    lines = spark.createDataFrame(rows, ["order_number", "product_code"])
-    assert rows_of(ordered_together(lines, bulk_lines=bulk_lines)) == expected
+    assert_affinity_is_exact(spark, orders, bulk_lines)
+
+
+def test_overlapping_bulk_orders_store_no_table_of_pairs(spark, monkeypatch):
+    def measuring(rows):
+        sizes.append((stored := materialize(rows)).count())
+        return stored
+
+    draw, codes, sizes = random.Random(7), [f"P{n}" for n in range(600)], []
+    orders = [draw.sample(codes, size) for size in [300] * 20 + [3] * 100]
+    monkeypatch.setattr(affinity, "CLASSES_PER_BLOCK", 256)
+    monkeypatch.setattr(affinity, "materialize", measuring)
+    assert_affinity_is_exact(spark, orders, bulk_lines=128)
+    assert max(sizes) == sum(map(len, orders))
 
 
 def test_one_huge_order_is_not_expanded_into_pairs(spark):
