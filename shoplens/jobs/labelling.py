@@ -1,6 +1,7 @@
 """Having an outside service label the reviews that still wait, with an audit trail of the calls."""
 
 import logging
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shoplens.functions.hashing import bucket_of
 from shoplens.operators.reviews import LABELS, SENTIMENTS, URGENCIES, is_labelled, with_clean_labels
 from shoplens.sources.commits import CommitLog
+from shoplens.sources.files import partitioned_writer
 from shoplens.sources.label_service import LabelService, RetryPolicy, ask
-from shoplens.workspace import materialize
+from shoplens.workspace import materialize, materialize_with, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -37,11 +40,15 @@ class Labeller:
         service_name: str,
         parallel_calls: int = 8,
         policy: RetryPolicy = DEFAULT_POLICY,
+        texts_per_commit: int = 10_000,
     ) -> int:
-        """Send the waiting texts, at most ``parallel_calls`` at a time, and return the number of calls."""
+        """Send the waiting texts, at most ``parallel_calls`` at a time, and return the number of calls.
+
+        Answers are committed in slices of about ``texts_per_commit``, so a failure loses one slice at most.
+        """
         answered = self.audit.read_all().where(F.col("error").isNull())
         texts = _waiting(current).select("text_sha256", "review_text").distinct()
-        texts = texts.join(answered, "text_sha256", "left_anti").repartition(parallel_calls, "text_sha256")
+        texts = texts.join(answered, "text_sha256", "left_anti")
         schema = to_arrow_schema(StructType.fromDDL(AUDIT_SCHEMA))
 
         def call_service(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,8 +60,11 @@ class Labeller:
                 ]
                 yield pa.RecordBatch.from_pylist(calls, schema)
 
-        number = self.audit.write(texts.mapInArrow(call_service, AUDIT_SCHEMA))
-        made, failed = self.audit.read(number).agg(F.count("*"), F.count("error")).first()
+        commits = [
+            self.audit.write(part.repartition(parallel_calls, "text_sha256").mapInArrow(call_service, AUDIT_SCHEMA))
+            for part in _slices(texts, texts_per_commit)
+        ]
+        made, failed = self.audit.scan(commits).agg(F.count("*"), F.count("error")).first()
         log.info("made %d calls to %s, of which %d failed", made, service_name, failed)
         return made
 
@@ -76,6 +86,18 @@ class Labeller:
         return current.select(*columns).unionByName(self.labels(current).select(*columns)).where(is_labelled())
 
 
+def _slices(texts: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Hash slices that together cover all texts, stored apart so that each is read by itself."""
+    texts, (count,) = materialize_with(texts, F.count("*"))
+    if count:
+        spark, slices = texts.sparkSession, math.ceil(count / size)
+        folder = f"{scratch_folder(spark, 'texts')}/slices"
+        sliced = texts.withColumn("slice", bucket_of("text_sha256", slices))
+        partitioned_writer(sliced, ["slice"]).parquet(folder)
+        stored = spark.read.schema(sliced.schema).parquet(folder)
+        yield from (stored.where(F.col("slice") == number) for number in range(slices))
+
+
 def _waiting(current: DataFrame) -> DataFrame:
     waiting = current.where(~is_labelled() & (F.col("review_text") != ""))
     return waiting.withColumn("text_sha256", F.sha2("review_text", 256))

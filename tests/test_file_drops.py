@@ -15,7 +15,7 @@ from shoplens.jobs.reviews import ReviewIndex, ReviewLake
 from shoplens.operators.reviews import current_reviews, summarize_products
 from shoplens.sources import label_service
 from shoplens.sources.label_service import HttpLabelService, RetryPolicy
-from tests.support import rows_of, table
+from tests.support import fail, rows_of, table
 
 VOTES_HEADER = "vote_id,city,region,candidate,party,event_time"
 
@@ -90,6 +90,19 @@ def test_labelling_retries_keeps_a_trail_and_sends_only_what_is_still_open(spark
     assert rows_of(labeller.complete(current), "review_id") == [(key,) for key in "abcdf"]
 
 
+def test_a_failure_halfway_keeps_the_answers_so_far(spark, folder, monkeypatch):
+    good = json.dumps({"sentiment": "mixed", "main_topic": "price", "summary": "So so.", "urgency": "low"})
+    current = current_reviews(table(spark, "reviews", *[review(f"r{n}", review_text=f"text {n}") for n in range(30)]))
+    labeller = Labeller(spark, folder)
+    writes = iter([labeller.audit.write, fail])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(labeller.audit, "write", lambda calls: next(writes)(calls))
+        labeller.request(current, lambda text: good, "first", 2, texts_per_commit=10)
+    kept = labeller.audit.read_all().count()
+    assert 0 < kept == labeller.complete(current).count() < 30
+    assert labeller.request(current, lambda text: good, "second", 2, texts_per_commit=10) == 30 - kept
+
+
 def test_the_http_service_takes_its_key_from_the_environment(monkeypatch):
     def echo(request, timeout):
         return io.BytesIO(request.get_header("Authorization").encode() + request.data)
