@@ -14,7 +14,9 @@ from shoplens.operators.users import UserDirectory
 from shoplens.plans.tables import training_dataset
 from shoplens.plans.vectors import items_for_user
 from shoplens.sources.tables import Shop
-from shoplens.workspace import scratch_folder
+from shoplens.workspace import materialize, scratch_folder
+
+EVENT_FIELDS = [*MESSAGE_KEY, "arrived_at", "event_id", "event_type", "event_time", *USER_FEATURES, "payload"]
 
 
 def _accepted_events(shop: Shop) -> DataFrame:
@@ -37,8 +39,8 @@ def user_embedding_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     users = UserDirectory(shop["user_emb"])
     requests = browse_events(shop.messages()).where("features_valid").select(*MESSAGE_KEY, *USER_FEATURES)
-    resolved = users.with_embedding(users.resolve(requests))
-    return resolved.select(*MESSAGE_KEY, "user_embedding_id", "is_cold_start", "embedding")
+    resolved = users.resolve(requests).select(*MESSAGE_KEY, "user_embedding_id", "is_cold_start")
+    return users.with_embedding(resolved).select(*resolved.columns, "embedding")
 
 
 def customer_recommendations(spark: SparkSession, data_dir: str, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:
@@ -54,14 +56,17 @@ def recommendation_enrich(spark: SparkSession, data_dir: str, k: int = DEFAULT_L
 
 
 def enrich_events(spark: SparkSession, data_dir: str, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:
-    """Every message that is not rejected, with its described history, recommendations and similar items."""
+    """Every message that is not rejected: its fields, its ``payload`` as sent, and the five added fields."""
     shop = Shop(spark, data_dir)
-    return _enricher(shop, k).enrich(_accepted_events(shop), shop["products"]).drop("processed_at")
+    events = materialize(_accepted_events(shop).select(*EVENT_FIELDS, "history", "selected_code"))
+    own = events.select(*EVENT_FIELDS).withColumn("payload", F.col("payload").cast("string"))
+    return own.join(_enricher(shop, k).enrich(events, shop["products"]), MESSAGE_KEY)
 
 
 def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched events as one readable row per browsed, recommended, selected or similar product."""
-    return enrichment.flatten_report(enrich_events(spark, data_dir))
+    shop = Shop(spark, data_dir)
+    return enrichment.flatten_report(_enricher(shop).enrich(_accepted_events(shop), shop["products"]))
 
 
 def multi_seed_recommend(spark: SparkSession, data_dir: str, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:

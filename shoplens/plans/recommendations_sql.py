@@ -55,16 +55,19 @@ LEFT JOIN products USING (product_code)
 
 DESCRIBED_USER_LISTS = f"SELECT query_id AS user_id, items FROM ({_scored_lists(USER_NEIGHBOURS)})"
 
+# Without ``processed_at``, which is the time of the run.
 ENRICHED_EVENTS = f"""
 WITH {ACTIVITY}, {BROWSED}, {ENRICHED},
 histories AS (
     SELECT partition_id, msg_offset, list({{{PRODUCT_MEMBERS}}} ORDER BY place) AS described
     FROM browsed LEFT JOIN products USING (product_code) GROUP BY ALL
 )
-SELECT partition_id, msg_offset, described AS browse_history_enriched, user_embedding_id,
+SELECT partition_id, msg_offset, arrived_at::TIMESTAMP AS arrived_at, event_id, event_type, event_time,
+       customer_number, city, country, credit_limit, payload, described AS browse_history_enriched, user_embedding_id,
        coalesce(u.items, []) AS recommended_items,
        {{'selected_product': described[pick_index + 1], 'items': coalesce(i.items, [])}} AS similar_items
 FROM accepted JOIN histories USING (partition_id, msg_offset)
+JOIN (SELECT partition_id, msg_offset, text AS payload FROM judged) USING (partition_id, msg_offset)
 LEFT JOIN ({_scored_lists(USER_NEIGHBOURS)}) u ON u.query_id = user_embedding_id
 LEFT JOIN ({_scored_lists(ITEM_NEIGHBOURS)}) i ON i.query_id = selected_code
 """

@@ -1,3 +1,5 @@
+import json
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -7,6 +9,7 @@ from shoplens.operators.enrichment import Enricher
 from shoplens.operators.events import PURCHASE, browse_events, decode_messages, product_actions
 from shoplens.operators.search import ExactSearch
 from shoplens.operators.users import NoStoredUsers, UserDirectory
+from shoplens.plans.recommendations import enrich_events
 from tests.support import action, at, browsing, messages, rows_of, table, vector_rows
 
 ARK = ("A", "Ark", "Ships", None, 2.5)
@@ -60,6 +63,19 @@ def test_every_message_is_accepted_or_rejected_for_its_first_fault(tiny_shop):
     assert rows_of(enrichment.accepted(judged), "msg_offset") == [(4,), (5,)]
 
 
+def test_an_enriched_event_keeps_its_own_fields_and_payload(spark, tiny_shop, folder):
+    event = browsing("A", event_id="e", event_type="x", event_time="soon", customer_number=2, city="Oslo", extra=[1])
+    for name in ("products", "item_emb", "user_emb"):
+        tiny_shop[name].write.parquet(f"{folder}/{name}.parquet")
+    messages(spark, [event, "junk"]).write.parquet(f"{folder}/user_activity.parquet")
+    started = datetime.now()
+    ((*record, processed_at),) = rows_of(enrich_events(spark, folder, k=1))
+    bus = ("B", "Bus", "Cars", None, 4.0, 1 / 1.292893219, 0.292893219)
+    own = [0, 0, at(0), "e", "x", "soon", 2, "Oslo", None, None, json.dumps(event)]
+    assert record == [*own, [ARK], 2, [(*UNLISTED, 1.0, 0.0)], (ARK, [bus])]
+    assert started <= processed_at <= datetime.now()
+
+
 def test_catalog_misses_stay_and_zero_vectors_give_empty_lists(tiny_shop, enricher):
     payloads = [browsing("A", "", "A", customer_number=2), browsing("Z", customer_number=3)]
     enriched = enricher.enrich(enrichment.accepted(triaged(tiny_shop, payloads)), tiny_shop["products"])
