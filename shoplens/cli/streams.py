@@ -11,6 +11,7 @@ from shoplens.cli import commands as shared
 from shoplens.cli.commands import DATA, FOLDER, ITEM_STORE, LIST_LENGTH, optional, required
 from shoplens.jobs import orders
 from shoplens.operators.embeddings import ITEM, check_lines, last_valid_lines
+from shoplens.operators.metrics import TOP_PRODUCTS
 from shoplens.sources.files import stream_csv
 from shoplens.sources.tables import Shop
 from shoplens.sources.topic import FolderTopic, KafkaTopic
@@ -20,6 +21,7 @@ from shoplens.streaming.dedup import DedupJob
 from shoplens.streaming.enrichment import EnrichmentJob
 from shoplens.streaming.job import StreamJob
 from shoplens.streaming.metrics import ArrivalMetricsJob, EventTimeMetricsJob
+from shoplens.streaming.outages import SILENCE_MINUTES, OutageWatchJob
 from shoplens.streaming.recommendations import CartJob, Releases, SimilarItemsJob
 from shoplens.streaming.sales import DemandAlertsJob, HourlySalesJob, StockAlertsJob
 from shoplens.streaming.votes import VoteTallyJob
@@ -36,6 +38,11 @@ CONSUMER = {
     **optional("--from-start", "a new Kafka reader starts at the earliest offsets", action="store_true"),
 }
 DISORDER = optional("--disorder", "how far the topic's partitions may lag each other", default="10 seconds")
+WINDOWS = {
+    **optional("--minutes", "length of a window", type=int, default=1),
+    **optional("--top", "products to list per window", type=int, default=TOP_PRODUCTS),
+}
+SILENCE = optional("--silence-minutes", "how long a silence makes an outage", type=int, default=SILENCE_MINUTES)
 
 commands = shared.Commands()
 
@@ -69,16 +76,23 @@ def stream_land(spark: SparkSession, options: Namespace) -> None:
     _consume(LandingJob(spark, options.folder), options)
 
 
-@commands.add(CONSUMER, DISORDER)
+@commands.add(CONSUMER, DISORDER, WINDOWS)
 def stream_arrival_metrics(spark: SparkSession, options: Namespace) -> None:
     """Append each minute's counts and top products to CSV as the minute closes."""
-    _consume(ArrivalMetricsJob(spark, options.folder, options.disorder), options)
+    _consume(ArrivalMetricsJob(spark, options.folder, options.disorder, options.minutes, options.top), options)
 
 
-@commands.add(CONSUMER)
+@commands.add(CONSUMER, DISORDER, WINDOWS, SILENCE)
+def stream_outage_watch(spark: SparkSession, options: Namespace) -> None:
+    """Write the arrival metrics, and notices when the topic falls silent and when it returns."""
+    settings = options.disorder, options.minutes, options.top, options.silence_minutes
+    _consume(OutageWatchJob(spark, options.folder, *settings), options)
+
+
+@commands.add(CONSUMER, WINDOWS)
 def stream_event_time_metrics(spark: SparkSession, options: Namespace) -> None:
     """Keep minute metrics by event time, revising minutes as late events come in."""
-    _consume(EventTimeMetricsJob(spark, options.folder), options)
+    _consume(EventTimeMetricsJob(spark, options.folder, options.minutes, options.top), options)
 
 
 @commands.add(CONSUMER, DISORDER)

@@ -111,13 +111,13 @@ def decode_events(messages: DataFrame) -> DataFrame:
 
 def browse_events(messages: DataFrame) -> DataFrame:
     """The events with a non-empty history, whatever their type."""
-    events = decode_events(_skip_unless_mentioned(messages, "browse_history"))
+    events = decode_events(skip_unless_mentioned(messages, "browse_history"))
     return with_costly_columns(events, history=F.col("history")).where(F.size("history") > 0)
 
 
 def product_actions(messages: DataFrame, *event_types: str) -> DataFrame:
     """The events of the given types (``VIEW``, ``CART_ADD``, ``PURCHASE``) that name a product."""
-    events = decode_events(_skip_unless_mentioned(messages, *event_types))
+    events = decode_events(skip_unless_mentioned(messages, *event_types))
     tested = {name: F.col(name) for name in ("event_type", "product_code")}
     return with_costly_columns(events, **tested).where(is_action(*event_types))
 
@@ -126,10 +126,10 @@ def is_action(*event_types: str) -> Column:
     return F.col("event_type").isin(*event_types) & (F.col("product_code") != "")
 
 
-def _skip_unless_mentioned(messages: DataFrame, *words: str) -> DataFrame:
+def skip_unless_mentioned(messages: DataFrame, *words: str) -> DataFrame:
     """Blank the payloads that cannot hold any of the words, which spares parsing most of the topic.
 
-    The rows stay, so that they still advance a stream's watermark.
+    The rows stay, so that they still advance a stream's clock.
     """
     payload = F.col("payload")
     return messages.withColumn("payload", F.when(json_values.may_mention(payload, *words), payload))

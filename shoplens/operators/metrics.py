@@ -36,10 +36,11 @@ def tally(events: DataFrame, clock: str = "event_ts", minutes: int = 1) -> DataF
 
 def merge_tallies(tallies: DataFrame, minutes: int = 1) -> DataFrame:
     """Add up tallies of the same window, or of shorter windows that fit into ``minutes``."""
-    return _add_up(tallies.withColumn("window_start", window_start("window_start", minutes)), TALLY_KEY)
+    return add_up(tallies.withColumn("window_start", window_start("window_start", minutes)), TALLY_KEY)
 
 
-def _add_up(tallies: DataFrame, key: list[str]) -> DataFrame:
+def add_up(tallies: DataFrame, key: list[str]) -> DataFrame:
+    """One tally per key."""
     return tallies.groupBy(*key).agg(
         F.sum("event_count").alias("event_count"), F.min("first_arrival").alias("first_arrival")
     )
@@ -76,10 +77,10 @@ def top_products(tallies: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     )
 
 
-def summarize(tallies: DataFrame, minutes: int = 1) -> DataFrame:
+def summarize(tallies: DataFrame, minutes: int = 1, top: int = TOP_PRODUCTS) -> DataFrame:
     """The metrics row of each window. This reads the tallies twice, so pass materialized ones."""
     entry = F.concat("product_code", F.lit("("), F.col("view_count").cast("string"), F.lit(")"))
-    leaders = top_products(tallies).groupBy("window_start").agg(
+    leaders = top_products(tallies, top).groupBy("window_start").agg(
         F.min_by("product_code", "rank").alias("top_product"),
         F.array_join(collect_in_order(entry, "rank"), "; ").alias("top_5_products"),
     )
@@ -116,7 +117,7 @@ def _with_end(windows: DataFrame, minutes: int) -> DataFrame:
 def report(tallies: DataFrame, minutes: int = 1) -> DataFrame:
     """Each window's label and total, its types by frequency and its top products, as one table."""
     window = Window.partitionBy("window_start")
-    types = _add_up(tallies, ["window_start", "event_type"]).select(
+    types = add_up(tallies, ["window_start", "event_type"]).select(
         "window_start",
         F.lit("type").alias("section"),
         F.row_number().over(window.orderBy(F.desc("event_count"), "first_arrival")).alias("rank"),

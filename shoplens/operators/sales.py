@@ -79,9 +79,9 @@ def weekly_best_sellers(lines: DataFrame, products: DataFrame, k: int = 5) -> Da
     )
 
 
-def hourly_purchases(purchases: DataFrame) -> DataFrame:
-    """``units`` per hour of event time, customer and product, which shrinks hot keys before any join."""
-    hours = purchases.groupBy(window_start("event_ts", HOUR).alias("hour_start"), "customer", "product_code")
+def hourly_purchases(purchases: DataFrame, clock: str = "event_ts") -> DataFrame:
+    """``units`` per hour, customer and product, which shrinks hot keys before any join."""
+    hours = purchases.groupBy(window_start(clock, HOUR).alias("hour_start"), "customer", "product_code")
     return hours.agg(F.count("*").alias("units"))
 
 

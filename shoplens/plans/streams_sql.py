@@ -119,3 +119,25 @@ SELECT strftime(event_ts, 'year=%Y/month=%m/day=%d/hour=%H') AS folder, count(*)
        count(DISTINCT record_id) AS record_ids, sum(len(history))::BIGINT AS browsed_products
 FROM records GROUP BY ALL
 """
+
+WATCHED_MINUTES = f"""
+WITH {ACTIVITY},
+busy AS (
+    SELECT date_trunc('minute', arrived_at::TIMESTAMP) AS window_start, count(*) AS messages,
+           count(*) FILTER (problem IS NULL) AS total_events
+    FROM decoded GROUP BY ALL
+),
+minutes AS (
+    SELECT unnest(generate_series(min(window_start), max(window_start) + INTERVAL 10 MINUTE, INTERVAL 1 MINUTE))
+           AS window_start
+    FROM busy
+),
+counted AS (
+    SELECT window_start, coalesce(messages, 0) AS messages, coalesce(total_events, 0) AS total_events,
+           date_diff('minute', max(busy.window_start) OVER (ORDER BY window_start), window_start) AS idle_minutes
+    FROM minutes LEFT JOIN busy USING (window_start)
+)
+SELECT *, CASE WHEN idle_minutes = 10 THEN 'down'
+               WHEN idle_minutes = 0 AND lag(idle_minutes) OVER (ORDER BY window_start) >= 10 THEN 'up' END AS notice
+FROM counted
+"""

@@ -8,6 +8,7 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from shoplens.sources import filesystem
 from shoplens.workspace import materialize, scratch_folder
 
 REPLAY_BYTES_PER_CORE = 128 * 2**20
+KAFKA_MESSAGES_PER_CORE = 500_000
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,7 @@ class KafkaTopic:
             "startingOffsets": "earliest" if self.from_start else "latest",
             # Lets several tasks share the partition that holds the busiest key.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "maxOffsetsPerTrigger": str(KAFKA_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism),
             **self.options,
         }
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
@@ -74,8 +77,10 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return self.spark.read.schema(schemas.MESSAGES).option("recursiveFileLookup", True).parquet(self.path)
 
-    def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(schemas.MESSAGES).option("recursiveFileLookup", True).parquet(self.path)
+    def stream(self, bounded: bool = True) -> DataFrame:
+        """Subscribe from the start. A backlog comes in ``bounded`` micro-batches, oldest files first."""
+        reader = self.spark.readStream.schema(schemas.MESSAGES).option("recursiveFileLookup", True)
+        return (reader.option("maxBytesPerTrigger", _batch_bytes(self.spark)) if bounded else reader).parquet(self.path)
 
     def publish(self, messages: DataFrame) -> int:
         """Append ``(msg_key, payload)`` rows and return their number. Equal keys share a partition."""
@@ -110,16 +115,21 @@ class TopicArchive:
         # A file stream refuses the path of a single file but accepts a pattern that matches it.
         return self._spread(self.spark.readStream.schema(schemas.MESSAGES).parquet(f"{parent}/{{{name}}}"))
 
-    def replay(self, pauses: Sequence[datetime] | None = None) -> Iterator[DataFrame]:
+    def replay(self, pauses: Sequence[datetime] = ()) -> Iterator[DataFrame]:
         """Yield a stream over and over, each time holding the next stretch of arrival time as well.
 
         Run a job to the stream's end on each yield: it sees the messages in arrival order and is
-        restarted at every pause. By default pauses are placed so that a micro-batch stays within
-        ``REPLAY_BYTES_PER_CORE``, and an archive smaller than that is streamed where it lies.
+        restarted at every pause. Besides the given pauses there are as many as keep a micro-batch within
+        ``REPLAY_BYTES_PER_CORE``. An archive that needs none is streamed where it lies.
         """
-        pauses = self._even_pauses() if pauses is None else pauses
+        return (stream for _, stream in self.stages(pauses))
+
+    def stages(self, asked: Sequence[datetime]) -> Iterator[tuple[int, DataFrame]]:
+        """The streams of ``replay``, each with the number of the pauses asked for that lie behind it."""
+        marked = sorted([(pause.astimezone(UTC), 1) for pause in asked] + [(pause, 0) for pause in self._even_pauses()])
+        pauses, passed = [pause for pause, _ in marked], accumulate((counts for _, counts in marked), initial=0)
         if not pauses:
-            yield self.stream()
+            yield 0, self.stream()
             return
         folder = scratch_folder(self.spark, "replay")
         moments = F.array(*map(F.lit, pauses))
@@ -127,11 +137,11 @@ class TopicArchive:
         self._scan().withColumn("stretch", stretch).write.partitionBy("stretch").parquet(f"{folder}/waiting")
         topic = FolderTopic(self.spark, f"{folder}/delivered")
         filesystem.make_folder(self.spark, topic.path)
-        for number in range(len(pauses) + 1):
+        for number, stage in enumerate(passed):
             waiting = f"{folder}/waiting/stretch={number}"
             if filesystem.exists(self.spark, waiting):
                 filesystem.rename(self.spark, waiting, f"{topic.path}/{number}")
-            yield self._spread(topic.stream())
+            yield stage, self._spread(topic.stream(bounded=False))
 
     def arrival_quantiles(self, parts: int) -> list[datetime]:
         """Moments that cut the archive into about equally many messages; none if it is empty."""
@@ -140,8 +150,7 @@ class TopicArchive:
         return [datetime.fromtimestamp(cut, UTC) for cut in cuts]
 
     def _even_pauses(self) -> list[datetime]:
-        batch_bytes = REPLAY_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        parts = math.ceil(filesystem.size_in_bytes(self.spark, self.path) / batch_bytes)
+        parts = math.ceil(filesystem.size_in_bytes(self.spark, self.path) / _batch_bytes(self.spark))
         return self.arrival_quantiles(parts) if parts > 1 else []
 
     def _scan(self) -> DataFrame:
@@ -153,3 +162,7 @@ class TopicArchive:
         if 2 * self._scan().rdd.getNumPartitions() > cores:
             return messages
         return messages.repartition(cores, "partition_id", "msg_offset")
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return REPLAY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

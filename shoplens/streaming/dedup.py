@@ -1,12 +1,13 @@
 """Dropping redelivered events from the live topic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.timestamps import HOUR, plus_minutes, window_start
 from shoplens.operators.events import ARRIVAL_ORDER, decode_events, identity
 from shoplens.sources.commits import CommitLog
-from shoplens.streaming.job import IN_ORDER, StreamJob, batch_time, by_arrival
+from shoplens.streaming.clock import IN_ORDER, ClockedJob
+from shoplens.streaming.job import batch_time
 
 EVENTS_SCHEMA = "partition_id bigint, msg_offset bigint, arrived_at timestamp, event_id string, event_type string"
 
@@ -38,23 +39,47 @@ def drop_redeliveries(events: DataFrame, *keep: str, memory_minutes: int = HOUR)
     return pairs.where(forgotten & (F.col("first.batch_time") == batch_time())).select("first.*").drop("batch_time")
 
 
-class DedupJob(StreamJob):
-    """Appends every event that is not a redelivery to a table, with its raw payload or only its position."""
+class FirstDeliveriesJob(ClockedJob):
+    """A job on the events that are not redeliveries. A message is late once its hour of arrival has closed.
+
+    Spark forgets an hour's ids by its watermark and silently drops what comes for them afterwards. So every
+    message's position also bypasses the state, and the job's clock, which is never behind the watermark,
+    decides which are late.
+    """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, disorder: str = IN_ORDER, with_payload: bool = False):
-        super().__init__(spark, folder)
-        self.disorder = disorder
-        schema = f"{EVENTS_SCHEMA}, msg_key string, payload binary" if with_payload else EVENTS_SCHEMA
-        self.events = CommitLog(spark, f"{folder}/events", schema)
+    def __init__(self, spark: SparkSession, folder: str, disorder: str, details: Column):
+        super().__init__(spark, folder, HOUR, disorder)
+        self.details = details
+
+    def write_events(self, events: DataFrame, number: int) -> None:
+        """Store a micro-batch's first deliveries: their arrival columns and the fields of their ``details``."""
+        raise NotImplementedError
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        keep = [name for name in self.events.columns if name not in ARRIVAL_ORDER]
-        return drop_redeliveries(decode_events(by_arrival(stream, self.disorder)), *keep)
+        events = decode_events(stream.withWatermark("arrived_at", self.disorder)).withColumn("details", self.details)
+        passing = drop_redeliveries(events, "details").where(F.col("details").isNotNull())
+        return passing.unionByName(stream.select(*ARRIVAL_ORDER), allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        self.events.write(batch, number)
+        is_position = F.col("details").isNull()
+        step = self.clock.advance(batch.where(is_position), number)
+        self.set_late_aside(batch.where(is_position), step)
+        self.write_events(batch.where(~is_position & ~step.is_late()).select(*ARRIVAL_ORDER, "details.*"), number)
+
+
+class DedupJob(FirstDeliveriesJob):
+    """Appends every event that is not a redelivery to a table, with its raw payload or only its position."""
+
+    def __init__(self, spark: SparkSession, folder: str, disorder: str = IN_ORDER, with_payload: bool = False):
+        schema = f"{EVENTS_SCHEMA}, msg_key string, payload binary" if with_payload else EVENTS_SCHEMA
+        self.events = CommitLog(spark, f"{folder}/events", schema)
+        details = F.struct(*[name for name in self.events.columns if name not in ARRIVAL_ORDER])
+        super().__init__(spark, folder, disorder, details)
+
+    def write_events(self, events: DataFrame, number: int) -> None:
+        self.events.write(events, number)
 
     def result(self) -> DataFrame:
         return self.events.read_all()

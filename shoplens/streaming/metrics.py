@@ -1,82 +1,82 @@
 """Minute metrics from the live topic, by the arrival clock or by event time."""
 
-import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.timestamps import window_start
 from shoplens.operators import metrics
 from shoplens.operators.events import ARRIVAL_ORDER, ARRIVAL_TYPE, arrival, decode_events, decode_messages
 from shoplens.sources.commits import CommitLog, KeyedTable
 from shoplens.sources.files import CSV_OPTIONS
-from shoplens.streaming.job import IN_ORDER, StreamJob, by_arrival
-from shoplens.workspace import materialize
-
-log = logging.getLogger(__name__)
+from shoplens.streaming.clock import IN_ORDER, TumblingJob
+from shoplens.streaming.job import StreamJob
+from shoplens.workspace import materialize, side_by_side
 
 METRICS_CSV_OPTIONS = {**CSV_OPTIONS, "timestampFormat": "yyyy-MM-dd HH:mm:ss", "multiLine": "true", "lineSep": "\n"}
 TALLIES_SCHEMA = f"""
-    day int, window_start timestamp, event_type string, viewed_code string, event_count bigint,
-    first_arrival {ARRIVAL_TYPE}
+    window_start timestamp, event_type string, viewed_code string, event_count bigint, first_arrival {ARRIVAL_TYPE}
 """
-MAX_PRUNING_DAYS = 500
 
 
-class ArrivalMetricsJob(StreamJob):
-    """Appends each minute of arrival to headed CSV as it closes, idle minutes as zeros.
+class ArrivalMetricsJob(TumblingJob):
+    """Appends each window of arrival to headed CSV as it closes, idle ones as zeros, with its ``top`` products.
 
-    Spark's state holds the tallies of the open minute only. At shutdown that minute is written
-    apart, to ``partial``; after a restart it goes on counting and closes as usual.
+    At shutdown an open window that has events is written apart, to ``partial``; after a restart it goes on
+    counting and closes as usual. ``skipped`` counts each closed window's undecodable messages.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, disorder: str = IN_ORDER):
-        super().__init__(spark, folder)
-        self.disorder = disorder
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        disorder: str = IN_ORDER,
+        minutes: int = 1,
+        top: int = metrics.TOP_PRODUCTS,
+    ):
+        super().__init__(spark, folder, minutes, disorder, f"problem string, {TALLIES_SCHEMA}")
+        self.minutes, self.top = minutes, top
         self.closed = CommitLog(spark, f"{folder}/closed", metrics.METRICS_SCHEMA, "csv", METRICS_CSV_OPTIONS)
         self.partial = CommitLog(spark, f"{folder}/partial", metrics.METRICS_SCHEMA, "csv", METRICS_CSV_OPTIONS)
         self.skipped = CommitLog(spark, f"{folder}/skipped", "window_start timestamp, problem string, messages bigint")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        messages = decode_messages(by_arrival(stream, self.disorder)).withColumn("viewed_code", metrics.viewed_code())
-        # Undecodable messages are tallied too: they move the clock, and they are reported.
-        groups = messages.groupBy(F.window("arrived_at", "1 minute"), "problem", "event_type", "viewed_code")
-        return groups.agg(F.count("*").alias("count"), F.min(arrival()).alias("min"))
+        start = window_start("arrived_at", self.minutes).alias("window_start")
+        return decode_messages(stream).select(*ARRIVAL_ORDER, start, "problem", "event_type", metrics.viewed_code())
 
-    def write_batch(self, batch: DataFrame, number: int) -> None:
-        if not batch.isEmpty():
-            self.skipped.write(_undecodable(batch), number)
-            self.closed.write(_minutes(batch, self.closed.read_latest(before=number)), number)
+    def add_up(self, tallies: DataFrame, messages: DataFrame) -> DataFrame:
+        ones = messages.withColumns({"event_count": F.lit(1), "first_arrival": arrival()}).select(*tallies.columns)
+        return metrics.add_up(tallies.unionByName(ones), ["problem", *metrics.TALLY_KEY])
 
-    def finish(self) -> None:
-        still_open = self.open_windows()
-        if still_open is not None:
-            self.partial.write(_minutes(still_open, self.closed.read_latest()))
+    def close(self, tallies: DataFrame, first: datetime, last: datetime, number: int) -> None:
+        undecodable = tallies.where(F.col("problem").isNotNull()).withColumnRenamed("event_count", "messages")
+        rows = self._gapless(self._summaries(tallies), first, last).sortWithinPartitions("window_start")
+        side_by_side(
+            self.spark, lambda: self.skipped.write(undecodable, number), lambda: self.closed.write(rows, number)
+        )
+
+    def flush(self, tallies: DataFrame, number: int) -> None:
+        self.partial.write(self._summaries(tallies), number)
 
     def flushed(self) -> DataFrame:
-        """The minutes written at the last shutdown that have not closed since."""
-        return self.partial.read_latest().join(self.closed.read_all(), "window_start", "left_anti").fillna("")
+        """The windows written at the last shutdown that have not closed since."""
+        return self.partial.read_latest().where(F.col("window_start") >= F.lit(self.clock.last().now_closed)).fillna("")
 
     def result(self) -> DataFrame:
-        return self.closed.read_all().fillna("").unionByName(self.flushed())
-
-
-def _undecodable(groups: DataFrame) -> DataFrame:
-    problems = groups.where(F.col("problem").isNotNull())
-    return problems.select(F.col("window.start").alias("window_start"), "problem", F.col("count").alias("messages"))
+        """The closed windows and those open at the last shutdown, the latter with zeros if they had no events."""
+        closed, shutdown = self.closed.read_all().fillna(""), self.clock.step(self.partial.latest())
+        if shutdown.last_arrival is None:
+            return closed
+        first = max(shutdown.first_arrival, self.clock.last().now_closed)
+        return closed.unionByName(self._gapless(self.flushed(), first, shutdown.last_arrival))
 
+    def _summaries(self, tallies: DataFrame) -> DataFrame:
+        return metrics.summarize(tallies.where(F.col("problem").isNull()), self.minutes, self.top)
 
-def _minutes(groups: DataFrame, written: DataFrame) -> DataFrame:
-    """The metrics of the groups' minutes, and of the idle ones since the last that was written."""
-    skipped = _undecodable(groups).agg(F.sum("messages")).first()[0]
-    if skipped:
-        log.warning("skipped %d undecodable messages", skipped)
-    tallies = groups.withColumnsRenamed({"count": "event_count", "min": "first_arrival"})
-    tallies = tallies.withColumn("window_start", F.col("window.start"))
-    bounds = tallies.select("window_start").unionByName(written.select("window_end"), allowMissingColumns=True)
-    first = F.coalesce(F.max("window_end"), F.min("window_start"))
-    span = bounds.agg(first.alias("first"), F.max("window_start").alias("last"))
-    minutes = metrics.summarize(tallies.where(F.col("problem").isNull()))
-    return metrics.fill_idle_windows(minutes, span).sortWithinPartitions("window_start")
+    def _gapless(self, windows: DataFrame, first: datetime, last: datetime) -> DataFrame:
+        span = self.spark.sql("SELECT :first AS first, :last AS last", {"first": first, "last": last})
+        return metrics.fill_idle_windows(windows, span, self.minutes)
 
 
 class EventTimeMetricsJob(StreamJob):
@@ -86,24 +86,22 @@ class EventTimeMetricsJob(StreamJob):
     reads and rewrites only the minutes that it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, minutes: int = 1, top: int = metrics.TOP_PRODUCTS):
         super().__init__(spark, folder)
-        self.tallies = KeyedTable(spark, f"{folder}/tallies", TALLIES_SCHEMA, ["day", *metrics.TALLY_KEY])
-        self.minutes = KeyedTable(spark, f"{folder}/minutes", metrics.METRICS_SCHEMA, ["window_start"])
+        self.minutes, self.top = minutes, top
+        # Leading with the day keeps a batch's reads to the buckets of the few days that it touches.
+        self.tallies = KeyedTable(spark, f"{folder}/tallies", f"day int, {TALLIES_SCHEMA}", ["day", *metrics.TALLY_KEY])
+        self.windows = KeyedTable(spark, f"{folder}/minutes", metrics.METRICS_SCHEMA, ["window_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return decode_events(stream).select("event_ts", "event_type", "product_code", *ARRIVAL_ORDER)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        new, day = materialize(metrics.tally(batch)), F.unix_date(F.to_date("window_start"))
-        earlier = self.tallies.read(before=number, matching=new.select("window_start"))
-        touched_days = [value for (value,) in new.select(day).distinct().take(MAX_PRUNING_DAYS + 1)]
-        if len(touched_days) <= MAX_PRUNING_DAYS:
-            # Says nothing new, but unlike the join it reaches the scan and skips other days' data.
-            earlier = earlier.where(F.col("day").isin(touched_days))
-        revised = materialize(metrics.merge_tallies(new.unionByName(earlier.drop("day"))))
+        new, day = materialize(metrics.tally(batch, minutes=self.minutes)), F.unix_date(F.to_date("window_start"))
+        earlier = self.tallies.read(before=number, matching=new.select(day.alias("day"), "window_start"))
+        revised = materialize(metrics.add_up(new.unionByName(earlier.drop("day")), metrics.TALLY_KEY))
         self.tallies.upsert(revised.join(new, metrics.TALLY_KEY, "left_semi").withColumn("day", day), number)
-        self.minutes.upsert(metrics.summarize(revised), number)
+        self.windows.upsert(metrics.summarize(revised, self.minutes, self.top), number)
 
     def result(self) -> DataFrame:
-        return self.minutes.read()
+        return self.windows.read()

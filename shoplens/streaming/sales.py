@@ -1,16 +1,26 @@
 """Live sales figures and alerts, straight from purchase events."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.timestamps import HOUR, plus_minutes
+from shoplens.functions.timestamps import HOUR
 from shoplens.operators import sales
-from shoplens.operators.events import ARRIVAL_ORDER, PURCHASE, decode_events, is_action, product_actions
+from shoplens.operators.events import (
+    ARRIVAL_ORDER,
+    PURCHASE,
+    decode_messages,
+    is_action,
+    product_actions,
+    skip_unless_mentioned,
+)
 from shoplens.operators.ranking import with_position
 from shoplens.sources.commits import CommitLog, KeyedTable
 from shoplens.sources.tables import Shop
-from shoplens.streaming.dedup import drop_redeliveries
-from shoplens.streaming.job import IN_ORDER, StreamJob, by_arrival
+from shoplens.streaming.clock import IN_ORDER, TumblingJob
+from shoplens.streaming.dedup import FirstDeliveriesJob
+from shoplens.streaming.job import StreamJob
 from shoplens.workspace import materialize
 
 SALES_KEY = ["hour_start", "region", "category"]
@@ -20,26 +30,19 @@ def _by_category(hourly: DataFrame, shop: Shop) -> DataFrame:
     return sales.by_category(sales.by_region(hourly, shop["customers"]), shop["products"])
 
 
-class HourlySalesJob(StreamJob):
-    """Keeps units and revenue per hour of event time, region and category. No purchase is too late."""
-
-    output_mode = "update"
+class HourlySalesJob(FirstDeliveriesJob):
+    """Keeps units and revenue per hour of event time, region and category. No event time is too old."""
 
     def __init__(self, shop: Shop, folder: str, disorder: str = IN_ORDER):
-        super().__init__(shop.spark, folder)
+        # Any event can make a later purchase a redelivery, but only purchases need their details kept.
+        purchase = F.when(is_action(PURCHASE), F.struct("event_ts", "customer", "product_code"))
+        super().__init__(shop.spark, folder, disorder, purchase)
         self.shop = shop
-        self.disorder = disorder
         schema = f"hour_start timestamp, region string, category string, units bigint, revenue {sales.MONEY}"
         self.dashboard = KeyedTable(shop.spark, f"{folder}/dashboard", schema, SALES_KEY)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        # Any event can make a later purchase a redelivery, but only purchases need their details kept.
-        purchase = F.when(is_action(PURCHASE), F.struct("event_ts", "customer", "product_code"))
-        events = decode_events(by_arrival(stream, self.disorder)).withColumn("purchase", purchase)
-        return drop_redeliveries(events, "purchase").where(F.col("purchase").isNotNull()).select("purchase.*")
-
-    def write_batch(self, batch: DataFrame, number: int) -> None:
-        new = materialize(_by_category(sales.hourly_purchases(batch), self.shop))
+    def write_events(self, events: DataFrame, number: int) -> None:
+        new = materialize(_by_category(sales.hourly_purchases(events), self.shop))
         earlier = self.dashboard.read(before=number, matching=new.select(*SALES_KEY))
         sums = F.sum("units").alias("units"), F.sum("revenue").cast(sales.MONEY).alias("revenue")
         self.dashboard.upsert(new.unionByName(earlier).groupBy(*SALES_KEY).agg(*sums), number)
@@ -48,47 +51,46 @@ class HourlySalesJob(StreamJob):
         return self.dashboard.read()
 
 
-class DemandAlertsJob(StreamJob):
+class DemandAlertsJob(TumblingJob):
     """Alerts when an hour of arrival closes as the third rise in a row for a category in a region.
 
     The hour still open at shutdown is judged as it stands and kept apart, in ``final``.
     """
 
     def __init__(self, shop: Shop, folder: str, disorder: str = IN_ORDER, rising_hours: int = 3):
-        super().__init__(shop.spark, folder)
+        counts = "region string, category string, {} timestamp, units bigint"
+        super().__init__(shop.spark, folder, HOUR, disorder, counts.format("window_start"))
         self.shop = shop
-        self.disorder = disorder
         self.rising_hours = rising_hours
-        counts = "region string, category string, hour_start timestamp, units bigint"
-        self.recent = CommitLog(shop.spark, f"{folder}/recent", counts)
-        self.alerts = CommitLog(shop.spark, f"{folder}/alerts", f"{counts}, base_units bigint")
+        self.recent = CommitLog(shop.spark, f"{folder}/recent", counts.format("hour_start"))
+        self.alerts = CommitLog(shop.spark, f"{folder}/alerts", f"{self.recent.schema}, base_units bigint")
         self.final = CommitLog(shop.spark, f"{folder}/final", self.alerts.schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        purchases = product_actions(by_arrival(stream, self.disorder), PURCHASE)
-        return purchases.groupBy(F.window("arrived_at", "1 hour"), "customer", "product_code").count()
+        purchase = F.when(is_action(PURCHASE), F.struct("customer", "product_code")).alias("purchase")
+        return decode_messages(skip_unless_mentioned(stream, PURCHASE)).select(*ARRIVAL_ORDER, purchase)
 
-    def write_batch(self, batch: DataFrame, number: int) -> None:
-        if batch.isEmpty():
-            return
-        counts, alerts = self._judge(batch, self.recent.read_latest(before=number))
+    def add_up(self, tallies: DataFrame, messages: DataFrame) -> DataFrame:
+        purchases = messages.where(F.col("purchase").isNotNull()).select("arrived_at", "purchase.*")
+        new = _by_category(sales.hourly_purchases(purchases, "arrived_at"), self.shop).drop("revenue")
+        both = tallies.unionByName(new.withColumnRenamed("hour_start", "window_start"))
+        return both.groupBy("region", "category", "window_start").agg(F.sum("units").alias("units"))
+
+    def close(self, tallies: DataFrame, first: datetime, last: datetime, number: int) -> None:
+        counts, alerts = self._judge(tallies, self.recent.read_latest(before=number))
         self.alerts.write(alerts, number)
-        horizon = counts.agg(F.unix_micros(plus_minutes(F.max("hour_start"), -self.rising_hours * HOUR))).first()[0]
-        self.recent.write(counts.where(F.unix_micros("hour_start") > horizon), number)
+        self.recent.write(counts.where(F.col("hour_start") > last - timedelta(hours=self.rising_hours)), number)
 
-    def finish(self) -> None:
-        still_open = self.open_windows()
-        if still_open is not None:
-            self.final.write(self._judge(still_open, self.recent.read_latest())[1])
+    def flush(self, tallies: DataFrame, number: int) -> None:
+        self.final.write(self._judge(tallies, self.recent.read_latest(before=number + 1))[1], number)
 
     def result(self) -> DataFrame:
         alerts = self.alerts.read_all()
         return alerts.unionByName(self.final.read_latest().join(alerts, SALES_KEY, "left_anti"))
 
-    def _judge(self, groups: DataFrame, recent: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _judge(self, tallies: DataFrame, recent: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The counts of the recent and the new hours together, and the alerts of the new hours."""
-        hourly = groups.withColumn("hour_start", F.col("window.start")).withColumnRenamed("count", "units")
-        new = materialize(_by_category(hourly, self.shop).drop("revenue"))
+        new = tallies.withColumnRenamed("window_start", "hour_start")
         counts = recent.unionByName(new)
         rises = sales.sustained_rises(counts, self.rising_hours)
         return counts, rises.join(new.select("hour_start").distinct(), "hour_start")

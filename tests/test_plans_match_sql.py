@@ -85,6 +85,7 @@ QUERIES = {
     streams.stream_resume: streams_sql.CONSUMER_PROGRESS,
     streams.stream_arrival_metrics: streams_sql.ARRIVAL_METRICS,
     streams.stream_partial_flush: streams_sql.OPEN_MINUTE_METRICS,
+    streams.stream_outage_watch: streams_sql.WATCHED_MINUTES,
     streams.stream_event_time_metrics: streams_sql.EVENT_TIME_METRICS,
     streams.stream_event_dedup: streams_sql.PASSING_EVENTS,
     streams.stream_sales_hourly: streams_sql.HOURLY_SALES,
@@ -99,5 +100,5 @@ QUERIES = {
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_query_matches_sql(spark, data_dir, query):
-    result = query(spark, data_dir)
+    result = query(spark, data_dir).drop("processed_at")
     assert_matches_sql(result, QUERIES[query], data_dir)

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators import joins
+from shoplens.operators import joins, users
 from shoplens.operators.catalog import describe_products
 from shoplens.operators.joins import HotKeys
 from shoplens.plans import activity, events, recommendations, recommendations_sql, sales, tables, vectors
@@ -34,7 +34,9 @@ def plan_of(frame, capsys, mode="simple") -> str:
     ],
     ids=lambda query: query.__name__,
 )
-def test_each_payload_is_parsed_once_and_in_the_jvm(spark, data_dir, capsys, query):
+def test_each_payload_is_parsed_once_and_in_the_jvm(spark, data_dir, capsys, monkeypatch, query):
+    # A checkpoint would hide the decoding from the plan.
+    monkeypatch.setattr(users, "materialize", lambda rows: rows)
     plan = plan_of(query(spark, data_dir), capsys)
     assert plan.count("parseJson") == 1
     assert not re.search("Python|Arrow|NestedLoop|Cartesian|SinglePartition", plan)
@@ -69,7 +71,7 @@ def test_a_hot_product_is_split_in_a_shuffled_lookup(spark, data_dir, capsys):
 
 def test_batches_of_a_stateful_stream_run_adaptively(spark, small_data_dir, folder, capsys):
     job = DedupJob(spark, folder)
-    job.write_batch = lambda batch, number: batch.groupBy("event_type").count().explain()
+    job.write_events = lambda batch, number: batch.groupBy("event_type").count().explain()
     job.run(Shop(spark, small_data_dir).topic().replay())
     assert "AdaptiveSparkPlan" in capsys.readouterr().out
 
@@ -101,4 +103,4 @@ def test_salting_spreads_a_hot_key_and_keeps_the_rows(spark, monkeypatch, how):
 def test_salted_and_shuffled_plans_give_the_same_rows(spark, small_data_dir, monkeypatch, query, sql):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 4)
     with settings(spark, NO_BROADCASTS):
-        assert_matches_sql(query(spark, small_data_dir), sql, small_data_dir)
+        assert_matches_sql(query(spark, small_data_dir).drop("processed_at"), sql, small_data_dir)

@@ -60,3 +60,11 @@ def test_a_large_archive_is_replayed_in_several_batches(spark, data_dir, folder,
     job = DedupJob(spark, folder).run(Shop(spark, data_dir).topic().replay())
     assert job.events.latest() >= 3
     assert_matches_sql(job.result(), streams_sql.PASSING_EVENTS, data_dir)
+
+
+def test_given_pauses_come_on_top_of_those_that_bound_a_batch(spark, data_dir, pauses, monkeypatch):
+    monkeypatch.setattr(topic, "REPLAY_BYTES_PER_CORE", 150_000 // spark.sparkContext.defaultParallelism)
+    archive = Shop(spark, data_dir).topic()
+    stages = [stage for stage, _ in archive.stages(pauses)]
+    assert stages == sorted(stages) and set(stages) == {0, 1, 2}
+    assert len(stages) == len(list(archive.replay())) + 2 > 3

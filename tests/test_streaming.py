@@ -1,9 +1,10 @@
 """What the streaming jobs have written after each delivery of a few made-up messages."""
 
 import json
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
-from threading import Event
+from threading import Event, Timer
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,10 +20,23 @@ from shoplens.streaming.consumers import Consumer, LandingJob
 from shoplens.streaming.dedup import DedupJob
 from shoplens.streaming.enrichment import EnrichmentJob
 from shoplens.streaming.metrics import ArrivalMetricsJob, EventTimeMetricsJob
+from shoplens.streaming.outages import OutageWatchJob
 from shoplens.streaming.recommendations import CartJob, Releases, SimilarItemsJob
 from shoplens.streaming.sales import DemandAlertsJob, HourlySalesJob, StockAlertsJob
 from shoplens.streaming.votes import VoteTallyJob
-from tests.support import NOON, action, at, browsing, failing_after_writing, message, rows_of, table, vector_rows
+from tests.support import (
+    NOON,
+    action,
+    at,
+    browsing,
+    fail,
+    failing_after_writing,
+    message,
+    rows_of,
+    settings,
+    table,
+    vector_rows,
+)
 
 
 class Feed:
@@ -48,21 +62,59 @@ def feed(spark, folder):
     return Feed(spark, f"{folder}/topic")
 
 
+def csv_lines(log) -> list[str]:
+    """The data lines in a log's files, without their date."""
+    lines = [line for path in Path(log.path).rglob("*.csv") for line in path.read_text().splitlines()[1:]]
+    return sorted(line.replace("2026-03-02 ", "") for line in lines)
+
+
 def test_minutes_are_appended_as_they_close_and_the_open_one_is_kept_apart(spark, folder, feed):
     job = ArrivalMetricsJob(spark, folder)
-    feed(job, (action(VIEW, ' a,"b"\r\n'), at(0, 5)), ("junk", at(0, 6)), (action(VIEW, "B"), at(2)))
-    assert rows_of(job.result(), "window_start", "total_events", "top_product") == [(at(0), 1, ' a,"b"\r\n')]
+    feed(job, (action(VIEW, "A"), at(0, 5)), ("junk", at(0, 6)), (action(VIEW, "B"), at(5)))
+    idle = [f'12:0{minute}:00,12:0{minute + 1}:00,0,0,0,0,"",""' for minute in range(1, 5)]
+    assert csv_lines(job.closed) == ["12:00:00,12:01:00,1,1,0,0,A,A(1)", *idle]
     assert rows_of(job.skipped.read_all()) == [(at(0), "bad_json", 1)]
     job.finish()
-    assert rows_of(job.flushed(), "window_start", "total_events") == [(at(1), 0), (at(2), 1)]
+    assert csv_lines(job.partial) == ["12:05:00,12:06:00,1,1,0,0,B,B(1)"]
 
-    feed(job, (action(VIEW, "A"), at(2, 59.999999)), (None, at(3)))
+    job = ArrivalMetricsJob(spark, folder)
+    feed(job, (action(VIEW, "A"), at(5, 59.999999)), (action(VIEW, ' a,"b"\r\n'), at(6)), (None, at(7)))
     job.finish()
-    leaders = rows_of(job.result(), "window_start", "top_5_products")
-    assert leaders[1:] == [(at(1), ""), (at(2), "B(1); A(1)"), (at(3), "")]
-    lines = [line for path in Path(job.closed.path).rglob("*.csv") for line in path.read_text().splitlines()]
-    assert ",".join(job.closed.columns) in lines
-    assert "2026-03-02 12:02:00,2026-03-02 12:03:00,2,2,0,0,B,B(1); A(1)" in lines
+    assert "12:05:00,12:06:00,2,2,0,0,B,B(1); A(1)" in csv_lines(job.closed)
+    assert job.partial.read_latest().count() == 0
+    leaders = rows_of(job.result(), "window_start", "top_product")
+    assert leaders[5:] == [(at(5), "B"), (at(6), ' a,"b"\r\n'), (at(7), "")]
+    assert all(path.read_text().startswith("window_start,window_end,") for path in Path(job.closed.path).rglob("*.csv"))
+
+
+def test_a_live_job_closes_idle_windows_by_the_wall_clock(spark, folder, feed):
+    job, stop = ArrivalMetricsJob(spark, folder, minutes=60, top=1), Event()
+    earlier = datetime.now() - timedelta(hours=3)
+    feed(job, *[(action(VIEW, code), earlier) for code in "ABB"])
+    close_windows = job.idle
+    job.idle = lambda now: (close_windows(now), stop.set())
+    giving_up = Timer(60, stop.set)
+    giving_up.start()
+    with settings(spark, {"spark.sql.streaming.noDataProgressEventInterval": "500"}):
+        job.run_until(stop, feed.topic.stream(), "1 second")
+    giving_up.cancel()
+    closed = rows_of(job.closed.read_all().fillna(""), "window_start", "total_events", "top_5_products")
+    assert [row[1:] for row in closed[:3]] == [(3, "B(2)"), (0, ""), (0, "")]
+
+
+def test_notices_alternate_and_a_tick_that_failed_is_finished_first(spark, folder, feed, monkeypatch):
+    def new_job():
+        return OutageWatchJob(spark, folder, silence_minutes=2)
+
+    feed(job := new_job(), ({}, at(0)), ("junk", at(2)))
+    monkeypatch.setattr(job.open, "write", fail)
+    with pytest.raises(OSError, match="made-up"):
+        job.idle(at(6).replace(tzinfo=UTC))
+    feed(job := new_job(), ({}, at(5)), ({}, at(6)), ({}, at(7)))
+    watched = [(1, 1, 0, None), (0, 0, 1, None), (1, 0, 0, None), (0, 0, 1, None), (0, 0, 2, "down"), (0, 0, 3, None)]
+    assert rows_of(job.result()) == [(at(minute), *row) for minute, row in enumerate([*watched, (1, 1, 0, "up")])]
+    assert rows_of(job.late.read_all()) == [(0, 2, at(5))]
+    assert len(csv_lines(job.closed)) == 7
 
 
 def test_a_running_job_flushes_when_it_is_told_to_stop(spark, folder, feed):
@@ -83,6 +135,33 @@ def test_lagging_partitions_count_within_the_allowed_disorder_and_are_reported_b
     assert "broke arrival order" in caplog.text
     job.finish()
     assert rows_of(job.result(), "window_start", "total_events") == [(at(n), 1 - n % 2) for n in range(5)]
+    assert rows_of(job.late.read_all()) == [(0, 3, at(0))]
+
+
+@pytest.mark.parametrize(
+    ("new_job", "handled"),
+    [
+        (lambda shop, folder: DedupJob(shop.spark, folder), lambda job: job.result().groupBy().count()),
+        (lambda shop, folder: ArrivalMetricsJob(shop.spark, folder), lambda job: job.result().select("purchase")),
+        (HourlySalesJob, lambda job: job.result().select("units")),
+        (
+            lambda shop, folder: DemandAlertsJob(shop, folder, rising_hours=9),
+            lambda job: job.recent.read_latest().union(job.open.read_latest()).select("units"),
+        ),
+    ],
+    ids=["dedup", "arrival metrics", "hourly sales", "demand alerts"],
+)
+def test_after_a_future_stamp_each_message_is_handled_or_listed_as_late(tiny_shop, folder, feed, new_job, handled):
+    def purchases(*minutes):
+        return [(action(PURCHASE, "A", event_id=f"e{minute}"), at(minute)) for minute in minutes]
+
+    feed(new_job(tiny_shop, folder), *purchases(0, 300))
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        feed(failing_after_writing(new_job(tiny_shop, folder)), *purchases(1, 2))
+    feed(job := new_job(tiny_shop, folder), *purchases(3, 301))
+    job.finish()
+    assert sum(count for (count,) in rows_of(handled(job))) == 3
+    assert rows_of(job.late.read_all()) == [(0, 2, at(1)), (0, 3, at(2)), (0, 4, at(3))]
 
 
 def test_a_late_event_revises_its_minute(spark, folder, feed):
@@ -168,34 +247,40 @@ def lake_records(lake: Lake) -> list[dict]:
 def test_lake_records_keep_every_field_and_replace_earlier_ones(tiny_shop, folder, feed):
     job = EnrichmentJob(tiny_shop, f"{folder}/job", f"{folder}/lake", k=1)
     event = browsing("A", event_id="e", customer_number="1", extra={"list": [1.0, None], "text": "a\nb"}, hour="?")
-    clashing = browsing("B", user_embedding_id="theirs", _source=5, kept=True)
+    clashing = browsing("B", user_embedding_id="theirs", _source={"object_key": "app"}, _source_=5, kept=True)
     feed(job, (browsing("B", event_id="e"), at(0)), ("junk", at(0)), (clashing, at(0)))
     feed(job, (json.dumps(event, indent=2) + "\r\n", at(1)), (event, at(60)))
     assert rows_of(job.result(), "msg_offset") == [(2,), (3,), (4,)]
+    assert tiny_shop.spark.read.text(job.lake.path).count() == 3
     assert rows_of(job.rejects.read_all()) == [(0, 1, "bad_json", None)]
 
     job.rewind()
     job.run([feed.topic.stream()])
-    first, second, _ = sorted(lake_records(job.lake), key=lambda record: record["_source"]["msg_offset"])
+    first, second, _ = sorted(lake_records(job.lake), key=lambda record: [*record.values()][-1]["msg_offset"])
     assert first["kept"] is True and first["user_embedding_id"] in (1, 2, 3)
+    assert (first["_source"], first["_source_"]) == ({"object_key": "app"}, 5)
     assert {name: second[name] for name in event} == event
+    assert second["_source"]["object_key"] == "year=2026/month=03/day=02/hour=12/e.json"
     assert second["similar_items"]["selected_product"]["product_vendor"] is None
     assert rows_of(job.lake.read(["year=2026/month=03/day=02/hour=13"]), "msg_offset") == [(4,)]
 
 
-def test_a_compaction_that_dies_halfway_loses_nothing(tiny_shop, folder, feed, monkeypatch):
-    job = EnrichmentJob(tiny_shop, f"{folder}/job", f"{folder}/lake", k=1)
-    for minute in range(2):
-        feed(job, (browsing("A", event_id="e"), at(minute)))
+def test_a_rewrite_that_dies_halfway_loses_and_doubles_nothing(tiny_shop, folder, feed, monkeypatch):
+    def new_job():
+        return EnrichmentJob(tiny_shop, f"{folder}/job", f"{folder}/lake", k=1)
 
-    def swap_halfway(records):
+    def swap_halfway(paths):
         Path(folder, "lake/year=2026").rename(Path(folder, "out-of-reach"))
-        raise OSError("made-up failure")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
-        patch.setattr(job.lake, "_writer", swap_halfway)
-        job.lake.compact()
-    assert rows_of(job.lake.read(), "msg_offset") == [(1,)]
+        fail()
+
+    feed(job := new_job(), (browsing("A", event_id="e"), at(0)), (browsing("A", event_id="other"), at(0)))
+    monkeypatch.setattr(job.lake, "_read_copies", swap_halfway)
+    with pytest.raises(StreamingQueryException, match="made-up"):
+        feed(job, (browsing("A", event_id="e"), at(1)))
+    assert rows_of(new_job().result(), "msg_offset") == [(1,), (2,)]
+    new_job().catch_up(feed.topic.stream())
+    plainly_read = tiny_shop.spark.read.json(job.lake.path)
+    assert rows_of(plainly_read, "event_id", "_source.msg_offset") == [("e", 2), ("other", 1)]
 
 
 def test_enrichment_picks_up_reloaded_stores_between_batches(spark, tiny_shop, folder, feed):
