@@ -7,7 +7,7 @@ scanned whole. Rows are treated one by one, so repeats stay, and no rows give no
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.expressions import interleave, let, matches, text_or_empty
+from shoplens.llm.expressions import interleave, matches, text_or_empty
 from shoplens.llm.frames import Given
 from shoplens.llm.secret_features import CANDIDATE, CONTEXT_CHARS, LEAD
 from shoplens.llm.secret_forest import SecretForest
