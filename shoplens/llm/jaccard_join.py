@@ -23,9 +23,11 @@ from shoplens.llm.components import connected_components
 from shoplens.llm.count_tree import CountTree
 from shoplens.llm.frames import Given, lookup_table, settle
 from shoplens.llm.shingles import shingle_sets
+from shoplens.operators.ranking import top_per_group
 
 # A set weighs at least this much, so that a tile of tiny sets also holds a bounded number of pairs.
 _LEAST_WEIGHT = 256
+_ANCHORS = 32
 
 
 @dataclass(frozen=True)
@@ -53,27 +55,27 @@ class JaccardJoin:
     def components(self, docs: DataFrame) -> DataFrame:
         """``doc_id, n_shingles, component_id``: the least id that links lead to, the document's own included.
 
-        A canopy's first slice is compared with all of it, which joins up most of a large group of near copies.
-        After that only sets outside its largest component are compared, so the group's pairs are never listed.
+        A small canopy is searched whole. In a large one only its most typical sets search at first, which joins
+        up a group of near copies in linear time. Then only sets outside its largest component search.
         """
         sorted_out = self._sort_out(docs)
-        members = sorted_out.members
+        members = settle(self._with_anchors(sorted_out.members))
 
-        def links_of(asking: DataFrame) -> DataFrame:
-            return self._search(asking, sorted_out.sets, _spanning_links, "id long, component long")
+        def links_of(seats: DataFrame) -> DataFrame:
+            return self._search(seats, sorted_out.sets, _spanning_links, "id long, component long")
 
-        labels = connected_components(links_of(members.withColumn("asks", F.col("slice") == 0)))
-        open_canopies = settle(_with_outsiders(members.where(F.col("slices") > 1), labels))
+        labels = connected_components(links_of(_in_roles(members, ("is_anchor", "true"))))
+        outsiders = settle(_with_outsiders(members.where("NOT is_anchor"), labels))
         links = labels.union(sorted_out.copies)
-        if not open_canopies.where("asks").isEmpty():
-            links = links.union(links_of(open_canopies))
+        if not outsiders.where("is_outside").isEmpty():
+            links = links.union(links_of(_with_every_partner(outsiders, "is_outside")))
         labelled = sorted_out.sizes.join(lookup_table(connected_components(links)), "id", "left")
         return labelled.selectExpr("id AS doc_id", "size AS n_shingles", "coalesce(component, id) AS component_id")
 
     def link_counts(self, docs: DataFrame) -> DataFrame:
         """``doc_id, n_links``. Unlike ``components`` this must compare all pairs of different near copies."""
         sorted_out = self._sort_out(docs)
-        everyone = sorted_out.members.withColumn("asks", F.lit(True))
+        everyone = _with_every_partner(sorted_out.members, "true")
         counts = self._search(everyone, sorted_out.sets, _link_counts, "digest binary, n_links long")
         own = sorted_out.sets.select("digest", (F.col("copies") - 1).alias("n_links"))
         totals = lookup_table(counts.union(own).groupBy("digest").agg(F.sum("n_links").alias("n_links")))
@@ -115,33 +117,45 @@ class JaccardJoin:
         return own.where(f"100 * (size - count) < {self.percent} * size").select("id", "size")
 
     def _canopies(self, sets: DataFrame, sizes: DataFrame) -> DataFrame:
-        """``set, id, weight, canopy`` and the set's ``slice`` of the canopy's ``slices``, for sets with company."""
+        """The sets that have company, with their ``canopy``, ``weight`` and how ``typical`` of it they are.
+
+        The smaller set of a similar pair needs more of its shingles shared than the larger. Only
+        those marked ``may_be_smaller`` have enough, so no two of the others are similar.
+        """
         postings = sets.select("set", "size", _each_shingle())
         shared = lookup_table(postings.groupBy("shingle").count().where(F.col("count") > 1))
-        commonness = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("count"), "shingle"))
+        commonness = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("count"), "shingle")).cast("long")
         # An overlap of the required size cannot lie wholly within fewer of the commonest shingles.
         ranked = postings.join(shared, "shingle").withColumn("place", commonness)
-        rarest = settle(ranked.where(f"100 * cast(place AS long) >= {self.percent} * size").select("set", "shingle"))
-        hubs = lookup_table(rarest.groupBy("shingle").agg(F.min("set").alias("hub")))
+        as_smaller = F.expr(f"{100 + self.percent} * place >= {2 * self.percent} * size").alias("may_be_smaller")
+        rarest = ranked.where(f"100 * place >= {self.percent} * size")
+        rarest = settle(rarest.select("set", "shingle", as_smaller, F.expr("count / size AS typical")))
+        hubs = lookup_table(rarest.where("may_be_smaller").groupBy("shingle").agg(F.min("set").alias("hub")))
         spokes = connected_components(rarest.join(hubs, "shingle").select("set", "hub")).toDF("set", "canopy")
         placed = spokes.union(spokes.selectExpr("canopy AS set", "canopy").distinct()).join(sizes, "set")
-        weighed = settle(placed.withColumn("weight", F.greatest("size", F.lit(_LEAST_WEIGHT))))
-        slices = lookup_table(weighed.groupBy("canopy").agg(self._slice_count().alias("slices")))
-        return weighed.join(slices, "canopy").withColumn("slice", F.pmod(F.xxhash64("set"), "slices"))
-
-    def _slice_count(self) -> Column:
-        return F.ceil(F.sum("weight") / self.tile_shingles)
+        traits = rarest.groupBy("set").agg(F.max("may_be_smaller"), F.sum("typical"))
+        described = placed.join(traits.toDF("set", "may_be_smaller", "typical"), "set")
+        return settle(described.withColumn("weight", F.greatest("size", F.lit(_LEAST_WEIGHT))))
+
+    def _with_anchors(self, members: DataFrame) -> DataFrame:
+        """Mark who searches first: all of a canopy that fits a tile, else its most typical sets."""
+        is_large = F.sum("weight") > self.tile_shingles
+        large = lookup_table(members.groupBy("canopy").agg(is_large.alias("is_large")).where("is_large"))
+        leading = top_per_group(members.join(large, "canopy"), ["canopy"], [F.desc("typical"), "set"], _ANCHORS)
+        marked = members.join(large, "canopy", "left").join(leading.select("set", "rank"), "set", "left")
+        return marked.select(*members.columns, F.expr("is_large IS NULL OR rank IS NOT NULL AS is_anchor"))
 
     def _search(self, members: DataFrame, sets: DataFrame, kernel: Callable, schema: str) -> DataFrame:
-        """Run a kernel on every tile: a ``batch`` of the sets that ask and a slice of their whole canopy."""
-        batches = lookup_table(members.where("asks").groupBy("canopy").agg(self._slice_count().alias("batches")))
-        dealt = members.join(batches, "canopy").withColumn("batch", F.pmod(F.xxhash64("canopy", "set"), "batches"))
+        """Run a kernel on every tile: a ``batch`` of the sets that ask and a ``slice`` of those that are indexed."""
+        group, tile = ["canopy", "pairing"], ["canopy", "pairing", "tile_batch", "tile_slice"]
+        parts = [F.expr(f"ceil(sum(if({role}, weight, 0)) / {self.tile_shingles})") for role in ("asks", "indexed")]
+        grid = members.groupBy(*group).agg(*parts).toDF(*group, "batches", "slices").where("batches * slices > 0")
+        places = {"batch": F.pmod(F.xxhash64("set"), "batches"), "slice": F.pmod(F.xxhash64("set"), "slices")}
+        dealt = members.join(lookup_table(grid), group).withColumns(places)
         tiles = """inline(array_union(
-            transform(sequence(0L, batches - 1), each -> struct(each AS tile_batch, slice AS tile_slice)),
-            if(asks, transform(sequence(0L, slices - 1), each -> struct(batch AS tile_batch, each AS tile_slice)),
-               array())))"""
-        tile = ["canopy", "tile_batch", "tile_slice"]
-        roles = ["asks AND tile_batch = batch AS asks", "tile_slice = slice AS indexed"]
+            if(indexed, transform(sequence(0L, batches - 1), n -> (n AS tile_batch, slice AS tile_slice)), array()),
+            if(asks, transform(sequence(0L, slices - 1), n -> (batch AS tile_batch, n AS tile_slice)), array())))"""
+        roles = ["asks AND tile_batch = batch AS asks", "indexed AND tile_slice = slice AS indexed"]
         seats = lookup_table(dealt.selectExpr("*", tiles).selectExpr("set", *tile, *roles))
         percent = self.percent
         return sets.join(seats, "set").groupBy(*tile).applyInArrow(lambda rows: kernel(rows, percent), schema)
@@ -166,12 +180,23 @@ def _least(*names: str) -> list[Column]:
     return [F.min(name).alias(name) for name in names]
 
 
+def _in_roles(members: DataFrame, *pairings: tuple[str, str]) -> DataFrame:
+    """A row per member and ``pairing``, which is two SQL conditions: who ``asks`` and who is ``indexed``."""
+    roles = [f"({n} AS pairing, {asks} AS asks, {indexed} AS indexed)" for n, (asks, indexed) in enumerate(pairings)]
+    return members.selectExpr("*", f"inline(array({', '.join(roles)}))")
+
+
+def _with_every_partner(members: DataFrame, asks: str) -> DataFrame:
+    """Roles in which each set that asks meets every set that it could be similar to, once."""
+    return _in_roles(members, (asks, "may_be_smaller"), (f"{asks} AND may_be_smaller", "NOT may_be_smaller"))
+
+
 def _with_outsiders(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """A set ``asks`` if it has not yet and lies outside the largest component of its canopy."""
+    """Mark the sets that lie outside the largest component of their canopy."""
     labelled = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     sizes = labelled.groupBy("canopy", "component").count()
     largest = lookup_table(sizes.groupBy("canopy").agg(F.max_by("component", "count").alias("largest")))
-    return labelled.join(largest, "canopy").withColumn("asks", F.expr("slice > 0 AND component != largest"))
+    return labelled.join(largest, "canopy").withColumn("is_outside", F.col("component") != F.col("largest"))
 
 
 def _open_tile(tile: pa.Table, percent: int) -> tuple[CountTree, np.ndarray, np.ndarray]:
