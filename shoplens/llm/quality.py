@@ -31,7 +31,8 @@ BASE_RULES = (
 RULES = (
     *BASE_RULES,
     Rule("symbol_heavy", "100 * n_symbols > 10 * n_words"),
-    Rule("repeated_lines", "100 * n_dup_lines > 30 * n_lines"),
+    Rule("repeated_lines", "n_dup_lines > 2 AND 100 * n_dup_lines > 30 * n_lines"),
+    Rule("stuttering", "100 * n_echoes > 40 * n_words"),
     Rule("odd_word_length", "word_chars NOT BETWEEN 2 * n_words AND 15 * n_words"),
     Rule("shouting", "100 * n_capitals > 50 * word_chars"),
     Rule("few_letters", "100 * n_non_letters > 60 * word_chars"),

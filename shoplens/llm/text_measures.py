@@ -53,10 +53,13 @@ def n_repeat_words(text: Column) -> Column:
     return let(let(matches(text, WORD), _windows), covered)
 
 
-MEASURES = {
-    measure.__name__: measure
-    for measure in (n_words, word_chars, n_symbols, n_capitals, n_non_letters, n_lines, n_dup_lines, n_repeat_words)
-}
+def n_echoes(text: Column) -> Column:
+    """Words that equal the word before them."""
+    return let(matches(text, WORD), lambda words: F.size(F.filter(words, lambda word, n: word == F.get(words, n - 1))))
+
+
+_ALL = (n_words, word_chars, n_symbols, n_capitals, n_non_letters, n_lines, n_dup_lines, n_repeat_words, n_echoes)
+MEASURES = {measure.__name__: measure for measure in _ALL}
 
 
 def _characters(text: Column, character_class: str) -> Column:

@@ -18,6 +18,7 @@ SPOILED = {
     "repeated_phrases": f"{prose(20)} {prose(20)}",
     "symbol_heavy": prose(40).replace(" ", " | "),
     "repeated_lines": "\n".join(f"{prose(9, seed)}\nmenu" for seed in range(9)),
+    "stuttering": " ".join(f"{word} {word}" for word in prose(20).split()),
     "odd_word_length": " ".join(word * 8 for word in prose(20).split()),
     "shouting": prose(40).upper(),
     "few_letters": " ".join(map(str, range(1000, 1040))),
