@@ -10,8 +10,8 @@ from shoplens.models.cell_index import DEFAULT_CELLS
 from shoplens.operators.embeddings import check_lines, invalid_lines, last_valid_lines, merge_vectors
 from shoplens.schemas import DIMENSION
 from shoplens.sources.commits import CommitLog
-from shoplens.sources.vector_store import VectorStore, read_export
-from shoplens.workspace import materialize, side_by_side
+from shoplens.sources.vector_store import VectorStore, read_unnumbered_export
+from shoplens.workspace import materialize, materialize_with, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ def load_stores(
         if any(report.abort for report in reports):
             reports.append(LoadReport(store.kind, abort="an earlier file was refused"))
         else:
-            reports.append(replace_store(read_export(store.spark, path, multi_line), store, dimension))
+            reports.append(replace_store(read_unnumbered_export(store.spark, path, multi_line), store, dimension))
         log.log(logging.WARNING if reports[-1].abort else logging.INFO, "%s", reports[-1])
     if not any(report.abort for report in reports):
         side_by_side(items.spark, lambda: items.index(cells), lambda: users.index(cells))
@@ -55,11 +55,13 @@ def load_stores(
 
 def replace_store(lines: DataFrame, store: VectorStore, dimension: int = DIMENSION) -> LoadReport:
     """Replace a store by the last line of each id, provided that every line is valid."""
-    checked = materialize(check_lines(lines, store.kind, dimension).select("line_no", "id", "embedding", "problem"))
-    fault = F.when(F.col("problem").isNotNull(), F.struct("line_no", "problem"))
-    count, faults, first = checked.agg(F.count("*"), F.count(fault), F.min(fault)).first()
+    checked = check_lines(lines, store.kind, dimension).select("line_no", "id", "embedding", "problem")
+    checked, (count, faults) = materialize_with(checked, F.count("*"), F.count("problem"))
     if faults:
-        reason = f"{faults} invalid line(s), the first with {first.problem} in line {first.line_no}"
+        bad = checked.where(F.col("problem").isNotNull())
+        problem = bad.agg(F.min_by("problem", "line_no")).first()[0]
+        number = checked.where(F.col("line_no") <= bad.agg(F.min("line_no")).scalar()).count()
+        reason = f"{faults} invalid line(s), the first with {problem} in line {number}"
         return LoadReport(store.kind, count, abort=reason)
     version = store.replace(last_valid_lines(checked))
     return LoadReport(store.kind, count, store.read(version).count())

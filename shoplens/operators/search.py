@@ -17,7 +17,7 @@ from shoplens.functions.vectors import is_usable, score_of
 from shoplens.models.cell_index import DEFAULT_CELLS, MAX_CELLS, CellIndex
 from shoplens.operators.ranking import top_per_group
 from shoplens.operators.tiles import BLOCK_ROWS, search_cells, search_excluding
-from shoplens.workspace import materialize
+from shoplens.workspace import materialize, materialize_with
 
 DEFAULT_LIST_LENGTH = 5
 MAX_LIST_LENGTH = 50
@@ -62,9 +62,11 @@ class ExactSearch:
         self.store = items
         self.items = items.where(is_usable("embedding")).select("id", "embedding")
         self.block_rows = block_rows
-        blocks = self.items.count() // block_rows
-        self.findable = _without_spare_copies(self.items) if blocks else self.items
-        self.index = None
+        self.findable, self.size = self.items, self.items.count()
+        if self.size >= block_rows:
+            self.findable = _without_spare_copies(self.items)
+            self.size = self.findable.count()
+        self.index, blocks = None, self.size // block_rows
         if blocks >= MIN_PRUNING_BLOCKS:
             self.index = CellIndex.build(self.findable, min(blocks * CELLS_PER_BLOCK, MAX_CELLS), seeding="random")
             self.bundles = self.index.bundles(block_rows)
@@ -86,9 +88,13 @@ class ExactSearch:
 
     def candidates(self, queries: DataFrame, k: int) -> DataFrame:
         """Unranked ``(query_id, product_code, distance)`` rows that include each usable query's ``k`` best."""
+        queries, (count,) = materialize_with(queries, F.count("*"))
+        return self._search(queries, count, k)
+
+    def _search(self, queries: DataFrame, count: int, k: int) -> DataFrame:
         if self.index is None:
-            probes = materialize(queries.withColumn("cells", F.array(F.lit(0))))
-            return search_cells(probes, self.findable.withColumn("cell", F.lit(0)), k, self.block_rows)
+            probes, members = queries.withColumn("cells", F.array(F.lit(0))), self.findable.withColumn("cell", F.lit(0))
+            return search_cells(probes, members, k, self.block_rows, sizes=[(0, count, self.size)])
         found, away = self._search_at_home(queries, k)
         further = search_cells(away, self.bundled, k, self.block_rows)
         return further.unionByName(found.select(*further.columns))

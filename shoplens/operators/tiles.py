@@ -5,6 +5,7 @@ returns only each query's ``k`` best. However large or hot a cell is, it becomes
 """
 
 import math
+from collections.abc import Sequence
 from itertools import accumulate
 from operator import mul
 
@@ -23,14 +24,16 @@ MIN_QUERY_BLOCK_ROWS = 1024
 MAX_TASKS = 100_000
 
 
-def search_cells(probes: DataFrame, members: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def search_cells(
+    probes: DataFrame, members: DataFrame, k: int, block_rows: int = BLOCK_ROWS, sizes: Sequence[tuple] | None = None
+) -> DataFrame:
     """Candidates ``(query_id, product_code, distance)`` that include each query's ``k`` best of its cells.
 
-    ``probes`` has ``query_id, embedding, cells``; ``members`` has ``id, embedding, cell``. Both are
-    counted first, so they should be stored or materialized.
+    ``probes`` has ``query_id, embedding, cells``; ``members`` has ``id, embedding, cell``. Both should be
+    stored or materialized: they are counted first, unless ``sizes`` lists each cell, its queries and its items.
     """
     visits = probes.select("query_id", "embedding", F.explode("cells").alias("cell"))
-    query_blocks, item_blocks = _block_counts(visits, members, block_rows)
+    query_blocks, item_blocks = _block_counts(visits, sizes or _cell_sizes(visits, members), block_rows)
     first_tiles = list(accumulate(map(mul, query_blocks, item_blocks), initial=0))
     rows, columns, first = (constant_at(values, "cell") for values in (query_blocks, item_blocks, first_tiles))
     queries = visits.withColumn("column", _each_below(columns)).select(
@@ -75,10 +78,13 @@ def _queries_per_block(queries: DataFrame, count: int, block_rows: int) -> int:
     return min(block_rows, max(MIN_QUERY_BLOCK_ROWS, fair_share))
 
 
-def _block_counts(visits: DataFrame, members: DataFrame, block_rows: int) -> tuple[list[int], list[int]]:
-    """Per cell, into how many blocks its queries and its items are cut."""
+def _cell_sizes(visits: DataFrame, members: DataFrame) -> list[tuple]:
     sides = visits.select("cell", F.lit(True).alias("asks")).union(members.select("cell", F.lit(False)))
-    sizes = sides.groupBy("cell").agg(F.count_if("asks"), F.count_if(~F.col("asks"))).collect()
+    return sides.groupBy("cell").agg(F.count_if("asks"), F.count_if(~F.col("asks"))).collect()
+
+
+def _block_counts(visits: DataFrame, sizes: Sequence[tuple], block_rows: int) -> tuple[list[int], list[int]]:
+    """Per cell, into how many blocks its queries and its items are cut."""
     queries_per_block = _queries_per_block(visits, sum(queries for _, queries, _ in sizes), block_rows)
     cell_count = max((cell for cell, _, _ in sizes), default=0) + 1
     query_blocks, item_blocks = [0] * cell_count, [0] * cell_count

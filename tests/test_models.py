@@ -92,11 +92,10 @@ def test_inferred_vectors_beat_one_common_guess(spark, shop, folder):
         assert len(vector) == 32 and np.linalg.norm(vector) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("indexed_from", [search.MIN_INDEXED_ITEMS, 0], ids=["scanned", "indexed"])
-def test_matches_by_description_are_mostly_of_the_same_line(spark, shop, monkeypatch, indexed_from):
-    monkeypatch.setattr(search, "MIN_INDEXED_ITEMS", indexed_from)
+@pytest.mark.parametrize("probes", [10, search.DEFAULT_PROBES], ids=["all cells", "nearest cells"])
+def test_matches_by_description_are_mostly_of_the_same_line(spark, shop, probes):
     lines = dict(rows_of(shop["products"], "product_code", "product_line"))
-    matches = rows_of(semantic_product_search(spark, shop.folder), "query_id", "product_code")
+    matches = rows_of(semantic_product_search(spark, shop.folder, probes=probes), "query_id", "product_code")
     assert len(matches) == 5 * shop["products"].where(F.col("product_description").rlike("[A-Za-z]")).count()
     assert np.mean([lines[query] == lines[match] for query, match in matches]) >= 0.8
 

@@ -58,13 +58,13 @@ def test_exact_search_equals_brute_force(spark, items, block_rows):
 
 
 def test_a_stream_searches_each_id_only_once_also_across_restarts(spark, items, folder, monkeypatch):
-    searched, search_in_full = [], ExactSearch.candidates
+    searched, search_in_full = [], ExactSearch._search
 
-    def counting(self, queries, k):
+    def counting(self, queries, count, k):
         searched.append(queries.count())
-        return search_in_full(self, queries, k)
+        return search_in_full(self, queries, count, k)
 
-    monkeypatch.setattr(ExactSearch, "candidates", counting)
+    monkeypatch.setattr(ExactSearch, "_search", counting)
     codes = list(items)
     for asked in (codes[:5], codes[3:8], codes[:8]):
         search = RememberingSearch(store_of(spark, items), folder)
