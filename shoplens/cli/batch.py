@@ -13,6 +13,7 @@ from shoplens.jobs.events import decode_topic
 from shoplens.jobs.labelling import Labeller
 from shoplens.jobs.learning import TRAINERS
 from shoplens.jobs.lookups import ItemLookup
+from shoplens.jobs.phrase_search import PhraseIndex, train_phrase_search
 from shoplens.jobs.product_search import DescriptionIndex
 from shoplens.jobs.recommendations import publish_recommendations
 from shoplens.jobs.refresh import Refresh
@@ -172,6 +173,22 @@ def search_products(spark: SparkSession, options: Namespace) -> None:
     shared.deliver(found.drop("query_id").orderBy("rank"), options)
 
 
+@commands.add(DATA, TARGET, OUTPUT)
+def learn_searches(spark: SparkSession, options: Namespace) -> None:
+    """Learn from shoppers' searches what their words mean, and report the quality on held-out ones."""
+    shop = Shop(spark, options.data)
+    train_phrase_search(shop["products"], shop["product_searches"], options.target)
+    shared.deliver(PhraseIndex(spark, options.target).quality(), options)
+
+
+@commands.add({"words": {"nargs": "+"}}, required("--index", "folder made by learn-searches"), LIST_LENGTH, OUTPUT)
+def answer_search(spark: SparkSession, options: Namespace) -> None:
+    """Find products for a phrase, even in words that only earlier shoppers have used."""
+    search = spark.createDataFrame([(1, " ".join(options.words))], "search_id bigint, phrase string")
+    found = PhraseIndex(spark, options.index).answer(search, options.k)
+    shared.deliver(found.drop("search_id").orderBy("rank"), options)
+
+
 @commands.add(DATA, STORES, TARGET, LIST_LENGTH)
 def recommend(spark: SparkSession, options: Namespace) -> None:
     """Replace the served recommendations of all customers."""

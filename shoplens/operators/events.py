@@ -156,9 +156,9 @@ def identity() -> Column:
     return F.coalesce(F.concat(F.lit("id:"), event_id), F.concat_ws(":", F.lit("at"), *MESSAGE_KEY))
 
 
-def first_arrivals(events: DataFrame) -> DataFrame:
-    """The first arrival of each event id, with the number of ``copies`` that arrived in all."""
-    first = F.min(F.struct(*ARRIVAL_ORDER, "event_id", "event_type")).alias("first")
+def first_arrivals(events: DataFrame, *fields: str) -> DataFrame:
+    """The first arrival of each event id, with any further ``fields`` and the number of ``copies`` that arrived."""
+    first = F.min(F.struct(*ARRIVAL_ORDER, "event_id", "event_type", *fields)).alias("first")
     return events.groupBy(identity()).agg(first, F.count("*").alias("copies")).select("first.*", "copies")
 
 

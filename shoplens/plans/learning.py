@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.jobs import learning
+from shoplens.jobs.phrase_search import train_phrase_search
 from shoplens.jobs.product_search import DescriptionIndex
 from shoplens.jobs.recommendations import read_recommendations
 from shoplens.jobs.refresh import Refresh
@@ -75,3 +76,9 @@ def retrain_and_deploy(spark: SparkSession, data_dir: str) -> DataFrame:
     users.replace(shop["user_emb"])
     Refresh(shop, f"{folder}/run", items, users, f"{folder}/recommendations").run()
     return read_recommendations(spark, f"{folder}/recommendations")
+
+
+def product_text_search(spark: SparkSession, data_dir: str, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:
+    """``k`` products for every shopper's search, by what the catalog and other searches say its words mean."""
+    shop = Shop(spark, data_dir)
+    return train_phrase_search(shop["products"], shop["product_searches"], scratch_folder(spark, "phrases"), k)

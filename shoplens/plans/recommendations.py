@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.jobs.recommendations import publish_recommendations, read_recommendations
-from shoplens.operators import enrichment, model_health, recommend
+from shoplens.operators import enrichment, marketing, model_health, recommend
 from shoplens.operators.catalog import describe_lists
 from shoplens.operators.enrichment import Enricher
 from shoplens.operators.events import MESSAGE_KEY, PURCHASE, USER_FEATURES, browse_events, product_actions
-from shoplens.operators.sales import sold_lines
+from shoplens.operators.sales import sold_lines, weekly_best_sellers
 from shoplens.operators.search import DEFAULT_LIST_LENGTH, ExactSearch
 from shoplens.operators.users import UserDirectory
 from shoplens.plans.tables import training_dataset
@@ -100,3 +100,13 @@ def input_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's browse events are from the training set, by country and product line."""
     shop = Shop(spark, data_dir)
     return model_health.input_drift(browse_events(shop.messages()), training_dataset(spark, data_dir), shop["products"])
+
+
+def recommender_comparison(spark: SparkSession, data_dir: str, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:
+    """Week by week, whether personal recommendations foresee orders better than last week's best sellers."""
+    shop = Shop(spark, data_dir)
+    lines = sold_lines(shop["order_headers"], shop["order_details"])
+    popular = weekly_best_sellers(lines, shop["products"], k).selectExpr("serve_from AS week_start", "product_code")
+    personal = customer_recommendations(spark, data_dir, k).select("customer_number", "product_code")
+    lists = {"popular": materialize(popular), "personal": personal}
+    return marketing.compare_recommenders(lines, shop["customers"], lists, k)

@@ -1,7 +1,7 @@
 """The recommendation queries in DuckDB SQL."""
 
 from shoplens.plans.events_sql import ACTIVITY, BROWSED, DESCRIPTION, PRODUCT_MEMBERS
-from shoplens.plans.sales_sql import SOLD
+from shoplens.plans.sales_sql import SOLD, WEEKLY_BEST_SELLERS
 from shoplens.plans.tables_sql import TRAINING_SET
 from shoplens.plans.vectors_sql import ITEM_DISTANCES, ITEM_NEIGHBOURS, USER_NEIGHBOURS, nearest
 
@@ -152,3 +152,21 @@ SELECT arrival_date, feature, observations,
 FROM (SELECT arrival_date, feature, value, sum(share) AS difference FROM shares GROUP BY ALL)
 JOIN sizes USING (arrival_date, feature) GROUP BY arrival_date, feature, observations
 """
+
+RECOMMENDER_COMPARISON = f"""
+WITH {SOLD},
+baskets AS (
+    SELECT date_trunc('week', order_date)::DATE AS week_start, customer_number, list(DISTINCT product_code) AS bought
+    FROM sold SEMI JOIN customers USING (customer_number) GROUP BY ALL
+),
+popular AS (SELECT serve_from AS week_start, list(product_code) AS codes FROM ({WEEKLY_BEST_SELLERS}) GROUP BY 1),
+personal AS (SELECT customer_number, list(product_code) AS codes FROM ({CUSTOMER_RECOMMENDATIONS}) GROUP BY 1),
+offers AS (
+    SELECT *, 'popular' AS recommender FROM baskets LEFT JOIN popular USING (week_start)
+    UNION ALL SELECT *, 'personal' FROM baskets LEFT JOIN personal USING (customer_number)
+)
+SELECT week_start, recommender, count(*) AS buyers, count(*) FILTER (found > 0) AS buyers_hit,
+       sum(found)::BIGINT AS hits, len(list_distinct(flatten(list(coalesce(codes, []))))) AS products_shown,
+       avg(found) / 5 AS precision_at_5, avg(found / len(bought)) AS recall_at_5
+FROM (SELECT *, len(list_intersect(bought, coalesce(codes, []))) AS found FROM offers) GROUP BY week_start, recommender
+"""

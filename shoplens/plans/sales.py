@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.jobs.orders import publish_purchases
-from shoplens.operators import sales
+from shoplens.operators import marketing, sales
 from shoplens.operators.affinity import ordered_together
-from shoplens.operators.events import PURCHASE, decode_messages, product_actions
+from shoplens.operators.events import PURCHASE, decode_events, decode_messages, product_actions
 from shoplens.sources.tables import Shop
 from shoplens.sources.topic import FolderTopic
 from shoplens.workspace import scratch_folder
@@ -62,3 +62,15 @@ def event_keyed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_code",
         "event_time",
     )
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of each region's customers who first bought in a month, how many buy again in each later month."""
+    shop = Shop(spark, data_dir)
+    return marketing.cohort_retention(_sold_lines(shop), shop["customers"])
+
+
+def campaign_attribution(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """Whom each campaign reached in each region, and the purchases and revenue that followed within ``hours``."""
+    shop = Shop(spark, data_dir)
+    return marketing.attribute_campaigns(decode_events(shop.messages()), shop["customers"], shop["products"], hours)

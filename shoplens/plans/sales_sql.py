@@ -87,3 +87,44 @@ SELECT order_number || '-' || product_code AS event_id, customer_number::VARCHAR
        strftime(order_date, '%Y-%m-%dT00:00:00Z') AS event_time
 FROM sold
 """
+
+COHORT_RETENTION = f"""
+WITH {SOLD},
+dated AS (
+    SELECT *, date_trunc('month', min(order_date) OVER (PARTITION BY customer_number))::DATE AS cohort_month,
+           max(order_date) OVER () AS last_date
+    FROM sold
+),
+cohorts AS (
+    SELECT region, cohort_month, last_date, count(DISTINCT customer_number) AS cohort_size FROM dated GROUP BY ALL
+),
+calendar AS (SELECT *, unnest(range(date_diff('month', cohort_month, last_date) + 1))::INT AS months_later FROM cohorts)
+SELECT region, cohort_month, months_later, cohort_size, count(DISTINCT customer_number) AS active_customers,
+       active_customers / cohort_size AS retention, coalesce(sum(revenue), 0)::DECIMAL(28, 2) AS revenue
+FROM calendar LEFT JOIN (SELECT *, date_diff('month', cohort_month, order_date)::INT AS months_later FROM dated)
+USING (region, cohort_month, months_later) GROUP BY region, cohort_month, months_later, cohort_size
+"""
+
+CAMPAIGN_RESULTS = f"""
+WITH {ACTIVITY},
+kept AS (
+    SELECT * FROM activity
+    QUALIFY coalesce(event_id, '') = '' OR row_number() OVER (PARTITION BY event_id ORDER BY arrival) = 1
+),
+touched AS (
+    SELECT doc ->> '$.campaign.code' AS campaign, customer, event_ts, arrival FROM kept
+    WHERE customer IS NOT NULL AND json_type(doc, '$.campaign.code') = 'VARCHAR' AND campaign <> ''
+),
+credited AS (
+    SELECT coalesce(t.campaign, '') AS campaign, p.customer, p.product_code
+    FROM (SELECT * FROM kept WHERE event_type = 'purchase' AND product_code <> '') p
+    LEFT JOIN touched t ON t.customer = p.customer AND t.event_ts BETWEEN p.event_ts - INTERVAL 24 HOUR AND p.event_ts
+    QUALIFY row_number() OVER (PARTITION BY p.arrival ORDER BY t.event_ts DESC, t.arrival DESC) = 1
+)
+SELECT campaign, coalesce(trim(c.country, ' '), 'unknown') AS region,
+       count(*) FILTER (is_touch) AS touches, count(DISTINCT customer) FILTER (is_touch) AS reached,
+       count(*) FILTER (NOT is_touch) AS purchases, count(DISTINCT customer) FILTER (NOT is_touch) AS buyers,
+       coalesce(sum(msrp), 0)::DECIMAL(28, 2) AS revenue
+FROM (SELECT *, false AS is_touch FROM credited UNION ALL SELECT campaign, customer, NULL, true FROM touched)
+LEFT JOIN customers c ON c.customer_number = customer LEFT JOIN products USING (product_code) GROUP BY ALL
+"""

@@ -34,6 +34,7 @@ TRIPS = """
     trip_id bigint, city string, route_id string, start_time string, end_time string,
     passengers string, distance_km string
 """
+PRODUCT_SEARCHES = "search_id bigint, searched_at timestamp, phrase string, opened array<string>"
 TRAINING_SET = """
     customer_number bigint, city string, state string, postal_code string, country string, credit_limit double,
     product_code string, product_line string, product_scale string, quantity_in_stock int, buy_price double,
@@ -53,4 +54,5 @@ TABLES = {
     "reviews": REVIEWS,
     "votes": VOTES,
     "trips": TRIPS,
+    "product_searches": PRODUCT_SEARCHES,
 }

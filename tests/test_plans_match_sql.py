@@ -72,11 +72,14 @@ QUERIES = {
     recommendations.recommendation_exposure: recommendations_sql.EXPOSURE,
     recommendations.recommendation_hit_rate: recommendations_sql.HIT_RATE,
     recommendations.input_drift_report: recommendations_sql.INPUT_DRIFT,
+    recommendations.recommender_comparison: recommendations_sql.RECOMMENDER_COMPARISON,
     sales.sales_dashboard: sales_sql.DASHBOARD,
     sales.sales_drilldown: sales_sql.DRILLDOWN,
     sales.demand_spikes: sales_sql.DEMAND_SPIKES,
     sales.weekly_popular_products: sales_sql.WEEKLY_BEST_SELLERS,
     sales.product_affinity: sales_sql.PRODUCT_AFFINITY,
+    sales.customer_retention: sales_sql.COHORT_RETENTION,
+    sales.campaign_attribution: sales_sql.CAMPAIGN_RESULTS,
     reviews.review_summary: reviews_sql.PRODUCT_SUMMARIES,
     reviews.review_topics: reviews_sql.TOPIC_SUMMARIES,
     reviews.review_lookup: reviews_sql.LOOKUP_ENTRIES,
