@@ -9,6 +9,7 @@ import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,6 +102,32 @@ def _decimal(count: Column) -> Column:
     return F.array_repeat(F.lit(10), count)
 
 
+def _iban(value: Column, cipher: Feistel) -> Column:
+    """Letters and the remainder modulo 97 stay, so valid numbers stay valid and mistyped ones stay invalid."""
+    country, check, account = F.substring(value, 1, 2), F.substring(value, 3, 2).cast("int"), F.substr(value, F.lit(5))
+
+    def remainder(number: Column) -> Column:
+        return _modulo_97(F.concat(number, country, F.lit("00")))
+
+    def written(new: Column) -> Column:
+        new_check = 2 + F.pmod(check - 2 + remainder(account) - remainder(new), F.lit(97))
+        return F.format_string("%s%02d%s", country, new_check, new)
+
+    return let(rewrite(account, r"\d", lambda digits: cipher(digits, _decimal(F.size(digits)), "iban")), written)
+
+
+def _modulo_97(text: Column) -> Column:
+    """The letters A to Z are read as the numbers 10 to 35."""
+    numbers = F.transform(matches(text, "[A-Z0-9]"), lambda character: F.conv(character, 36, 10).cast("int"))
+    return F.aggregate(numbers, F.lit(0), lambda rest, each: (rest * F.when(each < 10, 10).otherwise(100) + each) % 97)
+
+
+def _iban_pattern(length: int, countries: str) -> str:
+    """Check digits from 02 to 98, then the account in groups of four, the last of which ends in a digit."""
+    groups, rest = divmod(length - 5, 4)
+    return rf"(?:{countries})(?!0[01]|99)\d\d(?: ?[A-Z0-9]{{4}}){{{groups}}} ?[A-Z0-9]{{{rest}}}\d"
+
+
 def _phone(value: Column, cipher: Feistel) -> Column:
     """The zone stays: one digit after +1 and +7, otherwise two."""
     return rewrite(value, r"(?<!\+|\+[2-689])\d", lambda digits: cipher(digits, _decimal(F.size(digits)), "phone"))
@@ -143,12 +170,30 @@ def _date(value: Column, cipher: Feistel, layout: str) -> Column:
     return F.date_format(F.date_add(first, let(F.datediff(F.try_to_date(value, layout), first), moved)), layout)
 
 
+# European countries by the length of their international bank account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS",
+    27: "FR|GR|IT",
+    28: "CY|HU|PL",
+}
+
 # What each kind of value looks like.
+_IBAN = rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(starmap(_iban_pattern, _IBAN_COUNTRIES.items()))})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _YEAR = r"(?:19|20)\d\d"
 _LONG_NUMBER = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
 FORMATS = (
     Format("email", r"[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    Format("iban", _IBAN, _iban),
     Format("card", _LONG_NUMBER, partial(_long_number, is_card=True)),
     Format("account", _LONG_NUMBER, partial(_long_number, is_card=False)),
     Format("ip_address", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ip_address),

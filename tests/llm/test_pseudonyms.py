@@ -19,6 +19,12 @@ VALUES = {
     "4111-1111-1111-1111": "card",
     "3782 822463 10005": "card",
     "4111111111111112": "account",
+    "DE89 3704 0044 0532 0130 00": "iban",
+    "DE89370400440532013000": "iban",
+    "DE88370400440532013000": "iban",
+    "GB82 WEST 1234 5698 7654 32": "iban",
+    "FR14 2004 1010 0505 0001 3M02 606": "iban",
+    "BE68 5390 0754 7034": "iban",
     "192.0.22.255": "ip_address",
     "+1 (202) 555-0143": "phone",
     "202-555-0143": "phone",
@@ -73,6 +79,17 @@ def test_equal_values_stay_linked_however_they_are_written(pseudonyms):
     assert len({datetime.strptime(pseudonyms[value], layout) for value, layout in layouts.items()}) == 1
 
 
+def test_bank_accounts_keep_their_country_and_their_remainder(pseudonyms):
+    def remainder(iban: str) -> int:
+        return int("".join(str(int(each, 36)) for each in iban[4:] + iban[:4] if each != " ")) % 97
+
+    accounts = [value for value, kind in VALUES.items() if kind == "iban"]
+    assert [remainder(value) for value in accounts] == [1, 1, 0, 1, 1, 1]
+    assert all(remainder(pseudonyms[value]) == remainder(value) for value in accounts)
+    assert all(pseudonyms[value][:2] == value[:2] for value in accounts)
+    assert pseudonyms["DE89 3704 0044 0532 0130 00"].replace(" ", "") == pseudonyms["DE89370400440532013000"]
+
+
 def test_values_are_found_anywhere_in_a_long_text_and_depend_on_the_key(spark, pseudonyms):
     def embedded(values) -> str:
         return f"{prose(50_000)} " + ", 🚂 ".join(values) + "!!"
