@@ -36,6 +36,7 @@ RULES = (
     Rule("odd_word_length", "word_chars NOT BETWEEN 2 * n_words AND 15 * n_words"),
     Rule("shouting", "100 * n_capitals > 50 * word_chars"),
     Rule("few_letters", "100 * n_non_letters > 60 * word_chars"),
+    Rule("abusive", "n_insults >= 3 AND 100 * n_insults >= n_words"),
 )
 
 

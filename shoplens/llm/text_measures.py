@@ -1,5 +1,8 @@
 """Counts over whole texts that quality rules are stated in. Each takes a text that is not null."""
 
+import re
+from collections.abc import Callable, Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +12,12 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 5
 
+# Common English terms of abuse. Several have a harmless sense too, so only their density says anything.
+INSULTS = """
+    asshole bastard bitch clown cretin disgusting dumb idiot idiots imbecile jerk loser losers moron morons
+    pathetic scum scumbag stupid trash worthless
+""".split()
+
 
 def n_words(text: Column) -> Column:
     return F.size(matches(text, WORD))
@@ -58,8 +67,15 @@ def n_echoes(text: Column) -> Column:
     return let(matches(text, WORD), lambda words: F.size(F.filter(words, lambda word, n: word == F.get(words, n - 1))))
 
 
+def listed_words(words: Collection[str]) -> Callable[[Column], Column]:
+    """A measure of how often any of these words or phrases stands by itself, in upper or lower case."""
+    alternatives = "|".join(re.escape(word) for word in words if word) or "(?!)"
+    pattern = rf"(?<![\p{{L}}\p{{M}}\d])(?iu:{alternatives})(?![\p{{L}}\p{{M}}\d])"
+    return lambda text: F.size(matches(text, pattern))
+
+
 _ALL = (n_words, word_chars, n_symbols, n_capitals, n_non_letters, n_lines, n_dup_lines, n_repeat_words, n_echoes)
-MEASURES = {measure.__name__: measure for measure in _ALL}
+MEASURES = {measure.__name__: measure for measure in _ALL} | {"n_insults": listed_words(INSULTS)}
 
 
 def _characters(text: Column, character_class: str) -> Column:

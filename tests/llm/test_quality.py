@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import queries
 from shoplens.llm.quality import RULES, Cascade, Profile, Rule
-from shoplens.llm.text_measures import MEASURES
+from shoplens.llm.text_measures import MEASURES, listed_words
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import rows_of
 
@@ -22,6 +22,7 @@ SPOILED = {
     "odd_word_length": " ".join(word * 8 for word in prose(20).split()),
     "shouting": prose(40).upper(),
     "few_letters": " ".join(map(str, range(1000, 1040))),
+    "abusive": f"{prose(40)} Stupid, pathetic clown!",
 }
 
 
@@ -51,6 +52,19 @@ def test_each_rule_rejects_its_kind_in_any_order(spark):
     assert rows_of(Cascade(RULES[::-1]).keep(docs), "text") == [(prose(10),)]
 
 
+def test_listed_words_count_only_where_they_stand_alone(spark):
+    texts = ["Öde, ÖDE; öde", "blöde ödem öde2", "c++ and cxx", "so bad", *ODD_TEXTS]
+    measures = {"listed": listed_words(["öde", "c++", "so bad", ""]), "unlisted": listed_words([])}
+    judged = Cascade([], measures).judge(documents(spark, texts), list(measures))
+    counts = [3, 0, 1, 1] + [0] * len(ODD_TEXTS)
+    assert rows_of(judged, "doc_id", *measures) == [(key, count, 0) for key, count in enumerate(counts)]
+
+
+def test_a_few_harsh_words_do_not_make_a_text_abusive(spark):
+    texts = [f"{prose(20)} the clown took out the trash", f"{prose(1000)} stupid, dumb and worthless"]
+    assert Cascade().keep(documents(spark, texts)).count() == len(texts)
+
+
 def test_a_rejected_document_never_reaches_later_measures(spark):
     def trap(text):
         return F.when(text == "short", F.raise_error("measured in vain")).otherwise(0)
@@ -97,7 +111,7 @@ def test_the_query_measures_every_document_and_agrees_with_the_labels(spark, dat
     expected = [(*row, row[1] < 10 or 100 * row[5] > 20 * row[1]) for row in measured]
     assert rows_of(verdicts, "doc_id", *REPORT, "base_failed") == expected
     labelled = verdicts.join(queries.read_table(spark, data_dir, "labels"), "doc_id", "left")
-    outcomes = rows_of(labelled, "base_failed", "kept", "quality")
+    outcomes = rows_of(labelled.selectExpr("base_failed", "kept", "quality = 1 AND toxic = 0 AS clean"))
     assert not any(kept for failed, kept, _ in outcomes if failed)
-    agreement = [kept == quality for failed, kept, quality in outcomes if not failed and quality is not None]
+    agreement = [kept == clean for failed, kept, clean in outcomes if not failed and clean is not None]
     assert sum(agreement) >= 0.93 * len(agreement)
