@@ -11,6 +11,13 @@ ROWS_PER_SALT = 25_000
 MAX_SALTS = 10_000
 # Bounds the list of hot keys in a plan. Any others are joined unsalted, with the same result.
 MAX_HOT_KEYS = 1000
+# An entry is an id or one described product, so this is some tens of megabytes.
+MAX_BROADCAST_ENTRIES = 200_000
+
+
+def fits_broadcast(entries: int) -> bool:
+    """Whether a counted table may go to every executor. Spark only learns its size after shuffling both sides."""
+    return entries <= MAX_BROADCAST_ENTRIES
 
 
 class HotKeys:

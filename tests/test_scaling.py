@@ -76,6 +76,13 @@ def test_batches_of_a_stateful_stream_run_adaptively(spark, small_data_dir, fold
     assert "AdaptiveSparkPlan" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("most_entries", "is_broadcast"), [(joins.MAX_BROADCAST_ENTRIES, True), (0, False)])
+def test_lists_are_broadcast_only_while_few(spark, small_data_dir, capsys, monkeypatch, most_entries, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ENTRIES", most_entries)
+    with settings(spark, NO_BROADCASTS):
+        assert ("Broadcast" in plan_of(recommendations.enrich_events(spark, small_data_dir), capsys)) == is_broadcast
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_spreads_a_hot_key_and_keeps_the_rows(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
@@ -102,5 +109,6 @@ def test_salting_spreads_a_hot_key_and_keeps_the_rows(spark, monkeypatch, how):
 )
 def test_salted_and_shuffled_plans_give_the_same_rows(spark, small_data_dir, monkeypatch, query, sql):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 4)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ENTRIES", 0)
     with settings(spark, NO_BROADCASTS):
         assert_matches_sql(query(spark, small_data_dir).drop("processed_at"), sql, small_data_dir)
