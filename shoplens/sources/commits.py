@@ -7,6 +7,8 @@ object stores too; old versions and failed attempts are left to the storage's re
 
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from shoplens.workspace import materialize_with
 
 MERGE_FAN_IN = 16
 NEARBY_COMMITS = 32
+PARALLEL_LISTINGS = 16
 DEFAULT_BUCKETS = 16
 ATTEMPT = "write_attempt"
 _FINISHED = "_finished-"
@@ -39,6 +42,15 @@ def written_path(spark: SparkSession, folder: str) -> str | None:
     return f"{folder}/{ATTEMPT}={min(marks).removeprefix(_FINISHED)}" if marks else None
 
 
+def written_paths(spark: SparkSession, folders: Sequence[str]) -> list[str]:
+    """The data's paths of those folders that are finished, in order. Many folders are listed side by side."""
+    look_up = partial(written_path, spark)
+    if len(folders) <= PARALLEL_LISTINGS:
+        return list(filter(None, map(look_up, folders)))
+    with ThreadPoolExecutor(PARALLEL_LISTINGS) as pool:
+        return list(filter(None, pool.map(look_up, folders)))
+
+
 class CommitLog:
     """Read it whole as an append-only table, or read its latest commit as a replaceable one."""
 
@@ -111,7 +123,7 @@ class CommitLog:
     def scan(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of those of the commits that are complete, with their number in ``commit``."""
         schema = f"{self.schema}, commit bigint"
-        paths = [path for number in numbers if (path := written_path(self.spark, self.folder(number)))]
+        paths = written_paths(self.spark, [self.folder(number) for number in numbers])
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.format(self.file_format).schema(schema).options(**self.options)

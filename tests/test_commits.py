@@ -25,6 +25,15 @@ def test_a_commit_is_written_once_and_counts_only_when_complete(spark, folder):
     assert rows_of(log.read_latest()) == [(9,)]
 
 
+def test_a_long_history_is_listed_side_by_side_without_its_unfinished_commits(spark, folder, monkeypatch):
+    monkeypatch.setattr(commits, "PARALLEL_LISTINGS", 2)
+    log = CommitLog(spark, folder, "id bigint")
+    for number in (0, 1, 3, 4):
+        log.write(spark.range(number, number + 1, numPartitions=1), number)
+    spark.range(1).write.parquet(f"{log.folder(2)}/write_attempt=lost")
+    assert rows_of(log.read_all()) == [(0,), (1,), (3,), (4,)]
+
+
 def test_a_keyed_table_follows_a_dict_through_merges(spark, folder, monkeypatch):
     monkeypatch.setattr(commits, "MERGE_FAN_IN", 3)
     table, states = KeyedTable(spark, folder, SCHEMA, ["key"]), [{}]
