@@ -111,7 +111,11 @@ def test_the_query_measures_every_document_and_agrees_with_the_labels(spark, dat
     expected = [(*row, row[1] < 10 or 100 * row[5] > 20 * row[1]) for row in measured]
     assert rows_of(verdicts, "doc_id", *REPORT, "base_failed") == expected
     labelled = verdicts.join(queries.read_table(spark, data_dir, "labels"), "doc_id", "left")
-    outcomes = rows_of(labelled.selectExpr("base_failed", "kept", "quality = 1 AND toxic = 0 AS clean"))
-    assert not any(kept for failed, kept, _ in outcomes if failed)
-    agreement = [kept == clean for failed, kept, clean in outcomes if not failed and clean is not None]
+    labelled = labelled.join(queries.read_table(spark, data_dir, "documents"), "doc_id")
+    truths = ["quality = 1 AND toxic = 0 AS clean", "toxic = 1 AND lang = 'en' AS abusive"]
+    outcomes = rows_of(labelled.selectExpr("base_failed", "kept", *truths))
+    assert not any(kept for failed, kept, _, _ in outcomes if failed)
+    agreement = [kept == clean for failed, kept, clean, _ in outcomes if not failed and clean is not None]
     assert sum(agreement) >= 0.93 * len(agreement)
+    caught = [not kept for _, kept, _, abusive in outcomes if abusive]
+    assert sum(caught) > 0.75 * len(caught)
