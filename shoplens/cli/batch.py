@@ -209,10 +209,10 @@ def decode_messages(spark: SparkSession, options: Namespace) -> None:
     decode_topic(TopicArchive(spark, options.source).read(), options.target)
 
 
-@commands.add(required("--lake", "folder of the enriched events"))
+@commands.add(shared.LAKE)
 def compact_lake(spark: SparkSession, options: Namespace) -> None:
     """Take out records that a failed stream left doubled. Restarting the stream does that too."""
-    Lake(spark, options.lake).compact()
+    Lake(spark, options.lake, options.compression).compact()
 
 
 @commands.add(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators.embeddings import ITEM, USER
 from shoplens.operators.search import DEFAULT_LIST_LENGTH
 from shoplens.sources.database import Database
+from shoplens.sources.lake import GZIP, PLAIN
 from shoplens.sources.vector_store import VectorStore
 
 Options = Mapping[str, dict]
@@ -28,6 +29,10 @@ TARGET = required("--target", "where to write")
 FOLDER = required("--folder", "the job's own folder, for its progress and its outputs")
 ITEM_STORE = required("--item-store", "folder of the item vector store")
 STORES = {**ITEM_STORE, **required("--user-store", "folder of the user vector store")}
+LAKE = {
+    **required("--lake", "folder of the enriched events"),
+    **optional("--compression", "how the lake's new files are compressed", choices=[GZIP, PLAIN], default=GZIP),
+}
 LIST_LENGTH = optional("-k", "products per list, 1 to 50", type=int, default=DEFAULT_LIST_LENGTH)
 MULTI_LINE = optional("--multi-line", "CSV values may hold line breaks; files are not split", action="store_true")
 OUTPUT = optional("--output", "write the rows to a new Parquet dataset instead of showing the first")

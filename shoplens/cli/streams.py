@@ -57,14 +57,15 @@ def publish_purchases(spark: SparkSession, options: Namespace) -> None:
     CONSUMER,
     DATA,
     shared.STORES,
-    required("--lake", "folder of the enriched events"),
+    shared.LAKE,
     LIST_LENGTH,
     optional("--rewind", "forget the saved position and replay the topic into the same lake", action="store_true"),
 )
 def stream_enrich(spark: SparkSession, options: Namespace) -> None:
     """Store browse events in the lake with recommendations and catalog data."""
     stores = shared.stores_of(spark, options)
-    job = EnrichmentJob(Shop(spark, options.data), options.folder, options.lake, stores, options.k)
+    shop = Shop(spark, options.data)
+    job = EnrichmentJob(shop, options.folder, options.lake, stores, options.k, options.compression)
     if options.rewind:
         job.rewind()
     _serve(job, _topic(spark, options, options.from_start or options.rewind).stream(), options.interval)
