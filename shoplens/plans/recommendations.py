@@ -60,7 +60,7 @@ def enrich_events(spark: SparkSession, data_dir: str, k: int = DEFAULT_LIST_LENG
     shop = Shop(spark, data_dir)
     events = materialize(_accepted_events(shop).select(*EVENT_FIELDS, "history", "selected_code"))
     own = events.select(*EVENT_FIELDS).withColumn("payload", F.col("payload").cast("string"))
-    return own.join(_enricher(shop, k).enrich(events, shop["products"]), MESSAGE_KEY)
+    return _enricher(shop, k).enrich(events, shop["products"], own)
 
 
 def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:

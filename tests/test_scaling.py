@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators import joins, users
+from shoplens.operators import enrichment, joins, users
 from shoplens.operators.catalog import describe_products
 from shoplens.operators.joins import HotKeys
 from shoplens.plans import activity, events, recommendations, recommendations_sql, sales, tables, vectors
@@ -83,6 +83,16 @@ def test_lists_are_broadcast_only_while_few(spark, small_data_dir, capsys, monke
         assert ("Broadcast" in plan_of(recommendations.enrich_events(spark, small_data_dir), capsys)) == is_broadcast
 
 
+def test_enriched_events_are_put_together_after_all_joins_in_bounded_tasks(spark, small_data_dir, capsys, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ENTRIES", 0)
+    monkeypatch.setattr(enrichment, "MAX_TASK_ENTRIES", 200)
+    with settings(spark, NO_BROADCASTS):
+        enriched = recommendations.enrich_events(spark, small_data_dir)
+        after_lookups = plan_of(enriched, capsys).partition("Union")[0]
+        assert after_lookups.count("Exchange") == 1 and "Join" not in after_lookups
+        assert max(rows_of(enriched.groupBy(F.spark_partition_id()).count(), "count")) < (40,)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_spreads_a_hot_key_and_keeps_the_rows(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
