@@ -18,6 +18,8 @@ STEPS_PER_UNIT = 1e9
 GRID_WIDTH = 512
 SCREENED_ROWS = 128
 RANKED_ROWS = 16
+GROUP_ROWS = 16
+MAX_OPENED_GROUPS = 16_384
 SINGLE_PRECISION = float(np.finfo(np.float32).eps)
 ANGLE_SLACK = 1e-4
 CANDIDATE_COLUMNS = ["query_id", "product_code", "distance"]
@@ -29,11 +31,16 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def nearest_rows(queries: np.ndarray, items: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers and distances of each query's ``k`` nearest items, ties going to the lower row."""
+def nearest_rows(
+    queries: np.ndarray, items: np.ndarray, k: int, reach: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and distances of each query's ``k`` nearest items, ties going to the lower row.
+
+    Given each query's ``reach``, a list is only right up to that distance, and filled up with any items beyond it.
+    """
     k = min(k, len(items))
     keys = np.empty((len(queries), k), dtype=np.int64)
-    for rows, contenders in _screen(queries, items, k):
+    for rows, contenders in _screen(queries, items, k, reach):
         # The rounded distance and the row number, packed into one whole number, sort by both at once.
         packed = (queries[rows] * -STEPS_PER_UNIT) @ items[contenders].T
         np.rint(packed, out=packed)
@@ -45,33 +52,52 @@ def nearest_rows(queries: np.ndarray, items: np.ndarray, k: int) -> tuple[np.nda
     return found, steps / STEPS_PER_UNIT
 
 
-def _screen(queries: np.ndarray, items: np.ndarray, k: int) -> Iterator[tuple[slice, np.ndarray]]:
-    """For each few queries, the items that may be among the ``k`` nearest of one of them.
+def _screen(
+    queries: np.ndarray, items: np.ndarray, k: int, reach: np.ndarray | None
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """For each few queries, the items that may be among the ``k`` nearest of one of them; at least ``k``.
 
-    The items are laid out as a grid. A fast single-precision product, one grid line at a time so that
-    it stays in the processor's cache, finds each line's and each column's best similarity. A
-    neighbour must lie where a good line meets a good column.
+    A fast single-precision product, one line of items at a time so that it stays in the processor's
+    cache, finds the best similarity in each small group of items. Only good groups are looked into.
     """
     lines, dimension = len(items) // GRID_WIDTH, items.shape[1]
-    if lines < 2 or k > GRID_WIDTH:
+    if lines < 2 or k > min(GRID_WIDTH, lines * GRID_WIDTH // GROUP_ROWS):
         yield from ((rows, np.arange(len(items))) for rows in _slices(len(queries), SCREENED_ROWS))
         return
-    grid = np.ascontiguousarray(items[: lines * GRID_WIDTH].reshape(lines, GRID_WIDTH, dimension).mT, np.float32)
-    beyond_grid = np.arange(lines * GRID_WIDTH, len(items))
+    groups = items[: lines * GRID_WIDTH].astype(np.float32).reshape(-1, GROUP_ROWS, dimension)
+    grid = groups.reshape(lines, -1, GROUP_ROWS, dimension).swapaxes(1, 2).reshape(lines, GRID_WIDTH, dimension)
+    beyond_grid = items[lines * GRID_WIDTH :].astype(np.float32)
+    fold = max(1, len(groups) // GRID_WIDTH)
     for rows in _slices(len(queries), SCREENED_ROWS):
         batch = queries[rows].astype(np.float32)
-        line_best = np.empty((lines, len(batch)), np.float32)
-        column_best = np.full((len(batch), GRID_WIDTH), -np.inf, np.float32)
-        similarity = np.empty_like(column_best)
-        for line, best in zip(grid, line_best, strict=True):
-            np.matmul(batch, line, out=similarity).max(axis=1, out=best)
-            np.maximum(column_best, similarity, out=column_best)
+        best = _best_of_groups(grid, batch)
+        folded = best[: len(best) // fold * fold].reshape(fold, -1, len(batch)).max(axis=0)
         # At least k items reach this floor; the margin covers single precision's rounding errors.
-        floor = np.partition(column_best, -k, axis=1)[:, -k] - 2 * (dimension + 2) * SINGLE_PRECISION
-        good_lines, good_columns = np.float32(line_best >= floor), np.float32(column_best >= floor[:, None])
+        floor = np.partition(folded.T.copy(), -k, axis=1)[:, -k]
+        if reach is not None:
+            floor = np.maximum(floor, np.float32(1 - reach[rows]))
+        floor = floor - 2 * (dimension + 2) * SINGLE_PRECISION
+        good, asker = np.divmod(np.flatnonzero(best >= floor), len(batch))
+        # Among masses of near ties, looking into every group for every query would rule out little.
+        close = np.ones((len(good), GROUP_ROWS), bool)
+        if len(good) <= MAX_OPENED_GROUPS:
+            close = (groups[good] @ batch[asker, :, None])[:, :, 0] >= floor[asker, None]
+        close_beyond = batch @ beyond_grid.T >= floor[:, None]
         for part in _slices(len(batch), RANKED_ROWS):
-            crossings = np.flatnonzero(good_lines[:, part] @ good_columns[part] > 0)
-            yield slice(rows.start + part.start, rows.start + part.stop), np.concatenate([crossings, beyond_grid])
+            own, chosen = (part.start <= asker) & (asker < part.stop), np.zeros(len(items), bool)
+            chosen[(good[own, None] * GROUP_ROWS + np.arange(GROUP_ROWS))[close[own]]] = True
+            chosen[lines * GRID_WIDTH :] = close_beyond[part].any(axis=0)
+            chosen[:k] = True
+            yield slice(rows.start + part.start, rows.start + part.stop), np.flatnonzero(chosen)
+
+
+def _best_of_groups(grid: np.ndarray, batch: np.ndarray) -> np.ndarray:
+    """The best similarity by group and query. A line holds its groups' first items, then their second, and so on."""
+    across, similarity = np.ascontiguousarray(batch.T), np.empty((GRID_WIDTH, len(batch)), np.float32)
+    best = np.empty((len(grid), GRID_WIDTH // GROUP_ROWS * len(batch)), np.float32)
+    for line, line_best in zip(grid, best, strict=True):
+        np.matmul(line, across, out=similarity).reshape(GROUP_ROWS, -1).max(axis=0, out=line_best)
+    return best.reshape(-1, len(batch))
 
 
 def _slices(count: int, step: int) -> Iterator[slice]:
@@ -79,11 +105,17 @@ def _slices(count: int, step: int) -> Iterator[slice]:
 
 
 def search_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    """``(query_id, product_code, distance)`` for each query's ``k`` nearest items of one tile."""
+    """``(query_id, product_code, distance)`` for each query's ``k`` nearest items of one tile.
+
+    If the queries have a ``reach``, items beyond that distance are left out.
+    """
     items = items.sort_by("id")
     if not len(queries) or not len(items):
         return _candidates(queries[:0], items, np.empty((0, 0), np.int64), np.empty(0))
-    return _candidates(queries, items, *nearest_rows(unit_rows(queries["embedding"]), unit_rows(items["embedding"]), k))
+    reach = queries["reach"].to_numpy() if "reach" in queries.column_names else None
+    found, distances = nearest_rows(unit_rows(queries["embedding"]), unit_rows(items["embedding"]), k, reach)
+    candidates = _candidates(queries, items, found, distances)
+    return candidates if reach is None else candidates.filter((distances <= reach[:, None]).ravel())
 
 
 def search_tile_excluding(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:

@@ -28,6 +28,9 @@ DEFAULT_PROBES = 3
 # These shape the work of an exact search, never its result. Small cells have tight bounds.
 MIN_PRUNING_BLOCKS = 10
 CELLS_PER_BLOCK = 32
+FITTED_ROWS_PER_CELL = 64
+# Each tile gets its own copy of its vectors and returns its own lists, so a large search needs large tiles.
+TILE_ROWS = 4 * BLOCK_ROWS
 
 
 def check_list_length(k: int) -> int:
@@ -54,22 +57,27 @@ class ExactSearch:
     """Exact search of one item store, prepared once and asked any number of times.
 
     A store of a few blocks is scanned. A larger one is grouped into small cells, and neighbouring cells
-    into bundles of a block each. A query searches its own bundle first, and then only bundles with a
-    cell that could hold something nearer than what it found there.
+    into ten or more bundles that each fit a tile. A query searches its own bundle first, and then asks only
+    for something as near as what it found there, and only bundles with a cell that could hold that.
+
+    The cells' centres are fitted on a sample of about 64 items a cell; every item is then placed and searched.
+    ``block_rows`` sets the size of both blocks and tiles.
     """
 
-    def __init__(self, items: DataFrame, block_rows: int = BLOCK_ROWS):
+    def __init__(self, items: DataFrame, block_rows: int | None = None):
         self.store = items
         self.items = items.where(is_usable("embedding")).select("id", "embedding")
-        self.block_rows = block_rows
+        self.block_rows, self.tile_rows = block_rows or BLOCK_ROWS, block_rows or TILE_ROWS
         self.findable, self.size = self.items, self.items.count()
-        if self.size >= block_rows:
+        if self.size >= self.block_rows:
             self.findable = _without_spare_copies(self.items)
             self.size = self.findable.count()
-        self.index, blocks = None, self.size // block_rows
+        self.index, blocks = None, self.size // self.block_rows
         if blocks >= MIN_PRUNING_BLOCKS:
-            self.index = CellIndex.build(self.findable, min(blocks * CELLS_PER_BLOCK, MAX_CELLS), seeding="random")
-            self.bundles = self.index.bundles(block_rows)
+            cells = min(blocks * CELLS_PER_BLOCK, MAX_CELLS)
+            sample = self.findable.sample(min(1.0, cells * FITTED_ROWS_PER_CELL / self.size), seed=42)
+            self.index = CellIndex.around(CellIndex.build(sample, cells, seeding="random").centroids, self.findable)
+            self.bundles = self.index.bundles(min(self.tile_rows, self.size // MIN_PRUNING_BLOCKS))
             self.bundled = self.index.members.withColumn("cell", constant_at(self.bundles, "cell").cast("int"))
 
     def nearest(self, queries: DataFrame, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:
@@ -94,9 +102,9 @@ class ExactSearch:
     def _search(self, queries: DataFrame, count: int, k: int) -> DataFrame:
         if self.index is None:
             probes, members = queries.withColumn("cells", F.array(F.lit(0))), self.findable.withColumn("cell", F.lit(0))
-            return search_cells(probes, members, k, self.block_rows, sizes=[(0, count, self.size)])
+            return search_cells(probes, members, k, self.tile_rows, sizes=[(0, count, self.size)])
         found, away = self._search_at_home(queries, k)
-        further = search_cells(away, self.bundled, k, self.block_rows)
+        further = search_cells(away, self.bundled, k, self.tile_rows)
         return further.unionByName(found.select(*further.columns))
 
     def share_compared(self, queries: DataFrame, k: int = DEFAULT_LIST_LENGTH) -> float:
@@ -112,10 +120,11 @@ class ExactSearch:
         """What queries find in their ``home`` bundle, and the queries with the further bundles, ``cells``, in reach."""
         home = self._bundles_of(self.index.nearest_cells("embedding", 1)["cells"])
         at_home = materialize(queries.withColumn("cells", home))
-        found = materialize(rank_candidates(search_cells(at_home, self.bundled, k, self.block_rows), k))
+        found = materialize(rank_candidates(search_cells(at_home, self.bundled, k, self.tile_rows), k))
         last_places = found.where(F.col("rank") == k).select("query_id", F.col("distance").alias("reach"))
-        in_reach = self.index.cells_in_reach("embedding", F.coalesce("reach", F.lit(GREATEST_DISTANCE)))
+        in_reach = self.index.cells_in_reach("embedding", "reach")
         away = at_home.withColumnRenamed("cells", "home").join(last_places, "query_id", "left")
+        away = away.fillna({"reach": GREATEST_DISTANCE})
         return found, materialize(away.withColumn("cells", F.array_except(self._bundles_of(in_reach), "home")))
 
     def _bundles_of(self, cells: Column) -> Column:

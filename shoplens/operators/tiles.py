@@ -31,13 +31,15 @@ def search_cells(
 
     ``probes`` has ``query_id, embedding, cells``; ``members`` has ``id, embedding, cell``. Both should be
     stored or materialized: they are counted first, unless ``sizes`` lists each cell, its queries and its items.
+    Probes with a ``reach`` get no candidates beyond that distance.
     """
-    visits = probes.select("query_id", "embedding", F.explode("cells").alias("cell"))
+    asked = [name for name in ("query_id", "embedding", "reach") if name in probes.columns]
+    visits = probes.select(*asked, F.explode("cells").alias("cell"))
     query_blocks, item_blocks = _block_counts(visits, sizes or _cell_sizes(visits, members), block_rows)
     first_tiles = list(accumulate(map(mul, query_blocks, item_blocks), initial=0))
     rows, columns, first = (constant_at(values, "cell") for values in (query_blocks, item_blocks, first_tiles))
     queries = visits.withColumn("column", _each_below(columns)).select(
-        "query_id", "embedding", (first + bucket_of("query_id", rows) * columns + F.col("column")).alias("tile")
+        *asked, (first + bucket_of("query_id", rows) * columns + F.col("column")).alias("tile")
     )
     items = members.withColumn("row", _each_below(rows)).select(
         "id", "embedding", (first + F.col("row") * columns + bucket_of("id", columns)).alias("tile")

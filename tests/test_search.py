@@ -99,6 +99,29 @@ def test_single_precision_screening_loses_no_near_tie():
     assert (found == np.argsort(np.round(1 - queries @ rows.T, 9), axis=1, kind="stable")[:, :10]).all()
 
 
+def test_screening_leaves_little_more_than_the_lists_to_rank(monkeypatch):
+    def counting(*arguments):
+        for asked, contenders in screen(*arguments):
+            counts.append(len(contenders))
+            yield asked, contenders
+
+    rows = np.random.default_rng(7).normal(size=(20_000, 32))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    counts, screen = [], matrices._screen
+    monkeypatch.setattr(matrices, "_screen", counting)
+    found, distances = matrices.nearest_rows(rows[-150:], rows, 20)
+    assert max(counts) < 2 * 20 * matrices.RANKED_ROWS
+    assert (found == np.argsort(np.round(1 - rows[-150:] @ rows.T, 9), axis=1, kind="stable")[:, :20]).all()
+    assert (matrices.nearest_rows(rows[-150:], rows, 20, reach=distances[:, 4])[0][:, :5] == found[:, :5]).all()
+
+
+def test_further_bundles_return_only_what_could_enter_a_list(spark):
+    rows = np.random.default_rng(8).normal(size=(1500, 32))
+    store = store_of(spark, {f"P{n}": row for n, row in enumerate(rows)})
+    candidates = ExactSearch(store, block_rows=128).candidates(as_queries(store), 1)
+    assert rows_of(candidates) == sorted((f"P{n}", f"P{n}", 0.0) for n in range(len(rows)))
+
+
 def test_scores_and_short_lists(spark):
     store = store_of(spark, {"x": [1, 0], "same": [3, 0], "across": [0, 1], "against": [-1, 0], "zero": [0, -0.0]})
     found = ExactSearch(store).similar(spark.createDataFrame([("x",), ("zero",), ("unknown",)]), k=50)
